@@ -20,8 +20,9 @@ def normalized_type(col: str = "txn_type") -> Column:
     return F.lower(F.trim(F.col(col)))
 
 
-def signed_amount(type_col: str = "txn_type", amount: str = "txn_amount", other=F.lit(0)) -> Column:
-    """+amount for credits, -amount for debits, ``other`` for anything else."""
+def signed_amount(type_col: str = "txn_type", amount: str = "txn_amount", other: Column | None = None) -> Column:
+    """+amount for credits, -amount for debits, ``other`` (default 0) for anything else."""
+    other = F.lit(0) if other is None else other
     t = normalized_type(type_col)
     amt = F.col(amount).cast("long")
     return F.when(t.isin(*CREDIT_TYPES), amt).when(t.isin(*DEBIT_TYPES), -amt).otherwise(other)

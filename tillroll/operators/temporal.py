@@ -46,3 +46,38 @@ def previous_present(df: DataFrame, by: Sequence[str], order: str, value: str, o
     """Add ``out``: ``value`` of the previous row present (gaps are skipped, not filled)."""
     w = Window.partitionBy(*by).orderBy(order) if by else Window.orderBy(order)
     return df.withColumn(out, F.lag(value).over(w))
+
+
+def sessionize(events: DataFrame, key: str, time: str, gap_seconds: int, bucket_seconds: int = 3600) -> DataFrame:
+    """Add ``session_start``: a new session starts when more than ``gap_seconds`` pass between events.
+
+    A single key may hold a large share of all events (a crawler), so the
+    gaps are found within ``(key, time bucket)`` groups rather than per key.
+    Each bucket is then summarised to one row (first and last event time,
+    start of the last session beginning inside it), and a window per key over
+    these summaries decides whether a bucket's first session continues from
+    the previous bucket and which start it carries.  Only the summaries, one
+    row per key and active bucket, are windowed per key.
+    """
+    gap = F.lit(gap_seconds * 1_000_000)
+    us = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(time))
+    ev = events.withColumn("_us", us).withColumn("_b", F.floor(F.col("_us") / (bucket_seconds * 1_000_000)))
+    local = Window.partitionBy(key, "_b").orderBy("_us")
+    ev = ev.withColumn("_prev", F.lag("_us").over(local))
+    internal_start = F.col("_prev").isNotNull() & (F.col("_us") - F.col("_prev") > gap)
+    ev = (ev.withColumn("_istart", F.when(internal_start, F.col("_us")))
+            .withColumn("_run_start", F.max("_istart").over(local.rowsBetween(Window.unboundedPreceding, 0))))
+    buckets = ev.groupBy(key, "_b").agg(F.min("_us").alias("_first"), F.max("_us").alias("_last"),
+                                        F.max("_istart").alias("_last_istart"))
+    per_key = Window.partitionBy(key).orderBy("_b")
+    prev_last = F.lag("_last").over(per_key)
+    buckets = buckets.withColumn("_opens", prev_last.isNull() | (F.col("_first") - prev_last > gap))
+    open_at_end = F.coalesce(F.col("_last_istart"), F.when(F.col("_opens"), F.col("_first")))
+    buckets = buckets.withColumn("_open_end", F.last(open_at_end, ignorenulls=True).over(
+        per_key.rowsBetween(Window.unboundedPreceding, 0)))
+    buckets = buckets.withColumn("_head_start", F.when(F.col("_opens"), F.col("_first"))
+                                 .otherwise(F.lag("_open_end").over(per_key)))
+    joined = ev.join(buckets.select(key, "_b", "_head_start"), [key, "_b"])
+    start_us = F.coalesce(F.col("_run_start"), F.col("_head_start"))
+    start = F.timestamp_add("MICROSECOND", start_us, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    return joined.withColumn("session_start", start).drop("_us", "_b", "_prev", "_istart", "_run_start", "_head_start")

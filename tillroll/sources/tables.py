@@ -26,11 +26,13 @@ def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger
     """Open ``name`` as a file stream under its declared schema.
 
     New Parquet files landing under the table's path become new micro-batches.
+    The path is given as a one-name glob (``t.parq[u]et``) so that a table
+    stored as a single file streams as well as one stored as a folder.
     """
     reader = spark.readStream.schema(schema_of(name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(root, name))
+    return reader.parquet(f"{root.rstrip('/')}/{name}.parq[u]et")
 
 
 class Tables:
