@@ -75,3 +75,17 @@ def round_double(x, places: int) -> Column:
     2.675 rounds to 2.68 as it reads, not to its binary neighbour.
     """
     return F.round(_c(x).cast("decimal(38,12)"), places).cast("double")
+
+
+def sql_ratio(num: str, den: str, places: int = 2, percent: bool = False, num_scale: int = 0) -> str:
+    """SQL text of ``ratio`` for engines with 128-bit integers (DuckDB's HUGEINT).
+
+    Used by the reference SQL that tests each query: the same rounding rule,
+    written in plain integer arithmetic.
+    """
+    up = 10 ** (places + (2 if percent else 0))
+    n = f"CAST(({num}) AS HUGEINT)"
+    d = f"(CAST(({den}) AS HUGEINT) * {10 ** num_scale})"
+    q = f"((2 * abs({n}) * {up} + abs({d})) // (2 * abs({d})))"
+    return (f"(CASE WHEN ({den}) IS NULL OR ({num}) IS NULL OR ({den}) = 0 THEN NULL "
+            f"ELSE CAST(sign({n}) * sign({d}) * {q} AS DOUBLE) / {10 ** places} END)")

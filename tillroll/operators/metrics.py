@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _col(c) -> Column:
@@ -64,3 +65,53 @@ def attach_total(df: DataFrame, total: DataFrame) -> DataFrame:
     exactly one row and is broadcast.
     """
     return df.crossJoin(F.broadcast(total))
+
+
+def exact_ratio_sum(df: DataFrame, by: Sequence[str], num: str, den: str, out: str, places: int,
+                    num_scale: int = 0, mean: bool = False, percent: bool = False) -> DataFrame:
+    """Per group of ``by``, the exact sum (or mean) of the terms ``num / den``, rounded half away from zero.
+
+    ``num`` holds whole numbers of ``10**-num_scale`` units and ``den``
+    positive whole numbers.  Terms are first summed per distinct denominator
+    with Spark's partial aggregation, leaving one row per group and
+    denominator; each group's few rows are then added as exact fractions in
+    one pandas call per group.  Summing quotients already rounded to a fixed
+    scale can land just below a rounding boundary the exact sum sits on;
+    this cannot.  Returns ``by`` and ``out`` (a double).
+    """
+    from fractions import Fraction
+
+    import pandas as pd
+
+    by = list(by)
+    grouped = (df.filter(F.col(den).isNotNull() & F.col(num).isNotNull() & (F.col(den) != 0))
+               .groupBy(*by, F.col(den).cast("long").alias("_den"))
+               .agg(F.sum(F.col(num).cast("decimal(38,0)")).cast("string").alias("_sum"),
+                    F.count(F.lit(1)).alias("_n")))
+    scale = 10 ** num_scale
+    factor = 100 if percent else 1
+    unit = Fraction(1, 10 ** places)
+
+    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
+        total = sum((Fraction(int(s), int(d) * scale) for s, d in zip(pdf["_sum"], pdf["_den"])), Fraction(0))
+        if mean:
+            total /= int(pdf["_n"].sum())
+        total *= factor
+        steps = abs(total) / unit
+        rounded = int(steps) + (1 if steps - int(steps) >= Fraction(1, 2) else 0)
+        value = float(Fraction(rounded if total >= 0 else -rounded) * unit)
+        row = {k: pdf[k].iloc[0] for k in by}
+        row[out] = value
+        return pd.DataFrame([row])
+
+    schema = T.StructType([*[f for f in grouped.schema.fields if f.name in by],
+                           T.StructField(out, T.DoubleType())])
+    if not by:
+        # One row always, NULL when there is no term.
+        keyed = grouped.withColumn("_all", F.lit(1))
+        by = ["_all"]
+        folded = keyed.groupBy("_all").applyInPandas(
+            fold, T.StructType([T.StructField("_all", T.IntegerType()), T.StructField(out, T.DoubleType())]))
+        one = df.sparkSession.range(1).select(F.lit(1).alias("_all"))
+        return one.join(folded, "_all", "left").drop("_all")
+    return grouped.groupBy(*by).applyInPandas(fold, schema)

@@ -18,10 +18,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.numeric import ratio, round_double
+from tillroll.functions.numeric import ratio, round_double, sql_ratio
 from tillroll.operators import finance, quality
 from tillroll.operators.history import scd2_store_merge
-from tillroll.operators.metrics import percentiles
+from tillroll.operators.metrics import exact_ratio_sum, percentiles
 from tillroll.operators.sketches import approx_quantiles
 from tillroll.sources import Tables, output_root, write_table
 from tillroll.sources.sinks import source_key
@@ -177,16 +177,13 @@ def _balances_by_month(t: Tables) -> DataFrame:
 def alloc_month_mean(spark: SparkSession, root: str) -> DataFrame:
     """Policy 2: per month, the sum over customers of their mean running balance, floored at 0.
 
-    Each mean is a quotient with 18 decimal places; the sum is rounded to
-    2 places at the end.
+    ``max(mean, 0)`` is ``max(sum, 0) / rows``, so each customer-month adds
+    an exact fraction; the fractions are summed exactly and rounded once.
     """
     rb = _balances_by_month(Tables(spark, root))
     per = rb.groupBy("customer_id", "month_start").agg(
-        F.sum("running_balance").cast("decimal(38,18)").alias("_s"), F.count(F.lit(1)).cast("decimal(20,0)").alias("_n"))
-    mean = (F.col("_s") / F.col("_n")).cast("decimal(38,18)")
-    return (per.groupBy("month_start")
-            .agg(F.sum(F.greatest(mean, F.lit(0).cast("decimal(38,18)"))).alias("_t"))
-            .select("month_start", F.round("_t", 2).cast("double").alias("total_data_required")))
+        F.greatest(F.sum("running_balance"), F.lit(0)).alias("_pos"), F.count(F.lit(1)).alias("_n"))
+    return exact_ratio_sum(per, ["month_start"], "_pos", "_n", "total_data_required", 2)
 
 
 def alloc_realtime(spark: SparkSession, root: str) -> DataFrame:
@@ -311,3 +308,135 @@ def node_history_merge(spark: SparkSession, history: DataFrame, changes: DataFra
     """
     return scd2_store_merge(spark, history, changes, store, batch_id, key="customer_id",
                             carry=["region_id"], value="node_id", current_end=CURRENT)
+
+
+# --- reference SQL ----------------------------------------------------------------------------
+# DuckDB statements stating what each query returns; tests compare every query with its statement.
+
+_SIGNED_SQL = """t AS (
+  SELECT customer_id, txn_date, lower(trim(txn_type)) AS txn_type, txn_amount,
+         CASE lower(trim(txn_type)) WHEN 'deposit' THEN txn_amount WHEN 'withdrawal' THEN -txn_amount
+              WHEN 'purchase' THEN -txn_amount ELSE 0 END AS signed
+  FROM bank_txns)"""
+_RB_SQL = _SIGNED_SQL + """,
+rb AS (SELECT *, sum(signed) OVER (PARTITION BY customer_id ORDER BY txn_date, txn_type, txn_amount
+                                   ROWS UNBOUNDED PRECEDING) AS running_balance,
+              date_trunc('month', txn_date) AS month_start FROM t)"""
+_CB_SQL = _SIGNED_SQL + """,
+m AS (SELECT customer_id, CAST(date_trunc('month', txn_date) AS DATE) AS month_start, sum(signed) AS net
+      FROM t GROUP BY ALL),
+cb AS (SELECT customer_id, month_start,
+              CAST(sum(net) OVER (PARTITION BY customer_id ORDER BY month_start) AS BIGINT) AS closing_balance FROM m)"""
+
+RUNNING_BALANCE_SQL = f"""WITH {_RB_SQL}
+SELECT customer_id, txn_date, txn_type, txn_amount, CAST(running_balance AS BIGINT) AS running_balance FROM rb"""
+
+CLOSING_BALANCES_SQL = f"WITH {_CB_SQL} SELECT * FROM cb"
+
+REGION_NODES_SQL = """SELECT region_id, count(DISTINCT node_id) AS node_count, count(DISTINCT customer_id) AS customer_count
+FROM customer_nodes GROUP BY region_id"""
+
+REALLOCATION_DAYS_SQL = f"""WITH c AS (SELECT region_id, CAST(end_date - start_date AS BIGINT) AS days FROM customer_nodes
+           WHERE end_date <> DATE '9999-12-31'),
+g AS (SELECT region_id, sum(days) AS s, count(days) AS n, quantile_cont(days, 0.5) AS median_days,
+             quantile_cont(days, 0.8) AS p80_days, quantile_cont(days, 0.95) AS p95_days FROM c GROUP BY region_id
+      UNION ALL
+      SELECT NULL, sum(days), count(days), quantile_cont(days, 0.5), quantile_cont(days, 0.8),
+             quantile_cont(days, 0.95) FROM c)
+SELECT region_id, {sql_ratio('s', 'n')} AS avg_days, median_days, p80_days, p95_days FROM g"""
+
+CUSTOMER_SUMMARY_SQL = """SELECT x.customer_id, n.region_id, n.node_id, n.start_date AS node_start, n.end_date AS node_end,
+       x.txn_date, x.txn_type, x.txn_amount,
+       CASE lower(trim(x.txn_type)) WHEN 'deposit' THEN x.txn_amount WHEN 'withdrawal' THEN -x.txn_amount
+            WHEN 'purchase' THEN -x.txn_amount END AS signed_amount
+FROM bank_txns x JOIN customer_nodes n ON x.customer_id = n.customer_id AND n.end_date = DATE '9999-12-31'"""
+
+NODE_AT_TXN_SQL = """SELECT x.customer_id, x.txn_date, x.txn_type, x.txn_amount, n.region_id, n.node_id,
+       n.start_date AS node_start
+FROM bank_txns x LEFT JOIN customer_nodes n
+  ON x.customer_id = n.customer_id AND x.txn_date BETWEEN n.start_date AND n.end_date"""
+
+TXN_TYPE_VOLUME_SQL = f"""WITH {_SIGNED_SQL}
+SELECT txn_type, count(*) AS txn_count, CAST(sum(txn_amount) AS BIGINT) AS total_amount FROM t
+WHERE txn_type IS NOT NULL GROUP BY txn_type"""
+
+DEPOSIT_STATS_SQL = f"""WITH {_SIGNED_SQL},
+d AS (SELECT customer_id, count(*) AS n, sum(txn_amount) AS total FROM t WHERE txn_type = 'deposit' GROUP BY 1)
+SELECT {sql_ratio('sum(n)', 'count(*)')} AS avg_deposit_count_per_customer,
+       {sql_ratio('sum(total)', 'count(*)')} AS avg_total_deposited_per_customer FROM d"""
+
+ACTIVE_SAVERS_MONTHLY_SQL = f"""WITH {_SIGNED_SQL},
+per AS (SELECT customer_id, CAST(date_trunc('month', txn_date) AS DATE) AS month_start,
+               count_if(txn_type = 'deposit') AS deposits,
+               count_if(txn_type IN ('withdrawal', 'purchase')) AS debits FROM t GROUP BY ALL)
+SELECT month_start, count(*) AS qualifying_customers FROM per WHERE deposits > 1 AND debits >= 1 GROUP BY 1"""
+
+BALANCE_GROWTH_SQL = f"""WITH {_CB_SQL},
+per AS (SELECT customer_id, count(*) AS months, arg_min(closing_balance, month_start) AS first,
+               arg_max(closing_balance, month_start) AS last FROM cb GROUP BY 1)
+SELECT {sql_ratio('count_if(last * 100 > first * 105)', 'count(*)', percent=True)} AS pct_customers_grew_over_5
+FROM per WHERE months >= 2"""
+
+ALLOC_PREV_MONTH_END_SQL = f"""WITH {_CB_SQL}
+SELECT CAST(month_start + INTERVAL 1 MONTH AS DATE) AS month_start,
+       CAST(sum(greatest(closing_balance, 0)) AS BIGINT) AS total_data_required FROM cb GROUP BY 1"""
+
+# Policy 2 sums fractions max(sum, 0) / rows exactly: terms are grouped by their row count and
+# brought to the least common multiple of the counts, built by a recursive walk over them.
+_POLICY2_SQL = """per AS (SELECT customer_id, CAST(month_start AS DATE) AS month_start,
+                     greatest(sum(running_balance), 0) AS pos, count(*) AS n FROM rb GROUP BY ALL),
+byn AS (SELECT month_start, n, sum(pos) AS s FROM per GROUP BY ALL),
+ns AS (SELECT month_start, n, row_number() OVER (PARTITION BY month_start ORDER BY n) AS k FROM byn),
+walk(month_start, k, l) AS (
+  SELECT month_start, k, CAST(n AS HUGEINT) FROM ns WHERE k = 1
+  UNION ALL
+  SELECT w.month_start, w.k + 1, lcm(w.l, CAST(ns.n AS HUGEINT)) FROM walk w
+  JOIN ns ON ns.month_start = w.month_start AND ns.k = w.k + 1),
+lm AS (SELECT month_start, arg_max(l, k) AS l FROM walk GROUP BY 1),
+p2 AS (SELECT b.month_start, sum(CAST(b.s AS HUGEINT) * (lm.l // b.n)) AS num, max(lm.l) AS den
+       FROM byn b JOIN lm USING (month_start) GROUP BY 1)"""
+
+ALLOC_MONTH_MEAN_SQL = f"""WITH RECURSIVE {_RB_SQL}, {_POLICY2_SQL}
+SELECT month_start, {sql_ratio('num', 'den')} AS total_data_required FROM p2"""
+
+ALLOC_REALTIME_SQL = f"""WITH {_RB_SQL}
+SELECT CAST(month_start AS DATE) AS month_start,
+       CAST(sum(greatest(running_balance, 0)) AS BIGINT) AS total_data_required FROM rb GROUP BY 1"""
+
+INTEREST_SIMPLE_SQL = f"""WITH {_RB_SQL},
+m AS (SELECT CAST(month_start AS DATE) AS month_start, sum(greatest(running_balance, 0)) AS pos FROM rb GROUP BY 1)
+SELECT month_start, {sql_ratio('pos * 6', '36500')} AS interest_earned,
+       {sql_ratio('sum(pos) OVER (ORDER BY month_start) * 6', '36500')} AS cumulative_interest FROM m"""
+
+INTEREST_COMPOUND_SQL = f"""WITH {_RB_SQL},
+m AS (SELECT CAST(month_start AS DATE) AS month_start, sum(greatest(running_balance, 0)) AS pos FROM rb GROUP BY 1)
+SELECT month_start, round(CAST(pos AS DOUBLE) * (pow(1.06, 1.0 / 365) - 1), 2) AS compound_interest_earned,
+       CAST(pos AS DOUBLE) AS total_positive_balance FROM m"""
+
+ALLOC_COMPARE_SQL = f"""WITH RECURSIVE {_RB_SQL}, {_POLICY2_SQL},
+cbm AS (SELECT customer_id, CAST(month_start AS DATE) AS month_start, sum(signed) AS net FROM rb GROUP BY ALL),
+cb AS (SELECT customer_id, month_start, sum(net) OVER (PARTITION BY customer_id ORDER BY month_start) AS closing FROM cbm),
+p1 AS (SELECT CAST(month_start + INTERVAL 1 MONTH AS DATE) AS month_start,
+              CAST(sum(greatest(closing, 0)) AS BIGINT) AS v FROM cb GROUP BY 1),
+p3 AS (SELECT CAST(month_start AS DATE) AS month_start, CAST(sum(greatest(running_balance, 0)) AS BIGINT) AS v
+       FROM rb GROUP BY 1)
+SELECT p1.month_start, p1.v AS option_1_prev_month_end, {sql_ratio('p2.num', 'p2.den')} AS option_2_avg_30d,
+       p3.v AS option_3_realtime
+FROM p1 JOIN p2 USING (month_start) JOIN p3 USING (month_start)"""
+
+LOAD_AUDIT_SQL = """WITH x AS (SELECT * FROM bank_txns), n AS (SELECT * FROM customer_nodes),
+nd AS (SELECT DISTINCT * FROM n),
+ov AS (SELECT a.* FROM nd a WHERE EXISTS (
+         SELECT 1 FROM nd b WHERE a.customer_id = b.customer_id
+           AND (a.start_date, a.end_date, a.region_id, a.node_id) IS DISTINCT FROM (b.start_date, b.end_date, b.region_id, b.node_id)
+           AND b.start_date <= a.end_date AND a.start_date <= b.end_date))
+SELECT 'bank_txns' AS table_name, 'not_null' AS rule,
+       count_if(customer_id IS NULL OR txn_date IS NULL OR txn_type IS NULL OR txn_amount IS NULL) AS violations FROM x
+UNION ALL SELECT 'bank_txns', 'txn_type_exact', count_if(txn_type NOT IN ('deposit', 'withdrawal', 'purchase')) FROM x
+UNION ALL SELECT 'bank_txns', 'amount_positive', count_if(txn_amount <= 0) FROM x
+UNION ALL SELECT 'bank_txns', 'repeated_row', (SELECT count(*) FROM x) - (SELECT count(*) FROM (SELECT DISTINCT * FROM x))
+UNION ALL SELECT 'customer_nodes', 'not_null', count_if(customer_id IS NULL OR region_id IS NULL OR node_id IS NULL
+                                                        OR start_date IS NULL OR end_date IS NULL) FROM n
+UNION ALL SELECT 'customer_nodes', 'end_before_start', count_if(end_date < start_date) FROM n
+UNION ALL SELECT 'customer_nodes', 'node_range', count_if(node_id NOT BETWEEN 1 AND 5) FROM n
+UNION ALL SELECT 'customer_nodes', 'overlap', (SELECT count(*) FROM ov)"""

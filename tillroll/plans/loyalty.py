@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numeric import ratio, unscaled
 from tillroll.operators.customers import cohort_retention, quantile_tiles
-from tillroll.operators.metrics import top_per_group
+from tillroll.operators.metrics import exact_ratio_sum, top_per_group
 
 MONEY = "decimal(18,2)"
 QTY = "decimal(18,4)"
@@ -151,12 +151,13 @@ def pre_post_membership(lines: DataFrame, members: DataFrame) -> DataFrame:
     ml = lines.join(members.select("customer_id", "join_date"), "customer_id")
     period = F.when(F.col("order_date") >= F.col("join_date"), "post_membership").otherwise("pre_membership")
     per_customer = ml.groupBy(period.alias("period"), "customer_id").agg(
-        F.count_distinct("order_id").alias("_orders"), F.sum(spend(ml)).alias("_spend"))
-    mean_value = (F.col("_spend").cast("decimal(38,18)") / F.col("_orders").cast("decimal(20,0)")).cast("decimal(38,18)")
-    return per_customer.groupBy("period").agg(
+        F.count_distinct("order_id").alias("_orders"), unscaled(F.sum(spend(ml)), 6).alias("_spend"))
+    counts = per_customer.groupBy("period").agg(
         F.count(F.lit(1)).alias("num_customers"),
-        ratio(F.sum("_orders"), F.count(F.lit(1)), 2).alias("avg_orders_per_customer"),
-        F.round(F.avg(mean_value), 2).cast("double").alias("avg_order_value"))
+        ratio(F.sum("_orders"), F.count(F.lit(1)), 2).alias("avg_orders_per_customer"))
+    values = exact_ratio_sum(per_customer, ["period"], "_spend", "_orders", "avg_order_value", 2,
+                             num_scale=6, mean=True)
+    return counts.join(values, "period")
 
 
 def cohort_retention_report(orders: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.numeric import ratio, scaled_to_double
+from tillroll.functions.numeric import ratio, scaled_to_double, sql_ratio
 from tillroll.operators import baskets, quality
 from tillroll.operators.metrics import line_amounts, percentiles, top_n, top_per_group
 from tillroll.operators.sketches import approx_distinct
@@ -367,3 +367,159 @@ def product_tree_frame(hierarchy: DataFrame, prices: DataFrame) -> DataFrame:
             .select("product_id", "price",
                     F.concat_ws(" ", "style_name", F.concat_ws(" - ", "segment_name", "category_name")).alias("product_name"),
                     "category_id", "segment_id", "style_id", "category_name", "segment_name", "style_name"))
+
+
+# --- reference SQL ----------------------------------------------------------------------------
+# DuckDB statements stating what each query returns, over views named after the tables.  Tests
+# compare every query with its statement.
+
+_LINES_SQL = """lines AS (
+  SELECT *, CAST(qty AS BIGINT) * price AS gross,
+         CAST(qty AS BIGINT) * price * coalesce(discount, 0) AS disc_h,
+         CAST(qty AS BIGINT) * price * (100 - coalesce(discount, 0)) AS net_h
+  FROM basket_lines)"""
+_JOINED_SQL = _LINES_SQL + """,
+joined AS (SELECT l.*, p.product_name, p.segment_name, p.category_name, p.style_name
+           FROM lines l JOIN product_details p ON l.prod_id = p.product_id)"""
+_TXNS_SQL = _LINES_SQL + """,
+txns AS (SELECT txn_id, coalesce(bool_or(member), false) AS is_member, sum(net_h) AS net_h,
+                sum(disc_h) AS disc_h, count(DISTINCT prod_id) AS products
+         FROM lines WHERE txn_id IS NOT NULL GROUP BY txn_id)"""
+_JAN = "CAST(start_txn_time AS DATE) BETWEEN DATE '2021-01-01' AND DATE '2021-01-31'"
+
+OVERVIEW_SQL = f"""WITH {_LINES_SQL}
+SELECT CAST(sum(qty) AS BIGINT) AS total_quantity_sold, CAST(sum(gross) AS BIGINT) AS total_gross_revenue,
+       CAST(coalesce(sum(disc_h), 0) AS DOUBLE) / 100 AS total_discount_amount,
+       count(DISTINCT txn_id) AS unique_transactions
+FROM lines"""
+
+TXN_STATS_SQL = f"""WITH {_TXNS_SQL}
+SELECT {sql_ratio('sum(products)', 'count(*)')} AS avg_unique_products_per_txn,
+       {sql_ratio('sum(disc_h)', 'count(*)', num_scale=2)} AS avg_discount_per_txn
+FROM txns"""
+
+TXN_REVENUE_QUARTILES_SQL = f"""WITH {_TXNS_SQL}
+SELECT quantile_cont(net_h / 100.0, 0.25) AS p25_revenue, quantile_cont(net_h / 100.0, 0.5) AS p50_revenue,
+       quantile_cont(net_h / 100.0, 0.75) AS p75_revenue
+FROM txns"""
+
+MEMBER_SPLIT_SQL = f"""WITH {_TXNS_SQL},
+types AS (SELECT * FROM (VALUES ('Member', true), ('Non-Member', false)) t(customer_type, is_member)),
+per AS (SELECT is_member, count(*) AS n, sum(net_h) AS net_h FROM txns GROUP BY is_member)
+SELECT customer_type, coalesce(n, 0) AS transactions,
+       {sql_ratio('coalesce(n, 0)', '(SELECT count(*) FROM txns)', percent=True)} AS pct_of_transactions,
+       {sql_ratio('net_h', 'n', num_scale=2)} AS avg_net_revenue
+FROM types LEFT JOIN per USING (is_member)"""
+
+TOP_PRODUCTS_SQL = f"""WITH {_JOINED_SQL}
+SELECT product_name, CAST(sum(gross) AS BIGINT) AS gross_revenue FROM joined
+GROUP BY prod_id, product_name ORDER BY gross_revenue DESC, product_name LIMIT 3"""
+
+SEGMENT_TOTALS_SQL = f"""WITH {_JOINED_SQL}
+SELECT segment_name, CAST(sum(qty) AS BIGINT) AS total_qty, CAST(sum(net_h) AS DOUBLE) / 100 AS net_revenue,
+       CAST(sum(disc_h) AS DOUBLE) / 100 AS total_discount
+FROM joined GROUP BY segment_name"""
+
+CATEGORY_TOTALS_SQL = SEGMENT_TOTALS_SQL.replace("segment_name", "category_name")
+
+BEST_SELLERS_SQL = f"""WITH {_JOINED_SQL},
+per AS (SELECT product_name, segment_name, category_name, CAST(sum(qty) AS BIGINT) AS total_qty
+        FROM joined GROUP BY prod_id, product_name, segment_name, category_name)
+SELECT 'segment' AS level, segment_name AS group_name, product_name, total_qty FROM per
+WHERE total_qty = (SELECT max(total_qty) FROM per p2 WHERE p2.segment_name = per.segment_name)
+UNION ALL
+SELECT 'category', category_name, product_name, total_qty FROM per
+WHERE total_qty = (SELECT max(total_qty) FROM per p2 WHERE p2.category_name = per.category_name)"""
+
+REVENUE_SHARES_SQL = f"""WITH {_JOINED_SQL},
+prod AS (SELECT segment_name, category_name, product_name, sum(net_h) AS net_h FROM joined
+         GROUP BY prod_id, product_name, segment_name, category_name),
+seg AS (SELECT category_name, segment_name, sum(net_h) AS net_h FROM prod GROUP BY ALL),
+cat AS (SELECT category_name, sum(net_h) AS net_h FROM prod GROUP BY ALL),
+total AS (SELECT sum(net_h) AS net_h FROM lines)
+SELECT 'product' AS level, p.segment_name AS parent, p.product_name AS name, CAST(p.net_h AS DOUBLE) / 100 AS revenue,
+       {sql_ratio('p.net_h', 's.net_h', percent=True)} AS pct_of_parent
+FROM prod p JOIN seg s USING (segment_name, category_name)
+UNION ALL
+SELECT 'segment', s.category_name, s.segment_name, CAST(s.net_h AS DOUBLE) / 100,
+       {sql_ratio('s.net_h', 'c.net_h', percent=True)}
+FROM seg s JOIN cat c USING (category_name)
+UNION ALL
+SELECT 'category', NULL, c.category_name, CAST(c.net_h AS DOUBLE) / 100, {sql_ratio('c.net_h', 't.net_h', percent=True)}
+FROM cat c, total t"""
+
+PENETRATION_SQL = f"""WITH pairs AS (SELECT DISTINCT txn_id, prod_id FROM basket_lines WHERE txn_id IS NOT NULL),
+total AS (SELECT count(DISTINCT txn_id) AS n FROM basket_lines)
+SELECT p.product_name, count(*) AS txns_with_product, {sql_ratio('count(*)', 'max(t.n)', percent=True)} AS penetration_pct
+FROM pairs JOIN product_details p ON pairs.prod_id = p.product_id, total t GROUP BY p.product_id, p.product_name"""
+
+TOP_TRIPLE_SQL = f"""WITH {_JOINED_SQL},
+numbered AS (SELECT row_number() OVER () AS rid, txn_id, prod_id, product_name FROM joined WHERE txn_id IS NOT NULL)
+SELECT a.product_name AS product_1, b.product_name AS product_2, c.product_name AS product_3,
+       count(*) AS combo_count
+FROM numbered a JOIN numbered b ON a.txn_id = b.txn_id AND a.product_name < b.product_name AND a.prod_id <> b.prod_id
+JOIN numbered c ON a.txn_id = c.txn_id AND b.product_name < c.product_name AND c.prod_id NOT IN (a.prod_id, b.prod_id)
+GROUP BY ALL ORDER BY combo_count DESC, product_1, product_2, product_3 LIMIT 1"""
+
+PAIR_AFFINITY_SQL = f"""WITH pairs AS (SELECT DISTINCT txn_id, prod_id FROM basket_lines
+                                        WHERE txn_id IS NOT NULL AND prod_id IS NOT NULL),
+per_item AS (SELECT prod_id, count(*) AS n FROM pairs GROUP BY prod_id),
+total AS (SELECT count(DISTINCT txn_id) AS n FROM basket_lines WHERE txn_id IS NOT NULL)
+SELECT a.prod_id AS product_a, b.prod_id AS product_b, count(*) AS together_txns,
+       {sql_ratio('count(*)', 'max(t.n)', places=4, percent=True)} AS support_pct,
+       {sql_ratio('count(*)', 'max(i.n)', places=4, percent=True)} AS confidence_pct
+FROM pairs a JOIN pairs b ON a.txn_id = b.txn_id AND a.prod_id <> b.prod_id
+JOIN per_item i ON i.prod_id = a.prod_id, total t GROUP BY a.prod_id, b.prod_id"""
+
+MONTH_SUMMARY_SQL = f"""WITH {_LINES_SQL}
+SELECT 'High Level' AS report_section, CAST(sum(qty) AS BIGINT) AS total_qty, CAST(sum(gross) AS BIGINT) AS gross_revenue,
+       CAST(coalesce(sum(net_h), 0) AS DOUBLE) / 100 AS net_revenue,
+       CAST(coalesce(sum(disc_h), 0) AS DOUBLE) / 100 AS total_discounts, count(DISTINCT txn_id) AS unique_transactions
+FROM lines WHERE {_JAN}"""
+
+MONTH_PRODUCTS_SQL = f"""WITH {_JOINED_SQL}
+SELECT product_name, segment_name, category_name, CAST(sum(qty) AS BIGINT) AS total_qty,
+       CAST(sum(gross) AS BIGINT) AS gross_revenue, CAST(sum(net_h) AS DOUBLE) / 100 AS net_revenue,
+       CAST(sum(disc_h) AS DOUBLE) / 100 AS total_discount
+FROM joined WHERE {_JAN} GROUP BY prod_id, product_name, segment_name, category_name"""
+
+MONTH_MEMBERS_SQL = f"""WITH {_LINES_SQL},
+txns AS (SELECT txn_id, coalesce(bool_or(member), false) AS is_member, sum(net_h) AS net_h
+         FROM lines WHERE txn_id IS NOT NULL AND {_JAN} GROUP BY txn_id),
+types AS (SELECT * FROM (VALUES ('Member', true), ('Non-Member', false)) t(customer_type, is_member)),
+per AS (SELECT is_member, count(*) AS n, sum(net_h) AS net_h FROM txns GROUP BY is_member)
+SELECT customer_type, coalesce(n, 0) AS transactions, {sql_ratio('net_h', 'n', num_scale=2)} AS avg_revenue_per_txn,
+       CAST(net_h AS DOUBLE) / 100 AS total_revenue
+FROM types LEFT JOIN per USING (is_member)"""
+
+DAILY_REVENUE_ROLLING_SQL = f"""WITH {_LINES_SQL},
+daily AS (SELECT CAST(start_txn_time AS DATE) AS sale_date, count(DISTINCT txn_id) AS txns,
+                 coalesce(sum(net_h), 0) AS net_h
+          FROM lines WHERE start_txn_time IS NOT NULL GROUP BY 1)
+SELECT sale_date, txns, CAST(net_h AS DOUBLE) / 100 AS day_revenue,
+       CAST(sum(net_h) OVER (ORDER BY sale_date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) AS DOUBLE) / 100
+         AS rolling_7d_revenue
+FROM daily"""
+
+SALES_DETAIL_SQL = f"""WITH {_JOINED_SQL}
+SELECT txn_id, start_txn_time, member, prod_id, product_name, category_name, segment_name, style_name, qty,
+       price AS listed_price, discount,
+       CASE WHEN discount IS NOT NULL THEN CAST(disc_h AS DOUBLE) / 100 END AS discount_amount,
+       CASE WHEN discount IS NOT NULL THEN CAST(net_h AS DOUBLE) / 100 END AS net_revenue
+FROM joined"""
+
+LOAD_AUDIT_SQL = """WITH b AS (SELECT * FROM basket_lines),
+flags AS (
+  SELECT (prod_id IS NULL OR qty IS NULL OR price IS NULL OR discount IS NULL OR member IS NULL OR txn_id IS NULL
+          OR start_txn_time IS NULL) AS not_null,
+         coalesce(qty <= 0, false) AS qty_positive, coalesce(price <= 0, false) AS price_positive,
+         coalesce(discount NOT BETWEEN 0 AND 100, false) AS discount_range,
+         (prod_id IS NOT NULL AND prod_id NOT IN (SELECT product_id FROM product_details WHERE product_id IS NOT NULL))
+           AS known_product
+  FROM b)
+SELECT 'not_null' AS rule, count_if(not_null) AS violations FROM flags
+UNION ALL SELECT 'qty_positive', count_if(qty_positive) FROM flags
+UNION ALL SELECT 'price_positive', count_if(price_positive) FROM flags
+UNION ALL SELECT 'discount_range', count_if(discount_range) FROM flags
+UNION ALL SELECT 'known_product', count_if(known_product) FROM flags
+UNION ALL SELECT 'repeated_row', (SELECT count(*) FROM b) - (SELECT count(*) FROM (SELECT DISTINCT * FROM b))"""

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.numeric import ratio
 from tillroll.operators import quality
 from tillroll.operators.customers import attach_intervals, item_funnel
-from tillroll.operators.metrics import top_n
+from tillroll.operators.metrics import exact_ratio_sum, top_n
 from tillroll.operators.sketches import approx_distinct
 from tillroll.sources import Tables, output_root, write_table
 from tillroll.sources.sinks import source_key
@@ -209,15 +209,12 @@ def funnel_leaders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def funnel_rates(spark: SparkSession, root: str) -> DataFrame:
-    """Unweighted mean view-to-cart and cart-to-purchase rates across products."""
+    """Unweighted mean view-to-cart and cart-to-purchase rates across products, summed exactly."""
     funnel = _funnel(Tables(spark, root))
-
-    def mean_rate(num: str, den: str) -> Column:
-        rate = F.when(F.col(den) != 0, F.col(num).cast("decimal(38,18)") * 100 / F.col(den).cast("decimal(20,0)"))
-        return F.round(F.avg(rate.cast("decimal(38,18)")), 2).cast("double")
-
-    return funnel.agg(mean_rate("cart_adds", "views").alias("avg_view_to_cart_pct"),
-                      mean_rate("purchases", "cart_adds").alias("avg_cart_to_purchase_pct"))
+    to_cart = exact_ratio_sum(funnel, [], "cart_adds", "views", "avg_view_to_cart_pct", 2, mean=True, percent=True)
+    to_buy = exact_ratio_sum(funnel, [], "purchases", "cart_adds", "avg_cart_to_purchase_pct", 2, mean=True,
+                             percent=True)
+    return to_cart.crossJoin(to_buy)
 
 
 # --- visit summary and campaigns -----------------------------------------------------------------
