@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.numeric import ratio
+from tillroll.functions.numeric import ratio, sql_ratio
 from tillroll.operators import quality
 from tillroll.sources import Tables, output_root, write_table
 from tillroll.sources.sinks import source_key
@@ -233,3 +233,80 @@ def load_audit(spark: SparkSession, root: str, out: str | None = None) -> DataFr
     write_table(quality.quarantined_rows(flagged, COLUMNS), out, "plan_changes_quarantine", version)
     return quality.violation_counts(flagged, AUDIT_RULES,
                                     distinct_rules=["same_day", "first_not_trial", "after_churn"])
+
+
+# --- reference SQL ----------------------------------------------------------------------------
+# DuckDB statements stating what each query returns; tests compare every query with its statement.
+
+_PLAN_NAME_SQL = ("CASE plan_id WHEN 0 THEN 'trial' WHEN 1 THEN 'basic monthly' WHEN 2 THEN 'pro monthly' "
+                  "WHEN 3 THEN 'pro annual' WHEN 4 THEN 'churn' END")
+_SEQ_SQL = """c AS (SELECT DISTINCT customer_id, plan_id, start_date FROM plan_changes),
+s AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY start_date, plan_id) AS step,
+             lag(plan_id) OVER (PARTITION BY customer_id ORDER BY start_date, plan_id) AS prev_plan
+      FROM c)"""
+
+CUSTOMER_JOURNEYS_SQL = f"""WITH {_SEQ_SQL}
+SELECT customer_id, string_agg({_PLAN_NAME_SQL} || ' on ' || strftime(start_date, '%Y-%m-%d'), ' -> '
+                               ORDER BY start_date, plan_id) AS journey
+FROM s WHERE plan_id BETWEEN 0 AND 4 GROUP BY customer_id"""
+
+CHURN_OVERVIEW_SQL = f"""WITH {_SEQ_SQL},
+per AS (SELECT customer_id, bool_or(plan_id = 4) AS churned, bool_or(step = 2 AND plan_id = 4) AS after_trial
+        FROM s GROUP BY 1)
+SELECT count(*) AS total_customers, count_if(churned) AS churned_customers,
+       {sql_ratio('count_if(churned)', 'count(*)', 1, percent=True)} AS churn_pct,
+       count_if(after_trial) AS churned_after_trial,
+       {sql_ratio('count_if(after_trial)', 'count(*)', 0, percent=True)} AS churned_after_trial_pct
+FROM per"""
+
+MONTHLY_TRIALS_SQL = f"""WITH {_SEQ_SQL}
+SELECT CAST(date_trunc('month', start_date) AS DATE) AS month_start, count(*) AS trial_starts
+FROM s WHERE plan_id = 0 GROUP BY 1"""
+
+PLAN_STARTS_AFTER_2020_SQL = f"""WITH {_SEQ_SQL}
+SELECT {_PLAN_NAME_SQL} AS plan_name, count(*) AS event_count FROM s
+WHERE start_date > DATE '2020-12-31' AND plan_id BETWEEN 0 AND 4 GROUP BY 1"""
+
+SECOND_PLAN_MIX_SQL = f"""WITH {_SEQ_SQL}
+SELECT {_PLAN_NAME_SQL} AS plan_name, count(*) AS customer_count,
+       {sql_ratio('count(*)', '(SELECT count(DISTINCT customer_id) FROM c)', 1, percent=True)} AS pct
+FROM s WHERE step = 2 AND plan_id BETWEEN 0 AND 4 GROUP BY 1"""
+
+PLAN_MIX_AT_YEAR_END_SQL = f"""WITH {_SEQ_SQL},
+latest AS (SELECT customer_id, arg_max(plan_id, start_date * 10 + plan_id) AS plan_id FROM (
+             SELECT customer_id, plan_id, CAST(date_diff('day', DATE '1970-01-01', start_date) AS BIGINT) AS start_date
+             FROM c WHERE start_date <= DATE '2020-12-31') GROUP BY 1)
+SELECT {_PLAN_NAME_SQL} AS plan_name, count(*) AS customer_count,
+       {sql_ratio('count(*)', '(SELECT count(*) FROM latest)', 1, percent=True)} AS pct
+FROM latest WHERE plan_id BETWEEN 0 AND 4 GROUP BY 1"""
+
+_ANNUAL_SQL = _SEQ_SQL + """,
+a AS (SELECT customer_id, start_date,
+             date_diff('day', min(start_date) OVER (PARTITION BY customer_id), start_date) AS days, plan_id
+      FROM c)"""
+
+ANNUAL_UPGRADES_SQL = f"""WITH {_ANNUAL_SQL}
+SELECT count(DISTINCT CASE WHEN year(start_date) = 2020 THEN customer_id END) AS upgraded_to_annual_2020,
+       {sql_ratio('sum(days)', 'count(days)', 1)} AS avg_days_to_annual
+FROM a WHERE plan_id = 3"""
+
+DAYS_TO_ANNUAL_BUCKETS_SQL = f"""WITH {_ANNUAL_SQL}
+SELECT CAST(days // 30 * 30 AS INTEGER) AS period_start_day, CAST(days // 30 * 30 + 30 AS INTEGER) AS period_end_day,
+       count(*) AS customer_count, {sql_ratio('sum(days)', 'count(*)', 1)} AS avg_days_in_period
+FROM a WHERE plan_id = 3 GROUP BY days // 30"""
+
+DOWNGRADES_2020_SQL = f"""WITH {_SEQ_SQL}
+SELECT count_if(plan_id = 1 AND prev_plan = 2 AND year(start_date) = 2020) AS downgrades_2020 FROM s"""
+
+LOAD_AUDIT_SQL = """WITH raw AS (SELECT * FROM plan_changes),
+d AS (SELECT DISTINCT * FROM raw),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY start_date, plan_id) AS step,
+                  count(*) OVER (PARTITION BY customer_id, start_date) AS same_day,
+                  min(CASE WHEN plan_id = 4 THEN start_date END) OVER (PARTITION BY customer_id) AS churned
+           FROM d)
+SELECT 'not_null' AS rule, count_if(customer_id IS NULL OR plan_id IS NULL OR start_date IS NULL) AS violations FROM raw
+UNION ALL SELECT 'unknown_plan', count_if(plan_id NOT BETWEEN 0 AND 4) FROM raw
+UNION ALL SELECT 'repeated_row', (SELECT count(*) FROM raw) - (SELECT count(*) FROM d)
+UNION ALL SELECT 'same_day', count_if(same_day > 1) FROM ranked
+UNION ALL SELECT 'first_not_trial', count_if(step = 1 AND plan_id <> 0) FROM ranked
+UNION ALL SELECT 'after_churn', count_if(start_date > churned) FROM ranked"""

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.numeric import ratio, unscaled
+from tillroll.functions.numeric import ratio, sql_ratio, unscaled
 from tillroll.operators.temporal import add_calendar, before_after
 from tillroll.sources import Tables, output_root, write_table
 from tillroll.sources.sinks import source_key
@@ -219,3 +219,105 @@ def counterfactual_trend(spark: SparkSession, root: str, days: int = 84) -> Data
                       F.coalesce("actual_after", F.lit(0.0)).alias("actual_after"),
                       (F.lit(100.0) * (F.coalesce("actual_after", F.lit(0.0)) - F.col("predicted_after"))
                        / F.col("predicted_after")).alias("gap_pct"))
+
+
+# --- reference SQL ----------------------------------------------------------------------------
+# DuckDB statements stating what each query returns; tests compare every query with its statement.
+
+_CLEAN_SQL = """parsed AS (
+  SELECT *, try_cast(make_date(2000 + try_cast(split_part(week_date, '/', 3) AS INTEGER),
+                               try_cast(split_part(week_date, '/', 2) AS INTEGER),
+                               try_cast(split_part(week_date, '/', 1) AS INTEGER)) AS DATE) AS d
+  FROM weekly_sales),
+k AS (
+  SELECT d AS week_date, CAST(ceil(dayofyear(d) / 7.0) AS INTEGER) AS week_number, CAST(month(d) AS INTEGER) AS month_number,
+         CAST(year(d) AS INTEGER) AS calendar_year, region, platform,
+         CASE WHEN segment IS NULL OR lower(trim(segment)) = 'null' THEN 'unknown' ELSE segment END AS segment,
+         CASE WHEN segment IS NULL OR lower(trim(segment)) = 'null' THEN 'unknown'
+              WHEN right(segment, 1) = '1' THEN 'Young Adults' WHEN right(segment, 1) = '2' THEN 'Middle Aged'
+              WHEN right(segment, 1) IN ('3', '4') THEN 'Retirees' ELSE 'unknown' END AS age_band,
+         CASE WHEN segment IS NULL OR lower(trim(segment)) = 'null' THEN 'unknown'
+              WHEN left(segment, 1) = 'C' THEN 'Couples' WHEN left(segment, 1) = 'F' THEN 'Families'
+              ELSE 'unknown' END AS demographic,
+         customer_type, transactions, sales
+  FROM parsed WHERE d IS NOT NULL)"""
+
+
+def _pct_sql(before: str, after: str) -> str:
+    return sql_ratio(f"CAST(({after} - {before}) * 100 AS HUGEINT)", f"CAST({before} * 100 AS HUGEINT)", 2,
+                     percent=True)
+
+
+CLEAN_SQL = f"""WITH {_CLEAN_SQL}
+SELECT *, {sql_ratio('CAST(sales * 100 AS HUGEINT)', 'transactions', 2, num_scale=2)} AS avg_transaction FROM k"""
+
+MISSING_WEEKS_SQL = f"""WITH {_CLEAN_SQL}
+SELECT CAST(w AS INTEGER) AS week_number FROM range(1, 54) t(w) WHERE w NOT IN (SELECT week_number FROM k)"""
+
+YEARLY_TRANSACTIONS_SQL = f"""WITH {_CLEAN_SQL}
+SELECT calendar_year, CAST(sum(transactions) AS BIGINT) AS total_transactions FROM k GROUP BY 1"""
+
+REGION_MONTH_SALES_SQL = f"""WITH {_CLEAN_SQL}
+SELECT region, month_number, sum(sales) AS total_sales FROM k GROUP BY 1, 2"""
+
+PLATFORM_TRANSACTIONS_SQL = """SELECT platform, CAST(sum(transactions) AS BIGINT) AS total_transactions
+FROM weekly_sales GROUP BY 1"""
+
+PLATFORM_MIX_SQL = f"""WITH {_CLEAN_SQL},
+m AS (SELECT calendar_year, month_number, sum(sales) AS s, sum(CASE WHEN platform = 'Retail' THEN sales ELSE 0 END) AS r,
+             sum(CASE WHEN platform = 'Shopify' THEN sales ELSE 0 END) AS sh FROM k GROUP BY 1, 2)
+SELECT calendar_year, month_number, {sql_ratio('CAST(r * 100 AS HUGEINT)', 'CAST(s * 100 AS HUGEINT)', 1, percent=True)} AS retail_pct,
+       {sql_ratio('CAST(sh * 100 AS HUGEINT)', 'CAST(s * 100 AS HUGEINT)', 1, percent=True)} AS shopify_pct FROM m"""
+
+DEMOGRAPHIC_SHARE_SQL = f"""WITH {_CLEAN_SQL},
+m AS (SELECT calendar_year, demographic, sum(sales) AS s FROM k GROUP BY 1, 2)
+SELECT calendar_year, demographic,
+       {sql_ratio('CAST(s * 100 AS HUGEINT)', 'CAST(sum(s) OVER (PARTITION BY calendar_year) * 100 AS HUGEINT)', 1, percent=True)}
+         AS pct_of_sales FROM m"""
+
+RETAIL_AGE_DEMOGRAPHIC_SQL = f"""WITH {_CLEAN_SQL}
+SELECT age_band, demographic, sum(sales) AS total_sales FROM k
+WHERE platform = 'Retail' AND age_band <> 'unknown' AND demographic <> 'unknown' GROUP BY 1, 2"""
+
+AVG_TRANSACTION_METHODS_SQL = f"""WITH {_CLEAN_SQL},
+a AS (SELECT *, {sql_ratio('CAST(sales * 100 AS HUGEINT)', 'transactions', 2, num_scale=2)} AS avg_transaction FROM k)
+SELECT calendar_year, platform,
+       {sql_ratio('sum(CAST(round(avg_transaction * 100) AS BIGINT))', 'count(avg_transaction)', 2, num_scale=2)}
+         AS naive_avg_of_avg_transaction,
+       {sql_ratio('sum(CAST(sales * 100 AS HUGEINT))', 'sum(transactions)', 2, num_scale=2)} AS correct_weighted_avg
+FROM a GROUP BY 1, 2"""
+
+IMPACT_4W_SQL = f"""WITH {_CLEAN_SQL},
+w AS (SELECT sum(CASE WHEN week_date < DATE '2020-06-15' THEN sales END) AS b,
+             sum(CASE WHEN week_date >= DATE '2020-06-15' THEN sales END) AS a
+      FROM k WHERE week_date >= DATE '2020-06-15' - INTERVAL 28 DAYS AND week_date < DATE '2020-06-15' + INTERVAL 28 DAYS)
+SELECT CAST(b AS DECIMAL(24, 2)) AS before_sales, CAST(a AS DECIMAL(24, 2)) AS after_sales,
+       CAST(a - b AS DECIMAL(24, 2)) AS change_amount, {_pct_sql('b', 'a')} AS pct_change FROM w"""
+
+IMPACT_12W_SQL = f"""WITH {_CLEAN_SQL},
+w AS (SELECT sum(CASE WHEN week_date < DATE '2020-06-15' THEN sales END) AS b,
+             sum(CASE WHEN week_date >= DATE '2020-06-15' THEN sales END) AS a
+      FROM k WHERE week_date >= DATE '2020-06-15' - INTERVAL 84 DAYS AND week_date < DATE '2020-06-15' + INTERVAL 84 DAYS)
+SELECT CAST(b AS DECIMAL(24, 2)) AS before_sales, CAST(a AS DECIMAL(24, 2)) AS after_sales,
+       {_pct_sql('b', 'a')} AS pct_change FROM w"""
+
+IMPACT_YEARLY_SQL = f"""WITH {_CLEAN_SQL},
+w AS (SELECT calendar_year, sum(CASE WHEN week_date < make_date(calendar_year, 6, 15) THEN sales END) AS b,
+             sum(CASE WHEN week_date >= make_date(calendar_year, 6, 15) THEN sales END) AS a
+      FROM k WHERE week_date >= make_date(calendar_year, 6, 15) - INTERVAL 84 DAYS
+               AND week_date < make_date(calendar_year, 6, 15) + INTERVAL 84 DAYS GROUP BY 1)
+SELECT calendar_year, CAST(b AS DECIMAL(24, 2)) AS before_sales, CAST(a AS DECIMAL(24, 2)) AS after_sales,
+       {_pct_sql('b', 'a')} AS pct_change FROM w"""
+
+IMPACT_BY_ATTRIBUTE_SQL = f"""WITH {_CLEAN_SQL},
+long AS (SELECT week_date, sales, 'region' AS attribute, region AS value FROM k
+         UNION ALL SELECT week_date, sales, 'platform', platform FROM k
+         UNION ALL SELECT week_date, sales, 'age_band', age_band FROM k
+         UNION ALL SELECT week_date, sales, 'demographic', demographic FROM k
+         UNION ALL SELECT week_date, sales, 'customer_type', customer_type FROM k),
+w AS (SELECT attribute, value, sum(CASE WHEN week_date < DATE '2020-06-15' THEN sales END) AS b,
+             sum(CASE WHEN week_date >= DATE '2020-06-15' THEN sales END) AS a
+      FROM long WHERE week_date >= DATE '2020-06-15' - INTERVAL 84 DAYS
+                  AND week_date < DATE '2020-06-15' + INTERVAL 84 DAYS GROUP BY 1, 2)
+SELECT attribute, value, CAST(b AS DECIMAL(24, 2)) AS before_sales, CAST(a AS DECIMAL(24, 2)) AS after_sales,
+       {_pct_sql('b', 'a')} AS pct_change FROM w"""
