@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.numeric import ratio, unscaled
+from tillroll.functions.numeric import ratio, sql_ratio, unscaled
 from tillroll.functions.text import id_list, leading_int, leading_number, null_if_token, parse_timestamp_ntz
 from tillroll.sources import Tables, output_root, write_table
 from tillroll.sources.sinks import source_key
@@ -421,3 +421,163 @@ def load_ratings(ratings: DataFrame, delivered: DataFrame, out: str, version: st
     write_table(checked.filter(F.size("reasons") > 0).drop("_delivered", "_n"), out, "runner_ratings_rejected", version)
     stored = spark.read.parquet(path)
     return stored.join(delivered.select("order_id", "runner_id", "distance_km", "duration_minutes"), "order_id")
+
+
+# --- reference SQL ----------------------------------------------------------------------------
+# DuckDB statements stating what each query returns; tests compare every query with its statement.
+
+
+def _list_sql(col: str) -> str:
+    parsed = (f"list_transform(list_filter(list_transform(string_split({col}, ','), lambda x: trim(x)), "
+              f"lambda x: regexp_matches(x, '^[+-]?[0-9]{{1,9}}$')), lambda x: CAST(x AS INTEGER))")
+    return (f"CASE WHEN {col} IS NULL OR lower(trim({col})) IN ('', 'null', 'nan') OR len({parsed}) = 0 THEN NULL "
+            f"ELSE {parsed} END")
+
+
+def _null_token_sql(col: str) -> str:
+    return f"CASE WHEN {col} IS NULL OR lower(trim({col})) IN ('', 'null', 'nan') THEN NULL ELSE {col} END"
+
+
+_TOPPING_NAME_SQL = ("CASE t WHEN 1 THEN 'Ham' WHEN 2 THEN 'Salami' WHEN 3 THEN 'Chorizo' WHEN 4 THEN 'Mozzarella' "
+                     "WHEN 5 THEN 'Tomato Sauce' WHEN 6 THEN 'Onion' WHEN 7 THEN 'Peppers' WHEN 8 THEN 'Olives' "
+                     "WHEN 9 THEN 'Spinach' WHEN 10 THEN 'Basil' WHEN 11 THEN 'Garlic' WHEN 12 THEN 'Anchovy' END")
+_PIZZA_NAME_SQL = "CASE pizza_id WHEN 1 THEN 'Meat Lovers' WHEN 2 THEN 'Vegetarian' END"
+_RECIPE_SQL = "CASE pizza_id WHEN 1 THEN [1, 2, 3, 4, 5, 6] WHEN 2 THEN [4, 5, 6, 7, 8, 9, 10, 11] ELSE [] END"
+
+_CLEAN_SQL = f"""c AS (
+  SELECT order_id * {LINE_ID_SPAN} + row_number() OVER (
+           PARTITION BY order_id ORDER BY customer_id NULLS FIRST, pizza_id NULLS FIRST, order_time NULLS FIRST,
+           exclusions NULLS FIRST, extras NULLS FIRST) AS row_id,
+         order_id, customer_id, pizza_id, {_list_sql('exclusions')} AS exclusions, {_list_sql('extras')} AS extras,
+         order_time
+  FROM pizza_orders WHERE order_id IS NOT NULL),
+first_order AS (SELECT order_id, min(order_time) AS ordered FROM pizza_orders WHERE order_id IS NOT NULL GROUP BY 1),
+r0 AS (
+  SELECT order_id, runner_id,
+         try_strptime(trim({_null_token_sql('pickup_time')}), '%Y-%m-%d %H:%M:%S') AS pickup,
+         try_cast(nullif(regexp_extract(regexp_replace({_null_token_sql('distance')}, '\\s+', '', 'g'),
+                                        '^([0-9]+(\\.[0-9]*)?|\\.[0-9]+)', 1), '') AS DOUBLE) AS distance_km,
+         try_cast(nullif(regexp_extract(trim({_null_token_sql('duration')}), '^([0-9]{{1,9}})', 1), '') AS INTEGER)
+           AS duration_minutes,
+         trim({_null_token_sql('cancellation')}) AS cancellation
+  FROM runner_orders WHERE order_id IS NOT NULL),
+r AS (SELECT r0.order_id, r0.runner_id,
+             CASE WHEN r0.pickup < f.ordered THEN r0.pickup + INTERVAL 1 YEAR ELSE r0.pickup END AS pickup_time,
+             distance_km, duration_minutes, cancellation
+      FROM r0 LEFT JOIN first_order f USING (order_id)),
+d AS (SELECT * FROM r WHERE cancellation IS NULL),
+dl AS (SELECT * FROM c WHERE order_id IN (SELECT order_id FROM d))"""
+
+CLEAN_ORDERS_SQL = f"WITH {_CLEAN_SQL} SELECT * FROM c"
+CLEAN_RUNS_SQL = f"WITH {_CLEAN_SQL} SELECT * FROM r"
+
+REFRESH_RUN_SQL = f"""WITH {_CLEAN_SQL}
+SELECT 'clean_orders' AS table_name, (SELECT count(*) FROM c) AS rows_written, CAST(0 AS BIGINT) AS repaired_rows
+UNION ALL
+SELECT 'clean_runs', (SELECT count(*) FROM r), (SELECT count_if(pickup < ordered) FROM r0 LEFT JOIN first_order USING (order_id))"""
+
+ORDER_VOLUME_SQL = f"WITH {_CLEAN_SQL} SELECT count(*) AS pizzas_ordered, count(DISTINCT order_id) AS unique_orders FROM c"
+
+RUNNER_PERFORMANCE_SQL = f"""WITH {_CLEAN_SQL}
+SELECT runner_id, count(*) AS total_assigned, count_if(cancellation IS NULL) AS successful,
+       {sql_ratio('count_if(cancellation IS NULL)', 'count(*)', 1, percent=True)} AS success_pct
+FROM r WHERE runner_id IS NOT NULL GROUP BY 1"""
+
+PIZZA_COUNTS_SQL = f"""WITH {_CLEAN_SQL}
+SELECT 'delivered' AS scope, CAST(NULL AS BIGINT) AS customer_id, {_PIZZA_NAME_SQL} AS pizza_name, count(*) AS quantity
+FROM dl WHERE pizza_id IN (1, 2) GROUP BY 3
+UNION ALL
+SELECT 'ordered', customer_id, {_PIZZA_NAME_SQL}, count(*) FROM c WHERE pizza_id IN (1, 2) GROUP BY 2, 3"""
+
+LARGEST_ORDER_SQL = f"""WITH {_CLEAN_SQL}
+SELECT o.order_id, count(c.order_id) AS pizza_count FROM (SELECT DISTINCT order_id FROM d) o
+LEFT JOIN c USING (order_id) GROUP BY 1 ORDER BY pizza_count DESC, order_id LIMIT 1"""
+
+CUSTOMER_CHANGES_SQL = f"""WITH {_CLEAN_SQL}
+SELECT customer_id, count_if(exclusions IS NOT NULL OR extras IS NOT NULL) AS has_changes,
+       count_if(exclusions IS NULL AND extras IS NULL) AS no_changes,
+       count_if(exclusions IS NOT NULL AND extras IS NOT NULL) AS with_both
+FROM dl GROUP BY 1"""
+
+ORDER_TIMING_SQL = f"""WITH {_CLEAN_SQL}
+SELECT 'hour' AS grain, CAST(hour(order_time) AS INTEGER) AS slot, CAST(NULL AS VARCHAR) AS label, count(*) AS value
+FROM c WHERE order_time IS NOT NULL GROUP BY 2
+UNION ALL
+SELECT 'weekday', CAST(isodow(order_time) AS INTEGER), dayname(order_time), count(DISTINCT order_id)
+FROM c WHERE order_time IS NOT NULL GROUP BY 2, 3"""
+
+PICKUP_MINUTES_SQL = f"""WITH {_CLEAN_SQL},
+p AS (SELECT DISTINCT order_id, order_time FROM c),
+j AS (SELECT d.runner_id, epoch_us(d.pickup_time) - epoch_us(p.order_time) AS us FROM p JOIN d USING (order_id)
+      WHERE d.pickup_time IS NOT NULL AND d.runner_id IS NOT NULL)
+SELECT runner_id, {sql_ratio('sum(us)', f'count(us) * {MICROS_PER_MINUTE}', 1)} AS avg_pickup_minutes FROM j GROUP BY 1"""
+
+PREP_BY_ORDER_SIZE_SQL = f"""WITH {_CLEAN_SQL},
+o AS (SELECT c.order_id, count(*) AS pizza_count, epoch_us(max(d.pickup_time)) - epoch_us(min(c.order_time)) AS us
+      FROM c JOIN d USING (order_id) WHERE d.pickup_time IS NOT NULL GROUP BY c.order_id, d.pickup_time)
+SELECT pizza_count, {sql_ratio('sum(us)', f'count(us) * {MICROS_PER_MINUTE}', 1)} AS avg_prep_minutes FROM o GROUP BY 1"""
+
+CUSTOMER_DISTANCE_SQL = f"""WITH {_CLEAN_SQL},
+p AS (SELECT DISTINCT order_id, customer_id FROM c)
+SELECT customer_id, {sql_ratio('sum(CAST(CAST(distance_km AS DECIMAL(18, 6)) * 1000000 AS HUGEINT))', 'count(*)', 1,
+                               num_scale=6)} AS avg_distance_km
+FROM p JOIN d USING (order_id) WHERE distance_km IS NOT NULL GROUP BY 1"""
+
+_SPEED_SQL = sql_ratio("CAST(CAST(distance_km AS DECIMAL(18, 6)) * 1000000 AS HUGEINT) * 60", "duration_minutes", 1,
+                       num_scale=6)
+
+SPEEDS_SQL = f"""WITH {_CLEAN_SQL}
+SELECT runner_id, order_id, distance_km, duration_minutes, {_SPEED_SQL} AS speed_kmh,
+       CAST((SELECT max(duration_minutes) - min(duration_minutes) FROM d) AS INTEGER) AS duration_range_minutes
+FROM d"""
+
+ORDER_REPORT_SQL = f"""WITH {_CLEAN_SQL},
+o AS (SELECT order_id, min(customer_id) AS customer_id, min(order_time) AS order_time, count(*) AS total_pizzas
+      FROM c GROUP BY 1)
+SELECT o.customer_id, d.order_id, d.runner_id, o.order_time, d.pickup_time,
+       {sql_ratio('epoch_us(d.pickup_time) - epoch_us(o.order_time)', str(MICROS_PER_MINUTE), 1)} AS order_to_pickup_minutes,
+       d.duration_minutes AS delivery_duration_minutes, {_SPEED_SQL} AS avg_speed_kmh, o.total_pizzas
+FROM d JOIN o USING (order_id)"""
+
+TOPPING_CHANGES_SQL = f"""WITH {_CLEAN_SQL},
+x AS (SELECT unnest(extras) AS t, 1 AS a, 0 AS e FROM c UNION ALL SELECT unnest(exclusions), 0, 1 FROM c)
+SELECT {_TOPPING_NAME_SQL} AS topping_name, CAST(sum(a) AS BIGINT) AS times_added, CAST(sum(e) AS BIGINT) AS times_excluded
+FROM x WHERE t BETWEEN 1 AND 12 GROUP BY 1"""
+
+_NAMES_SQL = "list_sort(list_filter(list_transform(coalesce({col}, []), lambda t: " + _TOPPING_NAME_SQL + "), lambda n: n IS NOT NULL))"
+
+ORDER_LABELS_SQL = f"""WITH {_CLEAN_SQL},
+n AS (SELECT row_id, order_id, pizza_id, array_to_string({_NAMES_SQL.format(col='exclusions')}, ', ') AS ex,
+             array_to_string({_NAMES_SQL.format(col='extras')}, ', ') AS extra FROM c WHERE pizza_id IN (1, 2))
+SELECT row_id, order_id, {_PIZZA_NAME_SQL} || CASE WHEN ex <> '' THEN ' - Exclude ' || ex ELSE '' END
+       || CASE WHEN extra <> '' THEN ' - Extra ' || extra ELSE '' END AS order_item_label
+FROM n"""
+
+_INGREDIENTS_SQL = f"""ing AS (
+  SELECT row_id, order_id, pizza_id, order_id IN (SELECT order_id FROM d) AS delivered,
+         list_concat(list_filter({_RECIPE_SQL}, lambda t: NOT list_contains(coalesce(exclusions, []), t)),
+                     list_filter(coalesce(extras, []), lambda t: t BETWEEN 1 AND 12)) AS ids
+  FROM c WHERE pizza_id IN (1, 2))"""
+
+INGREDIENT_LISTS_SQL = f"""WITH {_CLEAN_SQL}, {_INGREDIENTS_SQL},
+x AS (SELECT row_id, order_id, pizza_id, unnest(ids) AS t FROM ing),
+counted AS (SELECT row_id, order_id, pizza_id, {_TOPPING_NAME_SQL} AS name, count(*) AS k FROM x GROUP BY ALL)
+SELECT ing.row_id, ing.order_id,
+       {_PIZZA_NAME_SQL.replace('pizza_id', 'ing.pizza_id')} || ': ' || coalesce(string_agg(CASE WHEN k > 1 THEN k || 'x' || name ELSE name END, ', '
+                                                        ORDER BY name), '') AS ingredient_list
+FROM ing LEFT JOIN counted USING (row_id) GROUP BY ing.row_id, ing.order_id, ing.pizza_id"""
+
+INGREDIENT_USAGE_SQL = f"""WITH {_CLEAN_SQL}, {_INGREDIENTS_SQL}
+SELECT {_TOPPING_NAME_SQL} AS topping_name, count(*) AS total_quantity
+FROM (SELECT unnest(ids) AS t FROM ing WHERE delivered) GROUP BY 1"""
+
+REVENUE_SQL = f"""WITH {_CLEAN_SQL},
+l AS (SELECT * FROM dl WHERE pizza_id IN (1, 2)),
+pay AS (SELECT coalesce(sum(CAST(CAST(distance_km AS DECIMAL(18, 6)) * 1000000 AS HUGEINT)), 0) * 30 AS units
+        FROM d WHERE order_id IN (SELECT order_id FROM l))
+SELECT CAST(sum(CASE WHEN pizza_id = 1 THEN 12 ELSE 10 END) AS BIGINT) AS base_revenue,
+       CAST(sum(CASE WHEN pizza_id = 1 THEN 12 ELSE 10 END + coalesce(len(extras), 0)) AS BIGINT) AS revenue_with_extras,
+       {sql_ratio('max(pay.units)', '1', 2, num_scale=8)} AS runner_pay,
+       {sql_ratio('sum(CASE WHEN pizza_id = 1 THEN 12 ELSE 10 END) * 100000000 - max(pay.units)', '1', 2, num_scale=8)}
+         AS net_revenue
+FROM l, pay"""

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.numeric import ratio
+from tillroll.functions.numeric import ratio, sql_ratio
 from tillroll.operators import quality
 from tillroll.operators.customers import attach_intervals, item_funnel
 from tillroll.operators.metrics import exact_ratio_sum, top_n
@@ -387,3 +387,126 @@ def refresh_run(spark: SparkSession, root: str, out: str | None = None) -> DataF
     for c in counts[1:]:
         result = result.unionByName(c)
     return result
+
+
+# --- reference SQL ----------------------------------------------------------------------------
+# DuckDB statements stating what each query returns; tests compare every query with its statement.
+
+_EVENT_NAME_SQL = ("CASE event_type WHEN 1 THEN 'Page View' WHEN 2 THEN 'Add to Cart' WHEN 3 THEN 'Purchase' "
+                   "WHEN 4 THEN 'Ad Impression' WHEN 5 THEN 'Ad Click' END")
+
+EVENT_COUNTS_SQL = f"""SELECT event_type, {_EVENT_NAME_SQL} AS event_name, count(*) AS event_count
+FROM clickstream WHERE event_type IS NOT NULL GROUP BY event_type"""
+
+MONTHLY_VISITS_SQL = """SELECT CAST(date_trunc('month', s) AS DATE) AS month_start, count(*) AS unique_visits
+FROM (SELECT visit_id, min(event_time) AS s FROM clickstream GROUP BY visit_id) WHERE s IS NOT NULL GROUP BY 1"""
+
+VISIT_OUTCOMES_SQL = f"""WITH v AS (SELECT visit_id, coalesce(bool_or(event_type = 3), false) AS bought,
+                         coalesce(bool_or(event_type = 1 AND page_id = 12), false) AS checkout
+                  FROM clickstream GROUP BY visit_id)
+SELECT {sql_ratio('count_if(bought)', 'count(*)', percent=True)} AS pct_visits_with_purchase,
+       {sql_ratio('count_if(checkout AND NOT bought)', 'count(*)', percent=True)} AS pct_checkout_no_purchase FROM v"""
+
+TOP_PAGES_SQL = """SELECT p.page_name, count(*) AS view_count FROM clickstream e JOIN page_hierarchy p USING (page_id)
+WHERE e.event_type = 1 GROUP BY p.page_id, p.page_name ORDER BY view_count DESC, p.page_id LIMIT 3"""
+
+CATEGORY_ENGAGEMENT_SQL = """SELECT p.product_category, count_if(e.event_type = 1) AS page_views,
+       count_if(e.event_type = 2) AS cart_adds
+FROM clickstream e JOIN page_hierarchy p USING (page_id) WHERE p.product_category IS NOT NULL GROUP BY 1"""
+
+TOP_PURCHASED_PRODUCTS_SQL = """SELECT p.page_name AS product_name, count(*) AS purchase_count
+FROM clickstream e JOIN page_hierarchy p USING (page_id)
+WHERE e.event_type = 2 AND p.product_id IS NOT NULL
+  AND e.visit_id IN (SELECT visit_id FROM clickstream WHERE event_type = 3)
+GROUP BY p.product_id, p.page_name ORDER BY purchase_count DESC, p.product_id LIMIT 3"""
+
+TOP_PATHS_SQL = """WITH v AS (
+  SELECT e.visit_id,
+         string_agg(CASE WHEN e.event_type = 1 THEN p.page_name END, ' > '
+                    ORDER BY e.sequence_number, e.event_time) AS path,
+         coalesce(bool_or(e.event_type = 3), false) AS bought
+  FROM clickstream e LEFT JOIN page_hierarchy p USING (page_id) GROUP BY e.visit_id)
+SELECT path, count(*) AS visits, count_if(bought) AS buyers FROM v WHERE path IS NOT NULL
+GROUP BY path ORDER BY visits DESC, path LIMIT 20"""
+
+USER_COOKIE_STATS_SQL = f"""WITH a AS (SELECT u.user_id, count(DISTINCT u.cookie_id) AS n FROM web_users u
+                  WHERE u.cookie_id IN (SELECT cookie_id FROM clickstream) GROUP BY 1)
+SELECT (SELECT count(DISTINCT user_id) FROM web_users) AS total_users,
+       {sql_ratio('sum(n)', 'count(*)')} AS avg_cookies_per_user FROM a"""
+
+PRODUCT_FUNNEL_SQL = """WITH e AS (SELECT e.visit_id, e.event_type, p.product_id FROM clickstream e
+                  LEFT JOIN page_hierarchy p USING (page_id)),
+bought AS (SELECT visit_id, coalesce(bool_or(event_type = 3), false) AS b FROM e GROUP BY 1),
+vp AS (SELECT visit_id, product_id, bool_or(event_type = 1) AS viewed, bool_or(event_type = 2) AS added
+       FROM e WHERE product_id IS NOT NULL GROUP BY 1, 2)
+SELECT vp.product_id, p.page_name AS product_name, p.product_category, count_if(viewed) AS views,
+       count_if(added) AS cart_adds, count_if(added AND NOT b) AS abandoned, count_if(added AND b) AS purchases
+FROM vp JOIN bought USING (visit_id) JOIN page_hierarchy p ON p.product_id = vp.product_id
+GROUP BY vp.product_id, p.page_name, p.product_category HAVING count_if(viewed) + count_if(added) > 0"""
+
+CATEGORY_FUNNEL_SQL = f"""WITH f AS ({PRODUCT_FUNNEL_SQL})
+SELECT product_category, CAST(sum(views) AS BIGINT) AS views, CAST(sum(cart_adds) AS BIGINT) AS cart_adds,
+       CAST(sum(abandoned) AS BIGINT) AS abandoned, CAST(sum(purchases) AS BIGINT) AS purchases FROM f GROUP BY 1"""
+
+_SUMMARY_SQL = """events AS (SELECT e.*, u.user_id, p.product_id, p.page_name FROM clickstream e
+                JOIN (SELECT DISTINCT cookie_id, user_id FROM web_users) u USING (cookie_id)
+                LEFT JOIN page_hierarchy p USING (page_id)),
+v AS (SELECT user_id, visit_id, min(event_time) AS visit_start_time, count_if(event_type = 1) AS page_views,
+             count_if(event_type = 2) AS cart_adds, CAST(bool_or(event_type = 3) AS INTEGER) AS purchase,
+             count_if(event_type = 4) AS impression, count_if(event_type = 5) AS click,
+             string_agg(CASE WHEN event_type = 2 AND product_id IS NOT NULL THEN page_name END, ', '
+                        ORDER BY sequence_number, page_id) AS cart_products
+      FROM events GROUP BY user_id, visit_id),
+summary AS (SELECT v.user_id, v.visit_id, v.visit_start_time, v.page_views, v.cart_adds, v.purchase, c.campaign_name,
+                   v.impression, v.click, v.cart_products
+            FROM v LEFT JOIN campaigns c ON v.visit_start_time BETWEEN c.start_date AND c.end_date)"""
+
+VISIT_SUMMARY_SQL = f"WITH {_SUMMARY_SQL} SELECT * FROM summary"
+
+CAMPAIGN_PURCHASE_RATE_SQL = f"""WITH {_SUMMARY_SQL}
+SELECT coalesce(campaign_name, 'No Campaign') AS period, count(*) AS total_visits, CAST(sum(purchase) AS BIGINT) AS purchases,
+       {sql_ratio('sum(purchase)', 'count(*)', percent=True)} AS purchase_rate_pct FROM summary GROUP BY 1"""
+
+AD_EXPOSURE_GROUPS_SQL = f"""WITH {_SUMMARY_SQL}
+SELECT CASE WHEN impression > 0 AND click > 0 THEN 'Impression + Click' WHEN impression > 0 THEN 'Impression, No Click'
+            ELSE 'No Impression' END AS user_group,
+       count(*) AS visits, CAST(sum(purchase) AS BIGINT) AS purchases,
+       {sql_ratio('sum(purchase)', 'count(*)', percent=True)} AS purchase_rate_pct,
+       {sql_ratio('sum(cart_adds)', 'count(*)')} AS avg_cart_adds, {sql_ratio('sum(page_views)', 'count(*)')} AS avg_page_views
+FROM summary GROUP BY 1"""
+
+CAMPAIGN_SCORECARD_SQL = f"""WITH {_SUMMARY_SQL}
+SELECT campaign_name, count(*) AS total_visits, CAST(sum(impression) AS BIGINT) AS total_impressions,
+       CAST(sum(click) AS BIGINT) AS total_clicks, {sql_ratio('sum(click)', 'sum(impression)', percent=True)} AS click_through_rate_pct,
+       CAST(sum(purchase) AS BIGINT) AS total_purchases, {sql_ratio('sum(purchase)', 'count(*)', percent=True)} AS purchase_rate_pct,
+       {sql_ratio('sum(cart_adds)', 'count(*)')} AS avg_cart_adds_per_visit
+FROM summary WHERE campaign_name IS NOT NULL GROUP BY 1"""
+
+CART_ABANDONMENT_BY_PERIOD_SQL = f"""WITH {_SUMMARY_SQL}
+SELECT CASE WHEN campaign_name IS NOT NULL THEN 'Campaign Period' ELSE 'No Campaign' END AS period,
+       CAST(sum(cart_adds) AS BIGINT) AS total_cart_adds, count_if(cart_adds > 0 AND purchase = 0) AS visits_abandoned,
+       {sql_ratio('count_if(cart_adds > 0 AND purchase = 0)', 'count_if(cart_adds > 0)', percent=True)} AS abandonment_rate_pct
+FROM summary GROUP BY 1"""
+
+TOP_USERS_SQL = f"""WITH {_SUMMARY_SQL}
+SELECT user_id, count(*) AS total_visits, CAST(sum(page_views) AS BIGINT) AS total_page_views,
+       CAST(sum(cart_adds) AS BIGINT) AS total_cart_adds, CAST(sum(purchase) AS BIGINT) AS total_purchases,
+       CAST(sum(impression) AS BIGINT) AS total_impressions, CAST(sum(click) AS BIGINT) AS total_ad_clicks
+FROM summary GROUP BY 1 ORDER BY total_cart_adds DESC, user_id LIMIT 10"""
+
+EVENT_DETAIL_SQL = f"""SELECT e.visit_id, u.user_id, e.cookie_id, e.sequence_number, e.event_time, {_EVENT_NAME_SQL} AS event_name,
+       p.page_name, p.product_category, p.product_id, c.campaign_name
+FROM clickstream e JOIN (SELECT DISTINCT cookie_id, user_id FROM web_users) u USING (cookie_id)
+JOIN page_hierarchy p USING (page_id)
+LEFT JOIN campaigns c ON e.event_time BETWEEN c.start_date AND c.end_date"""
+
+LOAD_AUDIT_SQL = """WITH e AS (SELECT * FROM clickstream)
+SELECT 'not_null' AS rule, count_if(visit_id IS NULL OR cookie_id IS NULL OR page_id IS NULL OR event_type IS NULL
+                                    OR sequence_number IS NULL OR event_time IS NULL) AS violations FROM e
+UNION ALL SELECT 'unknown_page', count_if(page_id IS NOT NULL AND page_id NOT IN (SELECT page_id FROM page_hierarchy
+                                                                                   WHERE page_id IS NOT NULL)) FROM e
+UNION ALL SELECT 'unknown_event_type', count_if(event_type NOT BETWEEN 1 AND 5) FROM e
+UNION ALL SELECT 'bad_sequence', count_if(sequence_number <= 0) FROM e
+UNION ALL SELECT 'repeated_row', (SELECT count(*) FROM e) - (SELECT count(*) FROM (SELECT DISTINCT * FROM e))
+UNION ALL SELECT 'unknown_cookie', count_if(cookie_id IS NOT NULL AND cookie_id NOT IN (SELECT cookie_id FROM web_users
+                                                                                         WHERE cookie_id IS NOT NULL)) FROM e"""
