@@ -193,11 +193,27 @@ def alloc_realtime(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.sum(F.greatest("running_balance", F.lit(0))).cast("long").alias("total_data_required")))
 
 
+def _policy_inputs(t: Tables) -> DataFrame:
+    """Per customer and active month: closing, summed and summed positive running balances, row count.
+
+    One window pass over the transactions serves all three policies; the
+    closing balance is the running balance of the month's last row.
+    """
+    rb = _balances_by_month(t)
+    last = F.struct(*[F.col(c) for c in BALANCE_ORDER])
+    return rb.groupBy("customer_id", "month_start").agg(
+        F.max_by("running_balance", last).alias("closing"), F.sum("running_balance").alias("total"),
+        F.sum(F.greatest("running_balance", F.lit(0))).alias("positive"), F.count(F.lit(1)).alias("rows"))
+
+
 def alloc_compare(spark: SparkSession, root: str) -> DataFrame:
     """The three allocation policies side by side, for months all three cover."""
-    p1 = alloc_prev_month_end(spark, root).withColumnRenamed("total_data_required", "option_1_prev_month_end")
-    p2 = alloc_month_mean(spark, root).withColumnRenamed("total_data_required", "option_2_avg_30d")
-    p3 = alloc_realtime(spark, root).withColumnRenamed("total_data_required", "option_3_realtime")
+    per = _policy_inputs(Tables(spark, root))
+    p1 = (per.groupBy(F.add_months("month_start", 1).alias("month_start"))
+          .agg(F.sum(F.greatest("closing", F.lit(0))).cast("long").alias("option_1_prev_month_end")))
+    p2 = exact_ratio_sum(per.withColumn("_pos", F.greatest("total", F.lit(0))), ["month_start"], "_pos", "rows",
+                         "option_2_avg_30d", 2)
+    p3 = per.groupBy("month_start").agg(F.sum("positive").cast("long").alias("option_3_realtime"))
     return (p1.join(p2, "month_start").join(p3, "month_start")
             .select("month_start", "option_1_prev_month_end", "option_2_avg_30d", "option_3_realtime"))
 

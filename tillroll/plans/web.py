@@ -177,35 +177,31 @@ def _rate(num: str, den: str) -> Column:
 
 
 def funnel_leaders(spark: SparkSession, root: str) -> DataFrame:
-    """Leading product for views, cart adds, purchases, abandonment and view-to-purchase rates."""
+    """Leading product for views, cart adds, purchases, abandonment and view-to-purchase rates.
+
+    The funnel is built once; its rows are unpivoted into one row per
+    metric and product, and one window per metric picks the leader.  Rates
+    are ranked by their exact quotient, not their rounded value; a rate with
+    a zero denominator never leads.
+    """
     funnel = _funnel(Tables(spark, root))
-    metrics = {
-        "Most Views": F.col("views").cast("double"),
-        "Most Cart Adds": F.col("cart_adds").cast("double"),
-        "Most Purchases": F.col("purchases").cast("double"),
-        "Highest Abandonment Rate": _rate("abandoned", "cart_adds"),
-        "Highest View To Purchase Rate": _rate("purchases", "views"),
-    }
-    exact = {
-        "Highest Abandonment Rate": (F.col("abandoned"), F.col("cart_adds")),
-        "Highest View To Purchase Rate": (F.col("purchases"), F.col("views")),
-    }
-    rows = []
-    for name, value in metrics.items():
-        scored = funnel.select("product_id", "product_name", value.alias("value"), *(
-            [exact[name][0].alias("_n"), exact[name][1].alias("_d")] if name in exact else []))
-        scored = scored.filter(F.col("value").isNotNull())
-        if name in exact:
-            # Compare rates exactly by cross-multiplying, not by their rounded values.
-            best = scored.withColumn("_key", F.col("_n").cast("decimal(38,18)") / F.col("_d").cast("decimal(20,0)"))
-            order = [F.col("_key").desc(), F.col("product_id").asc()]
-        else:
-            best, order = scored, [F.col("value").desc(), F.col("product_id").asc()]
-        rows.append(top_n(best, 1, order).select(F.lit(name).alias("metric"), "product_name", "value"))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+
+    def exact(num: str, den: str) -> Column:
+        return F.when(F.col(den) != 0, F.col(num).cast("decimal(38,18)") / F.col(den).cast("decimal(20,0)"))
+
+    metrics = [
+        ("Most Views", F.col("views").cast("decimal(38,18)"), F.col("views").cast("double")),
+        ("Most Cart Adds", F.col("cart_adds").cast("decimal(38,18)"), F.col("cart_adds").cast("double")),
+        ("Most Purchases", F.col("purchases").cast("decimal(38,18)"), F.col("purchases").cast("double")),
+        ("Highest Abandonment Rate", exact("abandoned", "cart_adds"), _rate("abandoned", "cart_adds")),
+        ("Highest View To Purchase Rate", exact("purchases", "views"), _rate("purchases", "views")),
+    ]
+    rows = F.explode(F.array(*[F.struct(F.lit(name).alias("metric"), key.cast("decimal(38,18)").alias("key"),
+                                        value.alias("value")) for name, key, value in metrics]))
+    scored = funnel.select("product_id", "product_name", rows.alias("m")).select("product_id", "product_name", "m.*")
+    best = Window.partitionBy("metric").orderBy(F.col("key").desc(), F.col("product_id").asc())
+    return (scored.filter(F.col("key").isNotNull()).withColumn("_pos", F.row_number().over(best))
+            .filter(F.col("_pos") == 1).select("metric", "product_name", "value"))
 
 
 def funnel_rates(spark: SparkSession, root: str) -> DataFrame:
@@ -510,3 +506,14 @@ UNION ALL SELECT 'bad_sequence', count_if(sequence_number <= 0) FROM e
 UNION ALL SELECT 'repeated_row', (SELECT count(*) FROM e) - (SELECT count(*) FROM (SELECT DISTINCT * FROM e))
 UNION ALL SELECT 'unknown_cookie', count_if(cookie_id IS NOT NULL AND cookie_id NOT IN (SELECT cookie_id FROM web_users
                                                                                          WHERE cookie_id IS NOT NULL)) FROM e"""
+
+FUNNEL_LEADERS_SQL = f"""WITH f AS ({PRODUCT_FUNNEL_SQL}),
+m AS (SELECT 'Most Views' AS metric, product_id, product_name, CAST(views AS DOUBLE) AS k, CAST(views AS DOUBLE) AS value FROM f
+      UNION ALL SELECT 'Most Cart Adds', product_id, product_name, cart_adds, cart_adds FROM f
+      UNION ALL SELECT 'Most Purchases', product_id, product_name, purchases, purchases FROM f
+      UNION ALL SELECT 'Highest Abandonment Rate', product_id, product_name, abandoned / cart_adds,
+                       {sql_ratio('abandoned', 'cart_adds', percent=True)} FROM f WHERE cart_adds <> 0
+      UNION ALL SELECT 'Highest View To Purchase Rate', product_id, product_name, purchases / views,
+                       {sql_ratio('purchases', 'views', percent=True)} FROM f WHERE views <> 0)
+SELECT metric, product_name, value FROM m
+QUALIFY row_number() OVER (PARTITION BY metric ORDER BY k DESC, product_id) = 1"""
