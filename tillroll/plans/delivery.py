@@ -57,13 +57,21 @@ def _pizza_name() -> Column:
 
 # --- cleaning ----------------------------------------------------------------------------
 
+def _zigzag(col: Column) -> Column:
+    """Distinct non-negative numbers for all integers: 0, -1, 1, -2, 2 ... map to 0, 1, 2, 3, 4 ..."""
+    return F.when(col >= 0, col * 2).otherwise(-col * 2 - 1)
+
+
 def clean_orders_frame(raw: DataFrame) -> DataFrame:
     """Typed order lines with topping id lists and a stable ``row_id``.
 
-    ``row_id`` is ``order_id * 2**20`` plus the line's position within its
-    order (lines ordered by all their columns, so identical lines are
-    interchangeable).  It needs only a window per order, never a global
-    ordering.
+    ``row_id`` is ``z * 2**20`` plus the line's position (from 1) within its
+    order, where ``z`` maps order ids to distinct non-negative numbers
+    (``2 * id`` for ids from 0, ``-2 * id - 1`` below), so ids are positive and
+    distinct for orders with fewer than 2**20 lines and ids below 2**42 in
+    size; larger values fail loudly on overflow.  Lines are ordered by all
+    their columns, so identical lines are interchangeable.  It needs only a
+    window per order, never a global ordering.
     """
     typed = (raw.filter(F.col("order_id").isNotNull())
              .select("order_id", "customer_id", "pizza_id", id_list("exclusions").alias("exclusions"),
@@ -71,7 +79,7 @@ def clean_orders_frame(raw: DataFrame) -> DataFrame:
                      F.col("exclusions").alias("_ex_text"), F.col("extras").alias("_extra_text")))
     w = Window.partitionBy("order_id").orderBy("customer_id", "pizza_id", "order_time", "_ex_text", "_extra_text")
     return typed.select(
-        (F.col("order_id") * LINE_ID_SPAN + F.row_number().over(w)).cast("long").alias("row_id"),
+        (_zigzag(F.col("order_id")) * LINE_ID_SPAN + F.row_number().over(w)).cast("long").alias("row_id"),
         "order_id", "customer_id", "pizza_id", "exclusions", "extras", "order_time")
 
 
@@ -445,7 +453,7 @@ _PIZZA_NAME_SQL = "CASE pizza_id WHEN 1 THEN 'Meat Lovers' WHEN 2 THEN 'Vegetari
 _RECIPE_SQL = "CASE pizza_id WHEN 1 THEN [1, 2, 3, 4, 5, 6] WHEN 2 THEN [4, 5, 6, 7, 8, 9, 10, 11] ELSE [] END"
 
 _CLEAN_SQL = f"""c AS (
-  SELECT order_id * {LINE_ID_SPAN} + row_number() OVER (
+  SELECT CASE WHEN order_id >= 0 THEN order_id * 2 ELSE -order_id * 2 - 1 END * {LINE_ID_SPAN} + row_number() OVER (
            PARTITION BY order_id ORDER BY customer_id NULLS FIRST, pizza_id NULLS FIRST, order_time NULLS FIRST,
            exclusions NULLS FIRST, extras NULLS FIRST) AS row_id,
          order_id, customer_id, pizza_id, {_list_sql('exclusions')} AS exclusions, {_list_sql('extras')} AS extras,
