@@ -59,3 +59,11 @@ def parse_timestamp_ntz(col) -> Column:
     part = [F.regexp_extract(text, pat, i).try_cast("int") for i in range(1, 7)]
     ts = F.try_make_timestamp_ntz(part[0], part[1], part[2], part[3], part[4], part[5].cast("decimal(8,6)"))
     return F.when(ok, ts)
+
+
+def decode(part: Column, table: dict, default: str) -> Column:
+    """Look ``part`` up in ``table`` (code to label); ``default`` for anything else."""
+    expr = None
+    for code, label in table.items():
+        expr = F.when(part == code, label) if expr is None else expr.when(part == code, label)
+    return expr.otherwise(default) if expr is not None else F.lit(default)

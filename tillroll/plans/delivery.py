@@ -18,7 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.numeric import ratio, sql_ratio, unscaled
-from tillroll.functions.text import id_list, leading_int, leading_number, null_if_token, parse_timestamp_ntz
+from tillroll.functions.text import parse_timestamp_ntz
+from tillroll.operators.cleaning import (add_row_id, normalize_nulls, parse_id_lists, parse_measures,
+                                        repair_timestamps)
 from tillroll.sources import Tables, output_root, write_table
 from tillroll.sources.sinks import source_key
 
@@ -57,30 +59,19 @@ def _pizza_name() -> Column:
 
 # --- cleaning ----------------------------------------------------------------------------
 
-def _zigzag(col: Column) -> Column:
-    """Distinct non-negative numbers for all integers: 0, -1, 1, -2, 2 ... map to 0, 1, 2, 3, 4 ..."""
-    return F.when(col >= 0, col * 2).otherwise(-col * 2 - 1)
-
-
 def clean_orders_frame(raw: DataFrame) -> DataFrame:
     """Typed order lines with topping id lists and a stable ``row_id``.
 
-    ``row_id`` is ``z * 2**20`` plus the line's position (from 1) within its
-    order, where ``z`` maps order ids to distinct non-negative numbers
-    (``2 * id`` for ids from 0, ``-2 * id - 1`` below), so ids are positive and
-    distinct for orders with fewer than 2**20 lines and ids below 2**42 in
-    size; larger values fail loudly on overflow.  Lines are ordered by all
-    their columns, so identical lines are interchangeable.  It needs only a
-    window per order, never a global ordering.
+    ``row_id`` comes from ``operators.cleaning.add_row_id`` within each
+    order, lines ordered by all their raw columns, so identical lines are
+    interchangeable and no global ordering is needed.
     """
     typed = (raw.filter(F.col("order_id").isNotNull())
-             .select("order_id", "customer_id", "pizza_id", id_list("exclusions").alias("exclusions"),
-                     id_list("extras").alias("extras"), "order_time",
-                     F.col("exclusions").alias("_ex_text"), F.col("extras").alias("_extra_text")))
-    w = Window.partitionBy("order_id").orderBy("customer_id", "pizza_id", "order_time", "_ex_text", "_extra_text")
-    return typed.select(
-        (_zigzag(F.col("order_id")) * LINE_ID_SPAN + F.row_number().over(w)).cast("long").alias("row_id"),
-        "order_id", "customer_id", "pizza_id", "exclusions", "extras", "order_time")
+             .withColumn("_ex_text", F.col("exclusions")).withColumn("_extra_text", F.col("extras"))
+             .transform(lambda df: parse_id_lists(df, ["exclusions", "extras"])))
+    order = ["customer_id", "pizza_id", "order_time", "_ex_text", "_extra_text"]
+    return add_row_id(typed, "order_id", order).select(
+        "row_id", "order_id", "customer_id", "pizza_id", "exclusions", "extras", "order_time")
 
 
 def clean_runs_frame(raw_runs: DataFrame, raw_orders: DataFrame) -> DataFrame:
@@ -92,16 +83,16 @@ def clean_runs_frame(raw_runs: DataFrame, raw_orders: DataFrame) -> DataFrame:
     first_order = (raw_orders.filter(F.col("order_id").isNotNull())
                    .groupBy("order_id").agg(F.min("order_time").alias("_ordered")))
     runs = (raw_runs.filter(F.col("order_id").isNotNull())
-            .select("order_id", "runner_id", parse_timestamp_ntz("pickup_time").alias("_pickup"),
-                    leading_number("distance").alias("distance_km"),
-                    leading_int("duration").alias("duration_minutes"),
-                    F.trim(null_if_token("cancellation")).alias("cancellation")))
+            .transform(lambda df: normalize_nulls(df, ["pickup_time", "distance", "duration", "cancellation"]))
+            .transform(lambda df: parse_measures(df, {"distance": "number", "duration": "int"},
+                                                 {"distance": "distance_km", "duration": "duration_minutes"}))
+            .select("order_id", "runner_id", parse_timestamp_ntz("pickup_time").alias("pickup_time"),
+                    "distance_km", "duration_minutes", F.trim("cancellation").alias("cancellation")))
     joined = runs.join(first_order, "order_id", "left")
-    repaired = F.coalesce(F.col("_pickup") < F.col("_ordered"), F.lit(False))
-    return joined.select(
-        "order_id", "runner_id",
-        F.when(repaired, F.col("_pickup") + F.expr("INTERVAL 1 YEAR")).otherwise(F.col("_pickup")).alias("pickup_time"),
-        "distance_km", "duration_minutes", "cancellation", repaired.alias("repaired"))
+    repaired = repair_timestamps(joined, "pickup_time", F.col("pickup_time") < F.col("_ordered"), "1 YEAR",
+                                 flag="repaired")
+    return repaired.select("order_id", "runner_id", "pickup_time", "distance_km", "duration_minutes",
+                           "cancellation", "repaired")
 
 
 RUN_COLUMNS = ["order_id", "runner_id", "pickup_time", "distance_km", "duration_minutes", "cancellation"]

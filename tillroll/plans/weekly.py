@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.numeric import ratio, sql_ratio, unscaled
+from tillroll.operators.cleaning import decode_codes
 from tillroll.operators.temporal import add_calendar, before_after
 from tillroll.sources import Tables, output_root, write_table
 from tillroll.sources.sinks import source_key
@@ -27,24 +28,16 @@ DEMOGRAPHICS = {"C": "Couples", "F": "Families"}
 UNKNOWN = "unknown"
 
 
-def _decode(col, table: dict) -> F.Column:
-    expr = None
-    for code, label in table.items():
-        expr = (F.when(col == code, label) if expr is None else expr.when(col == code, label))
-    return expr.otherwise(UNKNOWN)
-
-
 def clean_frame(raw: DataFrame) -> DataFrame:
     """Typed weekly rows; rows whose date does not parse have NULL ``week_date``."""
     cal = add_calendar(raw.withColumnRenamed("week_date", "_text"), "_text", "d/M/yy", "week_date")
     seg = F.col("segment")
     missing = seg.isNull() | (F.lower(F.trim(seg)) == "null")
-    segment = F.when(missing, F.lit(UNKNOWN)).otherwise(seg)
-    return cal.select(
+    decoded = decode_codes(cal, seg, {"age_band": (F.right(seg, F.lit(1)), AGE_BANDS),
+                                      "demographic": (F.left(seg, F.lit(1)), DEMOGRAPHICS)}, UNKNOWN, missing)
+    return decoded.select(
         "week_date", "week_number", "month_number", "calendar_year", "region", "platform",
-        segment.alias("segment"),
-        F.when(missing, F.lit(UNKNOWN)).otherwise(_decode(F.right(seg, F.lit(1)), AGE_BANDS)).alias("age_band"),
-        F.when(missing, F.lit(UNKNOWN)).otherwise(_decode(F.left(seg, F.lit(1)), DEMOGRAPHICS)).alias("demographic"),
+        F.when(missing, F.lit(UNKNOWN)).otherwise(seg).alias("segment"), "age_band", "demographic",
         "customer_type", "transactions", "sales",
         ratio(unscaled("sales", 2), "transactions", 2, num_scale=2).alias("avg_transaction"),
         "_text")

@@ -32,6 +32,20 @@ from tillroll.sources import Tables, output_root
 from tillroll.sources.sinks import committed_versions, path_exists, scratch_root, source_key, write_table
 
 
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, spilled and checkpointed) unless a provider was chosen.
+
+    The default provider holds every state key in executor memory, which a
+    de-duplication over all rows would outgrow.
+    """
+    if spark.conf.get(STATE_PROVIDER, None) is None:
+        spark.conf.set(STATE_PROVIDER, ROCKSDB)
+
+
 def _version(batch_id: int) -> str:
     return f"{batch_id:012d}"
 
@@ -112,6 +126,7 @@ def retail_lines_incremental_load(spark: SparkSession, root: str) -> DataFrame:
     appends exactly-once.
     """
     state = _state(spark, "basket_lines_load", root)
+    prefer_disk_state(spark)
     stream = Tables(spark, root).stream("basket_lines").dropDuplicates()
     sink = f"{output_root(spark)}/basket_lines_loaded-{source_key(root)}"
     query = (stream.writeStream.format("parquet").option("path", sink)
@@ -201,6 +216,7 @@ def ledger_balance_stream(spark: SparkSession, root: str) -> DataFrame:
     """
     state = _state(spark, "balances", root)
     table_dir = f"{state}/balances"
+    prefer_disk_state(spark)
     stream = (Tables(spark, root).stream("bank_txns")
               .withColumn("signed", finance.signed_amount())
               .groupBy("customer_id")
