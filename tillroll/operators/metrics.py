@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.functions.numeric import ratio
+
 
 def _col(c) -> Column:
     return c if isinstance(c, Column) else F.col(c)
@@ -115,3 +117,66 @@ def exact_ratio_sum(df: DataFrame, by: Sequence[str], num: str, den: str, out: s
         one = df.sparkSession.range(1).select(F.lit(1).alias("_all"))
         return one.join(folded, "_all", "left").drop("_all")
     return grouped.groupBy(*by).applyInPandas(fold, schema)
+
+
+def entity_stats(df: DataFrame, entity: Sequence[str], inner: Sequence[Column], outer: Sequence[Column],
+                 by: Sequence[str] = ()) -> DataFrame:
+    """Aggregate per entity with ``inner``, then across entities (per ``by``) with ``outer``.
+
+    Both steps are partial aggregations; the second runs over one row per
+    entity.
+    """
+    per_entity = df.groupBy(*by, *entity).agg(*inner)
+    return per_entity.groupBy(*by).agg(*outer) if by else per_entity.agg(*outer)
+
+
+def share_of_total(df: DataFrame, keys: Sequence[str], value: str, within: Sequence[str] = (),
+                   places: int = 2, out: str = "pct") -> DataFrame:
+    """Sum ``value`` per ``keys`` and add its percentage of the ``within`` group's total (or the grand total).
+
+    ``value`` must hold whole numbers (scale money up first); the share is an
+    exact ratio rounded half away from zero.  A grand total is a one-row
+    aggregate attached by broadcast; a group total is a window over the
+    already aggregated rows.
+    """
+    summed = df.groupBy(*keys).agg(F.sum(value).alias(value))
+    if within:
+        total = F.sum(value).over(Window.partitionBy(*within))
+        return summed.withColumn(out, ratio(F.col(value), total, places, percent=True))
+    grand = summed.agg(F.sum(value).alias("_total"))
+    return (summed.crossJoin(F.broadcast(grand))
+            .withColumn(out, ratio(F.col(value), F.col("_total"), places, percent=True)).drop("_total"))
+
+
+def weighted_mean(df: DataFrame, total: str, weight: str, by: Sequence[str], places: int = 2,
+                  total_scale: int = 0, out: str = "weighted_mean") -> DataFrame:
+    """Ratio of sums ``sum(total) / sum(weight)`` per group, exact and rounded half away from zero.
+
+    ``total`` holds whole numbers of ``10**-total_scale`` units.
+    """
+    sums = df.groupBy(*by).agg(F.sum(total).alias("_t"), F.sum(weight).alias("_w"))
+    return sums.select(*by, ratio("_t", "_w", places, num_scale=total_scale).alias(out))
+
+
+def histogram(df: DataFrame, value: str, width: int, places: int = 1) -> DataFrame:
+    """Fixed-width buckets ``[k * width, (k + 1) * width)`` with their row count and mean value."""
+    k = F.floor(F.col(value) / width)
+    counted = df.filter(F.col(value).isNotNull()).groupBy(k.alias("_k")).agg(
+        F.count(F.lit(1)).alias("count"), F.sum(value).alias("_sum"))
+    return counted.select((F.col("_k") * width).cast("int").alias("bucket_start"),
+                          (F.col("_k") * width + width).cast("int").alias("bucket_end"), "count",
+                          ratio("_sum", "count", places).alias("mean"))
+
+
+def missing_values(df: DataFrame, col: str, lo: int, hi: int) -> DataFrame:
+    """Integers from ``lo`` to ``hi`` (inclusive) that ``col`` never takes."""
+    seen = df.select(F.col(col).cast("long").alias(col)).distinct()
+    return df.sparkSession.range(lo, hi + 1).select(F.col("id").alias(col)).join(seen, col, "left_anti")
+
+
+def ordered_list(df: DataFrame, by: Sequence[str], value: Column, order: Sequence[str], sep: str,
+                 out: str) -> DataFrame:
+    """Per group, the non-NULL ``value`` texts joined with ``sep`` in ``order`` (ties keep all)."""
+    item = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], value.alias("_v"))
+    items = F.array_sort(F.collect_list(F.when(value.isNotNull(), item)))
+    return df.groupBy(*by).agg(F.array_join(F.transform(items, lambda s: s["_v"]), sep).alias(out))

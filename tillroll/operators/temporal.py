@@ -81,3 +81,47 @@ def sessionize(events: DataFrame, key: str, time: str, gap_seconds: int, bucket_
     start_us = F.coalesce(F.col("_run_start"), F.col("_head_start"))
     start = F.timestamp_add("MICROSECOND", start_us, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
     return joined.withColumn("session_start", start).drop("_us", "_b", "_prev", "_istart", "_run_start", "_head_start")
+
+
+def transitions(log: DataFrame, key: str, order: Sequence[str], state: str) -> DataFrame:
+    """Add ``step`` (1, 2, ... per key), ``prev_<state>`` and ``next_<order[0]>`` from one window per key."""
+    w = Window.partitionBy(key).orderBy(*order)
+    return (log.withColumn("step", F.row_number().over(w))
+            .withColumn(f"prev_{state}", F.lag(state).over(w))
+            .withColumn(f"next_{order[0]}", F.lead(order[0]).over(w)))
+
+
+def time_to_event(log: DataFrame, key: str, time: str, target: Column, out: str = "days") -> DataFrame:
+    """Rows matching ``target`` with ``out``: whole days since the key's first row."""
+    first = F.min(time).over(Window.partitionBy(key))
+    return log.withColumn("_first", first).filter(target).withColumn(out, F.datediff(time, "_first")).drop("_first")
+
+
+def state_as_of(log: DataFrame, key: str, order: Sequence[str], value: str, at, time: str | None = None) -> DataFrame:
+    """Per key, ``value`` of the latest row with ``time`` on or before ``at`` (latest by ``order``)."""
+    time = time or order[0]
+    rows = log.filter(F.col(time) <= F.lit(at))
+    return rows.groupBy(key).agg(F.max_by(value, F.struct(*order)).alias(value))
+
+
+def nearest_event(events: DataFrame, anchors: DataFrame, key: str, time: str, anchor: str,
+                  direction: str) -> DataFrame:
+    """Events on the nearest ``time`` after (on or after) or before (strictly) each key's anchor.
+
+    All events sharing that nearest time are kept, so same-time events tie.
+    Returns the events with the anchor column attached.
+    """
+    joined = events.join(anchors.select(key, anchor), key)
+    if direction == "after":
+        pick = F.min(F.when(F.col(time) >= F.col(anchor), F.col(time)))
+    elif direction == "before":
+        pick = F.max(F.when(F.col(time) < F.col(anchor), F.col(time)))
+    else:
+        raise ValueError("direction is 'after' or 'before'")
+    nearest = joined.groupBy(key).agg(pick.alias(time)).filter(F.col(time).isNotNull())
+    return joined.join(nearest, [key, time])
+
+
+def period_growth(df: DataFrame, period: str, value: str, by: Sequence[str] = ()) -> DataFrame:
+    """Add ``prev_<value>``: the value of the previous period present (per ``by``), gaps skipped."""
+    return previous_present(df, by, period, value, f"prev_{value}")

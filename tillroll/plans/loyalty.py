@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.numeric import ratio, unscaled
 from tillroll.operators.customers import cohort_retention, quantile_tiles
 from tillroll.operators.metrics import exact_ratio_sum, top_per_group
+from tillroll.operators.temporal import nearest_event, period_growth
 
 MONEY = "decimal(18,2)"
 QTY = "decimal(18,4)"
@@ -69,14 +70,10 @@ def member_join_orders(lines: DataFrame, members: DataFrame) -> DataFrame:
 
     All orders of that day count, so same-day orders tie.
     """
-    ml = lines.join(members.select("customer_id", "join_date"), "customer_id")
-    days = ml.groupBy("customer_id").agg(
-        F.min(F.when(F.col("order_date") >= F.col("join_date"), F.col("order_date"))).alias("after"),
-        F.max(F.when(F.col("order_date") < F.col("join_date"), F.col("order_date"))).alias("before"))
-    picked = days.select("customer_id", F.expr("stack(2, 'after', after, 'before', before) as (direction, order_date)")) \
-        .filter(F.col("order_date").isNotNull())
-    return (ml.join(picked, ["customer_id", "order_date"])
-            .select("customer_id", "direction", "product_name", "order_date").distinct())
+    picked = [nearest_event(lines, members, "customer_id", "order_date", "join_date", d)
+              .select("customer_id", F.lit(d).alias("direction"), "product_name", "order_date")
+              for d in ("after", "before")]
+    return picked[0].unionByName(picked[1]).distinct()
 
 
 def points(lines: DataFrame, members: DataFrame, promo_end: dt.date) -> DataFrame:
@@ -193,12 +190,13 @@ def rfm_segments(lines: DataFrame, customers: DataFrame, as_of: dt.date) -> Data
 def monthly_growth(lines: DataFrame) -> DataFrame:
     """Revenue per month and growth against the previous month with revenue.
 
-    The window runs over one row per month, so its single partition is small.
+    The growth window runs over one row per month, so its single partition is small.
     """
     per = lines.groupBy(F.trunc("order_date", "month").alias("month_start")).agg(F.sum(spend(lines)).alias("_r"))
-    prev = F.lag("_r").over(Window.orderBy("month_start"))
-    return per.select("month_start", _money(F.col("_r")).alias("revenue"),
-                      ratio(unscaled(F.col("_r") - prev, 6), unscaled(prev, 6), 1, percent=True).alias("mom_growth_pct"))
+    grown = period_growth(per, "month_start", "_r")
+    return grown.select("month_start", _money(F.col("_r")).alias("revenue"),
+                        ratio(unscaled(F.col("_r") - F.col("prev__r"), 6), unscaled("prev__r", 6), 1, percent=True)
+                        .alias("mom_growth_pct"))
 
 
 def tier_revenue(lines: DataFrame, members: DataFrame) -> DataFrame:

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numeric import ratio, sql_ratio
 from tillroll.operators import quality
+from tillroll.operators.metrics import histogram, ordered_list
+from tillroll.operators.temporal import state_as_of, time_to_event, transitions
 from tillroll.sources import Tables, output_root, write_table
 from tillroll.sources.sinks import source_key
 
@@ -44,18 +46,15 @@ def _changes(t: Tables) -> DataFrame:
 
 def _sequenced(changes: DataFrame) -> DataFrame:
     """Add step number, previous plan and next start date per customer."""
-    w = Window.partitionBy("customer_id").orderBy(*ORDER)
-    return (changes.withColumn("step", F.row_number().over(w))
-            .withColumn("prev_plan", F.lag("plan_id").over(w))
-            .withColumn("next_start", F.lead("start_date").over(w)))
+    return (transitions(changes, "customer_id", ORDER, "plan_id")
+            .withColumnsRenamed({"prev_plan_id": "prev_plan", "next_start_date": "next_start"}))
 
 
 def customer_journeys(spark: SparkSession, root: str) -> DataFrame:
     """Each customer's plan history as one line: ``plan on date -> plan on date``."""
-    rows = _changes(Tables(spark, root)).withColumn("name", plan_name()).filter(F.col("name").isNotNull())
-    steps = F.array_sort(F.collect_list(F.struct("start_date", "plan_id", "name")))
-    text = F.transform(steps, lambda s: F.concat(s["name"], F.lit(" on "), F.date_format(s["start_date"], "yyyy-MM-dd")))
-    return rows.groupBy("customer_id").agg(F.array_join(text, " -> ").alias("journey"))
+    rows = _changes(Tables(spark, root)).filter(plan_name().isNotNull())
+    text = F.concat(plan_name(), F.lit(" on "), F.date_format("start_date", "yyyy-MM-dd"))
+    return ordered_list(rows, ["customer_id"], text, ORDER, " -> ", "journey")
 
 
 def churn_overview(spark: SparkSession, root: str) -> DataFrame:
@@ -103,17 +102,13 @@ def second_plan_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def plan_mix_at(spark: SparkSession, root: str, at: dt.date = YEAR_END) -> DataFrame:
     """The plan each customer held on ``at``, among customers started by then."""
-    rows = _changes(Tables(spark, root)).filter(F.col("start_date") <= F.lit(at))
-    latest = rows.groupBy("customer_id").agg(F.max_by("plan_id", F.struct(*ORDER)).alias("plan_id"))
+    latest = state_as_of(_changes(Tables(spark, root)), "customer_id", ORDER, "plan_id", at)
     total = latest.agg(F.count(F.lit(1)).alias("_all"))
     return _named_shares(latest, total)
 
 
 def _days_to_annual(changes: DataFrame) -> DataFrame:
-    w = Window.partitionBy("customer_id")
-    joined = changes.withColumn("_joined", F.min("start_date").over(w))
-    return (joined.filter(F.col("plan_id") == ANNUAL_PLAN)
-            .withColumn("days", F.datediff("start_date", "_joined")))
+    return time_to_event(changes, "customer_id", "start_date", F.col("plan_id") == ANNUAL_PLAN)
 
 
 def annual_upgrades(spark: SparkSession, root: str) -> DataFrame:
@@ -127,11 +122,9 @@ def annual_upgrades(spark: SparkSession, root: str) -> DataFrame:
 
 def days_to_annual_buckets(spark: SparkSession, root: str, width: int = 30) -> DataFrame:
     """Days from joining to the annual plan in ``width``-day buckets."""
-    annual = _days_to_annual(_changes(Tables(spark, root))).withColumn("_k", F.floor(F.col("days") / width))
-    return (annual.groupBy("_k").agg(F.count(F.lit(1)).alias("customer_count"), F.sum("days").alias("_sum"))
-            .select((F.col("_k") * width).cast("int").alias("period_start_day"),
-                    (F.col("_k") * width + width).cast("int").alias("period_end_day"),
-                    "customer_count", ratio("_sum", "customer_count", 1).alias("avg_days_in_period")))
+    buckets = histogram(_days_to_annual(_changes(Tables(spark, root))), "days", width, places=1)
+    return buckets.select(F.col("bucket_start").alias("period_start_day"), F.col("bucket_end").alias("period_end_day"),
+                          F.col("count").alias("customer_count"), F.col("mean").alias("avg_days_in_period"))
 
 
 def downgrades(spark: SparkSession, root: str, year: int = 2020) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numeric import ratio, sql_ratio, unscaled
 from tillroll.operators.cleaning import decode_codes
+from tillroll.operators.metrics import missing_values, weighted_mean
 from tillroll.operators.temporal import add_calendar, before_after
 from tillroll.sources import Tables, output_root, write_table
 from tillroll.sources.sinks import source_key
@@ -67,9 +68,8 @@ def clean(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
 
 def missing_weeks(spark: SparkSession, root: str) -> DataFrame:
     """Week numbers 1 to 53 that occur in no year."""
-    seen = _clean(Tables(spark, root)).select("week_number").distinct()
-    weeks = spark.range(1, 54).select(F.col("id").cast("int").alias("week_number"))
-    return weeks.join(seen, "week_number", "left_anti")
+    missing = missing_values(_clean(Tables(spark, root)), "week_number", 1, 53)
+    return missing.select(F.col("week_number").cast("int"))
 
 
 def yearly_transactions(spark: SparkSession, root: str) -> DataFrame:
@@ -117,16 +117,15 @@ def retail_age_demographic(spark: SparkSession, root: str) -> DataFrame:
 def avg_transaction_methods(spark: SparkSession, root: str) -> DataFrame:
     """Mean of the rows' average transaction against sales / transactions, per year and platform.
 
-    The rows' averages have two places, so their sum is exact in hundredths.
+    The rows' averages have two places, so their mean is an exact ratio of
+    hundredths; the weighted mean is a ratio of sums.
     """
-    df = _clean(Tables(spark, root))
-    avg_h = F.round(F.col("avg_transaction") * 100).cast("long")
-    per = df.groupBy("calendar_year", "platform").agg(
-        F.sum(avg_h).alias("_avg_sum"), F.count("avg_transaction").alias("_avg_n"),
-        F.sum(unscaled("sales", 2)).alias("_sales"), F.sum("transactions").alias("_txns"))
-    return per.select("calendar_year", "platform",
-                      ratio("_avg_sum", "_avg_n", 2, num_scale=2).alias("naive_avg_of_avg_transaction"),
-                      ratio("_sales", "_txns", 2, num_scale=2).alias("correct_weighted_avg"))
+    df = (_clean(Tables(spark, root)).withColumn("_avg_h", F.round(F.col("avg_transaction") * 100).cast("long"))
+          .withColumn("_sales_h", unscaled("sales", 2)).withColumn("_one", F.when(F.col("_avg_h").isNotNull(), 1)))
+    keys = ["calendar_year", "platform"]
+    naive = weighted_mean(df, "_avg_h", "_one", keys, 2, total_scale=2, out="naive_avg_of_avg_transaction")
+    weighted = weighted_mean(df, "_sales_h", "transactions", keys, 2, total_scale=2, out="correct_weighted_avg")
+    return naive.join(weighted, keys)
 
 
 def _pct_change(before: str = "before", after: str = "after"):
