@@ -41,7 +41,13 @@ def plan_name(col: str = "plan_id") -> Column:
 
 
 def _changes(t: Tables) -> DataFrame:
-    return t.plan_changes.select(*COLUMNS).distinct()
+    """Distinct plan changes, hash-partitioned by customer.
+
+    Repeated rows are rare, so de-duplication hardly shrinks the log; placing
+    rows by customer first lets the de-duplication and every later
+    per-customer window share that one shuffle.
+    """
+    return t.plan_changes.select(*COLUMNS).repartition("customer_id").distinct()
 
 
 def _sequenced(changes: DataFrame) -> DataFrame:

@@ -46,14 +46,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     configured = _conf(spark, "spark.checkpoint.dir")
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     key = spark.sparkContext.applicationId
     if key not in _LOCAL_DIRS:
         _LOCAL_DIRS[key] = tempfile.mkdtemp(prefix="tillroll-")
-    spark.sparkContext.setCheckpointDir(_LOCAL_DIRS[key] + "/rdd")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(_LOCAL_DIRS[key] + "/rdd")
     return _LOCAL_DIRS[key]
 
 
