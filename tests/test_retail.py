@@ -24,6 +24,7 @@ CASES = {
     "daily_revenue_rolling": (retail.daily_revenue_rolling, retail.DAILY_REVENUE_ROLLING_SQL),
     "sales_detail": (retail.sales_detail, retail.SALES_DETAIL_SQL),
     "load_audit": (retail.load_audit, retail.LOAD_AUDIT_SQL),
+    "basket_size_mix": (retail.basket_size_mix, retail.BASKET_SIZE_MIX_SQL),
 }
 
 

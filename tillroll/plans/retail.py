@@ -229,6 +229,19 @@ def frequent_itemsets(spark: SparkSession, root: str, min_share: float = 0.01) -
     return sets.select("items", "size", F.col("support").alias("support_txns"))
 
 
+def basket_size_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions, their share and their net revenue by basket size (distinct products per transaction)."""
+    txns = _per_transaction(_lines(Tables(spark, root)))
+    per = txns.groupBy(F.col("products").alias("basket_size")).agg(
+        F.count(F.lit(1)).alias("transactions"), F.sum("net_h").alias("net_h"))
+    total = txns.agg(F.count(F.lit(1)).alias("all_txns"))
+    return (per.crossJoin(F.broadcast(total))
+            .select(F.col("basket_size").cast("long"), "transactions",
+                    ratio("transactions", "all_txns", 2, percent=True).alias("pct_of_transactions"),
+                    _money("net_h").alias("net_revenue"),
+                    ratio("net_h", "transactions", 2, num_scale=2).alias("avg_net_revenue")))
+
+
 # --- monthly report ----------------------------------------------------------
 
 def month_summary(spark: SparkSession, root: str, start: dt.date = REPORT_START,
@@ -523,3 +536,9 @@ UNION ALL SELECT 'price_positive', count_if(price_positive) FROM flags
 UNION ALL SELECT 'discount_range', count_if(discount_range) FROM flags
 UNION ALL SELECT 'known_product', count_if(known_product) FROM flags
 UNION ALL SELECT 'repeated_row', (SELECT count(*) FROM b) - (SELECT count(*) FROM (SELECT DISTINCT * FROM b))"""
+
+BASKET_SIZE_MIX_SQL = f"""WITH {_TXNS_SQL}
+SELECT CAST(products AS BIGINT) AS basket_size, count(*) AS transactions,
+       {sql_ratio('count(*)', '(SELECT count(*) FROM txns)', percent=True)} AS pct_of_transactions,
+       CAST(sum(net_h) AS DOUBLE) / 100 AS net_revenue, {sql_ratio('sum(net_h)', 'count(*)', num_scale=2)} AS avg_net_revenue
+FROM txns GROUP BY products"""
