@@ -56,3 +56,13 @@ def test_annual_upgrade_credit_and_stop_before_next_change(spark):
         (2, 2, dt.date(2020, 1, 8), Decimal("19.90"), 1), (2, 3, dt.date(2020, 2, 8), Decimal("199.00"), 2),
         (4, 1, dt.date(2020, 12, 8), Decimal("9.90"), 1),
     ]
+
+
+def test_revenue_cohorts_add_up_to_payments(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    folder = os.path.join(data_dir, "sf0.001")
+    cohorts = subs.revenue_cohorts(spark, folder)
+    total = subs.payments_frame(spark.read.parquet(os.path.join(folder, "plan_changes.parquet"))).agg(F.sum("amount")).first()[0]
+    assert cohorts.agg(F.sum("revenue")).first()[0] == total
+    assert cohorts.filter(F.col("month_number") < 0).count() == 0

@@ -199,6 +199,22 @@ def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
                             F.lit(0)).cast("decimal(16,2)").alias("annual_revenue")))
 
 
+def revenue_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """2020 billed revenue by signup cohort (month of a customer's first row) and months since signup.
+
+    Returns ``cohort_month, month_number, paying_customers, revenue``; revenue
+    over all rows adds up to the payments table's total.
+    """
+    changes = _changes(Tables(spark, root))
+    cohorts = changes.groupBy("customer_id").agg(F.trunc(F.min("start_date"), "month").alias("cohort_month"))
+    paid = payments_frame(changes).join(cohorts, "customer_id")
+    month = F.trunc("payment_date", "month")
+    offset = ((F.year(month) - F.year("cohort_month")) * 12 + F.month(month) - F.month("cohort_month")).cast("int")
+    return (paid.groupBy("cohort_month", offset.alias("month_number"))
+            .agg(F.count_distinct("customer_id").alias("paying_customers"),
+                 F.sum("amount").cast("decimal(16,2)").alias("revenue")))
+
+
 # --- audit ----------------------------------------------------------------------------
 
 AUDIT_RULES = ["not_null", "unknown_plan", quality.REPEATED, "same_day", "first_not_trial", "after_churn"]
