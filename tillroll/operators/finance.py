@@ -29,9 +29,22 @@ def signed_amount(type_col: str = "txn_type", amount: str = "txn_amount", other:
 
 
 def running_balance(df: DataFrame, key: str, order: Sequence[str], amount: str = "signed") -> DataFrame:
-    """Add ``running_balance``: the sum of ``amount`` over the key's rows up to and including this one."""
-    w = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.withColumn("running_balance", F.sum(amount).over(w))
+    """Add ``running_balance``: the sum of ``amount`` over the key's rows up to and including this one.
+
+    ``order[0]`` (a date) splits the work so that no key's whole history
+    meets in one task: rows are summed within ``(key, order[0])`` by the
+    remaining order columns, and each such group adds the total of all the
+    key's earlier groups, taken from a window over one row per key and date.
+    A customer holding a large share of all rows is spread over its days.
+    """
+    first, rest = order[0], list(order[1:])
+    within = Window.partitionBy(key, first).orderBy(*rest) if rest else Window.partitionBy(key, first)
+    local = F.sum(amount).over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    days = df.groupBy(key, first).agg(F.sum(amount).alias("_day"))
+    before = Window.partitionBy(key).orderBy(first).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = days.select(key, first, F.coalesce(F.sum("_day").over(before), F.lit(0)).alias("_before"))
+    return (df.withColumn("_local", local).join(offsets, [key, first])
+            .withColumn("running_balance", F.col("_before") + F.col("_local")).drop("_local", "_before"))
 
 
 def month_start(col: str) -> Column:
