@@ -24,7 +24,7 @@ from tillroll.operators.history import scd2_store_merge
 from tillroll.operators.metrics import exact_ratio_sum, percentiles
 from tillroll.operators.sketches import approx_quantiles
 from tillroll.sources import Tables, output_root, write_table
-from tillroll.sources.sinks import source_key
+from tillroll.sources.sinks import checkpoint_root, source_key
 
 CURRENT = dt.date(9999, 12, 31)
 DATA_END = dt.date(2020, 4, 30)
@@ -207,8 +207,14 @@ def _policy_inputs(t: Tables) -> DataFrame:
 
 
 def alloc_compare(spark: SparkSession, root: str) -> DataFrame:
-    """The three allocation policies side by side, for months all three cover."""
-    per = _policy_inputs(Tables(spark, root))
+    """The three allocation policies side by side, for months all three cover.
+
+    The per customer-month inputs feed three aggregations; they are
+    checkpointed once (one row per customer and active month, far fewer
+    than transactions) so the balance windows run a single time.
+    """
+    checkpoint_root(spark)
+    per = _policy_inputs(Tables(spark, root)).checkpoint(eager=True)
     p1 = (per.groupBy(F.add_months("month_start", 1).alias("month_start"))
           .agg(F.sum(F.greatest("closing", F.lit(0))).cast("long").alias("option_1_prev_month_end")))
     p2 = exact_ratio_sum(per.withColumn("_pos", F.greatest("total", F.lit(0))), ["month_start"], "_pos", "rows",
