@@ -123,13 +123,23 @@ def _is_member_order(join_date: Column) -> Column:
 
 
 def member_order_rank(orders: DataFrame, members: DataFrame) -> DataFrame:
-    """Every order flagged Y/N for membership at the time, member orders ranked per customer."""
+    """Every order flagged Y/N for membership at the time, member orders ranked per customer.
+
+    A member order's rank (equal dates share it, gaps follow) is one plus the
+    customer's member orders on earlier dates, so it is computed from one
+    count per customer and day: a customer with a large share of all orders
+    never has its orders ranked in one task.
+    """
     o = orders.join(members.select("customer_id", "join_date"), "customer_id", "left")
-    is_member = _is_member_order(F.col("join_date"))
-    w = Window.partitionBy("customer_id", is_member).orderBy("order_date")
-    return o.select("customer_id", "order_id", "order_date",
-                    F.when(is_member, "Y").otherwise("N").alias("is_member_order"),
-                    F.when(is_member, F.rank().over(w)).cast("int").alias("member_order_rank"))
+    flagged = o.withColumn("_member", _is_member_order(F.col("join_date")))
+    days = (flagged.filter("_member").groupBy("customer_id", "order_date").agg(F.count(F.lit(1)).alias("_n")))
+    earlier = Window.partitionBy("customer_id").orderBy("order_date").rowsBetween(Window.unboundedPreceding, -1)
+    ranks = days.select("customer_id", "order_date",
+                        (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) + 1).cast("int").alias("_rank"))
+    return (flagged.join(ranks, ["customer_id", "order_date"], "left")
+            .select("customer_id", "order_id", "order_date",
+                    F.when(F.col("_member"), "Y").otherwise("N").alias("is_member_order"),
+                    F.when(F.col("_member"), F.col("_rank")).alias("member_order_rank")))
 
 
 def rolling_store_orders(orders: DataFrame, days: int = 30) -> DataFrame:
