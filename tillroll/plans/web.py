@@ -210,7 +210,7 @@ def funnel_rates(spark: SparkSession, root: str) -> DataFrame:
     to_cart = exact_ratio_sum(funnel, [], "cart_adds", "views", "avg_view_to_cart_pct", 2, mean=True, percent=True)
     to_buy = exact_ratio_sum(funnel, [], "purchases", "cart_adds", "avg_cart_to_purchase_pct", 2, mean=True,
                              percent=True)
-    return to_cart.crossJoin(to_buy)
+    return to_cart.crossJoin(F.broadcast(to_buy))  # both hold exactly one row
 
 
 # --- visit summary and campaigns -----------------------------------------------------------------
