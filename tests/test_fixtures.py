@@ -166,3 +166,11 @@ def test_frequent_itemsets_threshold_is_exact(spark, share):
                                        "txn string, item string")
     got = {tuple(r["items"]): r.support for r in baskets.frequent_itemsets(baskets_df, "txn", "item", share).collect()}
     assert got == {("a",): 3, ("b",): 3, ("a", "b"): 2}
+
+
+def test_sequence_audit_flags_repeats_and_backward_steps(spark):
+    df = spark.createDataFrame([(1, dt.date(2020, 1, 1), 1), (1, dt.date(2020, 1, 1), 2), (1, dt.date(2019, 12, 1), 3),
+                                (2, dt.date(2020, 5, 1), 1)], "k long, d date, arrival int")
+    got = sorted((r.arrival, r.k, r.repeated_time, r.out_of_order)
+                 for r in quality.audit_sequence(df, "k", "d", "arrival").collect())
+    assert got == [(1, 1, True, False), (1, 2, False, False), (2, 1, True, False), (3, 1, False, True)]

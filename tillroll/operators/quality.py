@@ -68,3 +68,20 @@ def clean_rows(flagged: DataFrame, columns: Sequence[str], ignore: Sequence[str]
 def quarantined_rows(flagged: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Distinct rows breaking any rule, with ``copies`` and the ``broken`` rule names."""
     return flagged.filter(F.size("broken") > 0).select(*columns, "copies", "broken")
+
+
+def audit_sequence(df: DataFrame, key: str, time: str, arrival: str | None = None) -> DataFrame:
+    """Flag rows whose ``time`` repeats within ``key``, or goes backwards in ``arrival`` order.
+
+    Adds ``repeated_time`` (another row of the key has the same time) and,
+    when ``arrival`` is given, ``out_of_order`` (the time is earlier than the
+    time of the key's previous row by arrival).  Both are windows per key.
+    """
+    from pyspark.sql import Window
+
+    same = Window.partitionBy(key, time)
+    out = df.withColumn("repeated_time", F.count(F.lit(1)).over(same) > 1)
+    if arrival:
+        prev = F.lag(time).over(Window.partitionBy(key).orderBy(arrival))
+        out = out.withColumn("out_of_order", F.coalesce(F.col(time) < prev, F.lit(False)))
+    return out

@@ -221,21 +221,19 @@ AUDIT_RULES = ["not_null", "unknown_plan", quality.REPEATED, "same_day", "first_
 
 
 def audit_changes(changes: DataFrame) -> DataFrame:
-    grouped = quality.group_copies(changes.select(*COLUMNS))
-    by_day = Window.partitionBy("customer_id", "start_date")
+    grouped = quality.audit_sequence(quality.group_copies(changes.select(*COLUMNS)), "customer_id", "start_date")
     by_customer = Window.partitionBy("customer_id")
     ordered = by_customer.orderBy(*ORDER)
-    grouped = (grouped.withColumn("_same_day", F.count(F.lit(1)).over(by_day))
-               .withColumn("_first", F.row_number().over(ordered) == 1)
+    grouped = (grouped.withColumn("_first", F.row_number().over(ordered) == 1)
                .withColumn("_churned", F.min(F.when(F.col("plan_id") == CHURN, F.col("start_date"))).over(by_customer)))
     rules = {
         "not_null": quality.any_null(COLUMNS),
         "unknown_plan": ~F.col("plan_id").between(0, 4),
-        "same_day": F.col("_same_day") > 1,
+        "same_day": F.col("repeated_time"),
         "first_not_trial": F.col("_first") & (F.col("plan_id") != TRIAL),
         "after_churn": F.col("start_date") > F.col("_churned"),
     }
-    return quality.flag_rules(grouped, rules).drop("_same_day", "_first", "_churned")
+    return quality.flag_rules(grouped, rules).drop("repeated_time", "_first", "_churned")
 
 
 def load_audit(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
