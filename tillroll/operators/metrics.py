@@ -50,14 +50,37 @@ def top_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], n:
 
 def percentiles(df: DataFrame, value: str, ps: Sequence[float], names: Sequence[str],
                 by: Sequence[str] = ()) -> DataFrame:
-    """Exact continuous percentiles (linear interpolation between ranks).
-
-    ``percentile`` aggregates partially: each task keeps one count per
-    distinct value, so memory follows the number of distinct values, not rows.
+    """Exact continuous percentiles (linear interpolation between ranks), per group of ``by``.
+
+    With ``n`` sorted values and ``h = p * (n - 1)``, the percentile is
+    ``v[floor h] + (h - floor h) * (v[floor h + 1] - v[floor h])``.  Values
+    are first counted per distinct value (partial aggregation), then a window
+    over the sorted distinct values gives each value its rank range, and one
+    aggregation picks the values at the needed ranks.  Unlike an in-memory
+    percentile buffer, the sort spills to disk, so a group with very many
+    distinct values does not have to fit in one task's memory.
     """
-    arr = F.percentile(F.col(value).cast("double"), list(ps)).alias("_ps")
-    agg = df.groupBy(*by).agg(arr) if by else df.agg(arr)
-    return agg.select(*by, *[F.col("_ps")[i].alias(n) for i, n in enumerate(names)])
+    by = list(by)
+    v = F.col(value).cast("double")
+    counted = df.filter(F.col(value).isNotNull()).groupBy(*by, v.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    order = Window.partitionBy(*by).orderBy("_v") if by else Window.orderBy("_v")
+    whole = Window.partitionBy(*by) if by else Window.partitionBy()
+    ranked = (counted.withColumn("_hi", F.sum("_c").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+              .withColumn("_n", F.sum("_c").over(whole))
+              .withColumn("_lo", F.col("_hi") - F.col("_c")))
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("_lo") <= rank) & (rank < F.col("_hi")), F.col("_v")))
+
+    aggs = []
+    for i, p in enumerate(ps):
+        h = F.lit(float(p)) * (F.col("_n") - 1)
+        k = F.floor(h)
+        k1 = F.least(k + 1, F.col("_n") - 1)
+        aggs += [at(k).alias(f"_a{i}"), at(k1).alias(f"_b{i}"), F.max(h - k).alias(f"_f{i}")]
+    picked = ranked.groupBy(*by).agg(*aggs) if by else ranked.agg(*aggs)
+    return picked.select(*by, *[(F.col(f"_a{i}") + F.col(f"_f{i}") * (F.col(f"_b{i}") - F.col(f"_a{i}"))).alias(n)
+                                for i, n in enumerate(names)])
 
 
 def attach_total(df: DataFrame, total: DataFrame) -> DataFrame:

@@ -74,13 +74,13 @@ def reallocation_days(spark: SparkSession, root: str) -> DataFrame:
               .withColumn("days", F.datediff("end_date", "start_date")))
     names = ["median_days", "p80_days", "p95_days"]
     ps = [0.5, 0.8, 0.95]
-    stats = [F.sum("days").alias("_sum"), F.count("days").alias("_n"),
-             F.percentile(F.col("days").cast("double"), ps).alias("_ps")]
-    per_region = closed.groupBy("region_id").agg(*stats)
-    overall = closed.agg(*stats).select(F.lit(None).cast("smallint").alias("region_id"), "*")
+    means = [F.sum("days").alias("_sum"), F.count("days").alias("_n")]
+    per_region = (closed.groupBy("region_id").agg(*means)
+                  .join(percentiles(closed, "days", ps, names, by=["region_id"]), "region_id", "left"))
+    overall = (closed.agg(*means).crossJoin(F.broadcast(percentiles(closed, "days", ps, names)))
+               .select(F.lit(None).cast("smallint").alias("region_id"), "*"))
     both = per_region.unionByName(overall)
-    return both.select("region_id", ratio("_sum", "_n", 2).alias("avg_days"),
-                       *[F.col("_ps")[i].alias(n) for i, n in enumerate(names)])
+    return both.select("region_id", ratio("_sum", "_n", 2).alias("avg_days"), *names)
 
 
 def customer_summary(spark: SparkSession, root: str) -> DataFrame:
