@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.numeric import ratio, round_double
@@ -174,3 +175,20 @@ def test_sequence_audit_flags_repeats_and_backward_steps(spark):
     got = sorted((r.arrival, r.k, r.repeated_time, r.out_of_order)
                  for r in quality.audit_sequence(df, "k", "d", "arrival").collect())
     assert got == [(1, 1, True, False), (1, 2, False, False), (2, 1, True, False), (3, 1, False, True)]
+
+
+def test_running_balance_with_a_customer_holding_most_rows(spark):
+    # made-up ledger: customer 7 holds two thirds of all rows, spread over many days with same-day ties
+    rows = [(7, dt.date(2020, 1, 1) + dt.timedelta(days=i % 40), "deposit" if i % 3 else "purchase", 1 + i % 11)
+            for i in range(600)]
+    rows += [(c, dt.date(2020, 2, 1) + dt.timedelta(days=i % 5), "withdrawal", 5 + i) for c in range(1, 31)
+             for i in range(10)]
+    df = spark.createDataFrame(rows, "customer_id long, txn_date date, txn_type string, txn_amount int") \
+        .withColumn("signed", signed_amount()).repartition(7)
+    order = ["txn_date", "txn_type", "txn_amount"]
+    got = running_balance(df, "customer_id", order)
+    w = Window.partitionBy("customer_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    want = df.withColumn("running_balance", F.sum("signed").over(w))
+    cols = ["customer_id", "txn_date", "txn_type", "txn_amount", "running_balance"]
+    assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
+    assert want.select(*cols).exceptAll(got.select(*cols)).count() == 0
