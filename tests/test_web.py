@@ -33,3 +33,15 @@ CASES = {
 def test_matches_reference_sql(spark, data_dir, sample, name):
     query, sql = CASES[name]
     assert check(spark, os.path.join(data_dir, sample), query, sql) == []
+
+
+def test_session_funnel_keeps_funnel_law(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    rows = web.session_funnel(spark, os.path.join(data_dir, "sf0.001")).collect()
+    assert rows
+    for r in rows:
+        assert r.cart_sessions == r.abandoned_sessions + r.purchase_sessions
+        assert r.view_sessions >= 0
+    visits = {r.product_id: r.cart_adds for r in web.product_funnel(spark, os.path.join(data_dir, "sf0.001")).collect()}
+    assert set(visits) >= {r.product_id for r in rows}

@@ -213,6 +213,25 @@ def funnel_rates(spark: SparkSession, root: str) -> DataFrame:
     return to_cart.crossJoin(F.broadcast(to_buy))  # both hold exactly one row
 
 
+def session_funnel(spark: SparkSession, root: str, gap_seconds: int = 30 * 60) -> DataFrame:
+    """Per-product funnel counted per browsing session instead of per given visit id.
+
+    Sessions are each cookie's events split at gaps over ``gap_seconds``
+    (``operators.temporal.sessionize``, which splits a heavy cookie by hour);
+    a session bought if any of its events is a purchase.  Returns the
+    product funnel's columns with sessions in place of visits.
+    """
+    from tillroll.operators.temporal import sessionize
+
+    t = Tables(spark, root)
+    events = t.clickstream.filter(F.col("event_time").isNotNull() & F.col("cookie_id").isNotNull())
+    tagged = sessionize(events, "cookie_id", "event_time", gap_seconds) \
+        .withColumn("session", F.concat_ws("|", F.col("cookie_id"), F.col("session_start").cast("string")))
+    return product_funnel_frame(tagged.withColumn("visit_id", F.col("session")), t.page_hierarchy) \
+        .withColumnsRenamed({"views": "view_sessions", "cart_adds": "cart_sessions",
+                             "abandoned": "abandoned_sessions", "purchases": "purchase_sessions"})
+
+
 # --- visit summary and campaigns -----------------------------------------------------------------
 
 SUMMARY_COLUMNS = ["user_id", "visit_id", "visit_start_time", "page_views", "cart_adds", "purchase",
