@@ -18,6 +18,8 @@ CASES = {
     "days_to_annual_buckets": (subs.days_to_annual_buckets, subs.DAYS_TO_ANNUAL_BUCKETS_SQL),
     "downgrades": (subs.downgrades, subs.DOWNGRADES_2020_SQL),
     "load_audit": (subs.load_audit, subs.LOAD_AUDIT_SQL),
+    "payments": (subs.payments, subs.PAYMENTS_SQL),
+    "monthly_revenue": (subs.monthly_revenue, subs.MONTHLY_REVENUE_SQL),
 }
 
 

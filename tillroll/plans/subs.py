@@ -323,3 +323,37 @@ UNION ALL SELECT 'repeated_row', (SELECT count(*) FROM raw) - (SELECT count(*) F
 UNION ALL SELECT 'same_day', count_if(same_day > 1) FROM ranked
 UNION ALL SELECT 'first_not_trial', count_if(step = 1 AND plan_id <> 0) FROM ranked
 UNION ALL SELECT 'after_churn', count_if(start_date > churned) FROM ranked"""
+
+# Payments: the k-th monthly date keeps the start's day, clamped by the shortest month passed so far.
+_PAYMENTS_SQL = """c AS (SELECT DISTINCT customer_id, plan_id, start_date FROM plan_changes WHERE start_date <= DATE '2020-12-31'),
+s AS (SELECT *, lag(plan_id) OVER w AS prev_plan, lead(start_date) OVER w AS next_start FROM c
+      WINDOW w AS (PARTITION BY customer_id ORDER BY start_date, plan_id)),
+m AS (SELECT customer_id, plan_id, start_date,
+             least(coalesce(next_start - 1, DATE '2020-12-31'), DATE '2020-12-31') AS last_allowed
+      FROM s WHERE plan_id IN (1, 2)),
+k AS (SELECT m.*, unnest(range(0, 25)) AS k FROM m),
+d AS (SELECT customer_id, plan_id, last_allowed,
+             CASE WHEN k = 0 THEN start_date
+                  ELSE make_date(year(start_date + to_months(k)), month(start_date + to_months(k)),
+                                 least(day(start_date), list_min(list_transform(range(1, k + 1),
+                                       lambda i: day(last_day(start_date + to_months(i))))))) END AS payment_date
+      FROM k),
+paid AS (SELECT customer_id, plan_id, payment_date,
+                CASE plan_id WHEN 1 THEN CAST(9.90 AS DECIMAL(6, 2)) ELSE CAST(19.90 AS DECIMAL(6, 2)) END AS amount
+         FROM d WHERE payment_date <= last_allowed
+         UNION ALL
+         SELECT customer_id, plan_id, start_date,
+                CASE WHEN prev_plan = 1 THEN CAST(189.10 AS DECIMAL(6, 2)) ELSE CAST(199.00 AS DECIMAL(6, 2)) END
+         FROM s WHERE plan_id = 3),
+payments AS (SELECT customer_id, CAST(plan_id AS SMALLINT) AS plan_id, {name} AS plan_name, payment_date, amount,
+                    CAST(row_number() OVER (PARTITION BY customer_id ORDER BY payment_date, plan_id) AS INTEGER)
+                      AS payment_order
+             FROM paid)""".replace("{name}", _PLAN_NAME_SQL)
+
+PAYMENTS_SQL = f"WITH {_PAYMENTS_SQL} SELECT * FROM payments"
+
+MONTHLY_REVENUE_SQL = f"""WITH {_PAYMENTS_SQL}
+SELECT CAST(date_trunc('month', payment_date) AS DATE) AS month_start, count(DISTINCT customer_id) AS paying_customers,
+       CAST(sum(amount) AS DECIMAL(16, 2)) AS revenue,
+       CAST(coalesce(sum(CASE WHEN plan_id = 3 THEN amount END), 0) AS DECIMAL(16, 2)) AS annual_revenue
+FROM payments GROUP BY 1"""
