@@ -20,6 +20,7 @@ CASES = {
     "load_audit": (subs.load_audit, subs.LOAD_AUDIT_SQL),
     "payments": (subs.payments, subs.PAYMENTS_SQL),
     "monthly_revenue": (subs.monthly_revenue, subs.MONTHLY_REVENUE_SQL),
+    "revenue_cohorts": (subs.revenue_cohorts, subs.REVENUE_COHORTS_SQL),
 }
 
 

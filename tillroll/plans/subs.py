@@ -357,3 +357,11 @@ SELECT CAST(date_trunc('month', payment_date) AS DATE) AS month_start, count(DIS
        CAST(sum(amount) AS DECIMAL(16, 2)) AS revenue,
        CAST(coalesce(sum(CASE WHEN plan_id = 3 THEN amount END), 0) AS DECIMAL(16, 2)) AS annual_revenue
 FROM payments GROUP BY 1"""
+
+REVENUE_COHORTS_SQL = f"""WITH {_PAYMENTS_SQL},
+cohorts AS (SELECT customer_id, CAST(date_trunc('month', min(start_date)) AS DATE) AS cohort_month
+            FROM (SELECT DISTINCT customer_id, plan_id, start_date FROM plan_changes) GROUP BY 1)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, CAST(date_trunc('month', payment_date) AS DATE)) AS INTEGER)
+         AS month_number,
+       count(DISTINCT customer_id) AS paying_customers, CAST(sum(amount) AS DECIMAL(16, 2)) AS revenue
+FROM payments JOIN cohorts USING (customer_id) GROUP BY 1, 2"""
