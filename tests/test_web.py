@@ -17,6 +17,7 @@ CASES = {
     "product_funnel": (web.product_funnel, web.PRODUCT_FUNNEL_SQL),
     "category_funnel": (web.category_funnel, web.CATEGORY_FUNNEL_SQL),
     "funnel_leaders": (web.funnel_leaders, web.FUNNEL_LEADERS_SQL),
+    "session_funnel": (web.session_funnel, web.SESSION_FUNNEL_SQL),
     "visit_summary": (web.visit_summary, web.VISIT_SUMMARY_SQL),
     "campaign_purchase_rate": (web.campaign_purchase_rate, web.CAMPAIGN_PURCHASE_RATE_SQL),
     "ad_exposure_groups": (web.ad_exposure_groups, web.AD_EXPOSURE_GROUPS_SQL),

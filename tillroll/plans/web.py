@@ -536,3 +536,19 @@ m AS (SELECT 'Most Views' AS metric, product_id, product_name, CAST(views AS DOU
                        {sql_ratio('purchases', 'views', percent=True)} FROM f WHERE views <> 0)
 SELECT metric, product_name, value FROM m
 QUALIFY row_number() OVER (PARTITION BY metric ORDER BY k DESC, product_id) = 1"""
+
+SESSION_FUNNEL_SQL = """WITH e0 AS (SELECT * FROM clickstream WHERE event_time IS NOT NULL AND cookie_id IS NOT NULL),
+g AS (SELECT *, CASE WHEN lag(event_time) OVER w IS NULL
+                       OR epoch_us(event_time) - epoch_us(lag(event_time) OVER w) > 1800000000 THEN event_time END AS st
+      FROM e0 WINDOW w AS (PARTITION BY cookie_id ORDER BY event_time)),
+ses AS (SELECT *, max(st) OVER (PARTITION BY cookie_id ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS session_start FROM g),
+e AS (SELECT s.cookie_id || '|' || CAST(s.session_start AS VARCHAR) AS sid, s.event_type, p.product_id
+      FROM ses s LEFT JOIN page_hierarchy p USING (page_id)),
+bought AS (SELECT sid, coalesce(bool_or(event_type = 3), false) AS b FROM e GROUP BY 1),
+sp AS (SELECT sid, product_id, bool_or(event_type = 1) AS viewed, bool_or(event_type = 2) AS added
+       FROM e WHERE product_id IS NOT NULL GROUP BY 1, 2)
+SELECT sp.product_id, p.page_name AS product_name, p.product_category, count_if(viewed) AS view_sessions,
+       count_if(added) AS cart_sessions, count_if(added AND NOT b) AS abandoned_sessions,
+       count_if(added AND b) AS purchase_sessions
+FROM sp JOIN bought USING (sid) JOIN page_hierarchy p ON p.product_id = sp.product_id
+GROUP BY sp.product_id, p.page_name, p.product_category HAVING count_if(viewed) + count_if(added) > 0"""
