@@ -5,6 +5,7 @@ Each job's final table must equal the batch answer over all rows.
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillroll.streaming import jobs
@@ -92,3 +93,18 @@ def test_balance_stream_equals_batch_totals(spark, data_dir, tmp_path):
         F.sum(signed).cast("long").alias("balance"), F.count(F.lit(1)).alias("txn_count"),
         F.max("txn_date").alias("last_txn_date"))
     assert _same(got.select("customer_id", "balance", "txn_count", "last_txn_date"), want)
+
+
+@pytest.mark.parametrize("name", ["lines", "hourly", "summary", "sessions", "balances"])
+def test_streams_match_reference_sql(spark, data_dir, name):
+    from tests.oracle_support import check
+
+    cases = {
+        "lines": (jobs.retail_lines_incremental_load, jobs.LINES_INCREMENTAL_LOAD_SQL),
+        "hourly": (jobs.web_hourly_event_counts_stream, jobs.HOURLY_EVENT_COUNTS_SQL),
+        "summary": (jobs.web_visit_summary_stream, jobs.VISIT_SUMMARY_STREAM_SQL),
+        "sessions": (jobs.web_sessions_by_gap, jobs.SESSIONS_SQL),
+        "balances": (jobs.ledger_balance_stream, jobs.BALANCE_STREAM_SQL),
+    }
+    query, sql = cases[name]
+    assert check(spark, os.path.join(data_dir, "odd"), query, sql) == []

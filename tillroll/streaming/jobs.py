@@ -233,3 +233,30 @@ def ledger_balance_stream(spark: SparkSession, root: str) -> DataFrame:
              .option("checkpointLocation", f"{state}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
     return latest(spark, table_dir)
+
+
+# --- reference SQL ----------------------------------------------------------------------------
+# DuckDB statements stating each stream's final table over all rows; tests compare every job with its statement.
+
+LINES_INCREMENTAL_LOAD_SQL = "SELECT DISTINCT * FROM basket_lines"
+
+HOURLY_EVENT_COUNTS_SQL = """SELECT CAST(date_trunc('hour', event_time) AS TIMESTAMP) AS window_start, event_type,
+       count(*) AS events, count(DISTINCT visit_id) AS visits, count(DISTINCT cookie_id) AS cookies
+FROM clickstream WHERE event_time IS NOT NULL AND event_type IS NOT NULL GROUP BY 1, 2"""
+
+VISIT_SUMMARY_STREAM_SQL = web.VISIT_SUMMARY_SQL
+
+SESSIONS_SQL = """WITH e0 AS (SELECT * FROM clickstream WHERE event_time IS NOT NULL AND cookie_id IS NOT NULL),
+g AS (SELECT *, CASE WHEN lag(event_time) OVER w IS NULL
+                       OR epoch_us(event_time) - epoch_us(lag(event_time) OVER w) > 1800000000 THEN event_time END AS st
+      FROM e0 WINDOW w AS (PARTITION BY cookie_id ORDER BY event_time)),
+ses AS (SELECT *, max(st) OVER (PARTITION BY cookie_id ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS session_start FROM g)
+SELECT cookie_id, session_start, max(event_time) AS session_end, count(*) AS events, count(DISTINCT visit_id) AS visits,
+       count_if(event_type = 3) AS purchases
+FROM ses GROUP BY cookie_id, session_start"""
+
+BALANCE_STREAM_SQL = """SELECT customer_id,
+       CAST(sum(CASE lower(trim(txn_type)) WHEN 'deposit' THEN txn_amount WHEN 'withdrawal' THEN -txn_amount
+                     WHEN 'purchase' THEN -txn_amount ELSE 0 END) AS BIGINT) AS balance,
+       count(*) AS txn_count, max(txn_date) AS last_txn_date
+FROM bank_txns GROUP BY customer_id"""
