@@ -313,3 +313,18 @@ w AS (SELECT attribute, value, sum(CASE WHEN week_date < DATE '2020-06-15' THEN
                   AND week_date < DATE '2020-06-15' + INTERVAL 84 DAYS GROUP BY 1, 2)
 SELECT attribute, value, CAST(b AS DECIMAL(24, 2)) AS before_sales, CAST(a AS DECIMAL(24, 2)) AS after_sales,
        {_pct_sql('b', 'a')} AS pct_change FROM w"""
+
+COUNTERFACTUAL_TREND_SQL = f"""WITH {_CLEAN_SQL},
+w AS (SELECT region, week_date, CAST(sum(sales) AS DOUBLE) AS y, date_diff('day', DATE '2020-06-15', week_date) / 7.0 AS x,
+             week_date < DATE '2020-06-15' AS pre
+      FROM k WHERE week_date >= DATE '2020-06-15' - INTERVAL 84 DAYS AND week_date < DATE '2020-06-15' + INTERVAL 84 DAYS
+      GROUP BY region, week_date),
+fit AS (SELECT region, regr_slope(y, x) AS b1, regr_intercept(y, x) AS b0 FROM w WHERE pre GROUP BY region
+        HAVING count(*) >= 2),
+post AS (SELECT region, count(*) AS n, coalesce(sum(x), 0) AS sx, coalesce(CAST(sum(y) AS DOUBLE), 0) AS actual
+         FROM w WHERE NOT pre GROUP BY region)
+SELECT fit.region, b1 AS slope_per_week, coalesce(post.n, 0) * b0 + b1 * coalesce(post.sx, 0) AS predicted_after,
+       coalesce(post.actual, 0) AS actual_after,
+       100 * (coalesce(post.actual, 0) - (coalesce(post.n, 0) * b0 + b1 * coalesce(post.sx, 0)))
+         / (coalesce(post.n, 0) * b0 + b1 * coalesce(post.sx, 0)) AS gap_pct
+FROM fit LEFT JOIN post USING (region)"""
