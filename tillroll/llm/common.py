@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.sources.sinks import checkpoint_root
@@ -48,3 +50,53 @@ def map_texts(docs: DataFrame, work: Callable[[list, list], dict], schema: str)
                 yield pa.RecordBatch.from_pydict(out)
 
     return docs.mapInArrow(run, schema)
+
+
+class Shared:
+    """A value of bounded size sent to every executor, from which each Python worker builds what it needs once."""
+
+    _built: dict = {}
+
+    def __init__(self, spark: SparkSession, value, build: Callable):
+        self.key, self.sent, self.build = uuid.uuid4().hex, spark.sparkContext.broadcast(value), build
+
+    def get(self):
+        """What ``build`` makes of the value; the worker keeps the latest one of each kind."""
+        kind = self.build.__qualname__
+        if Shared._built.get(kind, ("",))[0] != self.key:
+            Shared._built.pop(kind, None)
+            Shared._built[kind] = (self.key, self.build(self.sent.value))
+        return Shared._built[kind][1]
+
+
+class Lookup:
+    """Positions of 64-bit keys, found for many keys at once."""
+
+    def __init__(self, keys: np.ndarray):
+        mixed = self._mix(keys)
+        self.order = np.argsort(mixed)
+        self.mixed = mixed[self.order]
+        bits = max(1, len(keys).bit_length())
+        self.shift = np.uint64(64 - bits)
+        self.edges = np.searchsorted(self.mixed >> self.shift, np.arange((1 << bits) + 1, dtype=np.uint64))
+
+    @staticmethod
+    def _mix(keys: np.ndarray) -> np.ndarray:
+        mixed = keys.astype(np.uint64, copy=False) * np.uint64(0x9E3779B97F4A7C15)
+        mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+        return mixed
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Index of every key in the array given at first, -1 if it is not there."""
+        found = np.full(len(keys), -1)
+        mixed = self._mix(keys)
+        bucket = (mixed >> self.shift).astype(np.int64)
+        at, end = self.edges[bucket], self.edges[bucket + 1]
+        open_ = np.flatnonzero(at < end)
+        while len(open_):
+            here = at[open_]
+            hit = self.mixed[here] == mixed[open_]
+            found[open_[hit]] = self.order[here[hit]]
+            open_ = open_[~hit & (here + 1 < end[open_])]
+            at[open_] += 1
+        return found

@@ -15,10 +15,11 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.common import Shared
+
 _WORD = re.compile(r"\w+")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -93,8 +94,9 @@ def tiles(item: list[int], text: list[int], shortest: int) -> list[tuple[int, in
         size = max(shortest, size // 2)
 
 
-def _finder(rows: list, shortest: int, coverage: float):
-    """A function from a text to the items it covers, for one block of benchmark rows."""
+def _finder(block: tuple[list, int, float]):
+    """A function from a text to the items it covers, for ``(rows, shortest, coverage)`` of one block of the benchmark."""
+    rows, shortest, coverage = block
     vocabulary: dict[str, int] = {}
     items, seeds = {}, defaultdict(set)
     for item_id, text in rows:
@@ -137,15 +139,12 @@ def _finder(rows: list, shortest: int, coverage: float):
     return find
 
 
-def _search(rows: Broadcast, shortest: int, coverage: float):
+def _search(finder: Shared):
     """A column function from texts to their hits in one block of the benchmark."""
-    state: dict = {}
 
     def find(texts: pa.Array) -> pa.Array:
-        if not state:
-            state["find"] = _finder(rows.value, shortest, coverage)
         kind = pa.list_(pa.struct([("item_id", pa.int64()), ("coverage", pa.float64())]))
-        return pa.array([state["find"](x) for x in texts.to_pylist()], kind)
+        return pa.array([finder.get()(x) for x in texts.to_pylist()], kind)
 
     return F.arrow_udf(find, HITS)
 
@@ -165,8 +164,8 @@ def with_benchmark_hits(docs: DataFrame, benchmark: DataFrame, out: str, shortes
     hits = None
     for block in range(blocks):
         part = benchmark.filter(F.pmod(F.xxhash64(item_text), F.lit(blocks)) == block)
-        rows = spark.sparkContext.broadcast([tuple(r) for r in part.select(F.col(item_col).cast("long"), item_text).collect()])
-        found = _search(rows, shortest, coverage)(F.col(text_col))
+        rows = [tuple(r) for r in part.select(F.col(item_col).cast("long"), item_text).collect()]
+        found = _search(Shared(spark, (rows, shortest, coverage), _finder))(F.col(text_col))
         hits = found if hits is None else F.concat(hits, found)
     return docs.withColumn(out, hits)
 

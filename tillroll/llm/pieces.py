@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import slices
+from tillroll.llm.common import Shared, slices
 
 SPACE = "▁"
 _WORDS = re.compile(f"{SPACE}| *[^ {SPACE}]+| +")
@@ -183,14 +183,11 @@ _SLICE = 1_000_000
 
 def with_piece_ids(docs: DataFrame, model_file: str, out: str, text_col: str = "text") -> DataFrame:
     """Add ``out``, the piece ids of the text; a null text gives null, an empty one an empty array."""
-    pieces = docs.sparkSession.sparkContext.broadcast(read_pieces(model_file))
-    state: dict = {}
+    automaton = Shared(docs.sparkSession, read_pieces(model_file), Automaton)
 
     def encode(texts: pa.Array) -> pa.Array:
-        if not state:
-            state["automaton"] = Automaton(pieces.value)
         values = texts.to_pylist()
-        parts = [encode_texts(state["automaton"], values[part]) for part in slices(["" if x is None else x for x in values], _SLICE)]
+        parts = [encode_texts(automaton.get(), values[part]) for part in slices(["" if x is None else x for x in values], _SLICE)]
         sizes = np.concatenate([[0], *(n for _, n in parts)])
         ids = pa.array(np.concatenate([np.zeros(0, np.int32), *(x for x, _ in parts)]), pa.int32())
         return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), ids,
@@ -201,12 +198,9 @@ def with_piece_ids(docs: DataFrame, model_file: str, out: str, text_col: str = "
 
 def with_decoded(encoded: DataFrame, model_file: str, ids_col: str, out: str) -> DataFrame:
     """Add ``out``, the text that the piece ids stand for."""
-    pieces = encoded.sparkSession.sparkContext.broadcast(read_pieces(model_file))
-    state: dict = {}
+    to_text = Shared(encoded.sparkSession, read_pieces(model_file), decoder)
 
     def decode(ids: pa.Array) -> pa.Array:
-        if not state:
-            state["decode"] = decoder(pieces.value)
-        return pa.array([state["decode"](x) for x in ids.to_pylist()], pa.string())
+        return pa.array([to_text.get()(x) for x in ids.to_pylist()], pa.string())
 
     return encoded.withColumn(out, F.arrow_udf(decode, "string")(F.col(ids_col)))

@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.decontaminate import benchmark_leaks
+from tillroll.llm.language_model import language_model_scores
+from tillroll.llm.neighbours import nearest_neighbours
 from tillroll.llm.pieces import with_decoded, with_piece_ids
 from tillroll.llm.quality import quality_scores
+from tillroll.llm.simhash import near_duplicates
 from tillroll.llm.token_counts import token_counts as count_tokens
 
 
@@ -43,3 +46,18 @@ def token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = N
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, learnt from the labelled documents outside the held-out fold."""
     return quality_scores(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint of every document and the component of near-duplicates it belongs to."""
+    return near_duplicates(table(spark, folder, "documents"), shingle=4, distance=4)
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth vector."""
+    return nearest_neighbours(table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a byte model and under word counts, both learnt from the other folds."""
+    return language_model_scores(table(spark, folder, "documents"))

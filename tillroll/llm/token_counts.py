@@ -16,8 +16,9 @@ from collections import Counter
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from tillroll.llm.common import keyed_texts, map_texts
+from tillroll.llm.common import Shared, keyed_texts, map_texts
 
 #: Characters that some tokenizer or Python might take for white space or a control; a cut never touches one.
 _SOLID = r"[^\s\x00-\x20\x7f-\xa0 ᠎ -‏ -  -⁤　﻿]"
@@ -29,6 +30,19 @@ _REMEMBERED = 400_000
 _ENCODED_AT_ONCE = 20_000
 
 
+class _Counter:
+    """A tokenizer, and the counts of the stretches that it has seen."""
+
+    def __init__(self, tokenizer: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer, self.known = Tokenizer.from_str(tokenizer), {}
+
+    def pieces(self, stretches: list[str]) -> list[int]:
+        """How many pieces each stretch has."""
+        return [len(x) for k in range(0, len(stretches), _ENCODED_AT_ONCE)
+                for x in self.tokenizer.encode_batch_fast(stretches[k : k + _ENCODED_AT_ONCE], add_special_tokens=False)]
+
+
 def token_counts(docs: DataFrame, tokenizer_file: str, limit: int = 512, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """``doc_id, n_bytes, n_tokens, over_limit`` for every row of ``docs``.
@@ -39,23 +53,13 @@ def token_counts(docs: DataFrame, tokenizer_file: str, limit: int = 512, id_col:
     default.  A null text counts as empty (0 tokens); repeated rows each get a row.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
-        shared = docs.sparkSession.sparkContext.broadcast(file.read())
-    state: dict = {}
-
-    def pieces(stretches: list[str]) -> list[int]:
-        if "tokenizer" not in state:
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            from tokenizers import Tokenizer
-
-            state["tokenizer"] = Tokenizer.from_str(shared.value)
-        return [len(x) for k in range(0, len(stretches), _ENCODED_AT_ONCE)
-                for x in state["tokenizer"].encode_batch_fast(stretches[k : k + _ENCODED_AT_ONCE], add_special_tokens=False)]
+        counter = Shared(docs.sparkSession, file.read(), _Counter)
 
     def count(ids: list, texts: list) -> dict:
+        pieces, known = counter.get().pieces, counter.get().known
         cut = [_CUT.split(text) for text in texts]
         heads = pieces([x[0] for x in cut])
         frequencies = [Counter(x[1:]) for x in cut]
-        known = state.setdefault("known", {})
         if len(known) > _REMEMBERED:
             known.clear()
         new = list(set().union(*frequencies).difference(known))
