@@ -74,11 +74,11 @@ class Lookup:
 
     def __init__(self, keys: np.ndarray):
         mixed = self._mix(keys)
-        self.order = np.argsort(mixed)
+        self.order = np.argsort(mixed).astype(np.int32)
         self.mixed = mixed[self.order]
         bits = max(1, len(keys).bit_length())
         self.shift = np.uint64(64 - bits)
-        self.edges = np.searchsorted(self.mixed >> self.shift, np.arange((1 << bits) + 1, dtype=np.uint64))
+        self.edges = np.searchsorted(self.mixed >> self.shift, np.arange((1 << bits) + 1, dtype=np.uint64)).astype(np.int32)
 
     @staticmethod
     def _mix(keys: np.ndarray) -> np.ndarray:
@@ -88,7 +88,7 @@ class Lookup:
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """Index of every key in the array given at first, -1 if it is not there."""
-        found = np.full(len(keys), -1)
+        found = np.full(len(keys), -1, np.int32)
         mixed = self._mix(keys)
         bucket = (mixed >> self.shift).astype(np.int64)
         at, end = self.edges[bucket], self.edges[bucket + 1]

@@ -11,6 +11,7 @@ length of a document is the sum over its bytes and its end.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import repeat
 
 import numpy as np
@@ -29,6 +30,8 @@ BLOCK_EVENTS = 8_000_000
 #: Words whose counts are sent to the executors; all others are joined.
 FREQUENT_WORDS = 1_000_000
 
+_BYTES_AT_ONCE = 1_000_000
+
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _BYTE_EVENT, _WORD_EVENT = 0, 1
 _END = xxhash.xxh64_intdigest(b"")
@@ -83,7 +86,7 @@ def count_events(docs: DataFrame) -> DataFrame:
 
         for batch in batches:
             texts = [(x or "").encode().translate(_LOWER) for x in batch.column(0).to_pylist()]
-            for part in slices(texts):
+            for part in slices(texts, _BYTES_AT_ONCE):
                 words = np.concatenate([*map(_word_hashes, texts[part]), np.full(part.stop - part.start, _END, np.uint64)])
                 for kind, found in ((_BYTE_EVENT, _events(texts[part])[0]), (_WORD_EVENT, words)):
                     key, n = np.unique(found, return_counts=True)
@@ -118,7 +121,7 @@ class ByteModel:
             context = events >> np.uint64(8)
             first = np.flatnonzero(np.r_[True, context[1:] != context[:-1]])
             self.levels[order] = {"events": Lookup(events), "n": n, "contexts": Lookup(context[first]), "total": np.add.reduceat(n, first),
-                                  "distinct": np.diff(np.r_[first, len(events)]), "keys": events, "first": first}
+                                  "distinct": np.diff(np.r_[first, len(events)]).astype(np.int32), "keys": events, "first": first}
         for order in range(ORDER, 0, -1):
             level, below = self.levels[order], self.levels[order - 1]
             if level:  # how often the bytes seen in a context follow the next shorter one
@@ -126,7 +129,9 @@ class ByteModel:
                 level["left_out"] = np.add.reduceat(below["n"][index], level["first"])
         if top := self.levels[ORDER]:
             size = np.diff(np.r_[top["first"], len(top["keys"])])
-            top["cost"] = np.log10((2 * top["n"] - 1) / np.repeat(2 * top["total"], size))
+            top["cost"] = np.log10((2 * top["n"] - 1) / np.repeat(2 * top["total"], size)).astype(np.float32)
+        for level in filter(None, self.levels):
+            del level["keys"], level["first"]
 
     def log10(self, packed: np.ndarray) -> np.ndarray:
         """Log probability of the last byte of each event after the bytes before it."""
@@ -189,10 +194,11 @@ def language_model_scores(docs: DataFrame, folds: int = 5, held_out_fold: int =
     for block in range(blocks):
         part = events.filter(place == block).toArrow()
         arrays = [part["key"].to_numpy().view(np.uint64), part["n"].to_numpy(), short["key"].to_numpy().view(np.uint64), short["n"].to_numpy()]
-        scored = scored.withColumn("score", F.col("score") + _code_length(Shared(spark, arrays, ByteModel), block, blocks)(F.col("text")))
-        if block + 1 < blocks:  # the next block needs the memory of this one
-            scored = pin(scored)
-    parts = _word_parts(scored, known)
+        model = _Block(Shared(spark, arrays, ByteModel), block, blocks)
+        if block + 1 < blocks:  # one pass each: the next block needs the memory of this one
+            length = F.arrow_udf(model.column, "double")(F.col("text"))
+            scored = pin(scored.withColumn("score", F.col("score") + length))
+    parts = _parts(scored, model, known)
     rest = parts.join(words.withColumnRenamed("n", "c"), "key", "left")
     log = F.log10(F.coalesce("c", F.lit(0)) + 0.5)
     base = F.sum(F.col("base") + F.col("n") * log) - F.max("n_tokens") * F.lit(float(np.log10(n_train + 0.5 * (distinct + 1))))
@@ -202,35 +208,38 @@ def language_model_scores(docs: DataFrame, folds: int = 5, held_out_fold: int =
         F.lit(n_train).cast("long").alias("train_tokens"), base.alias("base_score"), F.max("score").alias("score")).drop("row")
 
 
-def _code_length(model: Shared, block: int, blocks: int):
-    """A column function from texts to the log probability of the bytes whose context lies in the block."""
+@dataclass(frozen=True)
+class _Block:
+    """The model of the contexts of one block; a context belongs to one by its last two bytes."""
+
+    model: Shared
+    block: int
+    blocks: int
+
+    def log10(self, texts: list[bytes]) -> np.ndarray:
+        """Log probability of every text's bytes whose context lies in the block."""
+        packed, starts = _events(texts)
+        cost = np.zeros(len(packed))
+        mine = (packed >> np.uint64(8) & np.uint64(0xFFFF)) % np.uint64(self.blocks) == self.block
+        for k in range(0, len(packed), _BYTES_AT_ONCE):
+            part = np.flatnonzero(mine[k : k + _BYTES_AT_ONCE]) + k
+            cost[part] = self.model.get().log10(packed[part])
+        return np.add.reduceat(cost, starts)
 
-    def compute(texts: pa.Array) -> pa.Array:
+    def column(self, texts: pa.Array) -> pa.Array:
         values = [x.encode().translate(_LOWER) for x in texts.to_pylist()]
-        out = []
-        for part in slices(values):
-            packed, starts = _events(values[part])
-            if blocks == 1:
-                cost = model.get().log10(packed)
-            else:
-                cost = np.zeros(len(packed))
-                mine = (packed >> np.uint64(8) & np.uint64(0xFFFF)) % np.uint64(blocks) == block
-                cost[mine] = model.get().log10(packed[mine])
-            out.append(np.add.reduceat(cost, starts))
-        return pa.array(np.concatenate(out) if out else np.zeros(0))
-
-    return F.arrow_udf(compute, "double")
-
-
-def _word_parts(scored: DataFrame, known: Shared) -> DataFrame:
-    """One row per text with the sums over its frequent words, and one per other word of it, to be joined with the counts."""
+        return pa.array(np.concatenate([np.zeros(0), *(self.log10(values[part]) for part in slices(values, _BYTES_AT_ONCE))]))
+
+
+def _parts(scored: DataFrame, model: _Block, known: Shared) -> DataFrame:
+    """One row per text with its score and the sums over its frequent words, and one per other word, to be joined with the counts."""
     schema = ("row long, doc_id long, held_out boolean, score double, n_tokens long, n_known long, base double, key long, n long")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row, doc_id, held_out, score = (batch.column(k) for k in range(4))
             texts = [x.encode().translate(_LOWER) for x in batch.column(4).to_pylist()]
-            for part in slices(texts):
+            for part in slices(texts, _BYTES_AT_ONCE):
                 size = part.stop - part.start
                 hashes = [np.append(_word_hashes(x), np.uint64(_END)) for x in texts[part]]
                 tokens = np.array([len(x) for x in hashes])
@@ -242,7 +251,7 @@ def _word_parts(scored: DataFrame, known: Shared) -> DataFrame:
                 base = np.bincount(owner[found], np.log10(words.n[index[found]] + 0.5), size)
                 yield pa.RecordBatch.from_pydict({
                     "row": row[part.start : part.stop], "doc_id": doc_id[part.start : part.stop], "held_out": held_out[part.start : part.stop],
-                    "score": score[part.start : part.stop], "n_tokens": tokens, "n_known": np.bincount(owner[found], minlength=size),
+                    "score": score[part.start : part.stop].to_numpy() + model.log10(texts[part]), "n_tokens": tokens, "n_known": np.bincount(owner[found], minlength=size),
                     "base": base, "key": row[part.start : part.stop], "n": np.zeros(size, np.int64)})
                 rest = ~found
                 count = int(rest.sum())

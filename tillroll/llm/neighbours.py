@@ -76,7 +76,7 @@ def balanced_partitions(links: np.ndarray, levels: int, seed: int = 0) -> np.nda
     return part
 
 
-def fit_router(vectors: np.ndarray, partitions: int, k: int = 10, covered: float = 0.98) -> Router:
+def fit_router(vectors: np.ndarray, partitions: int, k: int = 10, covered: float = 0.93) -> Router:
     """Partition the neighbour graph of ``vectors`` and learn the partitions."""
     levels = max(0, int(np.log2(max(1, partitions))))
     if levels == 0 or len(vectors) <= k:
