@@ -12,6 +12,7 @@ from tillroll.llm.language_model import language_model_scores
 from tillroll.llm.neighbours import nearest_neighbours
 from tillroll.llm.pieces import with_decoded, with_piece_ids
 from tillroll.llm.quality import quality_scores
+from tillroll.llm.repeats import without_repeats
 from tillroll.llm.simhash import near_duplicates
 from tillroll.llm.token_counts import token_counts as count_tokens
 
@@ -61,3 +62,9 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document under a byte model and under word counts, both learnt from the other folds."""
     return language_model_scores(table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes and more that occurred before."""
+    kept = without_repeats(table(spark, folder, "documents"), length=100)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
