@@ -13,6 +13,8 @@ from tillroll.llm.neighbours import nearest_neighbours
 from tillroll.llm.pieces import with_decoded, with_piece_ids
 from tillroll.llm.quality import quality_scores
 from tillroll.llm.repeats import without_repeats
+from tillroll.llm.secrets import frequent_words
+from tillroll.llm.secrets import secrets as find_secrets
 from tillroll.llm.simhash import near_duplicates
 from tillroll.llm.token_counts import token_counts as count_tokens
 
@@ -68,3 +70,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 100 bytes and more that occurred before."""
     kept = without_repeats(table(spark, folder, "documents"), length=100)
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of keys and tokens in documents, without the false positives."""
+    return find_secrets(table(spark, folder, "documents"), frequent_words(table(spark, folder, "benchmark")))
