@@ -61,12 +61,12 @@ class Shared:
         self.key, self.sent, self.build = uuid.uuid4().hex, spark.sparkContext.broadcast(value), build
 
     def get(self):
-        """What ``build`` makes of the value; the worker keeps the latest one of each kind."""
-        kind = self.build.__qualname__
-        if Shared._built.get(kind, ("",))[0] != self.key:
-            Shared._built.pop(kind, None)
-            Shared._built[kind] = (self.key, self.build(self.sent.value))
-        return Shared._built[kind][1]
+        """What ``build`` makes of the value; the worker keeps the latest two, as many as one task uses."""
+        if self.key not in Shared._built:
+            while len(Shared._built) > 1:
+                del Shared._built[next(iter(Shared._built))]
+            Shared._built[self.key] = self.build(self.sent.value)
+        return Shared._built[self.key]
 
 
 class Lookup:

@@ -146,6 +146,10 @@ def quality_scores(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out_
 
 def good_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, quality_col: str = "quality") -> DataFrame:
     """The rows of ``docs`` with a score of at least ``threshold``, learnt from all labels, with their columns."""
-    marked = with_statistics(docs, "_statistics")
-    model = _learnt(marked.select(F.col("doc_id"), "_statistics"), "doc_id", labels, "_statistics", quality_col)
-    return marked.filter(score(model, F.col("_statistics")) >= threshold).drop("_statistics")
+    known = with_statistics(docs.select("doc_id", "text"), "x").select("doc_id", "x")
+    model = _learnt(known, "doc_id", labels, "x", quality_col)
+
+    def good(texts: pa.Array) -> pa.Array:
+        return pa.array(model.score(np.array([statistics(x) for x in texts.to_pylist()]).reshape(-1, len(FEATURES))) >= threshold)
+
+    return docs.filter(F.arrow_udf(good, "boolean")(F.col("text")))
