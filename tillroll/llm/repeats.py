@@ -65,8 +65,19 @@ def cover(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return name[at[first]], at[first], first, np.r_[first[1:], len(at)] - 1
 
 
+def _later(name: np.ndarray, rank: np.ndarray, *order: np.ndarray) -> np.ndarray:
+    """Whether an entry isn't the first of its name and rank in the given order."""
+    by = np.lexsort((*reversed(order), rank, name))
+    later = np.zeros(len(name), bool)
+    later[by[1:]] = (name[by[1:]] == name[by[:-1]]) & (rank[by[1:]] == rank[by[:-1]])
+    return later
+
+
 def _ranked(texts: DataFrame, length: int) -> DataFrame:
-    """``name, rank, doc_id, row, at, first, last``: the cover of all texts; equal runs of suffixes have equal ranks."""
+    """``name, rank, doc_id, row, at, first, last, sure``: the cover of all texts; equal runs of suffixes have equal ranks.
+
+    ``sure`` marks runs that repeat an earlier one of the same slice of documents.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,11 +95,16 @@ def _ranked(texts: DataFrame, length: int) -> DataFrame:
                 if found:
                     name, rank, at, first, last = map(np.concatenate, zip(*found))
                     owner = np.concatenate(owners)
+                    sure = _later(name, rank, doc_ids.fill_null(-(2**63)).to_numpy()[owner], rows[owner], first)
+                    # What is settled here needs no bucket: it is spread out, so that a common passage crowds none.
+                    name[sure] = rank[sure] = _M1 * rows[owner[sure]].astype(np.uint64) + first[sure].astype(np.uint64)
                     yield pa.RecordBatch.from_pydict({
                         "name": name.view(np.int64), "rank": rank.view(np.int64), "doc_id": doc_ids.take(pa.array(owner)), "row": rows[owner],
-                        "at": at.astype(np.int32), "first": first.astype(np.int32), "last": last.astype(np.int32)})
+                        "at": at.astype(np.int32), "first": first.astype(np.int32), "last": last.astype(np.int32),
+                        "sure": sure})
 
-    return texts.select("row", "doc_id", "text").mapInArrow(run, "name long, rank long, doc_id long, row long, at int, first int, last int")
+    return texts.select("row", "doc_id", "text").mapInArrow(
+        run, "name long, rank long, doc_id long, row long, at int, first int, last int, sure boolean")
 
 
 def _contexts(texts: DataFrame, open_runs: DataFrame, length: int) -> DataFrame:
@@ -183,9 +199,10 @@ def without_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id",
     bucket = Window.partitionBy("name")
     runs = _ranked(texts, length).repartition("name").withColumn("nth", order).withColumn(
         "several", F.min("rank").over(bucket) != F.max("rank").over(bucket))
-    runs = pin(runs.filter((F.col("nth") > 1) | F.col("several")).select("name", "row", "at", "first", "last", "nth"))
-    compared = _compared(_contexts(texts, runs.filter("nth = 1"), length), length)
-    gone = runs.filter("nth > 1").select("row", "first", "last").union(compared)
+    runs = runs.withColumn("repeats", F.col("sure") | (F.col("nth") > 1))
+    runs = pin(runs.filter(F.col("repeats") | F.col("several")).select("name", "row", "at", "first", "last", "repeats"))
+    compared = _compared(_contexts(texts, runs.filter("not repeats"), length), length)
+    gone = runs.filter("repeats").select("row", "first", "last").union(compared)
     gone = gone.groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("gone"))
     kept = texts.join(gone, "row", "left").withColumn("k", _kept(length)(F.col("text"), F.col("gone")))
     return kept.select("doc_id", "k.n_bytes", "k.n_removed", "k.n_spans", "k.kept")
