@@ -24,12 +24,13 @@ def null_if_token(col, tokens: Sequence[str] = NULL_TOKENS) -> Column:
 def id_list(col) -> Column:
     """Comma-separated integers as ``array<int>`` in written order, duplicates kept.
 
-    Pieces are trimmed; pieces that are not integers are dropped; null-like
+    Pieces are trimmed; pieces that are not integers, or out of range, are dropped; null-like
     text and an empty result give NULL, so NULL (never ``[]``) means none.
     """
     text = null_if_token(col)
     pieces = F.transform(F.split(text, ","), lambda p: F.trim(p))
-    ints = F.transform(F.filter(pieces, lambda p: p.rlike(r"^[+-]?[0-9]{1,9}$")), lambda p: p.try_cast("int"))
+    ints = F.transform(F.filter(pieces, lambda p: p.rlike(r"^[+-]?[0-9]+$")), lambda p: p.try_cast("int"))
+    ints = F.filter(ints, lambda n: n.isNotNull())
     return F.when(F.size(ints) > 0, ints)
 
 
@@ -41,8 +42,8 @@ def leading_number(col, pattern: str = r"^([0-9]+(\.[0-9]*)?|\.[0-9]+)") -> Colu
 
 
 def leading_int(col) -> Column:
-    """The integer at the start of the trimmed text (``'20 mins'`` is 20)."""
-    num = F.regexp_extract(F.trim(null_if_token(col)), r"^([0-9]{1,9})", 1)
+    """The integer at the start of the trimmed text (``'20 mins'`` is 20); NULL if it is out of range."""
+    num = F.regexp_extract(F.trim(null_if_token(col)), r"^([0-9]+)", 1)
     return F.when(num != "", num.try_cast("int"))
 
 

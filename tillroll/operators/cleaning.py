@@ -75,8 +75,15 @@ def add_row_id(df: DataFrame, within: str, order: Sequence[Column | str], out: s
     The id is ``zigzag(within) * 2**20`` plus the row's position (from 1) in
     its ``within`` group by ``order``; rows equal in ``order`` are
     interchangeable, so the multiset of ids per row content is the same on
-    every run.  Groups must hold fewer than 2**20 rows and keys stay below
-    2**42 in size; larger values fail on overflow instead of colliding.
+    every run.  Positions from 2**20 on get ids over 2**62, where key and
+    position are paired by squares.  A key too large for its range stops the query.
     """
     w = Window.partitionBy(within).orderBy(*order)
-    return df.withColumn(out, (zigzag(F.col(within)) * ROW_ID_SPAN + F.row_number().over(w)).cast("long"))
+    keyed = df.withColumn("_key", zigzag(F.col(within).cast("long"))).withColumn("_n", F.row_number().over(w).cast("long"))
+    key, n = F.col("_key"), F.col("_n")
+    near = key * ROW_ID_SPAN + n
+    far = F.lit(1 << 62) + F.when(key >= n, key * key + key + n).otherwise(n * n + key)
+    fits = F.when(n < ROW_ID_SPAN, key < (1 << 42)).otherwise(key < (1 << 31))
+    too_large = F.raise_error(F.lit(f"{within} is too large for a row id")).cast("long")
+    row_id = F.when(key.isNull(), F.lit(None).cast("long")).when(~fits, too_large).when(n < ROW_ID_SPAN, near).otherwise(far)
+    return keyed.withColumn(out, row_id).drop("_key", "_n")

@@ -37,14 +37,15 @@ def item_funnel(events: DataFrame, visit: str, item: str, kind: str, view, cart,
 
     A visit bought if any of its events (on any page, in any order) is a
     ``buy``.  Everything is decided per visit in one aggregation keyed by the
-    visit, then counted per item.  Returns ``item, views, cart_adds,
+    visit, then counted per item; an item with other events only has zeros.  Returns ``item, views, cart_adds,
     abandoned, purchases``.
     """
     per_visit = events.groupBy(visit).agg(
+        F.collect_set(item).alias("_items"),
         F.collect_set(F.when((F.col(kind) == view) & F.col(item).isNotNull(), F.col(item))).alias("_viewed"),
         F.collect_set(F.when((F.col(kind) == cart) & F.col(item).isNotNull(), F.col(item))).alias("_carted"),
         F.bool_or(F.col(kind) == buy).alias("_bought"))
-    seen = per_visit.select(F.explode(F.array_union("_viewed", "_carted")).alias(item), "_viewed", "_carted", "_bought")
+    seen = per_visit.select(F.explode("_items").alias(item), "_viewed", "_carted", "_bought")
     viewed = F.array_contains("_viewed", F.col(item))
     carted = F.array_contains("_carted", F.col(item))
     bought = F.coalesce(F.col("_bought"), F.lit(False))

@@ -38,13 +38,16 @@ def running_balance(df: DataFrame, key: str, order: Sequence[str], amount: str =
     A customer holding a large share of all rows is spread over its days.
     """
     first, rest = order[0], list(order[1:])
-    within = Window.partitionBy(key, first).orderBy(*rest) if rest else Window.partitionBy(key, first)
+    # As fields of a struct, NULLs equal each other in the join: rows without a key or date keep their balance.
+    df = df.withColumn("_key", F.struct(key)).withColumn("_first", F.struct(first))
+    within = Window.partitionBy("_key", "_first").orderBy(*rest) if rest else Window.partitionBy("_key", "_first")
     local = F.sum(amount).over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    days = df.groupBy(key, first).agg(F.sum(amount).alias("_day"))
-    before = Window.partitionBy(key).orderBy(first).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = days.select(key, first, F.coalesce(F.sum("_day").over(before), F.lit(0)).alias("_before"))
-    return (df.withColumn("_local", local).join(offsets, [key, first])
-            .withColumn("running_balance", F.col("_before") + F.col("_local")).drop("_local", "_before"))
+    days = df.groupBy("_key", "_first").agg(F.sum(amount).alias("_day"))
+    before = Window.partitionBy("_key").orderBy("_first").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = days.select("_key", "_first", F.coalesce(F.sum("_day").over(before), F.lit(0)).alias("_before"))
+    return (df.withColumn("_local", local).join(offsets, ["_key", "_first"])
+            .withColumn("running_balance", F.col("_before") + F.col("_local"))
+            .drop("_local", "_before", "_key", "_first"))
 
 
 def month_start(col: str) -> Column:

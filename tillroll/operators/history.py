@@ -70,7 +70,7 @@ def scd2_store_merge(spark: SparkSession, history: DataFrame, changes: DataFrame
     if not path_exists(spark, f"{store}/current/v={batch_id}/_SUCCESS"):
         previous = [v for v in committed_versions(spark, f"{store}/current") if v < batch_id][-1]
         current = spark.read.parquet(f"{store}/current/v={previous}").select(*columns)
-        chg = changes.select(key, F.col(start).alias("_start"), F.col(value).alias("_new"), "effective_date")
+        chg = changes.select(key, F.col(start).alias("_start"), F.col(value).alias("_new"), "effective_date").distinct()
         matched = current.join(chg, (current[key] == chg[key]) & (current[start] == chg["_start"]), "inner") \
             .drop(chg[key])
         closed = matched.withColumn(end, F.date_sub("effective_date", 1)).select(*columns)

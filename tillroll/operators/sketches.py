@@ -1,11 +1,4 @@
-"""Approximate aggregates that stay exact where the answer is small.
-
-HyperLogLog++ (``approx_count_distinct``) answers distinct counts per group
-in one pass with partial aggregation and a fixed-size sketch per group.  Its
-small-range estimate is not exact, so groups whose estimate is small are
-counted again exactly; their rows are few, so the exact pass is cheap, and
-the large groups (including skewed hot keys) never go through it.
-"""
+"""Approximate aggregates with a fixed-size sketch per group, in one pass over the rows."""
 
 from __future__ import annotations
 
@@ -15,28 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct(df: DataFrame, by: Sequence[str], values: Sequence[str], rsd: float = 0.01,
-                    exact_below: int = 1000) -> DataFrame:
+def approx_distinct(df: DataFrame, by: Sequence[str], values: Sequence[str], log_size: int = 13) -> DataFrame:
     """Per group of ``by``, the number of distinct non-NULL values of each column in ``values``.
 
-    Returns ``by`` plus ``approx_<value>`` columns.  An estimate is replaced by
-    the exact count when the estimate is at most ``2 * exact_below``; with a
-    relative error of ``rsd`` the true count of such a group is far below any
-    count the sketch could misplace, so every count up to ``exact_below`` is
-    exact.
+    Returns ``by`` plus ``approx_<value>`` columns.  A theta sketch keeps up to
+    ``2 ** log_size`` hashes: counts up to that are exact, larger ones have a
+    relative standard error of about ``2 ** (-log_size / 2)``.
     """
     by = list(by)
-    est = df.groupBy(*by).agg(*[F.approx_count_distinct(v, rsd).alias(f"_est_{v}") for v in values])
-    out = est
-    limit = 2 * exact_below
-    for v in values:
-        small = est.filter(F.col(f"_est_{v}") <= limit).select(*by)
-        exact = (df.filter(F.col(v).isNotNull())
-                   .join(small, by, "left_semi")
-                   .groupBy(*by).agg(F.count_distinct(v).alias(f"_exact_{v}")))
-        out = out.join(exact, by, "left")
-    return out.select(*by, *[F.coalesce(F.col(f"_exact_{v}"), F.col(f"_est_{v}")).cast("long").alias(f"approx_{v}")
-                             for v in values])
+    return df.groupBy(*by).agg(*[
+        F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(v, log_size)), F.lit(0)).cast("long").alias(f"approx_{v}") for v in values])
 
 
 def approx_quantiles(df: DataFrame, value: str, ps: Sequence[float], names: Sequence[str],

@@ -22,7 +22,7 @@ from tillroll.functions.text import parse_timestamp_ntz
 from tillroll.operators.cleaning import (add_row_id, normalize_nulls, parse_id_lists, parse_measures,
                                         repair_timestamps)
 from tillroll.sources import Tables, output_root, write_table
-from tillroll.sources.sinks import source_key
+from tillroll.sources.sinks import input_version
 
 # The menu: pizza names, standard recipes (topping ids) and topping names.
 PIZZA_NAMES = {1: "Meat Lovers", 2: "Vegetarian"}
@@ -110,6 +110,11 @@ def _delivered(t: Tables) -> DataFrame:
     return _runs(t).filter(F.col("cancellation").isNull())
 
 
+def _delivered_orders(t: Tables, measure: str) -> DataFrame:
+    """One row per delivered order that has the ``measure``, however often its run was entered."""
+    return _delivered(t).groupBy("order_id").agg(F.min(measure).alias(measure)).filter(F.col(measure).isNotNull())
+
+
 def _delivered_lines(t: Tables) -> DataFrame:
     ids = _delivered(t).select("order_id").distinct()
     return _orders(t).join(ids, "order_id", "left_semi")
@@ -129,7 +134,7 @@ def clean_runs(spark: SparkSession, root: str, out: str | None = None) -> DataFr
     """
     t = Tables(spark, root)
     out = out or output_root(spark)
-    version = "runs-" + source_key(root)
+    version = "runs-" + input_version(spark, root)
     staged = spark.read.parquet(write_table(clean_runs_frame(t.runner_orders, t.pizza_orders), out,
                                             "clean_runs_staged", version))
     write_table(staged.agg(F.count_if("repaired").alias("repaired_rows")), out, "clean_runs_repairs", version)
@@ -144,7 +149,7 @@ def refresh_run(spark: SparkSession, root: str, out: str | None = None) -> DataF
     """
     t = Tables(spark, root)
     out = out or output_root(spark)
-    version = "refresh-" + source_key(root)
+    version = "refresh-" + input_version(spark, root)
     orders = spark.read.parquet(write_table(clean_orders_frame(t.pizza_orders), out, "clean_orders", version))
     runs = spark.read.parquet(write_table(clean_runs_frame(t.runner_orders, t.pizza_orders), out,
                                           "clean_runs_with_repairs", version))
@@ -222,7 +227,8 @@ def _minutes_between(start: str, end: str) -> Column:
 def pickup_minutes(spark: SparkSession, root: str) -> DataFrame:
     """Mean minutes from order to pickup per runner, each order counted once."""
     t = Tables(spark, root)
-    runs = _delivered(t).filter(F.col("pickup_time").isNotNull() & F.col("runner_id").isNotNull())
+    runs = (_delivered(t).filter(F.col("pickup_time").isNotNull() & F.col("runner_id").isNotNull())
+            .select("order_id", "runner_id", "pickup_time").distinct())
     pairs = _orders(t).select("order_id", "order_time").distinct()
     joined = pairs.join(runs, "order_id").withColumn("_us", _minutes_between("order_time", "pickup_time"))
     return (joined.groupBy("runner_id").agg(F.sum("_us").alias("_us"), F.count("_us").alias("_n"))
@@ -232,10 +238,8 @@ def pickup_minutes(spark: SparkSession, root: str) -> DataFrame:
 def prep_by_order_size(spark: SparkSession, root: str) -> DataFrame:
     """Mean preparation minutes by the number of pizzas in a delivered order."""
     t = Tables(spark, root)
-    runs = _delivered(t).filter(F.col("pickup_time").isNotNull()).select("order_id", "pickup_time")
-    per_order = (_orders(t).join(runs, "order_id")
-                 .groupBy("order_id", "pickup_time")
-                 .agg(F.count(F.lit(1)).alias("pizza_count"), F.min("order_time").alias("_first"))
+    sizes = _orders(t).groupBy("order_id").agg(F.count(F.lit(1)).alias("pizza_count"), F.min("order_time").alias("_first"))
+    per_order = (sizes.join(_delivered_orders(t, "pickup_time"), "order_id")
                  .withColumn("_us", _minutes_between("_first", "pickup_time")))
     return (per_order.groupBy("pizza_count").agg(F.sum("_us").alias("_us"), F.count("_us").alias("_n"))
             .select("pizza_count", ratio("_us", F.col("_n") * MICROS_PER_MINUTE, 1).alias("avg_prep_minutes")))
@@ -249,9 +253,8 @@ def _distance_units(col: str = "distance_km") -> Column:
 def customer_distance(spark: SparkSession, root: str) -> DataFrame:
     """Mean delivery distance per customer, each order counted once."""
     t = Tables(spark, root)
-    runs = _delivered(t).filter(F.col("distance_km").isNotNull()).select("order_id", "distance_km")
     pairs = _orders(t).select("order_id", "customer_id").distinct()
-    joined = pairs.join(runs, "order_id")
+    joined = pairs.join(_delivered_orders(t, "distance_km"), "order_id")
     return (joined.groupBy("customer_id").agg(F.sum(_distance_units()).alias("_d"), F.count(F.lit(1)).alias("_n"))
             .select("customer_id", ratio("_d", "_n", 1, num_scale=DISTANCE_SCALE).alias("avg_distance_km")))
 
@@ -284,6 +287,29 @@ def order_report(spark: SparkSession, root: str) -> DataFrame:
                     "total_pizzas"))
 
 
+def _first_ratings(t: Tables) -> DataFrame:
+    """The valid rating entered first for each order."""
+    valid = t.runner_ratings.filter(F.col("order_id").isNotNull() & F.col("rating").between(1, 5) & F.col("rated_at").isNotNull())
+    return valid.groupBy("order_id").agg(F.min_by("rating", "rating_id").alias("rating"))
+
+
+def rated_order_report(spark: SparkSession, root: str) -> DataFrame:
+    """The delivered orders of ``order_report`` with the rating of each, NULL where nobody rated it."""
+    report = order_report(spark, root).join(_first_ratings(Tables(spark, root)), "order_id", "left")
+    return report.select("customer_id", "order_id", "runner_id", "rating", "order_time", "pickup_time", "order_to_pickup_minutes",
+                         "delivery_duration_minutes", "avg_speed_kmh", "total_pizzas")
+
+
+def runner_ratings_report(spark: SparkSession, root: str) -> DataFrame:
+    """Deliveries, mean rating and mean speed per runner; each delivery counts once."""
+    t = Tables(spark, root)
+    speed = F.when(F.col("duration_minutes") != 0, F.col("distance_km") * 60 / F.col("duration_minutes"))
+    runs = _delivered(t).filter(F.col("runner_id").isNotNull()).groupBy("runner_id", "order_id").agg(F.max(speed).alias("speed"))
+    return (runs.join(_first_ratings(t), "order_id", "left").groupBy("runner_id")
+            .agg(F.count(F.lit(1)).alias("deliveries"), F.count("rating").alias("rated_deliveries"),
+                 F.avg("rating").alias("avg_rating"), F.avg("speed").alias("avg_speed_kmh")))
+
+
 # --- menu, labels and ingredients ---------------------------------------------------------
 
 def topping_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -350,10 +376,10 @@ def revenue(spark: SparkSession, root: str) -> DataFrame:
     lines = _delivered_lines(t).filter(F.col("pizza_id").isin(*PIZZA_NAMES))
     price = F.when(F.col("pizza_id") == 1, PRICE_MEAT_LOVERS).otherwise(PRICE_OTHER)
     sales = lines.agg(F.sum(price).cast("long").alias("base_revenue"),
-                      F.sum(price + PRICE_EXTRA * F.coalesce(F.size("extras"), F.lit(0))).cast("long")
+                      F.sum(price + PRICE_EXTRA * F.coalesce(F.array_size("extras"), F.lit(0))).cast("long")
                       .alias("revenue_with_extras"))
     orders = lines.select("order_id").distinct()
-    pay = (_delivered(t).join(orders, "order_id", "left_semi")
+    pay = (_delivered_orders(t, "distance_km").join(orders, "order_id", "left_semi")
            .agg(F.coalesce(F.sum(_distance_units()), F.lit(0)).alias("_km_units")))
     # runner pay in cents * 10^6 units = km units * 30
     pay_units = F.col("_km_units") * RUNNER_PAY_CENTS_PER_KM
@@ -405,8 +431,10 @@ def load_ratings(ratings: DataFrame, delivered: DataFrame, out: str, version: st
     """
     spark = ratings.sparkSession
     per_order = Window.partitionBy("order_id")
-    checked = (ratings.join(delivered.select("order_id", F.lit(True).alias("_delivered")), "order_id", "left")
-               .withColumn("_n", F.count(F.lit(1)).over(per_order)))
+    run = F.min(F.struct("runner_id", "distance_km", "duration_minutes")).alias("run")
+    delivered = delivered.groupBy("order_id").agg(run).select("order_id", "run.*")
+    checked = (ratings.withColumn("_n", F.count(F.lit(1)).over(per_order))
+               .join(delivered.select("order_id", F.lit(True).alias("_delivered")), "order_id", "left"))
     reasons = F.filter(F.array(
         F.when(F.col("order_id").isNull() | F.col("rating").isNull() | F.col("rated_at").isNull(), F.lit("not_null")),
         F.when(~F.col("rating").between(1, 5), F.lit("rating_range")),
@@ -428,7 +456,7 @@ def load_ratings(ratings: DataFrame, delivered: DataFrame, out: str, version: st
 
 def _list_sql(col: str) -> str:
     parsed = (f"list_transform(list_filter(list_transform(string_split({col}, ','), lambda x: trim(x)), "
-              f"lambda x: regexp_matches(x, '^[+-]?[0-9]{{1,9}}$')), lambda x: CAST(x AS INTEGER))")
+              f"lambda x: regexp_matches(x, '^[+-]?[0-9]+$')), lambda x: TRY_CAST(x AS INTEGER))")
     return (f"CASE WHEN {col} IS NULL OR lower(trim({col})) IN ('', 'null', 'nan') OR len({parsed}) = 0 THEN NULL "
             f"ELSE {parsed} END")
 
@@ -456,7 +484,7 @@ r0 AS (
          try_strptime(trim({_null_token_sql('pickup_time')}), '%Y-%m-%d %H:%M:%S') AS pickup,
          try_cast(nullif(regexp_extract(regexp_replace({_null_token_sql('distance')}, '\\s+', '', 'g'),
                                         '^([0-9]+(\\.[0-9]*)?|\\.[0-9]+)', 1), '') AS DOUBLE) AS distance_km,
-         try_cast(nullif(regexp_extract(trim({_null_token_sql('duration')}), '^([0-9]{{1,9}})', 1), '') AS INTEGER)
+         try_cast(nullif(regexp_extract(trim({_null_token_sql('duration')}), '^([0-9]+)', 1), '') AS INTEGER)
            AS duration_minutes,
          trim({_null_token_sql('cancellation')}) AS cancellation
   FROM runner_orders WHERE order_id IS NOT NULL),
@@ -507,20 +535,23 @@ FROM c WHERE order_time IS NOT NULL GROUP BY 2, 3"""
 
 PICKUP_MINUTES_SQL = f"""WITH {_CLEAN_SQL},
 p AS (SELECT DISTINCT order_id, order_time FROM c),
-j AS (SELECT d.runner_id, epoch_us(d.pickup_time) - epoch_us(p.order_time) AS us FROM p JOIN d USING (order_id)
+j AS (SELECT d.runner_id, epoch_us(d.pickup_time) - epoch_us(p.order_time) AS us FROM p
+      JOIN (SELECT DISTINCT order_id, runner_id, pickup_time FROM d) AS d USING (order_id)
       WHERE d.pickup_time IS NOT NULL AND d.runner_id IS NOT NULL)
 SELECT runner_id, {sql_ratio('sum(us)', f'count(us) * {MICROS_PER_MINUTE}', 1)} AS avg_pickup_minutes FROM j GROUP BY 1"""
 
 PREP_BY_ORDER_SIZE_SQL = f"""WITH {_CLEAN_SQL},
-o AS (SELECT c.order_id, count(*) AS pizza_count, epoch_us(max(d.pickup_time)) - epoch_us(min(c.order_time)) AS us
-      FROM c JOIN d USING (order_id) WHERE d.pickup_time IS NOT NULL GROUP BY c.order_id, d.pickup_time)
+p AS (SELECT order_id, min(pickup_time) AS pickup_time FROM d GROUP BY 1 HAVING min(pickup_time) IS NOT NULL),
+s AS (SELECT order_id, count(*) AS pizza_count, min(order_time) AS first_time FROM c GROUP BY 1),
+o AS (SELECT pizza_count, epoch_us(pickup_time) - epoch_us(first_time) AS us FROM s JOIN p USING (order_id))
 SELECT pizza_count, {sql_ratio('sum(us)', f'count(us) * {MICROS_PER_MINUTE}', 1)} AS avg_prep_minutes FROM o GROUP BY 1"""
 
 CUSTOMER_DISTANCE_SQL = f"""WITH {_CLEAN_SQL},
 p AS (SELECT DISTINCT order_id, customer_id FROM c)
 SELECT customer_id, {sql_ratio('sum(CAST(CAST(distance_km AS DECIMAL(18, 6)) * 1000000 AS HUGEINT))', 'count(*)', 1,
                                num_scale=6)} AS avg_distance_km
-FROM p JOIN d USING (order_id) WHERE distance_km IS NOT NULL GROUP BY 1"""
+FROM p JOIN (SELECT order_id, min(distance_km) AS distance_km FROM d GROUP BY 1) USING (order_id)
+WHERE distance_km IS NOT NULL GROUP BY 1"""
 
 _SPEED_SQL = sql_ratio("CAST(CAST(distance_km AS DECIMAL(18, 6)) * 1000000 AS HUGEINT) * 60", "duration_minutes", 1,
                        num_scale=6)
@@ -538,6 +569,19 @@ SELECT o.customer_id, d.order_id, d.runner_id, o.order_time, d.pickup_time,
        d.duration_minutes AS delivery_duration_minutes, {_SPEED_SQL} AS avg_speed_kmh, o.total_pizzas
 FROM d JOIN o USING (order_id)"""
 
+_RATINGS_SQL = """rated AS (SELECT order_id, arg_min(rating, rating_id) AS rating FROM runner_ratings
+      WHERE order_id IS NOT NULL AND rating BETWEEN 1 AND 5 AND rated_at IS NOT NULL GROUP BY 1)"""
+
+RATED_ORDER_REPORT_SQL = f"""WITH report AS ({ORDER_REPORT_SQL}), {_RATINGS_SQL}
+SELECT customer_id, order_id, runner_id, rating, order_time, pickup_time, order_to_pickup_minutes, delivery_duration_minutes,
+       avg_speed_kmh, total_pizzas FROM report LEFT JOIN rated USING (order_id)"""
+
+RUNNER_RATINGS_REPORT_SQL = f"""WITH {_CLEAN_SQL}, {_RATINGS_SQL},
+runs AS (SELECT runner_id, order_id, max(CASE WHEN duration_minutes <> 0 THEN distance_km * 60 / duration_minutes END) AS speed
+         FROM d WHERE runner_id IS NOT NULL GROUP BY 1, 2)
+SELECT runner_id, count(*) AS deliveries, count(rating) AS rated_deliveries, avg(rating) AS avg_rating, avg(speed) AS avg_speed_kmh
+FROM runs LEFT JOIN rated USING (order_id) GROUP BY 1"""
+
 TOPPING_CHANGES_SQL = f"""WITH {_CLEAN_SQL},
 x AS (SELECT unnest(extras) AS t, 1 AS a, 0 AS e FROM c UNION ALL SELECT unnest(exclusions), 0, 1 FROM c)
 SELECT {_TOPPING_NAME_SQL} AS topping_name, CAST(sum(a) AS BIGINT) AS times_added, CAST(sum(e) AS BIGINT) AS times_excluded
@@ -573,7 +617,7 @@ FROM (SELECT unnest(ids) AS t FROM ing WHERE delivered) GROUP BY 1"""
 REVENUE_SQL = f"""WITH {_CLEAN_SQL},
 l AS (SELECT * FROM dl WHERE pizza_id IN (1, 2)),
 pay AS (SELECT coalesce(sum(CAST(CAST(distance_km AS DECIMAL(18, 6)) * 1000000 AS HUGEINT)), 0) * 30 AS units
-        FROM d WHERE order_id IN (SELECT order_id FROM l))
+        FROM (SELECT order_id, min(distance_km) AS distance_km FROM d GROUP BY 1) WHERE order_id IN (SELECT order_id FROM l))
 SELECT CAST(sum(CASE WHEN pizza_id = 1 THEN 12 ELSE 10 END) AS BIGINT) AS base_revenue,
        CAST(sum(CASE WHEN pizza_id = 1 THEN 12 ELSE 10 END + coalesce(len(extras), 0)) AS BIGINT) AS revenue_with_extras,
        {sql_ratio('max(pay.units)', '1', 2, num_scale=8)} AS runner_pay,

@@ -24,7 +24,7 @@ from tillroll.operators.history import scd2_store_merge
 from tillroll.operators.metrics import exact_ratio_sum, percentiles
 from tillroll.operators.sketches import approx_quantiles
 from tillroll.sources import Tables, output_root, write_table
-from tillroll.sources.sinks import checkpoint_root, source_key
+from tillroll.sources.sinks import checkpoint_root, input_version
 
 CURRENT = dt.date(9999, 12, 31)
 DATA_END = dt.date(2020, 4, 30)
@@ -60,6 +60,11 @@ def closing_balances(spark: SparkSession, root: str) -> DataFrame:
 
 # --- node allocations --------------------------------------------------------
 
+def unique_nodes(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct nodes in the whole network."""
+    return Tables(spark, root).customer_nodes.agg(F.count_distinct("node_id").alias("unique_nodes"))
+
+
 def region_nodes(spark: SparkSession, root: str) -> DataFrame:
     """Distinct nodes and customers per region."""
     return (Tables(spark, root).customer_nodes.groupBy("region_id")
@@ -300,23 +305,24 @@ def audit_nodes(nodes: DataFrame) -> DataFrame:
 
 
 def load_audit(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Audit transactions and node allocations; write clean and quarantined rows; return counts."""
+    """Audit transactions and node allocations; write clean and quarantined rows; return counts.
+
+    The counts are of the rows as they came.  Clean transactions have their
+    type normalised first, so a type with spaces or capitals is no reason to quarantine a row.
+    """
     t = Tables(spark, root)
     out = out or output_root(spark)
-    version = "audit-" + source_key(root)
+    version = "audit-" + input_version(spark, root)
     txn_flags = spark.read.parquet(write_table(audit_txns(t.bank_txns), out, "bank_txns_audit", version))
     node_flags = spark.read.parquet(write_table(audit_nodes(t.customer_nodes), out, "customer_nodes_audit", version))
-    clean_txns = (quality.clean_rows(txn_flags.filter(~F.array_contains("broken", "not_null")
-                                                      & ~F.array_contains("broken", "amount_positive")), TXN_COLUMNS)
-                  .withColumn("txn_type", finance.normalized_type("txn_type"))
-                  .filter(F.col("txn_type").isin("deposit", "withdrawal", "purchase")))
-    write_table(clean_txns, out, "bank_txns_clean", version)
-    write_table(quality.quarantined_rows(txn_flags, TXN_COLUMNS), out, "bank_txns_quarantine", version)
+    typed = audit_txns(t.bank_txns.withColumn("txn_type", finance.normalized_type("txn_type")))
+    failing = F.exists("broken", lambda rule: rule != quality.REPEATED)
+    write_table(quality.clean_rows(typed, TXN_COLUMNS), out, "bank_txns_clean", version)
+    write_table(quality.quarantined_rows(typed.filter(failing), TXN_COLUMNS), out, "bank_txns_quarantine", version)
     write_table(quality.clean_rows(node_flags, NODE_COLUMNS), out, "customer_nodes_clean", version)
     write_table(quality.quarantined_rows(node_flags, NODE_COLUMNS), out, "customer_nodes_quarantine", version)
     counts_t = quality.violation_counts(txn_flags, ["not_null", "txn_type_exact", "amount_positive", quality.REPEATED])
-    counts_n = quality.violation_counts(node_flags, ["not_null", "end_before_start", "node_range", "overlap"],
-                                        distinct_rules=["overlap"])
+    counts_n = quality.violation_counts(node_flags, ["not_null", "end_before_start", "node_range", "overlap"])
     return (counts_t.select(F.lit("bank_txns").alias("table_name"), "rule", "violations")
             .unionByName(counts_n.select(F.lit("customer_nodes").alias("table_name"), "rule", "violations")))
 
@@ -446,9 +452,11 @@ SELECT p1.month_start, p1.v AS option_1_prev_month_end, {sql_ratio('p2.num', 'p2
        p3.v AS option_3_realtime
 FROM p1 JOIN p2 USING (month_start) JOIN p3 USING (month_start)"""
 
+UNIQUE_NODES_SQL = "SELECT count(DISTINCT node_id) AS unique_nodes FROM customer_nodes"
+
 LOAD_AUDIT_SQL = """WITH x AS (SELECT * FROM bank_txns), n AS (SELECT * FROM customer_nodes),
-nd AS (SELECT DISTINCT * FROM n),
-ov AS (SELECT a.* FROM nd a WHERE EXISTS (
+nd AS (SELECT *, count(*) AS copies FROM n GROUP BY ALL),
+ov AS (SELECT a.copies FROM nd a WHERE copies > 1 OR EXISTS (
          SELECT 1 FROM nd b WHERE a.customer_id = b.customer_id
            AND (a.start_date, a.end_date, a.region_id, a.node_id) IS DISTINCT FROM (b.start_date, b.end_date, b.region_id, b.node_id)
            AND b.start_date <= a.end_date AND a.start_date <= b.end_date))
@@ -461,4 +469,4 @@ UNION ALL SELECT 'customer_nodes', 'not_null', count_if(customer_id IS NULL OR r
                                                         OR start_date IS NULL OR end_date IS NULL) FROM n
 UNION ALL SELECT 'customer_nodes', 'end_before_start', count_if(end_date < start_date) FROM n
 UNION ALL SELECT 'customer_nodes', 'node_range', count_if(node_id NOT BETWEEN 1 AND 5) FROM n
-UNION ALL SELECT 'customer_nodes', 'overlap', (SELECT count(*) FROM ov)"""
+UNION ALL SELECT 'customer_nodes', 'overlap', (SELECT CAST(coalesce(sum(copies), 0) AS BIGINT) FROM ov)"""

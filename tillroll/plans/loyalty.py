@@ -57,6 +57,21 @@ def favourite_items(lines: DataFrame) -> DataFrame:
     return top_per_group(per, ["customer_id"], [F.col("qty").desc()], 1, ties=True)
 
 
+def top_items(lines: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` products with the most units over all customers, numbered from 1; ties go to the first name."""
+    totals = lines.groupBy("product_name").agg(F.sum("quantity").cast("double").alias("total_quantity"))
+    best = totals.orderBy(F.desc("total_quantity"), "product_name").limit(n)
+    place = F.row_number().over(Window.orderBy(F.desc("total_quantity"), "product_name"))
+    return best.select(place.alias("position"), "product_name", "total_quantity")
+
+
+def pre_join_spend(lines: DataFrame, members: DataFrame) -> DataFrame:
+    """Units and spend of each member on days before the one they joined on."""
+    before = lines.join(members.select("customer_id", "join_date"), "customer_id").filter("order_date < join_date")
+    return before.groupBy("customer_id").agg(F.sum("quantity").cast("double").alias("total_items"),
+                                             F.sum(spend(before)).cast("double").alias("total_spent"))
+
+
 def first_order_items(lines: DataFrame) -> DataFrame:
     """Distinct products of each customer's first order with lines, by (date, order id)."""
     first = lines.groupBy("customer_id").agg(F.min(F.struct("order_date", "order_id")).alias("_f"))

@@ -24,7 +24,7 @@ from tillroll.operators import baskets, quality
 from tillroll.operators.metrics import line_amounts, percentiles, top_n, top_per_group
 from tillroll.operators.sketches import approx_distinct
 from tillroll.sources import Tables, output_root, write_table
-from tillroll.sources.sinks import source_key
+from tillroll.sources.sinks import input_version
 
 LINE_COLUMNS = ["prod_id", "qty", "price", "discount", "member", "txn_id", "start_txn_time"]
 REPORT_START = dt.date(2021, 1, 1)
@@ -345,7 +345,7 @@ def load_audit(spark: SparkSession, root: str, out: str | None = None) -> DataFr
     """Audit raw lines, write the clean lines and the quarantine, return the violation counts."""
     t = Tables(spark, root)
     out = out or output_root(spark)
-    version = "audit-" + source_key(root)
+    version = "audit-" + input_version(spark, root)
     flagged_path = write_table(audit_lines(t.basket_lines, t.product_details), out, "basket_lines_audit", version)
     flagged = spark.read.parquet(flagged_path)
     write_table(quality.clean_rows(flagged, LINE_COLUMNS), out, "basket_lines_clean", version)

@@ -21,7 +21,7 @@ from tillroll.operators import quality
 from tillroll.operators.metrics import histogram, ordered_list
 from tillroll.operators.temporal import state_as_of, time_to_event, transitions
 from tillroll.sources import Tables, output_root, write_table
-from tillroll.sources.sinks import source_key
+from tillroll.sources.sinks import input_version, new_version
 
 # Plan ids and names of the service.
 PLAN_NAMES = {0: "trial", 1: "basic monthly", 2: "pro monthly", 3: "pro annual", 4: "churn"}
@@ -183,9 +183,15 @@ def payments_frame(changes: DataFrame, through: dt.date = YEAR_END) -> DataFrame
 
 
 def payments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Build the 2020 payments table, write it under a declared schema, and return it."""
+    """Build the 2020 payments table, write it under a declared schema, and return it.
+
+    Payments with a NULL go to ``payments_2020_incomplete`` instead.
+    """
     frame = payments_frame(Tables(spark, root).plan_changes).to(spark.createDataFrame([], PAYMENT_SCHEMA).schema)
-    path = write_table(frame.na.drop(), out or output_root(spark), "payments_2020")
+    out, version = out or output_root(spark), new_version()
+    missing = quality.any_null(frame.columns)
+    write_table(frame.filter(missing), out, "payments_2020_incomplete", version)
+    path = write_table(frame.filter(~missing), out, "payments_2020", version)
     return spark.read.parquet(path)
 
 
@@ -239,7 +245,7 @@ def audit_changes(changes: DataFrame) -> DataFrame:
 def load_audit(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Audit the plan change log; write the clean log and the quarantine; return the counts."""
     out = out or output_root(spark)
-    version = "audit-" + source_key(root)
+    version = "audit-" + input_version(spark, root)
     flagged = spark.read.parquet(write_table(audit_changes(Tables(spark, root).plan_changes), out,
                                              "plan_changes_audit", version))
     write_table(quality.clean_rows(flagged, COLUMNS), out, "plan_changes_clean", version)

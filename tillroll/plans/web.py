@@ -23,7 +23,7 @@ from tillroll.operators.customers import attach_intervals, item_funnel
 from tillroll.operators.metrics import exact_ratio_sum, top_n
 from tillroll.operators.sketches import approx_distinct
 from tillroll.sources import Tables, output_root, write_table
-from tillroll.sources.sinks import source_key
+from tillroll.sources.sinks import input_version
 
 # Event type codes and their names.
 EVENT_NAMES = {1: "Page View", 2: "Add to Cart", 3: "Purchase", 4: "Ad Impression", 5: "Ad Click"}
@@ -378,7 +378,7 @@ def _audit(spark: SparkSession, t: Tables, out: str, version: str) -> DataFrame:
 
 def load_audit(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Audit the clickstream; write clean events and the quarantine; return the counts."""
-    flagged = _audit(spark, Tables(spark, root), out or output_root(spark), "audit-" + source_key(root))
+    flagged = _audit(spark, Tables(spark, root), out or output_root(spark), "audit-" + input_version(spark, root))
     return quality.violation_counts(flagged, AUDIT_RULES)
 
 
@@ -390,7 +390,7 @@ def refresh_run(spark: SparkSession, root: str, out: str | None = None) -> DataF
     """
     t = Tables(spark, root)
     out = out or output_root(spark)
-    version = "refresh-" + source_key(root)
+    version = "refresh-" + input_version(spark, root)
     _audit(spark, t, out, version)
     funnel = spark.read.parquet(write_table(_funnel(t), out, "product_funnel", version))
     write_table(category_funnel_frame(funnel), out, "category_funnel", version)
@@ -457,7 +457,7 @@ vp AS (SELECT visit_id, product_id, bool_or(event_type = 1) AS viewed, bool_or(e
 SELECT vp.product_id, p.page_name AS product_name, p.product_category, count_if(viewed) AS views,
        count_if(added) AS cart_adds, count_if(added AND NOT b) AS abandoned, count_if(added AND b) AS purchases
 FROM vp JOIN bought USING (visit_id) JOIN page_hierarchy p ON p.product_id = vp.product_id
-GROUP BY vp.product_id, p.page_name, p.product_category HAVING count_if(viewed) + count_if(added) > 0"""
+GROUP BY vp.product_id, p.page_name, p.product_category"""
 
 CATEGORY_FUNNEL_SQL = f"""WITH f AS ({PRODUCT_FUNNEL_SQL})
 SELECT product_category, CAST(sum(views) AS BIGINT) AS views, CAST(sum(cart_adds) AS BIGINT) AS cart_adds,
@@ -551,4 +551,4 @@ SELECT sp.product_id, p.page_name AS product_name, p.product_category, count_if(
        count_if(added) AS cart_sessions, count_if(added AND NOT b) AS abandoned_sessions,
        count_if(added AND b) AS purchase_sessions
 FROM sp JOIN bought USING (sid) JOIN page_hierarchy p ON p.product_id = sp.product_id
-GROUP BY sp.product_id, p.page_name, p.product_category HAVING count_if(viewed) + count_if(added) > 0"""
+GROUP BY sp.product_id, p.page_name, p.product_category"""

@@ -19,7 +19,7 @@ from tillroll.operators.cleaning import decode_codes
 from tillroll.operators.metrics import missing_values, weighted_mean
 from tillroll.operators.temporal import add_calendar, before_after
 from tillroll.sources import Tables, output_root, write_table
-from tillroll.sources.sinks import source_key
+from tillroll.sources.sinks import input_version
 
 ANCHOR = dt.date(2020, 6, 15)
 SUM_TYPE = "decimal(24,2)"
@@ -56,7 +56,7 @@ def clean(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     and returns the stored clean rows.
     """
     out = out or output_root(spark)
-    version = "clean-" + source_key(root)
+    version = "clean-" + input_version(spark, root)
     frame = clean_frame(Tables(spark, root).weekly_sales)
     staged = spark.read.parquet(write_table(frame, out, "weekly_staged", version))
     write_table(staged.filter(F.col("week_date").isNull()), out, "weekly_unparsed", version)
@@ -209,8 +209,8 @@ def counterfactual_trend(spark: SparkSession, root: str, days: int = 84) -> Data
            .withColumn("predicted_after", F.col("n_after") * F.col("b0") + F.col("b1") * F.coalesce("sx_after", F.lit(0.0))))
     return fit.select("region", F.col("b1").alias("slope_per_week"), "predicted_after",
                       F.coalesce("actual_after", F.lit(0.0)).alias("actual_after"),
-                      (F.lit(100.0) * (F.coalesce("actual_after", F.lit(0.0)) - F.col("predicted_after"))
-                       / F.col("predicted_after")).alias("gap_pct"))
+                      F.try_divide(F.lit(100.0) * (F.coalesce("actual_after", F.lit(0.0)) - F.col("predicted_after")),
+                                   F.col("predicted_after")).alias("gap_pct"))
 
 
 # --- reference SQL ----------------------------------------------------------------------------

@@ -49,6 +49,7 @@ SCHEMAS = {
                             ("extras", _S), ("order_time", _TS)),
     "runner_orders": _struct(("order_id", _L), ("runner_id", _L), ("pickup_time", _S), ("distance", _S),
                              ("duration", _S), ("cancellation", _S)),
+    "runner_ratings": _struct(("rating_id", _L), ("order_id", _L), ("rating", T.ShortType()), ("rated_at", T.TimestampNTZType())),
     # order tables used by the restaurant loyalty queries
     "orders": _struct(("o_orderkey", _L), ("o_custkey", _L), ("o_orderstatus", _S), ("o_totalprice", _DBL),
                       ("o_orderdate", _TS), ("o_orderpriority", _S)),

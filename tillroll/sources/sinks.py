@@ -77,6 +77,19 @@ def source_key(*parts: str) -> str:
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 
+def input_version(spark: SparkSession, root: str) -> str:
+    """Short name for the present content of a folder: it changes when a file is added, removed or rewritten.
+
+    A job restarted on the same input finds the versions it already wrote; on changed input it writes new ones.
+    """
+    fs, jpath = _fs(spark, root)
+    files, found = fs.listFiles(jpath, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return source_key(root, *sorted(found))
+
+
 def new_version() -> str:
     return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"{int(time.time() * 1000) % 1000:03d}"
 
@@ -109,12 +122,14 @@ def write_table(df: DataFrame, root: str, name: str, version: str | None = None,
                 partition_by: list[str] | None = None) -> str:
     """Write ``df`` as version ``version`` of table ``name`` and return its path.
 
-    A version that already committed is left as it is.
+    A version that already committed keeps its files and becomes the newest one.
     """
     spark = df.sparkSession
     version = version or new_version()
     path = f"{root.rstrip('/')}/{name}/v={version}"
     if path_exists(spark, path + "/_SUCCESS"):
+        fs, marker = _fs(spark, path + "/_SUCCESS")
+        fs.setTimes(marker, int(time.time() * 1000), -1)  # the newest commit again
         return path
     writer = df.write.mode("overwrite")
     if partition_by:
@@ -124,9 +139,15 @@ def write_table(df: DataFrame, root: str, name: str, version: str | None = None,
 
 
 def latest_path(spark: SparkSession, root: str, name: str) -> str | None:
+    """The version committed last, whatever its name."""
     table_dir = f"{root.rstrip('/')}/{name}"
-    versions = committed_versions(spark, table_dir)
-    return f"{table_dir}/v={versions[-1]}" if versions else None
+    paths = [f"{table_dir}/v={version}" for version in committed_versions(spark, table_dir)]
+
+    def committed_at(path: str) -> int:
+        fs, marker = _fs(spark, path + "/_SUCCESS")
+        return fs.getFileStatus(marker).getModificationTime()
+
+    return max(paths, key=lambda path: (committed_at(path), path)) if paths else None
 
 
 def read_written(spark: SparkSession, root: str, name: str) -> DataFrame:
