@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -27,16 +27,26 @@ def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
 
+def one_by_one(values: pa.Array) -> Iterator:
+    """The values as Python objects, each made when its turn comes, so that a batch is never held twice."""
+    return (x.as_py() for x in values)
+
+
 def slices(texts: list, most: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of texts of about ``most`` characters together; a longer text stands alone."""
-    start, size = 0, 0
-    for k, text in enumerate(texts):
-        if k > start and size + len(text) > most:
+    return split([len(x) for x in texts], most)
+
+
+def split(sizes: Sequence[int], most: int) -> Iterator[slice]:
+    """Runs of neighbours whose sizes add up to ``most``; a larger one stands alone."""
+    start, total = 0, 0
+    for k, size in enumerate(sizes):
+        if k > start and total + size > most:
             yield slice(start, k)
-            start, size = k, 0
-        size += len(text)
-    if start < len(texts):
-        yield slice(start, len(texts))
+            start, total = k, 0
+        total += size
+    if start < len(sizes):
+        yield slice(start, len(sizes))
 
 
 def map_texts(docs: DataFrame, work: Callable[[list, list], dict], schema: str) -> DataFrame:

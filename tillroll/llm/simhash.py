@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import pin
+from tillroll.llm.common import one_by_one, pin
 from tillroll.llm.components import connected_components
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -41,10 +41,11 @@ def simhash(text: str | None, shingle: int) -> int:
     sizes = np.fromiter(map(len, words), np.int64, len(words))
     ends = np.cumsum(sizes + 1) - 1
     n = max(1, len(words) - shingle + 1)
-    starts, ends = (ends - sizes)[:n].tolist(), ends[-n:].tolist()
+    starts, ends = (ends - sizes)[:n], ends[-n:]
+    del words, sizes
     counts = np.zeros(64, np.int64)
     for k in range(0, n, _AT_ONCE):
-        parts = map(joined.__getitem__, map(slice, starts[k : k + _AT_ONCE], ends[k : k + _AT_ONCE]))
+        parts = map(joined.__getitem__, map(slice, starts[k : k + _AT_ONCE].tolist(), ends[k : k + _AT_ONCE].tolist()))
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, parts, repeat(42)), np.uint64, min(_AT_ONCE, n - k))
         counts += np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1).sum(axis=0, dtype=np.int32)
     return int(np.packbits(2 * counts > n).view(np.int64)[0])
@@ -52,7 +53,7 @@ def simhash(text: str | None, shingle: int) -> int:
 
 def fingerprint(text: Column, shingle: int) -> Column:
     def compute(texts: pa.Array) -> pa.Array:
-        return pa.array([simhash(x, shingle) for x in texts.to_pylist()], pa.int64())
+        return pa.array([simhash(x, shingle) for x in one_by_one(texts)], pa.int64())
 
     return F.arrow_udf(compute, "long")(text)
 
@@ -71,7 +72,7 @@ def _masks(distance: int) -> list[int]:
 
 
 _FANOUT = 4
-_PAIRS = 1 << 20
+_PAIRS = 1 << 16
 
 
 class _Groups:
@@ -175,12 +176,12 @@ def near_links(codes: DataFrame, distance: int) -> DataFrame:
 
 
 def _components(prints: DataFrame, distance: int) -> DataFrame:
-    """``print, component_id`` for every distinct fingerprint of ``doc_id, print`` rows."""
+    """``print, root, component_id`` for every distinct fingerprint of ``doc_id, print`` rows; ``root`` names the component."""
     codes = pin(prints.groupBy("print").agg(F.min("doc_id").alias("first")))
     roots = connected_components(near_links(codes.select(F.col("print").alias("code")), distance))
     rooted = codes.join(roots, F.col("print") == F.col("node"), "left").select("print", "first", F.coalesce("root", "print").alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    return rooted.join(smallest, "root").select("print", "component_id")
+    return rooted.join(smallest, "root").select("print", "root", "component_id")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -196,12 +197,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, id_col
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """One row of ``docs`` for each component of near-duplicates: the one with the smallest ``doc_id``."""
-    marked = docs.withColumn("_print", fingerprint(F.col("text"), shingle))
-    prints = pin(marked.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("_print").alias("print")))
-    kept = prints.join(_components(prints, distance), "print").groupBy("component_id").agg(
-        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "print")).alias("k")).select(
-        F.col("k.doc_id").alias("_id"), F.col("k.print").alias("_kept"))
-    chosen = marked.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_print") == F.col("_kept")))
-    one = F.row_number().over(Window.partitionBy("_id", "_kept").orderBy(F.xxhash64("text")))
+    """One row of ``docs`` for each component of near-duplicates: the one with the smallest ``doc_id``.
+
+    Null ids come last.  Different texts under one id, or without an id, are
+    different documents; of rows with equal id and text one stays.
+    """
+    key = F.xxhash64("doc_id", "text")
+    prints = pin(docs.select(F.col("doc_id").cast("long").alias("doc_id"), key.alias("key"), fingerprint(F.col("text"), shingle).alias("print")))
+    kept = prints.join(_components(prints, distance), "print").groupBy("root").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("k")).select(F.col("k.key").alias("_kept"))
+    chosen = docs.withColumn("_key", key).join(kept, F.col("_key") == F.col("_kept"))
+    # By the key of the join, so that the texts are shuffled once.
+    one = F.row_number().over(Window.partitionBy("_key").orderBy("_kept"))
     return chosen.withColumn("_copy", one).filter("_copy = 1").select(*docs.columns)
