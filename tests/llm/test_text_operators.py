@@ -61,6 +61,7 @@ def test_piece_encoding_round_trip_and_best_segmentation(odd_docs, no_docs):
     path = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
     encoded = pieces.with_decoded(pieces.with_piece_ids(odd_docs, path, "ids"), path, "ids", "back")
     assert encoded.filter(~F.col("text").eqNullSafe(F.col("back"))).count() == 0
+    assert pieces.with_piece_ids(odd_docs, path, "ids", restored="same").filter("same").count() == odd_docs.count()
     assert pieces.with_piece_ids(no_docs, path, "ids").count() == 0
     # The library's own best-path encoder over the same pieces; extreme scores would cost it precision.
     model = sentencepiece_model_pb2.ModelProto()
@@ -103,7 +104,9 @@ def test_near_duplicates_keep_one_row_of_each_component(odd_docs):
     assert {r.component_id for r in found if r.fingerprint == "0" * 16} == {63}
     kept = simhash.without_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns
-    assert kept.count() == len({r.component_id for r in found})
+    # The text under the used id 5 is a document of its own, beside the component that id 5 names.
+    assert kept.count() == len({r.component_id for r in found}) + 1
+    assert kept.filter("text = 'another text under a used id'").count() == 1
 
 
 def test_repeats_equal_brute_force(spark, no_docs):

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import Shared
+from tillroll.llm.common import Shared, one_by_one
 
 _WORD = re.compile(r"\w+")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -144,7 +144,7 @@ def _search(finder: Shared):
 
     def find(texts: pa.Array) -> pa.Array:
         kind = pa.list_(pa.struct([("item_id", pa.int64()), ("coverage", pa.float64())]))
-        return pa.array([finder.get()(x) for x in texts.to_pylist()], kind)
+        return pa.array([finder.get()(x) for x in one_by_one(texts)], kind)
 
     return F.arrow_udf(find, HITS)
 

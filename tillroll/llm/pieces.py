@@ -11,14 +11,17 @@ segmentation is that of its words in a row.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tillroll.llm.common import Shared, slices
+from tillroll.llm.common import Shared, one_by_one, split
 
 SPACE = "▁"
 _WORDS = re.compile(f"{SPACE}| *[^ {SPACE}]+| +")
@@ -61,7 +64,7 @@ class Automaton:
                 node = children[node][b]
             piece[node], score[node], length[node] = k, s, len(data)
         self.piece, self.score, self.length = np.array(piece), np.array(score), np.array(length)
-        self.next = np.zeros((len(children), 256), np.int32)
+        self.next = np.zeros((len(children), 256), np.min_scalar_type(len(children)))
         fail, self.output = np.zeros(len(children), np.int32), np.zeros(len(children), np.int32)
         self.piece_length = np.zeros(len(pieces), np.int64)
         for data, k, _ in words:
@@ -181,19 +184,29 @@ def decoder(pieces: list[tuple[str, float, int]]):
 _SLICE = 1_000_000
 
 
-def with_piece_ids(docs: DataFrame, model_file: str, out: str, text_col: str = "text") -> DataFrame:
-    """Add ``out``, the piece ids of the text; a null text gives null, an empty one an empty array."""
-    automaton = Shared(docs.sparkSession, read_pieces(model_file), Automaton)
+def with_piece_ids(docs: DataFrame, model_file: str, out: str, text_col: str = "text", restored: str | None = None) -> DataFrame:
+    """Add ``out``, the piece ids of the text; a null text gives null, an empty one an empty array.
 
-    def encode(texts: pa.Array) -> pa.Array:
-        values = texts.to_pylist()
-        parts = [encode_texts(automaton.get(), values[part]) for part in slices(["" if x is None else x for x in values], _SLICE)]
-        sizes = np.concatenate([[0], *(n for _, n in parts)])
-        ids = pa.array(np.concatenate([np.zeros(0, np.int32), *(x for x, _ in parts)]), pa.int32())
-        return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), ids,
-                                        mask=pa.array([x is None for x in values]))
+    With ``restored``, a column of that name tells whether decoding the ids gives the text back.
+    """
+    docs = docs.drop(out, *([restored] if restored else []))
+    tools = Shared(docs.sparkSession, read_pieces(model_file), lambda pieces: (Automaton(pieces), decoder(pieces)))
+    fields = [T.StructField(out, T.ArrayType(T.IntegerType()))] + ([T.StructField(restored, T.BooleanType())] if restored else [])
 
-    return docs.withColumn(out, F.arrow_udf(encode, "array<int>")(F.col(text_col)))
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton, decode = tools.get()
+        for batch in batches:
+            column = batch.column(text_col)
+            for part in split(pc.fill_null(pc.binary_length(column), 0).to_numpy(), _SLICE):
+                rows = batch.slice(part.start, part.stop - part.start)
+                texts = rows.column(text_col).to_pylist()
+                ids, sizes = encode_texts(automaton, texts)
+                ends = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
+                ids = pa.ListArray.from_arrays(ends, pa.array(ids, pa.int32()), mask=pa.array([x is None for x in texts]))
+                new = [ids] + ([pa.array([decode(x) == text for x, text in zip(one_by_one(ids), texts)])] if restored else [])
+                yield pa.RecordBatch.from_arrays(rows.columns + new, names=rows.schema.names + [f.name for f in fields])
+
+    return docs.mapInArrow(encode, T.StructType(docs.schema.fields + fields))
 
 
 def with_decoded(encoded: DataFrame, model_file: str, ids_col: str, out: str) -> DataFrame:
@@ -201,6 +214,6 @@ def with_decoded(encoded: DataFrame, model_file: str, ids_col: str, out: str) ->
     to_text = Shared(encoded.sparkSession, read_pieces(model_file), decoder)
 
     def decode(ids: pa.Array) -> pa.Array:
-        return pa.array([to_text.get()(x) for x in ids.to_pylist()], pa.string())
+        return pa.array([to_text.get()(x) for x in one_by_one(ids)], pa.string())
 
     return encoded.withColumn(out, F.arrow_udf(decode, "string")(F.col(ids_col)))

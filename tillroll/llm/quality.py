@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import pin
+from tillroll.llm.common import one_by_one, pin
 
 FEATURES = ("log words", "log word length", "distinct words", "upper case", "digits", "sentence marks", "other symbols",
             "distinct lines", "words per line", "words ending in symbols")
@@ -54,7 +54,7 @@ def with_statistics(docs: DataFrame, out: str, text_col: str = "text") -> DataFr
     """Add ``out``, the array of document statistics."""
 
     def compute(texts: pa.Array) -> pa.Array:
-        return pa.array([statistics(x) for x in texts.to_pylist()], pa.list_(pa.float64()))
+        return pa.array([statistics(x) for x in one_by_one(texts)], pa.list_(pa.float64()))
 
     return docs.withColumn(out, F.arrow_udf(compute, "array<double>")(F.col(text_col)))
 
@@ -150,6 +150,6 @@ def good_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, q
     model = _learnt(known, "doc_id", labels, "x", quality_col)
 
     def good(texts: pa.Array) -> pa.Array:
-        return pa.array(model.score(np.array([statistics(x) for x in texts.to_pylist()]).reshape(-1, len(FEATURES))) >= threshold)
+        return pa.array(model.score(np.array([statistics(x) for x in one_by_one(texts)]).reshape(-1, len(FEATURES))) >= threshold)
 
     return docs.filter(F.arrow_udf(good, "boolean")(F.col("text")))

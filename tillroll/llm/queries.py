@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.decontaminate import benchmark_leaks
 from tillroll.llm.language_model import language_model_scores
 from tillroll.llm.neighbours import nearest_neighbours
-from tillroll.llm.pieces import with_decoded, with_piece_ids
+from tillroll.llm.pieces import with_piece_ids
 from tillroll.llm.quality import quality_scores
 from tillroll.llm.repeats import without_repeats
 from tillroll.llm.secrets import frequent_words
@@ -31,9 +31,8 @@ def piece_encoding(spark: SparkSession, folder: str, tokenizer_dir: str | None =
     """Piece ids of every document, and whether decoding them gives the text back."""
     model = tokenizer_path("piece_bpe_32k.model", tokenizer_dir)
     docs = table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    encoded = with_decoded(with_piece_ids(docs, model, "piece_ids"), model, "piece_ids", "decoded")
-    return encoded.select("doc_id", "piece_ids", F.size("piece_ids").cast("long").alias("n_pieces"),
-                          (F.col("decoded") == F.col("text")).alias("restored"))
+    encoded = with_piece_ids(docs, model, "piece_ids", restored="restored")
+    return encoded.select("doc_id", "piece_ids", F.size("piece_ids").cast("long").alias("n_pieces"), "restored")
 
 
 def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import Shared, pin
+from tillroll.llm.common import Shared, one_by_one, pin
 
 FEATURES = ("length", "changes of kind", "distinct characters", "share of digits", "share of hexadecimal digits", "dictionary coverage",
             "path separators", "is assigned", "is quoted", "previous word in dictionary", "previous word", "word before it")
@@ -82,7 +82,7 @@ def with_findings(docs: DataFrame, dictionary: list[str], out: str, text_col: st
 
     def compute(texts: pa.Array) -> pa.Array:
         known = words.get()
-        return pa.array([findings(x, known) for x in texts.to_pylist()], pa.list_(pa.struct([
+        return pa.array([findings(x, known) for x in one_by_one(texts)], pa.list_(pa.struct([
             ("start", pa.int32()), ("length", pa.int32()), ("features", pa.list_(pa.float64())), ("named", pa.bool_())])))
 
     return docs.withColumn(out, F.arrow_udf(compute, _FOUND)(F.col(text_col)))
@@ -130,7 +130,7 @@ def without_secrets(docs: DataFrame, dictionary: list[str], reviewed: DataFrame
 
     def redact(texts: pa.Array, spans: pa.Array) -> pa.Array:
         out = []
-        for text, cut in zip(texts.to_pylist(), spans.to_pylist()):
+        for text, cut in zip(one_by_one(texts), one_by_one(spans)):
             for span in reversed(cut or []):
                 text = text[: span["start"]] + mark + text[span["start"] + span["length"] :]
             out.append(text)
