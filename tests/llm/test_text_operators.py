@@ -211,8 +211,10 @@ def test_secrets_without_false_positives(spark, no_docs):
     docs = spark.createDataFrame([*enumerate(texts), (80, None), (81, "")], "doc_id long, text string")
     found = secrets.secrets(docs, ["number", "token"]).collect()
     assert {r.doc_id for r in found} == set(range(1, 80, 2)) and {r.length for r in found} == {40}
-    clean = secrets.without_secrets(docs, ["number"])
-    assert clean.count() == 82 and clean.filter(F.col("text").contains('token = "[SECRET]" is')).count() == 40
+    again = docs.filter("doc_id < 4").union(docs.filter("doc_id < 2"))  # copies, in an order that changes from reading to reading
+    clean = secrets.without_secrets(docs.union(again).repartition(5), ["number"])
+    assert clean.count() == 88 and clean.filter(F.col("text").contains("card number")).count() == 43
+    assert clean.filter(F.col("text").contains('token = "[SECRET]" is')).count() == 43
     assert secrets.secrets(no_docs, []).count() == 0
 
 

@@ -122,11 +122,14 @@ def secrets(docs: DataFrame, dictionary: list[str], reviewed: DataFrame | None =
 
 
 def without_secrets(docs: DataFrame, dictionary: list[str], reviewed: DataFrame | None = None, mark: str = "[SECRET]") -> DataFrame:
-    """All rows of ``docs`` with ``mark`` in place of every secret in ``text``; other columns stay as they are."""
-    rows = docs.withColumn("_row", F.monotonically_increasing_id())
-    found = _exploded(rows, dictionary, "_row")
+    """All rows of ``docs`` with ``mark`` in place of every secret in ``text``; other columns stay as they are.
+
+    Places belong to a text, not to a row: copies share them, and reading ``docs`` again in another order changes nothing.
+    """
+    texts = docs.withColumn("_text_key", F.md5("text"))
+    found = _exploded(texts, dictionary, "_text_key")
     labelled = reviewed if reviewed is not None else found.withColumn("is_secret", F.col("named"))
-    spans = confirmed(found, labelled).groupBy("_row").agg(F.array_sort(F.collect_list(F.struct("start", "length"))).alias("_spans"))
+    spans = confirmed(found, labelled).groupBy("_text_key").agg(F.array_sort(F.collect_set(F.struct("start", "length"))).alias("_spans"))
 
     def redact(texts: pa.Array, spans: pa.Array) -> pa.Array:
         out = []
@@ -137,4 +140,4 @@ def without_secrets(docs: DataFrame, dictionary: list[str], reviewed: DataFrame
         return pa.array(out, pa.string())
 
     text = F.arrow_udf(redact, "string")(F.col("text"), F.col("_spans"))
-    return rows.join(spans, "_row", "left").withColumn("text", text).select(*docs.columns)
+    return texts.join(spans, "_text_key", "left").withColumn("text", text).select(*docs.columns)
