@@ -7,6 +7,7 @@ customers.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -73,21 +74,25 @@ def daily_compound_interest(daily: DataFrame, key: str, date: str, amount: str,
     ``daily`` holds one row per key and day with the day's net ``amount``.
     Per key, days run from the first dated row to ``end_date``:
     ``x = B(d-1) + amount(d)``, ``I(d) = max(x, 0) * rate``, ``B(d) = x + I(d)``.
-    The recurrence is folded with Spark's ``aggregate`` over the key's days,
-    so each key's state is one struct and its input one row per active day.
+    Only active days are visited: over ``n`` days without a change a positive
+    balance grows by ``(1 + rate) ** n``, and others stay.  Rows without a date do not count.
     Returns ``key, interest, final_balance``.
     """
     per_key = (daily.groupBy(key)
                .agg(F.min(date).alias("_first"),
-                    F.map_from_entries(F.collect_list(F.struct(F.col(date), F.col(amount).cast("double")))).alias("_amt")))
+                    F.array_sort(F.collect_list(F.struct(F.col(date).alias("day"), F.col(amount).cast("double").alias("amount")))).alias("_days"))
+               .withColumn("_last", F.greatest("_first", F.lit(end_date).cast("date"))))
+
+    def gained(until: str) -> str:
+        """Interest on the balance ``acc.x`` from the day ``acc.day`` up to, not including, ``until``."""
+        return f"greatest(acc.x, 0d) * expm1(datediff({until}, acc.day) * {math.log1p(rate)!r}D)"
+
     fold = F.expr(f"""
         aggregate(
-          sequence(_first, greatest(_first, date'{end_date}')),
-          named_struct('b', cast(0 as double), 'i', cast(0 as double)),
-          (acc, d) -> named_struct(
-            'b', acc.b + coalesce(element_at(_amt, d), 0d)
-                 + greatest(acc.b + coalesce(element_at(_amt, d), 0d), 0d) * {rate!r},
-            'i', acc.i + greatest(acc.b + coalesce(element_at(_amt, d), 0d), 0d) * {rate!r}))
+          filter(_days, e -> e.day <= _last),
+          named_struct('x', 0d, 'i', 0d, 'day', _first),
+          (acc, e) -> named_struct('x', acc.x + {gained('e.day')} + coalesce(e.amount, 0d), 'i', acc.i + {gained('e.day')}, 'day', e.day),
+          acc -> named_struct('b', acc.x + {gained('date_add(_last, 1)')}, 'i', acc.i + {gained('date_add(_last, 1)')}))
     """)
     return per_key.select(key, fold.alias("_s")).select(key, F.col("_s.i").alias("interest"),
                                                          F.col("_s.b").alias("final_balance"))

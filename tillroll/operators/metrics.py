@@ -48,6 +48,26 @@ def top_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], n:
     return df.withColumn("_pos", fn.over(w)).filter(F.col("_pos") <= n).drop("_pos")
 
 
+#: Ranges of values that are ranked apart from each other.
+_RANGES = 64
+
+
+def _ranked_by_range(counted: DataFrame) -> DataFrame:
+    """Add to ``_v, _c`` (distinct values and their rows) the rows up to each value, ``_hi``, and all rows, ``_n``.
+
+    Approximate quantiles cut the values into ranges of similar size.  Any
+    cuts give the same ranks; good ones only spread the work.
+    """
+    cuts = sorted(set(counted.approxQuantile("_v", [k / _RANGES for k in range(1, _RANGES)], 0.005)))
+    place = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut < F.col("_v"))) if cuts else F.lit(0)
+    placed = counted.withColumn("_range", place)
+    so_far = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, 0)  # over one row per range
+    ranges = placed.groupBy("_range").agg(F.sum("_c").alias("_size")).select(
+        "_range", (F.sum("_size").over(so_far) - F.col("_size")).alias("_before"), F.sum("_size").over(Window.partitionBy()).alias("_n"))
+    within = Window.partitionBy("_range").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    return placed.join(F.broadcast(ranges), "_range").withColumn("_hi", F.col("_before") + F.sum("_c").over(within))
+
+
 def percentiles(df: DataFrame, value: str, ps: Sequence[float], names: Sequence[str],
                 by: Sequence[str] = ()) -> DataFrame:
     """Exact continuous percentiles (linear interpolation between ranks), per group of ``by``.
@@ -58,16 +78,19 @@ def percentiles(df: DataFrame, value: str, ps: Sequence[float], names: Sequence[
     over the sorted distinct values gives each value its rank range, and one
     aggregation picks the values at the needed ranks.  Unlike an in-memory
     percentile buffer, the sort spills to disk, so a group with very many
-    distinct values does not have to fit in one task's memory.
+    distinct values does not have to fit in one task's memory.  Without
+    groups, the values are ranked range by range, so no task sorts them all.
     """
     by = list(by)
     v = F.col(value).cast("double")
     counted = df.filter(F.col(value).isNotNull()).groupBy(*by, v.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
-    order = Window.partitionBy(*by).orderBy("_v") if by else Window.orderBy("_v")
-    whole = Window.partitionBy(*by) if by else Window.partitionBy()
-    ranked = (counted.withColumn("_hi", F.sum("_c").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-              .withColumn("_n", F.sum("_c").over(whole))
-              .withColumn("_lo", F.col("_hi") - F.col("_c")))
+    if by:
+        order = Window.partitionBy(*by).orderBy("_v")
+        ranked = (counted.withColumn("_hi", F.sum("_c").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+                  .withColumn("_n", F.sum("_c").over(Window.partitionBy(*by))))
+    else:
+        ranked = _ranked_by_range(counted)
+    ranked = ranked.withColumn("_lo", F.col("_hi") - F.col("_c"))
 
     def at(rank: Column) -> Column:
         return F.max(F.when((F.col("_lo") <= rank) & (rank < F.col("_hi")), F.col("_v")))

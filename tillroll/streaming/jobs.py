@@ -69,26 +69,28 @@ def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None],
     query.awaitTermination()
 
 
+def _of_keys(rows: DataFrame, touched: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Semi or anti join of ``rows`` with the keys in ``touched``; a NULL key is a key like any other."""
+    touched = touched.select(*[F.col(k).alias(f"_touched_{k}") for k in keys]).distinct()
+    return rows.join(touched, [F.col(k).eqNullSafe(F.col(f"_touched_{k}")) for k in keys], how)
+
+
 def replace_keys(previous: DataFrame | None, recomputed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``previous`` without the rows of the recomputed keys, plus the recomputed rows."""
     if previous is None:
         return recomputed
-    touched = recomputed.select(*keys).distinct()
-    return previous.join(touched, list(keys), "left_anti").unionByName(recomputed.select(*previous.columns))
+    return _of_keys(previous, recomputed, keys, "left_anti").unionByName(recomputed.select(*previous.columns))
 
 
 def keyed_recompute(spark: SparkSession, state: str, table: str, slim: Callable[[DataFrame], DataFrame],
-                    keys: Sequence[str], compute: Callable[[DataFrame], DataFrame],
-                    partition_by: Sequence[str] = ()):
+                    keys: Sequence[str], compute: Callable[[DataFrame], DataFrame], day: str | None = None):
     """A foreachBatch handler that stores slim events and recomputes the touched keys.
 
     ``slim`` reduces a batch to the event columns the computation needs
     (including ``keys``); they are appended under ``<state>/events``.
     ``compute`` maps the stored events of the touched keys to result rows.
-    The store is partitioned by ``partition_by`` (coarse columns such as a
-    day, included by ``slim``); the partitions a batch touched are selected
-    first with a semi-join, which Spark turns into partition pruning, and the
-    touched keys are then picked from those partitions.
+    With ``day``, a date column of ``slim`` that the keys determine, the store
+    is partitioned by it and only the days of the new events are read again.
     """
     events_dir = f"{state}/events"
     table_dir = f"{state}/{table}"
@@ -97,15 +99,17 @@ def keyed_recompute(spark: SparkSession, state: str, table: str, slim: Callable[
         if path_exists(spark, f"{table_dir}/v={_version(batch_id)}/_SUCCESS"):
             return
         new = slim(batch)
-        writer = new.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{events_dir}/batch={_version(batch_id)}")
-        touched = new.select(*keys).distinct()
-        stored = spark.read.parquet(events_dir).drop("batch")
-        if partition_by:
-            stored = stored.join(new.select(*partition_by).distinct(), list(partition_by), "left_semi")
-        recomputed = compute(stored.join(touched, list(keys), "left_semi"))
+        batch_dir = f"{events_dir}/batch={_version(batch_id)}"
+        if day:
+            # Brings a day's rows together, so that tasks write few files; a crowded day is still split.
+            new.hint("rebalance", F.col(day)).write.mode("overwrite").partitionBy(day).parquet(batch_dir)
+        else:
+            new.write.mode("overwrite").parquet(batch_dir)
+        reader = spark.read.schema(new.schema)
+        new, stored = reader.parquet(batch_dir), reader.parquet(events_dir).drop("batch")
+        if day:
+            stored = stored.filter(F.col(day).isin([r[0] for r in new.select(day).distinct().collect()]))
+        recomputed = compute(_of_keys(stored, new, keys, "left_semi"))
         write_table(replace_keys(_previous(spark, table_dir, batch_id), recomputed, keys),
                     state, table, _version(batch_id))
 
@@ -157,8 +161,7 @@ def web_hourly_event_counts_stream(spark: SparkSession, root: str) -> DataFrame:
                 .select(_hour().alias("window_start"), "event_type", "visit_id", "cookie_id",
                         F.to_date("event_time").alias("event_day")))
 
-    handler = keyed_recompute(spark, state, "hourly_counts", slim, ["window_start"], hourly_counts,
-                              partition_by=["event_day"])
+    handler = keyed_recompute(spark, state, "hourly_counts", slim, ["window_start"], hourly_counts, day="event_day")
     run_available(Tables(spark, root).stream("clickstream"), handler, f"{state}/checkpoint")
     return latest(spark, f"{state}/hourly_counts")
 
