@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.customers import quantile_tiles
 from tillroll.operators.history import scd2_store_merge
+from tillroll.operators.metrics import percentiles
 from tillroll.operators.temporal import sessionize
 from tillroll.plans import ledger, models, retail, web
 
@@ -21,6 +22,17 @@ def test_quantile_tiles_equal_ntile(spark):
     assert sorted(got.select("id", "tile").collect()) == sorted(want.select("id", "tile").collect())
 
 
+def test_percentiles_over_all_rows_interpolate_between_ranks(spark):
+    import numpy as np
+
+    values = [(i * 7919) % 997 / 4 for i in range(3000)] + [5.0] * 2000 + [None, None]
+    df = spark.createDataFrame([(v,) for v in values], "v double").repartition(5)
+    ps = [0.0, 0.1, 0.5, 0.95, 1.0]
+    got = percentiles(df, "v", ps, ["a", "b", "c", "d", "e"]).first()
+    assert list(got) == pytest.approx(np.percentile([v for v in values if v is not None], [100 * p for p in ps]).tolist())
+    assert list(percentiles(df.limit(0), "v", [0.5], ["a"]).first()) == [None]
+
+
 def test_sessionize_matches_per_key_window(spark, data_dir):
     events = spark.read.parquet(os.path.join(data_dir, "odd", "clickstream.parquet")) \
         .filter(F.col("event_time").isNotNull() & F.col("cookie_id").isNotNull())

@@ -95,6 +95,13 @@ def test_balance_stream_equals_batch_totals(spark, data_dir, tmp_path):
     assert _same(got.select("customer_id", "balance", "txn_count", "last_txn_date"), want)
 
 
+def test_replaced_rows_include_the_null_key(spark):
+    old = spark.createDataFrame([(None, 1), (1, 1), (2, 1)], "k int, v int")
+    new = spark.createDataFrame([(None, 2), (2, 2), (3, 2)], "k int, v int")
+    got = {tuple(r) for r in jobs.replace_keys(old, new, ["k"]).collect()}
+    assert got == {(None, 2), (1, 1), (2, 2), (3, 2)}
+
+
 @pytest.mark.parametrize("name", ["lines", "hourly", "summary", "sessions", "balances"])
 def test_streams_match_reference_sql(spark, data_dir, name):
     from tests.oracle_support import check
