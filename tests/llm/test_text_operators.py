@@ -218,6 +218,20 @@ def test_secrets_without_false_positives(spark, no_docs):
     assert secrets.secrets(no_docs, []).count() == 0
 
 
+def test_secrets_in_all_usual_forms(spark):
+    """The keys, names and addresses are made up for this test."""
+    key = "04dbeb31c9a2f7785e60d1b4"
+    forms = [f"api_key={key}", f"see https://shop.example/list?token={key}&page=2", f"Authorization: Bearer {key}", f'{{"api_key": "{key}"}}',
+             f"the key {key} stands alone", "password=hunter2x", 'secret = "correcthorsebattery"', "API_TOKEN=QwErTzUiOpAsDfGhJkLy",
+             "https://anna:pa55word@shop.example/", f"AUTH_TOKEN={key}=="]
+    secret = [key] * 5 + ["hunter2x", "correcthorsebattery", "QwErTzUiOpAsDfGhJkLy", "pa55word", key + "=="]
+    plain = ["card number 4929123412341234 of them", "The key: understanding", "see /archive/2023/international-news", "author = 'Shakespeare'"]
+    plain += [f"card number {4929123412341234 + k}" for k in range(10)]
+    docs = spark.createDataFrame(list(enumerate(forms + plain)), "doc_id long, text string")
+    clean = [r.text for r in secrets.without_secrets(docs, ["understanding", "number"]).orderBy("doc_id").collect()]
+    assert clean == [f.replace(s, "[SECRET]") for f, s in zip(forms, secret)] + plain
+
+
 def test_language_model_base_score_and_probabilities(spark, odd_docs, no_docs):
     got = language_model.language_model_scores(odd_docs).collect()
     texts = [(r.doc_id, [*(r.text or "").lower().split(), "\n"] if (r.text or "").isascii() else None) for r in odd_docs.collect()]

@@ -1,16 +1,19 @@
 """Find secrets in texts, with a random forest that removes false positives.
 
-A pattern proposes candidates: long runs of the characters that keys are made
-of, with a digit.  Each becomes a few numbers: its length, how often the kind
-of character changes, how much of it dictionary words cover, the path it
-stands in, and the words before it.  A random forest trained on labelled
-findings decides which candidates are secrets.
+Two patterns propose candidates: what is given to the name of a secret, as in
+``api_key=...``, ``"password": "..."`` or ``Authorization: Bearer ...``, and long
+runs of the characters that keys are made of, wherever they stand.  Each
+becomes a few numbers: its length, how often the kind of character changes,
+how much of it dictionary words cover, the path it stands in, and the words
+before it.  A random forest trained on labelled findings decides which
+candidates are secrets.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect_left
 
 import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassifier
@@ -23,17 +26,28 @@ from tillroll.llm.common import Shared, one_by_one, pin
 FEATURES = ("length", "changes of kind", "distinct characters", "share of digits", "share of hexadecimal digits", "dictionary coverage",
             "path separators", "is assigned", "is quoted", "previous word in dictionary", "previous word", "word before it")
 
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9_+/=\-])(?=[A-Za-z_+/=\-]*[0-9])[A-Za-z0-9_+/=\-]{12,}")
+#: How many of them, from the first on, describe the value itself and not what stands before it.
+_OWN = 7
+
+#: A run with a digit or a capital after a small letter; ``=`` only pads its end.
+_CANDIDATE = re.compile(r"(?<![A-Za-z0-9_+/\-])(?=[A-Za-z_+/\-]*(?:[0-9]|[a-z][A-Z]))[A-Za-z0-9_+/\-]{12,}(?:={1,2}(?![A-Za-z0-9_+/=\-]))?")
+#: What follows ``=``, ``:`` or the word Bearer, without quotes and the scheme of an authorization.
+_GIVEN = re.compile(r"""(?:[=:]>?[ \t]*["']?(?:(?:[Bb]earer|[Bb]asic|[Tt]oken)[ \t]+)?|[Bb]earer[ \t]+)([^\s"'`=:,;&#|<>(){}\[\]]{6,}(?:={1,2}(?![\w+/=%.\-]))?)""")
+_LOGIN = re.compile(r"://[^\s/:@]*$")
+_SIGNS = re.compile(r"[_+/=\-]+")
+_PLAIN = re.compile(r"[0-9]*|[A-Z]+|[A-Z]?[a-z]+(?:[A-Z][a-z]{2,})*")
 _WORD = re.compile(r"[^\W\d_]+")
 _BUCKETS = 32
 
 #: Names that people give to secrets; an assignment to one of them labels a finding where no reviewed labels are at hand.
 SECRET_NAMES = ("api", "auth", "credential", "key", "passwd", "password", "pwd", "secret", "token")
+#: Those whose values may be plain words or short numbers.
+_PASSWORDS = ("passwd", "password", "pwd", "secret")
 
 #: Labelled findings the forest is trained on at most, chosen by hash.
 TRAINING_ROWS = 20_000
 
-_FOUND = "array<struct<start: int, length: int, features: array<double>, named: boolean>>"
+_FOUND = "array<struct<start: int, length: int, features: array<double>, label: boolean>>"
 
 
 def frequent_words(texts: DataFrame, text_col: str = "text", most: int = 5000) -> list[str]:
@@ -56,11 +70,53 @@ def _kind(character: str) -> int:
     return 0 if character.islower() else 1 if character.isupper() else 2 if character.isdigit() else 3
 
 
+def _ordinary(value: str) -> bool:
+    """Whether a value consists of numbers, words and names in camel case, joined by signs."""
+    return all(_PLAIN.fullmatch(part) for part in _SIGNS.split(value))
+
+
+def _given_to_secret(match: re.Match, dictionary: frozenset[str]) -> int:
+    """Length of the value in a match of ``_GIVEN`` if it is given to the name of a secret, else 0."""
+    text, value, start = match.string, match.group(1), match.start()
+    before, between = text[max(0, start - 60) : start], text[start : match.start(1)]
+    if between == ":" and "@" in value and _LOGIN.search(before):
+        return value.rindex("@")
+    scheme = between.strip("=:> \t\"'").lower()
+    name = scheme if scheme == "bearer" else (["", *_WORD.findall(before)])[-1].lower()
+    if scheme != "bearer" and not any(n in name for n in SECRET_NAMES):
+        return 0
+    quoted = between[-1] in "'\""
+    if not quoted:
+        value = value.rstrip(".!?")
+    digits = sum(c.isdigit() for c in value)
+    if digits and len(value) >= 12:
+        return len(value)
+    # Shorter values and those without a digit are often ordinary words, so more must speak for them.
+    if len(value) < 6 or not (scheme or name.endswith(SECRET_NAMES) and (digits or quoted or between[-1] == "=")):
+        return 0
+    if name.endswith(_PASSWORDS):
+        return len(value)
+    plain = digits == len(value) or not digits and (_covered(value, dictionary) >= 0.5 or len(value) < 12 and _ordinary(value))
+    return 0 if plain else len(value)
+
+
 def findings(text: str | None, dictionary: frozenset[str]) -> list[dict]:
-    """Candidates of a text, with the values of ``FEATURES`` and whether a name of a secret is assigned."""
-    found = []
-    for match in _CANDIDATE.finditer(text or ""):
-        value, start = match.group(), match.start()
+    """Candidates of a text, with the values of ``FEATURES`` and a label where their form or place gives one.
+
+    What is given to the name of a secret is one.  What is given to another
+    name, or consists of numbers and words, is none.  The rest has no label.
+    """
+    text, found = text or "", []
+    given = [(m.start(1), m.start(1) + n) for m in _GIVEN.finditer(text) if (n := _given_to_secret(m, dictionary))]
+    starts = [start for start, _ in given]
+    free = []
+    for match in _CANDIDATE.finditer(text):
+        last = bisect_left(starts, match.end()) - 1
+        if last < 0 or given[last][1] <= match.start():
+            free.append(match.span())
+    secret = set(given)
+    for start, end in sorted(given + free):
+        value = text[start:end]
         before = text[max(0, start - 60) : start]
         path = re.search(r"[^\s\"'=]*$", before).group() + value
         quoted = before[-1:] in ("'", '"')
@@ -68,7 +124,8 @@ def findings(text: str | None, dictionary: frozenset[str]) -> list[dict]:
         words = [w.lower() for w in _WORD.findall(before)[-2:]]
         previous, second = (["", ""] + words)[-1], (["", ""] + words)[-2]
         kinds = [_kind(c) for c in value]
-        found.append({"start": start, "length": len(value), "named": assigned and any(n in previous for n in SECRET_NAMES), "features": [
+        label = True if (start, end) in secret else False if assigned or _ordinary(value) else None
+        found.append({"start": start, "length": len(value), "label": label, "features": [
             float(len(value)), sum(a != b for a, b in zip(kinds, kinds[1:])) / len(value), len(set(value)) / len(value),
             kinds.count(2) / len(value), sum(c in "0123456789abcdefABCDEF" for c in value) / len(value), _covered(value, dictionary),
             float(path.count("/") + path.count("\\")), float(assigned), float(quoted), float(previous in dictionary),
@@ -83,7 +140,7 @@ def with_findings(docs: DataFrame, dictionary: list[str], out: str, text_col: st
     def compute(texts: pa.Array) -> pa.Array:
         known = words.get()
         return pa.array([findings(x, known) for x in one_by_one(texts)], pa.list_(pa.struct([
-            ("start", pa.int32()), ("length", pa.int32()), ("features", pa.list_(pa.float64())), ("named", pa.bool_())])))
+            ("start", pa.int32()), ("length", pa.int32()), ("features", pa.list_(pa.float64())), ("label", pa.bool_())])))
 
     return docs.withColumn(out, F.arrow_udf(compute, _FOUND)(F.col(text_col)))
 
@@ -105,6 +162,20 @@ def confirmed(found: DataFrame, labelled: DataFrame, threshold: float = 0.5) ->
         "x", "rawPrediction", "prediction")
 
 
+def _secret(found: DataFrame, reviewed: DataFrame | None) -> DataFrame:
+    """The secrets among ``found``, with ``probability``.
+
+    Without reviewed findings, a finding with a label keeps it, and a forest that
+    learnt the labels decides on the rest.  It sees the values only: what stands
+    before them made the labels, and would hide the same kind of key elsewhere.
+    """
+    if reviewed is not None:
+        return confirmed(found, reviewed)
+    values = found.withColumn("features", F.slice("features", 1, _OWN))
+    rest = confirmed(values.filter("label is null"), values.withColumn("is_secret", F.col("label")))
+    return values.filter("label").withColumn("probability", F.lit(1.0)).unionByName(rest)
+
+
 def _exploded(docs: DataFrame, dictionary: list[str], *keys: str) -> DataFrame:
     found = with_findings(docs.select(*keys, "text"), dictionary, "found")
     return pin(found.select(*keys, F.explode("found").alias("f")).select(*keys, "f.*"))
@@ -114,11 +185,10 @@ def secrets(docs: DataFrame, dictionary: list[str], reviewed: DataFrame | None =
     """``doc_id, start, length, probability`` of every secret, with its place in characters.
 
     ``reviewed`` holds labelled findings (``features, is_secret``).  Without
-    it, findings assigned to a name from ``SECRET_NAMES`` are the positive examples and all others the negative ones.
+    it, the labels of ``findings`` are the examples.
     """
     found = _exploded(docs.withColumn("doc_id", F.col("doc_id").cast("long")), dictionary, "doc_id")
-    labelled = reviewed if reviewed is not None else found.withColumn("is_secret", F.col("named"))
-    return confirmed(found, labelled).select("doc_id", "start", "length", "probability")
+    return _secret(found, reviewed).select("doc_id", "start", "length", "probability")
 
 
 def without_secrets(docs: DataFrame, dictionary: list[str], reviewed: DataFrame | None = None, mark: str = "[SECRET]") -> DataFrame:
@@ -128,8 +198,7 @@ def without_secrets(docs: DataFrame, dictionary: list[str], reviewed: DataFrame
     """
     texts = docs.withColumn("_text_key", F.md5("text"))
     found = _exploded(texts, dictionary, "_text_key")
-    labelled = reviewed if reviewed is not None else found.withColumn("is_secret", F.col("named"))
-    spans = confirmed(found, labelled).groupBy("_text_key").agg(F.array_sort(F.collect_set(F.struct("start", "length"))).alias("_spans"))
+    spans = _secret(found, reviewed).groupBy("_text_key").agg(F.array_sort(F.collect_set(F.struct("start", "length"))).alias("_spans"))
 
     def redact(texts: pa.Array, spans: pa.Array) -> pa.Array:
         out = []
