@@ -77,6 +77,17 @@ def test_piece_encoding_round_trip_and_best_segmentation(odd_docs, no_docs):
     assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == [library.encode(w) for w in words]
 
 
+def test_piece_ids_equal_the_librarys(odd_docs):
+    from sentencepiece import SentencePieceProcessor
+
+    path = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
+    library = SentencePieceProcessor(model_file=path)
+    more = ["des international organisations", "aaaaa banana " + " " * 77 + "x" + " " * 9, "def f(x):\n        return  x\n"]
+    docs = odd_docs.filter("text is not null and text not like '%▁%'").select("text").union(odd_docs.sparkSession.createDataFrame([(t,) for t in more], "text string"))
+    for row in pieces.with_piece_ids(docs, path, "ids").collect():
+        assert row.ids == library.encode(row.text)
+
+
 def test_simhash_components_equal_brute_force(spark, no_docs):
     rng = random.Random(3)
     codes = [rng.getrandbits(64) for _ in range(50)]
