@@ -158,6 +158,12 @@ def test_neighbours_reach_recall_and_exact_scores(spark):
     assert neighbours.nearest_neighbours(df.filter("vec_id > 3000"), F.lit(True)).count() == 0
 
 
+def test_one_short_vector_leaves_the_others_in(spark):
+    rows = [(k, [float(k), 1.0, 2.0]) for k in range(20)] + [(20, [1.0, 1.0])]
+    found = neighbours.nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 10 == 0, k=3)
+    assert sorted((r.query_id, r.vec_id) for r in found.collect()) == [(0, 1), (0, 2), (0, 3), (10, 8), (10, 9), (10, 11)]
+
+
 def test_learned_partitions_follow_clusters():
     rng = np.random.default_rng(4)
     points = rng.normal(size=(2048, 16)) + np.repeat(rng.normal(size=(8, 16)) * 8, 256, axis=0)

@@ -155,15 +155,16 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, id_col
 
     Distances are Euclidean, in double precision; ties go to the smaller id.
     Rows without an id or with a vector that is null, zero, not finite or of
-    another length than the sample's shortest take no part.  A repeated id with equal vectors counts once.
+    another length than most take no part.  A repeated id with equal vectors counts once.
     """
     spark = vectors.sparkSession
     rows = vectors.filter(usable(F.col(vector_col)) & F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("vector"), is_query.alias("asks"))
-    n, width = rows.agg(F.count(F.lit(1)), F.min(F.size("vector"))).first()
-    if not n:
+    usual = rows.groupBy(F.size("vector").alias("width")).agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), F.desc("width")).first()
+    if usual is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    rows = rows.filter(F.size("vector") == width)
+    n = usual["n"]
+    rows = rows.filter(F.size("vector") == usual["width"])
     sample = np.array([r[0] for r in rows.orderBy(F.xxhash64("vec_id")).select("vector").limit(SAMPLE).collect()])
     router = Shared(spark, fit_router(sample, min(n // PARTITION, len(sample) // _LEAST)), _identity)
     stored = pin(rows.withColumn("part", _stored(router)(F.col("vector"))).dropDuplicates(["vec_id", "vector"]))
