@@ -139,14 +139,15 @@ def test_repeats_equal_brute_force(spark, no_docs):
     assert repeats.without_repeats(no_docs).count() == 0
 
 
-def test_neighbours_reach_recall_and_exact_scores(spark):
+@pytest.mark.parametrize("partition", [neighbours.PARTITION, 256])  # one partition, and eight
+def test_neighbours_reach_recall_and_exact_scores(spark, partition):
     rng = np.random.default_rng(2)
     points = rng.normal(size=(3000, 16)) + rng.normal(size=(12, 16))[rng.integers(0, 12, 3000)] * 3
     points[100] = points[200]
     rows = [(k, p.tolist()) for k, p in enumerate(points)] + [(3000, None), (3001, [0.0] * 16), (3002, [float("nan")] * 16)]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     hits = total = 0
-    for query, found in df.sparkSession.createDataFrame(neighbours.nearest_neighbours(df, F.col("vec_id") % 50 == 0).toPandas()).toPandas().groupby("query_id"):
+    for query, found in df.sparkSession.createDataFrame(neighbours.nearest_neighbours(df, F.col("vec_id") % 50 == 0, partition=partition).toPandas()).toPandas().groupby("query_id"):
         distance = np.sqrt(np.square(points - points[query]).sum(axis=1))
         distance[query] = np.inf
         best = np.lexsort((np.arange(3000), distance))[:10]

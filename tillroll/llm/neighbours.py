@@ -150,12 +150,15 @@ def nearest(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors
     return pd.concat(out)
 
 
-def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding",
+                       partition: int = PARTITION) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` nearest vectors of the rows for which ``is_query`` holds.
 
     Distances are Euclidean, in double precision; ties go to the smaller id.
     Rows without an id or with a vector that is null, zero, not finite or of
     another length than most take no part.  A repeated id with equal vectors counts once.
+    From twice ``partition`` vectors on, queries visit only the partitions likely
+    to hold their neighbours; with fewer, every vector is compared.
     """
     spark = vectors.sparkSession
     rows = vectors.filter(usable(F.col(vector_col)) & F.col(id_col).isNotNull()).select(
@@ -166,7 +169,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, id_col
     n = usual["n"]
     rows = rows.filter(F.size("vector") == usual["width"])
     sample = np.array([r[0] for r in rows.orderBy(F.xxhash64("vec_id")).select("vector").limit(SAMPLE).collect()])
-    router = Shared(spark, fit_router(sample, min(n // PARTITION, len(sample) // _LEAST)), _identity)
+    router = Shared(spark, fit_router(sample, min(n // partition, len(sample) // _LEAST)), _identity)
     stored = pin(rows.withColumn("part", _stored(router)(F.col("vector"))).dropDuplicates(["vec_id", "vector"]))
     counts = {r["part"]: (r["n"], r["q"]) for r in stored.groupBy("part").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("asks").cast("long")).alias("q")).collect()}
     parts = router.sent.value.weights.shape[1]
