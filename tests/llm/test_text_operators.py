@@ -206,6 +206,11 @@ def test_tiles_mark_longest_matches_first():
     assert decontaminate.tiles([1, 2, 3, 4, 5, 6], [4, 5, 6, 9, 1, 2, 3, 4, 9], 2) == [(0, 4, 4), (4, 1, 2)]
 
 
+def test_tiles_use_the_free_rest_of_an_overlapped_match():
+    item = list(range(1, 21))
+    assert decontaminate.tiles(item, item[5:14] + [0] + item[:8], 5) == [(5, 0, 9), (0, 10, 5)]
+
+
 def test_chat_log_folds_edits_and_regenerations(spark):
     log = [(1, 0, "delta", 10, "user", "Hel"), (1, 1, "delta", 10, "user", "lo"), (1, 2, "delta", 11, "assistant", "draft"),
            (1, 3, "delta", 12, "user", "dropped"), (1, 4, "regenerate", 11, "assistant", None), (1, 5, "delta", 11, "assistant", "<s>[INST]\\"),

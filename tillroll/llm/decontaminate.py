@@ -49,6 +49,8 @@ def tiles(item: list[int], text: list[int], shortest: int) -> list[tuple[int, in
 
     Ids of zero or less never match.  The search length halves from the
     item's length down to ``shortest`` and jumps up when a longer match turns up.
+    There it stays until nothing new is marked, since a tile may leave free a
+    part of a match that it overlaps.
     """
     item_free, text_free = [x > 0 for x in item], [x > 0 for x in text]
     found: list[tuple[int, int, int]] = []
@@ -85,11 +87,12 @@ def tiles(item: list[int], text: list[int], shortest: int) -> list[tuple[int, in
         if longest > 2 * size:
             size = longest
             continue
+        before = len(found)
         for n, p, t in sorted(matches, key=lambda m: (-m[0], m[1], m[2])):
             if all(item_free[p : p + n]) and all(text_free[t : t + n]):
                 item_free[p : p + n] = text_free[t : t + n] = [False] * n
                 found.append((p, t, n))
-        if size == shortest:
+        if size == shortest and len(found) == before:
             return found
         size = max(shortest, size // 2)
 
