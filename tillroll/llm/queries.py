@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.decontaminate import benchmark_leaks
 from tillroll.llm.language_model import language_model_scores
+from tillroll.llm.lines import without_repeated_lines
 from tillroll.llm.neighbours import nearest_neighbours
 from tillroll.llm.pieces import with_piece_ids
 from tillroll.llm.quality import quality_scores
@@ -74,3 +75,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Places of keys and tokens in documents, without the false positives."""
     return find_secrets(table(spark, folder, "documents"), frequent_words(table(spark, folder, "benchmark")))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the lines that an earlier document already had."""
+    kept = without_repeated_lines(table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
