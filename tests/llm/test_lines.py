@@ -27,7 +27,7 @@ def brute_force(rows):
 def made_up_rows(n=120):
     rng = random.Random(4)
     pool = ["A common line of text", "a COMMON line of text", "  a common line of text\t", "short", "", "Ünicode line here", "ünicode line here",
-            "exactly 10", "nine char", "日本語の行は十文字以上です", " no-break space stays"]
+            "exactly 10", "nine char", "日本語の行は十文字以上です", "\u00a0no-break space stays"]
     pool += [f"line number {k} of the pool" for k in range(60)]
     rows = [(k * 3, "\n".join(rng.choices(pool, k=rng.randint(1, 12)))) for k in range(n)]
     return rows + [(5, None), (7, ""), (8, "\n\n"), (10**12, "\n".join(pool * 300)), (None, "line number 3 of the pool\nits own line")]

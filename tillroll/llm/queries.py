@@ -11,6 +11,7 @@ from tillroll.llm.decontaminate import benchmark_leaks
 from tillroll.llm.language_model import language_model_scores
 from tillroll.llm.lines import without_repeated_lines
 from tillroll.llm.neighbours import nearest_neighbours
+from tillroll.llm.periodic import longest, periodic_runs
 from tillroll.llm.pieces import with_piece_ids
 from tillroll.llm.quality import quality_scores
 from tillroll.llm.repeats import without_repeats
@@ -81,3 +82,13 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the lines that an earlier document already had."""
     kept = without_repeated_lines(table(spark, folder, "documents"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def periodic_wording(docs: DataFrame) -> DataFrame:
+    """The longest periodic run of every document, with digests of all its runs and of the text without their repeats."""
+    found = periodic_runs(docs).withColumn("most", longest("runs"))
+    line = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    listed = F.concat(F.array_join(line, "\n"), F.when(F.size("runs") > 0, "\n").otherwise(""))
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+                        F.floor(F.col("most.length") * 1000 / F.col("most.period")).alias("exponent_milli"),
+                        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
