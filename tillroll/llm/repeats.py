@@ -74,8 +74,9 @@ def _later(name: np.ndarray, rank: np.ndarray, *order: np.ndarray) -> np.ndarray
 
 
 def _ranked(texts: DataFrame, length: int) -> DataFrame:
-    """``name, rank, doc_id, row, at, first, last, sure``: the cover of all texts; equal runs of suffixes have equal ranks.
+    """``name, rank, doc_id, row, first, span, sure``: the cover of all texts; equal runs of suffixes have equal ranks.
 
+    ``span`` holds how far ``at`` and ``last`` lie behind ``first``, in 16 bits each: both are shuffled for every cover position.
     ``sure`` marks runs that repeat an earlier one of the same slice of documents.
     """
 
@@ -100,11 +101,10 @@ def _ranked(texts: DataFrame, length: int) -> DataFrame:
                     name[sure] = rank[sure] = _M1 * rows[owner[sure]].astype(np.uint64) + first[sure].astype(np.uint64)
                     yield pa.RecordBatch.from_pydict({
                         "name": name.view(np.int64), "rank": rank.view(np.int64), "doc_id": doc_ids.take(pa.array(owner)), "row": rows[owner],
-                        "at": at.astype(np.int32), "first": first.astype(np.int32), "last": last.astype(np.int32),
-                        "sure": sure})
+                        "first": first.astype(np.int32), "span": ((at - first) << 16 | last - first).astype(np.int32), "sure": sure})
 
     return texts.select("row", "doc_id", "text").mapInArrow(
-        run, "name long, rank long, doc_id long, row long, at int, first int, last int, sure boolean")
+        run, "name long, rank long, doc_id long, row long, first int, span int, sure boolean")
 
 
 def _contexts(texts: DataFrame, open_runs: DataFrame, length: int) -> DataFrame:
@@ -191,7 +191,7 @@ def without_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id",
     Texts are UTF-8 bytes; ``kept`` may cut a character.  Earlier means a
     smaller ``doc_id`` (null first), or an earlier start in the same text; of rows with the same
     id the one read first counts as earlier.  Null texts count as empty.
-    ``length`` must be over 32 bytes.
+    ``length`` must be over 32 and under 32,768 bytes.
     """
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("doc_id"),
                         F.coalesce(F.col(text_col), F.lit("")).alias("text"))
@@ -200,7 +200,8 @@ def without_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id",
     runs = _ranked(texts, length).repartition("name").withColumn("nth", order).withColumn(
         "several", F.min("rank").over(bucket) != F.max("rank").over(bucket))
     runs = runs.withColumn("repeats", F.col("sure") | (F.col("nth") > 1))
-    runs = pin(runs.filter(F.col("repeats") | F.col("several")).select("name", "row", "at", "first", "last", "repeats"))
+    at, last = F.col("first") + F.shiftright("span", 16), F.col("first") + F.col("span").bitwiseAND(0xFFFF)
+    runs = pin(runs.filter(F.col("repeats") | F.col("several")).select("name", "row", at.alias("at"), "first", last.alias("last"), "repeats"))
     compared = _compared(_contexts(texts, runs.filter("not repeats"), length), length)
     gone = runs.filter("repeats").select("row", "first", "last").union(compared)
     gone = gone.groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("gone"))
