@@ -23,6 +23,7 @@ CASES = {
     "interest_simple": (ledger.interest_simple, ledger.INTEREST_SIMPLE_SQL),
     "interest_compound": (ledger.interest_compound, ledger.INTEREST_COMPOUND_SQL),
     "load_audit": (ledger.load_audit, ledger.LOAD_AUDIT_SQL),
+    "node_utilisation": (ledger.node_utilisation, ledger.NODE_UTILISATION_SQL),
 }
 
 

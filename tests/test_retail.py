@@ -25,6 +25,7 @@ CASES = {
     "sales_detail": (retail.sales_detail, retail.SALES_DETAIL_SQL),
     "load_audit": (retail.load_audit, retail.LOAD_AUDIT_SQL),
     "basket_size_mix": (retail.basket_size_mix, retail.BASKET_SIZE_MIX_SQL),
+    "tree_sales": (retail.tree_sales, retail.TREE_SALES_SQL),
 }
 
 

@@ -21,6 +21,9 @@ CASES = {
     "payments": (subs.payments, subs.PAYMENTS_SQL),
     "monthly_revenue": (subs.monthly_revenue, subs.MONTHLY_REVENUE_SQL),
     "revenue_cohorts": (subs.revenue_cohorts, subs.REVENUE_COHORTS_SQL),
+    "billing_run": (subs.billing_run, subs.BILLING_RUN_SQL),
+    "monthly_metrics": (subs.monthly_metrics, subs.MONTHLY_METRICS_SQL),
+    "revenue_bridge": (subs.revenue_bridge, subs.REVENUE_BRIDGE_SQL),
 }
 
 

@@ -20,6 +20,7 @@ CASES = {
     "impact_yearly": (weekly.impact_yearly, weekly.IMPACT_YEARLY_SQL),
     "impact_by_attribute": (weekly.impact_by_attribute, weekly.IMPACT_BY_ATTRIBUTE_SQL),
     "counterfactual_trend": (weekly.counterfactual_trend, weekly.COUNTERFACTUAL_TREND_SQL),
+    "weekdays": (weekly.weekdays, weekly.WEEKDAYS_SQL),
 }
 
 

@@ -96,3 +96,19 @@ def daily_compound_interest(daily: DataFrame, key: str, date: str, amount: str,
     """)
     return per_key.select(key, fold.alias("_s")).select(key, F.col("_s.i").alias("interest"),
                                                          F.col("_s.b").alias("final_balance"))
+
+
+def compounding_balances(daily: DataFrame, key: str, date: str, amount: str, rate: float) -> DataFrame:
+    """``key, date, balance``: every active day's balance with the interest of the days before, but not its own.
+
+    ``daily`` has one row per key and day.  A positive balance grows by ``rate`` every day, others stay as they are.
+    """
+    grown = f"acc.balance + greatest(acc.balance, 0d) * expm1(datediff(e.{date}, acc.{date}) * {math.log1p(rate)!r}D)"
+    fold = F.expr(f"""
+        aggregate(
+          slice(_days, 2, size(_days)), slice(_days, 1, 1),
+          (all, e) -> concat(all, transform(slice(all, -1, 1), acc -> named_struct('{date}', e.{date}, 'balance', {grown} + e.balance))))
+    """)
+    per_key = daily.filter(F.col(date).isNotNull()).groupBy(key).agg(
+        F.array_sort(F.collect_list(F.struct(F.col(date), F.col(amount).cast("double").alias("balance")))).alias("_days"))
+    return per_key.select(key, F.inline(fold))

@@ -14,6 +14,7 @@ shuffles once on ``customer_id``; monthly reports are then small aggregates.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from tillroll.operators import finance, quality
 from tillroll.operators.history import scd2_store_merge
 from tillroll.operators.metrics import exact_ratio_sum, percentiles
 from tillroll.operators.sketches import approx_quantiles
+from tillroll.operators.states import attach_history, calendar, in_force, running_months
 from tillroll.sources import Tables, output_root, write_table
 from tillroll.sources.sinks import checkpoint_root, input_version
 
@@ -100,19 +102,46 @@ def customer_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def node_at_txn(spark: SparkSession, root: str) -> DataFrame:
-    """Each transaction with the node allocation in force on its date.
+    """Each transaction with every node allocation that covers its date."""
+    t = Tables(spark, root)
+    nodes = t.customer_nodes.withColumn("node_start", F.col("start_date"))
+    return attach_history(t.bank_txns, "customer_id", "txn_date", nodes, "start_date", "end_date", ["region_id", "node_id", "node_start"])
+
 
-    An equi-join on the customer with a date-range condition: each
-    customer's few allocation rows meet its transactions in one task.
+def node_utilisation_frame(txns: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Per region, node and month: customers and transactions in the month, and the balance held at its end.
+
+    A customer's transactions and balance lie on the node in force on the day.  Balances move whenever a customer
+    transacts or changes nodes: what the customer had leaves the old node, and what they have now comes to
+    the new one.  Adding up these moves gives the month-end balances without a row per customer and month.
     """
+    signed = txns.withColumn("signed", finance.signed_amount("txn_type"))
+    active = signed.groupBy("customer_id", F.col("txn_date").alias("day")).agg(F.count("*").alias("rows"), F.sum("signed").alias("amount"))
+    ends = nodes.filter(F.col("end_date") < F.lit(CURRENT)).select("customer_id", F.date_add("end_date", 1).alias("day"))
+    turns = nodes.select("customer_id", F.col("start_date").alias("day")).union(ends).select("*", F.lit(0).alias("rows"), F.lit(0).alias("amount"))
+    days = active.union(turns).groupBy("customer_id", "day").agg(F.sum("rows").alias("rows"), F.sum("amount").alias("amount"))
+    placed = in_force(days, "customer_id", "day", nodes, "start_date", "end_date", ["region_id", "node_id"])
+    order = Window.partitionBy("customer_id").orderBy("day")
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    held = placed.withColumn("month_start", finance.month_start("day")).withColumn("now", F.struct(
+        "region_id", "node_id", F.sum("amount").over(upto).alias("balance"), (F.sum("rows").over(upto) > 0).cast("int").alias("holders")))
+    left = F.lag("now").over(order)
+    left = F.struct(left["region_id"].alias("region_id"), left["node_id"].alias("node_id"), (-left["balance"]).alias("balance"),
+                    (-left["holders"]).alias("holders"))
+    place = ["region_id", "node_id"]
+    moves = held.withColumn("left", left).select("month_start", F.inline(F.array("now", "left")))
+    active_months = held.filter("rows > 0")
+    balances = running_months(moves, active_months.select("month_start"), ["balance", "holders"], place)
+    used = active_months.groupBy("month_start", *place).agg(F.count_distinct("customer_id").alias("customers"), F.sum("rows").alias("transactions"))
+    both = balances.unionByName(used, allowMissingColumns=True).groupBy(*place, "month_start").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("customers", "transactions", "balance", "holders")])
+    return both.filter("transactions > 0 or holders > 0").select(*place, "month_start", "customers", "transactions", F.col("balance").alias("month_end_balance"))
+
+
+def node_utilisation(spark: SparkSession, root: str) -> DataFrame:
+    """How much each network node was used, month by month."""
     t = Tables(spark, root)
-    txns = t.bank_txns.alias("x")
-    nodes = t.customer_nodes.alias("n")
-    cond = ((F.col("x.customer_id") == F.col("n.customer_id"))
-            & (F.col("x.txn_date") >= F.col("n.start_date")) & (F.col("x.txn_date") <= F.col("n.end_date")))
-    return txns.join(nodes, cond, "left").select(
-        F.col("x.customer_id").alias("customer_id"), "x.txn_date", "x.txn_type", "x.txn_amount",
-        "n.region_id", "n.node_id", F.col("n.start_date").alias("node_start"))
+    return node_utilisation_frame(t.bank_txns, t.customer_nodes)
 
 
 # --- transaction mix -------------------------------------------------------------
@@ -266,6 +295,37 @@ def daily_interest_accrual(spark: SparkSession, root: str, end: dt.date = DATA_E
     return finance.daily_compound_interest(daily, "customer_id", "txn_date", "amount", end.isoformat(), DAILY_COMPOUND)
 
 
+def storage_projection_frame(txns: DataFrame, rate: float = DAILY_COMPOUND) -> DataFrame:
+    """Storage to provide at every month end: all positive balances, without and with daily compounding interest.
+
+    Between two transactions a positive balance grows at the same rate as all others.  So each
+    is brought to its value on one common day, these values are added up month by month, and the
+    sum is brought to the month's end: nothing is computed for months in which a customer did nothing.
+    """
+    daily = txns.withColumn("signed", finance.signed_amount("txn_type")).groupBy("customer_id", "txn_date").agg(F.sum("signed").alias("amount"))
+    grown = finance.compounding_balances(daily, "customer_id", "txn_date", "amount", rate)
+    order = Window.partitionBy("customer_id").orderBy("month_start")
+    plain = daily.groupBy("customer_id", finance.month_start("txn_date").alias("month_start")).agg(F.sum("amount").alias("net"))
+    plain = plain.withColumn("plain", F.greatest(F.sum("net").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)), F.lit(0)))
+    log = math.log1p(rate)
+    last = grown.groupBy("customer_id", finance.month_start("txn_date").alias("month_start")).agg(
+        F.max(F.struct("txn_date", "balance")).alias("s")).withColumn(
+        "value", F.greatest("s.balance", F.lit(0.0)) * F.exp(F.unix_date("s.txn_date") * F.lit(-log)))
+    both = plain.join(last, ["customer_id", "month_start"])
+    changes = both.select("month_start", *[(F.col(c) - F.coalesce(F.lag(c).over(order), F.lit(0))).alias(c) for c in ("plain", "value")])
+    months = running_months(changes, calendar(daily, "txn_date"), ["plain", "value"])
+    interest = F.col("value") * F.exp((F.unix_date(F.last_day("month_start")) + 1) * F.lit(log))
+    months = months.select("month_start", F.col("plain").cast("long").alias("storage_plain"),
+                           F.greatest(interest, F.col("plain").cast("double")).alias("storage_with_interest"))
+    extra = F.try_divide((F.col("storage_with_interest") - F.col("storage_plain")) * 100, F.col("storage_plain"))
+    return months.withColumn("extra_pct", extra)
+
+
+def storage_projection(spark: SparkSession, root: str) -> DataFrame:
+    """Data storage to provide at each month end, without interest and with 6% a year on customers' balances."""
+    return storage_projection_frame(Tables(spark, root).bank_txns)
+
+
 # --- audit and history maintenance ------------------------------------------------
 
 TXN_COLUMNS = ["customer_id", "txn_date", "txn_type", "txn_amount"]
@@ -470,3 +530,18 @@ UNION ALL SELECT 'customer_nodes', 'not_null', count_if(customer_id IS NULL OR r
 UNION ALL SELECT 'customer_nodes', 'end_before_start', count_if(end_date < start_date) FROM n
 UNION ALL SELECT 'customer_nodes', 'node_range', count_if(node_id NOT BETWEEN 1 AND 5) FROM n
 UNION ALL SELECT 'customer_nodes', 'overlap', (SELECT CAST(coalesce(sum(copies), 0) AS BIGINT) FROM ov)"""
+
+NODE_UTILISATION_SQL = f"""WITH {_SIGNED_SQL},
+x AS (SELECT customer_id, txn_date AS day, signed, CAST(date_trunc('month', txn_date) AS DATE) AS month_start FROM t),
+ends AS (SELECT m.month_start, c.customer_id, last_day(m.month_start) AS day, sum(signed) AS balance
+         FROM (SELECT DISTINCT month_start FROM x) m JOIN x c ON c.day <= last_day(m.month_start) GROUP BY 1, 2),
+points AS (SELECT month_start, customer_id, day, 1 AS n, 0 AS balance, 0 AS holders FROM x
+           UNION ALL SELECT month_start, customer_id, day, 0, balance, 1 FROM ends),
+placed AS (SELECT p.*, n.region_id, n.node_id FROM points p LEFT JOIN (
+             SELECT d.customer_id, d.day, arg_max({{'region_id': region_id, 'node_id': node_id}}, start_date) AS s
+             FROM (SELECT DISTINCT customer_id, day FROM points) d JOIN customer_nodes c
+               ON c.customer_id = d.customer_id AND d.day BETWEEN c.start_date AND c.end_date GROUP BY 1, 2) f
+           ON f.customer_id = p.customer_id AND f.day = p.day, LATERAL (SELECT f.s.region_id AS region_id, f.s.node_id AS node_id) n)
+SELECT region_id, node_id, month_start, count(DISTINCT CASE WHEN n = 1 THEN customer_id END) AS customers, CAST(sum(n) AS BIGINT) AS transactions,
+       CAST(sum(balance) AS BIGINT) AS month_end_balance
+FROM placed GROUP BY 1, 2, 3"""

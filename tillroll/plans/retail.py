@@ -16,13 +16,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.numeric import ratio, scaled_to_double, sql_ratio
 from tillroll.operators import baskets, quality
 from tillroll.operators.metrics import line_amounts, percentiles, top_n, top_per_group
 from tillroll.operators.sketches import approx_distinct
+from tillroll.operators.trees import ancestors, flatten_tree
 from tillroll.sources import Tables, output_root, write_table
 from tillroll.sources.sinks import input_version
 
@@ -362,24 +363,49 @@ def product_reach_approx(spark: SparkSession, root: str) -> DataFrame:
 # --- catalogue tree -----------------------------------------------------------------
 
 def product_tree_frame(hierarchy: DataFrame, prices: DataFrame) -> DataFrame:
-    """Rebuild the flat catalogue from a Category > Segment > Style tree and style prices.
+    """Rebuild the flat catalogue from a tree of categories, segments and styles, and style prices.
 
-    ``hierarchy`` has ``id, parent_id, level_text, level_name``; ``prices``
-    has ``id`` (a style node), ``product_id`` and ``price``.  The tree has a
-    known depth of three, so one join per level replaces a recursive walk.
+    ``hierarchy`` has ``id, parent_id, level_text, level_name``, with any number of other levels between these;
+    ``prices`` has ``id`` (a style node), ``product_id`` and ``price``.
     The product name is ``<style> <segment> - <category>``.
     """
-    style = hierarchy.filter(F.col("level_name") == "Style").select(
-        F.col("id").alias("style_id"), F.col("parent_id").alias("segment_id"), F.col("level_text").alias("style_name"))
-    segment = hierarchy.filter(F.col("level_name") == "Segment").select(
-        F.col("id").alias("segment_id"), F.col("parent_id").alias("category_id"), F.col("level_text").alias("segment_name"))
-    category = hierarchy.filter(F.col("level_name") == "Category").select(
-        F.col("id").alias("category_id"), F.col("level_text").alias("category_name"))
-    tree = style.join(segment, "segment_id").join(category, "category_id")
-    return (prices.join(tree, prices["id"] == tree["style_id"])
-            .select("product_id", "price",
-                    F.concat_ws(" ", "style_name", F.concat_ws(" - ", "segment_name", "category_name")).alias("product_name"),
-                    "category_id", "segment_id", "style_id", "category_name", "segment_name", "style_name"))
+    paths = flatten_tree(hierarchy, "level_name", ["level_text"])
+
+    def node(level: str) -> Column:
+        return F.try_element_at(F.filter("path", lambda x: x["level_name"] == level), F.lit(-1))
+
+    tree = paths.select("id", node("Category").alias("c"), node("Segment").alias("s"), node("Style").alias("t")).filter(
+        "c is not null and s is not null and t is not null")
+    name = F.concat_ws(" ", "t.level_text", F.concat_ws(" - ", "s.level_text", "c.level_text"))
+    return prices.join(tree, "id").select(
+        "product_id", "price", name.alias("product_name"), F.col("c.id").alias("category_id"), F.col("s.id").alias("segment_id"),
+        F.col("t.id").alias("style_id"), F.col("c.level_text").alias("category_name"), F.col("s.level_text").alias("segment_name"),
+        F.col("t.level_text").alias("style_name"))
+
+
+def tree_sales_frame(lines: DataFrame, hierarchy: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Products, units and net revenue on or below every node of the product tree; and the nodes caught in a loop or below one."""
+    pairs, stray = ancestors(hierarchy)
+    depth = pairs.groupBy("id").agg((F.max("distance") + 1).alias("depth"))
+    catalogue = products.select("product_id", F.col("style_id").cast("long").alias("id")).distinct()
+    # In hundredths, so that discounts in percent stay whole numbers.
+    net = F.col("qty").cast("decimal(20,0)") * F.col("price") * (100 - F.coalesce("discount", F.lit(0)))
+    sold = lines.groupBy(F.col("prod_id").alias("product_id")).agg(F.sum("qty").alias("units"), F.sum(net).alias("net"))
+    on_node = catalogue.join(sold, "product_id", "left")
+    below = on_node.join(pairs, "id").groupBy(F.col("ancestor").alias("id")).agg(
+        F.count_distinct("product_id").alias("products"), F.sum("units").alias("units"), F.sum("net").alias("net"))
+    sales = hierarchy.join(depth, "id").join(below, "id", "left").select(
+        "id", "level_name", "level_text", F.col("depth").cast("int"), F.coalesce("products", F.lit(0)).cast("long").alias("products"),
+        F.coalesce("units", F.lit(0)).cast("long").alias("units"), (F.coalesce("net", F.lit(0)) / 100).cast("decimal(20,2)").alias("net_revenue"))
+    return sales, hierarchy.join(stray, "id", "left_semi")
+
+
+def tree_sales(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Sales of every node of the product tree; nodes whose parents form a loop go to ``product_tree_loops``."""
+    t = Tables(spark, root)
+    sales, stray = tree_sales_frame(t.basket_lines, t.product_hierarchy, t.product_details)
+    write_table(stray, out or output_root(spark), "product_tree_loops")
+    return sales
 
 
 # --- reference SQL ----------------------------------------------------------------------------
@@ -542,3 +568,15 @@ SELECT CAST(products AS BIGINT) AS basket_size, count(*) AS transactions,
        {sql_ratio('count(*)', '(SELECT count(*) FROM txns)', percent=True)} AS pct_of_transactions,
        CAST(sum(net_h) AS DOUBLE) / 100 AS net_revenue, {sql_ratio('sum(net_h)', 'count(*)', num_scale=2)} AS avg_net_revenue
 FROM txns GROUP BY products"""
+
+TREE_SALES_SQL = """WITH RECURSIVE h AS (SELECT * FROM product_hierarchy),
+down AS (SELECT id, 1 AS depth FROM h WHERE parent_id IS NULL OR parent_id NOT IN (SELECT id FROM h)
+         UNION ALL SELECT h.id, depth + 1 FROM h JOIN down ON h.parent_id = down.id),
+up AS (SELECT id, id AS ancestor FROM down UNION ALL SELECT up.id, h.parent_id FROM up JOIN h ON h.id = up.ancestor WHERE h.parent_id IN (SELECT id FROM h)),
+p AS (SELECT DISTINCT product_id, style_id FROM product_details),
+sold AS (SELECT prod_id, sum(qty) AS units, sum(CAST(qty AS HUGEINT) * price * (100 - coalesce(discount, 0))) AS net FROM basket_lines GROUP BY 1),
+below AS (SELECT up.ancestor AS id, count(DISTINCT product_id) AS products, sum(units) AS units, sum(net) AS net
+          FROM p JOIN up ON p.style_id = up.id LEFT JOIN sold ON sold.prod_id = p.product_id GROUP BY 1)
+SELECT h.id, level_name, level_text, depth, coalesce(products, 0) AS products, CAST(coalesce(units, 0) AS BIGINT) AS units,
+       CAST(coalesce(CAST(net AS DECIMAL(30, 0)), 0) / 100 AS DECIMAL(20, 2)) AS net_revenue
+FROM down JOIN h USING (id) LEFT JOIN below USING (id)"""

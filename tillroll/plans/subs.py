@@ -12,24 +12,29 @@ Plans: 0 trial, 1 basic monthly (9.90), 2 pro monthly (19.90),
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.numeric import ratio, sql_ratio
 from tillroll.operators import quality
+from tillroll.operators.billing import PLANS, billing_schedule
 from tillroll.operators.metrics import histogram, ordered_list
+from tillroll.operators.states import calendar, monthly_moves, running_months
 from tillroll.operators.temporal import state_as_of, time_to_event, transitions
 from tillroll.sources import Tables, output_root, write_table
 from tillroll.sources.sinks import input_version, new_version
 
 # Plan ids and names of the service.
 PLAN_NAMES = {0: "trial", 1: "basic monthly", 2: "pro monthly", 3: "pro annual", 4: "churn"}
-# Prices of the paying plans; an annual plan bought right after basic monthly is credited one basic month.
-MONTHLY_PRICES = {1: "9.90", 2: "19.90"}
-ANNUAL_PLAN, ANNUAL_PRICE, BASIC_PLAN, UPGRADE_CREDIT = 3, "199.00", 1, "9.90"
+# The paying plans: name, price, months between bills, whether the first bill always falls due, and the plan whose
+# price is credited when the new one follows it.
+PRICES = [(1, "basic monthly", Decimal("9.90"), 1, False, None), (2, "pro monthly", Decimal("19.90"), 1, False, None),
+          (3, "pro annual", Decimal("199.00"), 12, True, 1)]
+ANNUAL_PLAN, PAYING = 3, (1, 2, 3)
 TRIAL, CHURN = 0, 4
-YEAR_END = dt.date(2020, 12, 31)
+YEAR_END, LOG_END = dt.date(2020, 12, 31), dt.date(2021, 4, 30)
 
 ORDER = ["start_date", "plan_id"]
 COLUMNS = ["customer_id", "plan_id", "start_date"]
@@ -145,41 +150,22 @@ def downgrades(spark: SparkSession, root: str, year: int = 2020) -> DataFrame:
 PAYMENT_SCHEMA = "customer_id bigint, plan_id smallint, plan_name string, payment_date date, amount decimal(6,2), payment_order int"
 
 
+def price_table(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame(PRICES, PLANS)
+
+
 def payments_frame(changes: DataFrame, through: dt.date = YEAR_END) -> DataFrame:
     """Expand plan changes into dated, priced, numbered payments up to ``through``.
 
-    Monthly plans bill on their start date and then one month after the
-    previous payment, the day clamped to the month's length (so a plan
-    started on the 31st drifts: 31 Jan, 29 Feb, 29 Mar), while the date is
-    before the next change and not after ``through``.  The annual plan bills
+    After a short month, monthly bills keep its last day (31 Jan, 29 Feb, 29 Mar).  The annual plan bills
     once, less one basic month when bought straight after basic monthly.
-    Dates come from folding ``add_months`` over the previous payment with
-    ``aggregate``, so no row leaves the JVM.
     """
-    seq = _sequenced(changes.select(*COLUMNS).distinct().filter(F.col("start_date") <= F.lit(through)))
-    last_day = F.least(F.coalesce(F.date_sub("next_start", 1), F.lit(through)), F.lit(through))
-    seq = seq.withColumn("_last", last_day)
-    monthly_price = F.create_map(*[x for k, v in MONTHLY_PRICES.items() for x in (F.lit(k), F.lit(v).cast("decimal(6,2)"))])
-    n_months = F.floor(F.months_between("_last", "start_date")).cast("int") + 1
-    dates = F.aggregate(
-        F.sequence(F.lit(1), F.greatest(n_months, F.lit(1))),
-        F.array(F.col("start_date")),
-        lambda acc, _: F.concat(acc, F.array(F.add_months(F.element_at(acc, -1), 1))))
-    monthly = (seq.filter(F.col("plan_id").isin(*MONTHLY_PRICES))
-               .select("customer_id", "plan_id", F.explode(dates).alias("payment_date"), "_last")
-               .filter(F.col("payment_date") <= F.col("_last"))
-               .withColumn("amount", F.element_at(monthly_price, F.col("plan_id").cast("int"))))
-    annual = (seq.filter(F.col("plan_id") == ANNUAL_PLAN)
-              .select("customer_id", "plan_id", F.col("start_date").alias("payment_date"),
-                      F.when(F.col("prev_plan") == BASIC_PLAN,
-                             F.lit(ANNUAL_PRICE).cast("decimal(6,2)") - F.lit(UPGRADE_CREDIT).cast("decimal(6,2)"))
-                      .otherwise(F.lit(ANNUAL_PRICE).cast("decimal(6,2)")).alias("amount")))
-    paid = monthly.drop("_last").unionByName(annual)
-    w = Window.partitionBy("customer_id").orderBy("payment_date", "plan_id")
-    return paid.select(
-        F.col("customer_id").cast("bigint").alias("customer_id"), F.col("plan_id").cast("smallint").alias("plan_id"),
-        plan_name().alias("plan_name"), "payment_date", F.col("amount").cast("decimal(6,2)").alias("amount"),
-        F.row_number().over(w).cast("int").alias("payment_order"))
+    once = price_table(changes.sparkSession).withColumn("months", F.when(F.col("months") < 12, F.col("months")))
+    return _typed(billing_schedule(changes, once, through))
+
+
+def _typed(bills: DataFrame) -> DataFrame:
+    return bills.to(bills.sparkSession.createDataFrame([], PAYMENT_SCHEMA).schema)
 
 
 def payments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -187,12 +173,25 @@ def payments(spark: SparkSession, root: str, out: str | None = None) -> DataFram
 
     Payments with a NULL go to ``payments_2020_incomplete`` instead.
     """
-    frame = payments_frame(Tables(spark, root).plan_changes).to(spark.createDataFrame([], PAYMENT_SCHEMA).schema)
+    return _written(payments_frame(Tables(spark, root).plan_changes), out, "payments_2020")
+
+
+def _written(bills: DataFrame, out: str | None, name: str) -> DataFrame:
+    spark = bills.sparkSession
     out, version = out or output_root(spark), new_version()
-    missing = quality.any_null(frame.columns)
-    write_table(frame.filter(missing), out, "payments_2020_incomplete", version)
-    path = write_table(frame.filter(~missing), out, "payments_2020", version)
-    return spark.read.parquet(path)
+    missing = quality.any_null(bills.columns)
+    write_table(bills.filter(missing), out, name + "_incomplete", version)
+    return spark.read.parquet(write_table(bills.filter(~missing), out, name, version))
+
+
+def billing_run(spark: SparkSession, root: str, plans: DataFrame | None = None, through: dt.date = LOG_END, month_end: str = "anchor",
+                out: str | None = None) -> DataFrame:
+    """Bill the whole plan log with the prices of ``plans``, renewals included; write and return the payments.
+
+    ``month_end`` is explained at ``billing_schedule``.  Payments with a NULL go to ``payments_incomplete``.
+    """
+    plans = price_table(spark) if plans is None else plans
+    return _written(_typed(billing_schedule(Tables(spark, root).plan_changes, plans, through, month_end)), out, "payments")
 
 
 def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -221,6 +220,60 @@ def revenue_cohorts(spark: SparkSession, root: str) -> DataFrame:
                  F.sum("amount").cast("decimal(16,2)").alias("revenue")))
 
 
+# --- month by month -----------------------------------------------------------------------
+
+def _held(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Customers' moves between plans from month end to month end, and customers per plan at every month end."""
+    moves = monthly_moves(changes, "customer_id", ORDER, "plan_id")
+    step = {f"plan_{k}": F.col("keys") * ((F.col("after") == k).cast("int") - F.coalesce((F.col("before") == k).cast("int"), F.lit(0)))
+            for k in PLAN_NAMES}
+    return moves, running_months(moves.select("month_start", *[c.alias(n) for n, c in step.items()]), calendar(changes, "start_date"), list(step))
+
+
+def _pct(part: str, whole: str) -> Column:
+    return F.try_divide(F.col(part) * F.lit(100.0), F.col(whole))
+
+
+def monthly_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Per month: plan mix at its end, churn of the customers who paid before it, conversion of its trials."""
+    changes = _changes(Tables(spark, root))
+    moves, held = _held(changes)
+    churned = moves.filter(F.col("before").isin(*PAYING) & (F.col("after") == CHURN)).groupBy("month_start").agg(F.sum("keys").alias("churned"))
+    second = F.lead("plan_id").over(Window.partitionBy("customer_id").orderBy(*ORDER))
+    first = _sequenced(changes).withColumn("_second", second).filter((F.col("step") == 1) & (F.col("plan_id") == TRIAL))
+    trials = first.groupBy(F.trunc("start_date", "month").alias("month_start")).agg(
+        F.count("*").alias("trials"), F.count_if(F.col("_second").isin(*PAYING)).alias("converted"))
+    paying = F.col("plan_1") + F.col("plan_2") + F.col("plan_3")
+    months = held.withColumn("paying_before", F.coalesce(F.lag(paying).over(Window.orderBy("month_start")), F.lit(0)))
+    months = months.join(churned, "month_start", "left").join(trials, "month_start", "left").fillna(0, ["churned", "trials", "converted"])
+    return months.select("month_start", F.col("plan_0").alias("on_trial"), F.col("plan_1").alias("on_basic"), F.col("plan_2").alias("on_pro"),
+                         F.col("plan_3").alias("on_annual"), "paying_before", "churned", _pct("churned", "paying_before").alias("churn_pct"),
+                         "trials", "converted", _pct("converted", "trials").alias("conversion_pct"))
+
+
+def revenue_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly recurring revenue: what it was, what was won, expanded, reduced and lost, and what it became.
+
+    An annual plan counts with a twelfth of its price.
+    """
+    moves, held = _held(_changes(Tables(spark, root)))
+    value = {k: float(price) / months for k, _, price, months, _, _ in PRICES}
+
+    def worth(plan: str) -> Column:
+        return sum((F.when(F.col(plan) == k, v).otherwise(0.0) for k, v in value.items()), F.lit(0.0))
+
+    was, now = worth("before"), worth("after")
+    rise, fall = F.col("keys") * (now - was), F.col("keys") * (was - now)
+    changed = moves.groupBy("month_start").agg(
+        F.sum(F.when((was == 0) & (now > 0), rise).otherwise(0.0)).alias("won"), F.sum(F.when((was > 0) & (now > was), rise).otherwise(0.0)).alias("expanded"),
+        F.sum(F.when((now > 0) & (now < was), fall).otherwise(0.0)).alias("reduced"), F.sum(F.when((now == 0) & (was > 0), fall).otherwise(0.0)).alias("lost"))
+    closing = sum((F.col(f"plan_{k}") * v for k, v in value.items()), F.lit(0.0))
+    months = held.withColumn("closing", closing).withColumn("customers", F.col("plan_1") + F.col("plan_2") + F.col("plan_3"))
+    months = months.withColumn("opening", F.coalesce(F.lag("closing").over(Window.orderBy("month_start")), F.lit(0.0)))
+    return months.join(changed, "month_start", "left").fillna(0.0, ["won", "expanded", "reduced", "lost"]).select(
+        "month_start", "opening", "won", "expanded", "reduced", "lost", "closing", "customers")
+
+
 # --- audit ----------------------------------------------------------------------------
 
 AUDIT_RULES = ["not_null", "unknown_plan", quality.REPEATED, "same_day", "first_not_trial", "after_churn"]
@@ -371,3 +424,39 @@ SELECT cohort_month, CAST(date_diff('month', cohort_month, CAST(date_trunc('mont
          AS month_number,
        count(DISTINCT customer_id) AS paying_customers, CAST(sum(amount) AS DECIMAL(16, 2)) AS revenue
 FROM payments JOIN cohorts USING (customer_id) GROUP BY 1, 2"""
+
+# A customer's plan at the end of month m is that of the last row up to then; month 0 ends before the first row.
+_MONTHS_SQL = """c AS (SELECT DISTINCT customer_id, plan_id, start_date FROM plan_changes),
+m AS (SELECT CAST(unnest(generate_series(date_trunc('month', min(start_date)), max(start_date), INTERVAL 1 MONTH)) AS DATE) AS month_start FROM c),
+held AS (SELECT m.month_start, c.customer_id,
+              arg_max(plan_id, (start_date, plan_id)) FILTER (WHERE start_date < m.month_start) AS was,
+              arg_max(plan_id, (start_date, plan_id)) AS now
+       FROM m JOIN c ON c.start_date <= last_day(m.month_start) GROUP BY ALL)"""
+
+MONTHLY_METRICS_SQL = f"""WITH {_MONTHS_SQL},
+mix AS (SELECT month_start, count_if(now = 0) AS on_trial, count_if(now = 1) AS on_basic, count_if(now = 2) AS on_pro, count_if(now = 3) AS on_annual,
+               count_if(coalesce(was, 0) IN (1, 2, 3)) AS paying_before, count_if(coalesce(was, 0) IN (1, 2, 3) AND now = 4) AS churned FROM held GROUP BY 1),
+s AS (SELECT *, row_number() OVER w AS step, lead(plan_id) OVER w AS next FROM c WINDOW w AS (PARTITION BY customer_id ORDER BY start_date, plan_id)),
+t AS (SELECT CAST(date_trunc('month', start_date) AS DATE) AS month_start, count(*) AS trials, count_if(next IN (1, 2, 3)) AS converted
+      FROM s WHERE step = 1 AND plan_id = 0 GROUP BY 1)
+SELECT mix.*, 100.0::DOUBLE * churned / nullif(paying_before, 0) AS churn_pct, coalesce(trials, 0) AS trials, coalesce(converted, 0) AS converted,
+       100.0::DOUBLE * converted / nullif(trials, 0) AS conversion_pct
+FROM mix LEFT JOIN t USING (month_start)"""
+
+REVENUE_BRIDGE_SQL = f"""WITH {_MONTHS_SQL},
+v AS (SELECT month_start, CASE was WHEN 1 THEN 9.9::DOUBLE WHEN 2 THEN 19.9 WHEN 3 THEN 199.0 / 12 ELSE 0 END AS a,
+             CASE now WHEN 1 THEN 9.9::DOUBLE WHEN 2 THEN 19.9 WHEN 3 THEN 199.0 / 12 ELSE 0 END AS b FROM held)
+SELECT month_start, sum(a) AS opening, sum(CASE WHEN a = 0 THEN b ELSE 0 END) AS won, sum(CASE WHEN a > 0 AND b > a THEN b - a ELSE 0 END) AS expanded,
+       sum(CASE WHEN b > 0 AND b < a THEN a - b ELSE 0 END) AS reduced, sum(CASE WHEN b = 0 THEN a ELSE 0 END) AS lost, sum(b) AS closing,
+       count_if(b > 0) AS customers
+FROM v GROUP BY 1"""
+
+BILLING_RUN_SQL = f"""WITH c AS (SELECT DISTINCT customer_id, plan_id, start_date FROM plan_changes WHERE start_date <= DATE '2021-04-30'),
+s AS (SELECT *, lag(plan_id) OVER w AS prev_plan, least(coalesce(lead(start_date) OVER w - 1, DATE '2021-04-30'), DATE '2021-04-30') AS last_day
+      FROM c WINDOW w AS (PARTITION BY customer_id ORDER BY start_date, plan_id)),
+k AS (SELECT *, unnest(range(0, 400)) AS k FROM s WHERE plan_id IN (1, 2, 3)),
+d AS (SELECT *, CAST(start_date + to_months(CAST(k * CASE plan_id WHEN 3 THEN 12 ELSE 1 END AS INTEGER)) AS DATE) AS payment_date FROM k)
+SELECT customer_id, plan_id, {_PLAN_NAME_SQL} AS plan_name, payment_date,
+       CAST(CASE plan_id WHEN 1 THEN 9.90 WHEN 2 THEN 19.90 ELSE 199.00 - CASE WHEN k = 0 AND prev_plan = 1 THEN 9.90 ELSE 0 END END AS DECIMAL(6, 2)) AS amount,
+       CAST(row_number() OVER (PARTITION BY customer_id ORDER BY payment_date, plan_id) AS INTEGER) AS payment_order
+FROM d WHERE payment_date <= last_day OR plan_id = 3 AND k = 0"""

@@ -66,6 +66,11 @@ def clean(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def weekdays(spark: SparkSession, root: str) -> DataFrame:
+    """The weekdays on which the feed's dates fall."""
+    return _clean(Tables(spark, root)).select(F.date_format("week_date", "EEEE").alias("day_of_week")).distinct()
+
+
 def missing_weeks(spark: SparkSession, root: str) -> DataFrame:
     """Week numbers 1 to 53 that occur in no year."""
     missing = missing_values(_clean(Tables(spark, root)), "week_number", 1, 53)
@@ -328,3 +333,5 @@ SELECT fit.region, b1 AS slope_per_week, coalesce(post.n, 0) * b0 + b1 * coalesc
        100 * (coalesce(post.actual, 0) - (coalesce(post.n, 0) * b0 + b1 * coalesce(post.sx, 0)))
          / (coalesce(post.n, 0) * b0 + b1 * coalesce(post.sx, 0)) AS gap_pct
 FROM fit LEFT JOIN post USING (region)"""
+
+WEEKDAYS_SQL = """SELECT DISTINCT dayname(d) AS day_of_week FROM (SELECT try_strptime(week_date, '%d/%m/%y') AS d FROM weekly_sales) WHERE d IS NOT NULL"""

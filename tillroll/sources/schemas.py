@@ -27,6 +27,7 @@ SCHEMAS = {
     "product_details": _struct(("product_id", _S), ("price", _I), ("product_name", _S),
                                ("category_id", _I), ("segment_id", _I), ("style_id", _I),
                                ("category_name", _S), ("segment_name", _S), ("style_name", _S)),
+    "product_hierarchy": _struct(("id", _L), ("parent_id", _L), ("level_text", _S), ("level_name", _S)),
     # web
     "clickstream": _struct(("visit_id", _S), ("cookie_id", _S), ("page_id", _I), ("event_type", _I),
                            ("sequence_number", _I), ("event_time", _TS)),
@@ -50,6 +51,9 @@ SCHEMAS = {
     "runner_orders": _struct(("order_id", _L), ("runner_id", _L), ("pickup_time", _S), ("distance", _S),
                              ("duration", _S), ("cancellation", _S)),
     "runner_ratings": _struct(("rating_id", _L), ("order_id", _L), ("rating", T.ShortType()), ("rated_at", T.TimestampNTZType())),
+    "runners": _struct(("runner_id", _L), ("registration_date", _D)),
+    # loyalty
+    "point_rules": _struct(("rule_id", _L), ("category", _S), ("first_days", _I), ("multiplier", _I), ("start_date", _D), ("end_date", _D)),
     # order tables used by the restaurant loyalty queries
     "orders": _struct(("o_orderkey", _L), ("o_custkey", _L), ("o_orderstatus", _S), ("o_totalprice", _DBL),
                       ("o_orderdate", _TS), ("o_orderpriority", _S)),
