@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.text import NULL_TOKENS, decode, id_list, leading_int, leading_number, null_if_token
 
-ROW_ID_SPAN = 1 << 20
+#: One row per bucket is broadcast.  A prime, so that keys with a common factor spread too.
+ROW_ID_BUCKETS = 4093
 
 
 def normalize_nulls(df: DataFrame, cols: Sequence[str], tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
@@ -64,26 +65,16 @@ def repair_timestamps(df: DataFrame, col: str, where: Column, shift: str, flag:
     return out if flag else out.drop(mark)
 
 
-def zigzag(col: Column) -> Column:
-    """Distinct non-negative numbers for all integers: 0, -1, 1, -2, 2 ... map to 0, 1, 2, 3, 4 ..."""
-    return F.when(col >= 0, col * 2).otherwise(-col * 2 - 1)
-
-
 def add_row_id(df: DataFrame, within: str, order: Sequence[Column | str], out: str = "row_id") -> DataFrame:
-    """Give every row a distinct, repeatable positive id without a global ordering.
+    """Number all rows from 1, the same way on every run and without a global ordering.
 
-    The id is ``zigzag(within) * 2**20`` plus the row's position (from 1) in
-    its ``within`` group by ``order``; rows equal in ``order`` are
-    interchangeable, so the multiset of ids per row content is the same on
-    every run.  Positions from 2**20 on get ids over 2**62, where key and
-    position are paired by squares.  A key too large for its range stops the query.
+    Rows are dealt to buckets by the whole number ``within``, modulo ``ROW_ID_BUCKETS``, and numbered in each by ``within`` and
+    ``order``; a bucket starts where the one before it ends.  Rows equal in all of these are interchangeable.  The
+    input is read twice, the first time to count the buckets.
     """
-    w = Window.partitionBy(within).orderBy(*order)
-    keyed = df.withColumn("_key", zigzag(F.col(within).cast("long"))).withColumn("_n", F.row_number().over(w).cast("long"))
-    key, n = F.col("_key"), F.col("_n")
-    near = key * ROW_ID_SPAN + n
-    far = F.lit(1 << 62) + F.when(key >= n, key * key + key + n).otherwise(n * n + key)
-    fits = F.when(n < ROW_ID_SPAN, key < (1 << 42)).otherwise(key < (1 << 31))
-    too_large = F.raise_error(F.lit(f"{within} is too large for a row id")).cast("long")
-    row_id = F.when(key.isNull(), F.lit(None).cast("long")).when(~fits, too_large).when(n < ROW_ID_SPAN, near).otherwise(far)
-    return keyed.withColumn(out, row_id).drop("_key", "_n")
+    bucket = F.coalesce(F.pmod(F.col(within).cast("long"), F.lit(ROW_ID_BUCKETS)), F.lit(0)).cast("int")
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = df.groupBy(bucket.alias("_bucket")).agg(F.count("*").alias("_rows")).select(
+        "_bucket", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
+    numbered = df.withColumn("_bucket", bucket).withColumn("_n", F.row_number().over(Window.partitionBy("_bucket").orderBy(within, *order)))
+    return numbered.join(F.broadcast(starts), "_bucket").withColumn(out, F.col("_start") + F.col("_n")).drop("_bucket", "_n", "_start")

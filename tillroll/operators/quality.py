@@ -11,10 +11,14 @@ the distinct rows with windows per key.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.sources.sinks import write_table
+
 REPEATED = "repeated_row"
 
 
@@ -65,9 +69,65 @@ def clean_rows(flagged: DataFrame, columns: Sequence[str], ignore: Sequence[str]
     return flagged.filter(F.size(remaining) == 0).select(*columns)
 
 
-def quarantined_rows(flagged: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Distinct rows breaking any rule, with ``copies`` and the ``broken`` rule names."""
-    return flagged.filter(F.size("broken") > 0).select(*columns, "copies", "broken")
+def quarantined_rows(flagged: DataFrame, columns: Sequence[str], ignore: Sequence[str] = (REPEATED,)) -> DataFrame:
+    """Distinct rows breaking a rule that is not in ``ignore``, with ``copies`` and all ``broken`` rule names.
+
+    With the same ``ignore``, every distinct row is either here or among ``clean_rows``.
+    """
+    return flagged.filter(F.exists("broken", lambda x: ~x.isin(*ignore))).select(*columns, "copies", "broken")
+
+
+def with_references(grouped: DataFrame, references: Mapping[str, tuple[str, DataFrame, str]]) -> tuple[DataFrame, dict[str, Column], list[str]]:
+    """Look up ``{rule: (column, other table, its key)}``.
+
+    Returns the rows with a marker per rule, a predicate per rule that holds for values the other table lacks, and the markers' names.
+    """
+    broken = {}
+    for rule, (column, other, key) in references.items():
+        known = other.select(F.col(key).alias(f"_{rule}")).filter(F.col(f"_{rule}").isNotNull()).distinct()
+        grouped = grouped.join(known, F.col(column) == F.col(f"_{rule}"), "left")
+        broken[rule] = F.col(column).isNotNull() & F.col(f"_{rule}").isNull()
+    return grouped, broken, [f"_{rule}" for rule in references]
+
+
+@dataclass(frozen=True)
+class TableRules:
+    """What must hold for the rows of a table.
+
+    ``rules`` are predicates that are true for a row that breaks them, ``references`` are values that another table must
+    have, as ``{rule: (column, other table, its key)}``.  ``report`` lists the rules to count, in order.  Rows that
+    break only rules in ``tolerated`` are clean.
+    """
+
+    name: str
+    rows: DataFrame
+    rules: Mapping[str, Column]
+    report: Sequence[str]
+    references: Mapping[str, tuple[str, DataFrame, str]] = field(default_factory=dict)
+    tolerated: Sequence[str] = (REPEATED,)
+
+    def flagged(self) -> DataFrame:
+        """The distinct rows with their ``copies`` and the rules they break."""
+        grouped, missing, markers = with_references(group_copies(self.rows), self.references)
+        return flag_rules(grouped, {**self.rules, **missing}).drop(*markers)
+
+
+def write_audited(flagged: DataFrame, columns: Sequence[str], out: str, name: str, version: str, tolerated: Sequence[str] = (REPEATED,),
+                  clean_name: str | None = None) -> DataFrame:
+    """Write ``<name>_audit``, ``<name>_clean`` and ``<name>_quarantine``; return the audited rows as written."""
+    stored = flagged.sparkSession.read.parquet(write_table(flagged, out, f"{name}_audit", version))
+    write_table(clean_rows(stored, columns, tolerated), out, clean_name or f"{name}_clean", version)
+    write_table(quarantined_rows(stored, columns, tolerated), out, f"{name}_quarantine", version)
+    return stored
+
+
+def audit_tables(tables: Sequence[TableRules], out: str, version: str) -> DataFrame:
+    """``table_name, rule, violations`` of several tables; each is grouped once, and written clean and quarantined."""
+    counts = []
+    for t in tables:
+        stored = write_audited(t.flagged(), t.rows.columns, out, t.name, version, t.tolerated)
+        counts.append(violation_counts(stored, t.report).select(F.lit(t.name).alias("table_name"), "rule", "violations"))
+    return reduce(DataFrame.unionByName, counts)
 
 
 def audit_sequence(df: DataFrame, key: str, time: str, arrival: str | None = None) -> DataFrame:

@@ -7,20 +7,20 @@ durations, cancellation, wrong-year pickups repaired).  Delivered orders are
 the clean runs without a cancellation.  Repeated raw lines are separate
 pizzas and are never de-duplicated.
 
-The menu (pizza names, recipes, topping names) is a fixed lookup, held as
-literal maps so labels and ingredient lists are computed with array
-functions inside each row, without a join.
+The standard menu (pizza names, recipes, topping names) is a fixed lookup.
+Ingredient queries also take a menu of their own, as a table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.numeric import ratio, sql_ratio, unscaled
 from tillroll.functions.text import parse_timestamp_ntz
-from tillroll.operators.cleaning import (add_row_id, normalize_nulls, parse_id_lists, parse_measures,
+from tillroll.operators.cleaning import (ROW_ID_BUCKETS, add_row_id, normalize_nulls, parse_id_lists, parse_measures,
                                         repair_timestamps)
+from tillroll.operators.recipes import apply_modifiers
 from tillroll.sources import Tables, output_root, write_table
 from tillroll.sources.sinks import input_version
 
@@ -33,7 +33,6 @@ TOPPING_NAMES = {1: "Ham", 2: "Salami", 3: "Chorizo", 4: "Mozzarella", 5: "Tomat
 PRICE_MEAT_LOVERS, PRICE_OTHER, PRICE_EXTRA = 12, 10, 1
 RUNNER_PAY_CENTS_PER_KM = 30
 
-LINE_ID_SPAN = 1 << 20   # line ids are order_id * LINE_ID_SPAN + position within the order
 MICROS_PER_MINUTE = 60_000_000
 DISTANCE_SCALE = 6       # distances are summed as whole millionths of a kilometre
 
@@ -42,10 +41,6 @@ def _lit_map(d: dict) -> Column:
     return F.create_map(*[x for k, v in d.items() for x in (F.lit(k), F.lit(v))])
 
 
-def _recipe_map() -> Column:
-    return F.create_map(*[x for k, v in RECIPES.items() for x in (F.lit(k), F.array(*[F.lit(i) for i in v]))])
-
-
 def _names(ids: Column) -> Column:
     """Topping ids to names, unknown ids dropped."""
     names = _lit_map(TOPPING_NAMES)
@@ -59,19 +54,19 @@ def _pizza_name() -> Column:
 
 # --- cleaning ----------------------------------------------------------------------------
 
-def clean_orders_frame(raw: DataFrame) -> DataFrame:
-    """Typed order lines with topping id lists and a stable ``row_id``.
+LINE_COLUMNS = ["order_id", "customer_id", "pizza_id", "exclusions", "extras", "order_time"]
 
-    ``row_id`` comes from ``operators.cleaning.add_row_id`` within each
-    order, lines ordered by all their raw columns, so identical lines are
-    interchangeable and no global ordering is needed.
-    """
-    typed = (raw.filter(F.col("order_id").isNotNull())
-             .withColumn("_ex_text", F.col("exclusions")).withColumn("_extra_text", F.col("extras"))
-             .transform(lambda df: parse_id_lists(df, ["exclusions", "extras"])))
-    order = ["customer_id", "pizza_id", "order_time", "_ex_text", "_extra_text"]
-    return add_row_id(typed, "order_id", order).select(
-        "row_id", "order_id", "customer_id", "pizza_id", "exclusions", "extras", "order_time")
+
+def typed_lines(raw: DataFrame) -> DataFrame:
+    """Order lines with topping id lists; lines without an order id drop out."""
+    return parse_id_lists(raw.filter(F.col("order_id").isNotNull()), ["exclusions", "extras"]).select(*LINE_COLUMNS)
+
+
+def clean_orders_frame(raw: DataFrame) -> DataFrame:
+    """The typed lines with a ``row_id``, the same on every run; equal lines are interchangeable."""
+    kept = raw.filter(F.col("order_id").isNotNull()).select(*LINE_COLUMNS)
+    numbered = add_row_id(kept, "order_id", ["customer_id", "pizza_id", "order_time", "exclusions", "extras"])
+    return parse_id_lists(numbered, ["exclusions", "extras"]).select("row_id", *LINE_COLUMNS)
 
 
 def clean_runs_frame(raw_runs: DataFrame, raw_orders: DataFrame) -> DataFrame:
@@ -99,7 +94,7 @@ RUN_COLUMNS = ["order_id", "runner_id", "pickup_time", "distance_km", "duration_
 
 
 def _orders(t: Tables) -> DataFrame:
-    return clean_orders_frame(t.pizza_orders)
+    return typed_lines(t.pizza_orders)
 
 
 def _runs(t: Tables) -> DataFrame:
@@ -333,41 +328,32 @@ def order_labels_frame(lines: DataFrame) -> DataFrame:
 
 def order_labels(spark: SparkSession, root: str) -> DataFrame:
     """A readable label for every ordered pizza."""
-    return order_labels_frame(_orders(Tables(spark, root)))
+    return order_labels_frame(clean_orders_frame(Tables(spark, root).pizza_orders))
 
 
-def ingredients(lines: DataFrame) -> Column:
-    """The line's ingredient ids as a multiset: recipe minus exclusions, plus every known extra.
+def _with_ingredients(lines: DataFrame, menu: DataFrame | None) -> DataFrame:
+    """Lines of the menu's pizzas with ``pizza_name`` and ``parts``, the toppings on them and how often."""
+    menu = menu_frame(lines.sparkSession) if menu is None else menu
+    pizzas = menu.select("pizza_id", "pizza_name").distinct()
+    base = menu.select("pizza_id", "topping_id", F.lit(1).alias("quantity"))
+    return apply_modifiers(lines.join(pizzas, "pizza_id"), base, "pizza_id", "topping_id", "exclusions", "extras")
 
-    ``array_except`` would drop repeated extras, so the recipe is filtered
-    and the extras are concatenated instead.
-    """
-    recipe = F.coalesce(F.element_at(_recipe_map(), F.col("pizza_id").cast("int")), F.array().cast("array<int>"))
-    excluded = F.coalesce(F.col("exclusions"), F.array().cast("array<int>"))
-    kept = F.filter(recipe, lambda i: ~F.array_contains(excluded, i))
-    known = _lit_map(TOPPING_NAMES)
-    extras = F.filter(F.coalesce(F.col("extras"), F.array().cast("array<int>")),
-                      lambda i: F.element_at(known, i).isNotNull())
-    return F.concat(kept, extras)
 
-
-def ingredient_lists(spark: SparkSession, root: str) -> DataFrame:
+def ingredient_lists(spark: SparkSession, root: str, menu: DataFrame | None = None) -> DataFrame:
     """Full ingredient list of every ordered pizza, doubled toppings marked ``2x``."""
-    lines = _orders(Tables(spark, root)).filter(F.col("pizza_id").isin(*PIZZA_NAMES))
-    names = _names(ingredients(lines))
-    counted = F.transform(F.array_sort(F.array_distinct(names)), lambda n: F.struct(
-        n.alias("name"), F.size(F.filter(names, lambda m: m == n)).alias("k")))
+    lines = _with_ingredients(clean_orders_frame(Tables(spark, root).pizza_orders), menu)
+    named = F.transform("parts", lambda x: F.struct(F.element_at(_lit_map(TOPPING_NAMES), x["part"]).alias("name"), x["quantity"].alias("k")))
+    counted = F.array_sort(F.filter(named, lambda x: x["name"].isNotNull()))
     text = F.transform(counted, lambda s: F.when(s["k"] > 1, F.concat(s["k"].cast("string"), F.lit("x"), s["name"]))
                        .otherwise(s["name"]))
-    return lines.select("row_id", "order_id",
-                        F.concat(_pizza_name(), F.lit(": "), F.array_join(text, ", ")).alias("ingredient_list"))
+    return lines.select("row_id", "order_id", F.concat("pizza_name", F.lit(": "), F.array_join(text, ", ")).alias("ingredient_list"))
 
 
-def ingredient_usage(spark: SparkSession, root: str) -> DataFrame:
+def ingredient_usage(spark: SparkSession, root: str, menu: DataFrame | None = None) -> DataFrame:
     """Total quantity of each topping over all delivered pizzas."""
-    lines = _delivered_lines(Tables(spark, root)).filter(F.col("pizza_id").isin(*PIZZA_NAMES))
-    return (lines.select(F.explode(_names(ingredients(lines))).alias("topping_name"))
-            .groupBy("topping_name").agg(F.count(F.lit(1)).alias("total_quantity")))
+    lines = _with_ingredients(_delivered_lines(Tables(spark, root)), menu)
+    used = lines.select(F.inline("parts")).groupBy("part").agg(F.sum("quantity").alias("total_quantity"))
+    return used.select(F.element_at(_lit_map(TOPPING_NAMES), F.col("part")).alias("topping_name"), "total_quantity").filter("topping_name is not null")
 
 
 def revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -410,44 +396,67 @@ def extended_menu(menu: DataFrame, new_items: DataFrame, lines: DataFrame) -> Da
                     F.coalesce("lines_ordered", F.lit(0)).alias("lines_ordered")))
 
 
-def runner_signups_frame(register: DataFrame) -> DataFrame:
-    """Runner sign-ups per week (weeks start on Monday) from a register of ``runner_id, registration_date``."""
+def runner_signups(spark: SparkSession, root: str) -> DataFrame:
+    """Runner sign-ups per week (weeks start on Monday), from the runner register."""
+    register = Tables(spark, root).runners.filter(F.col("registration_date").isNotNull())
     return (register.groupBy(F.date_trunc("week", F.col("registration_date")).cast("date").alias("week_start"))
             .agg(F.count_distinct("runner_id").alias("runners_signed_up")))
 
 
+def payroll_frame(delivered: DataFrame, register: DataFrame) -> DataFrame:
+    """Monthly deliveries, kilometres and pay per runner; a delivery entered twice counts once."""
+    once = delivered.groupBy("runner_id", "order_id").agg(F.max("pickup_time").alias("picked"), F.max("distance_km").alias("km"))
+    monthly = once.groupBy("runner_id", F.trunc("picked", "month").alias("month_start")).agg(
+        F.count("*").alias("deliveries"), F.coalesce(F.sum("km"), F.lit(0.0)).alias("distance_km"))
+    known = register.select(F.col("runner_id").alias("_known")).distinct()
+    return monthly.join(known, F.col("runner_id") == F.col("_known"), "left").select(
+        "runner_id", "month_start", "deliveries", "distance_km", (F.col("distance_km") * RUNNER_PAY_CENTS_PER_KM / 100).alias("pay"),
+        F.col("_known").isNotNull().alias("registered"))
+
+
+def runner_payroll(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the payroll and, as ``unregistered_runners``, who delivers without being in the register."""
+    t, out = Tables(spark, root), out or output_root(spark)
+    written = spark.read.parquet(write_table(payroll_frame(_delivered(t), t.runners), out, "runner_payroll"))
+    missing = written.filter("runner_id is not null and not registered").groupBy("runner_id").agg(F.sum("deliveries").alias("deliveries"))
+    write_table(missing, out, "unregistered_runners")
+    return written
+
+
 RATING_SCHEMA = "rating_id bigint, order_id bigint, rating smallint, rated_at timestamp_ntz"
 
 
 def load_ratings(ratings: DataFrame, delivered: DataFrame, out: str, version: str) -> DataFrame:
     """Check hand-entered runner ratings, write the accepted ones, and report them.
 
-    ``ratings`` has ``order_id, rating, rated_at``.  A rating is accepted
-    when all fields are present, the rating is 1 to 5, the order was
-    delivered, and it is the only rating of its order.  Accepted ratings get
-    ``rating_id`` = order id (unique by the last rule); rejected rows go to
-    ``runner_ratings_rejected`` with their reasons.  Returns the accepted
-    ratings joined to the delivery (runner, distance, duration).
+    ``ratings`` has ``rating_id, order_id, rating, rated_at``.  A rating is accepted when all fields are there, it is 1 to 5, the
+    order was delivered, and no such rating of the order was entered before.  The others go to
+    ``runner_ratings_rejected`` with the reasons.  Returns the accepted ones with the delivery's runner, distance and duration.
     """
     spark = ratings.sparkSession
-    per_order = Window.partitionBy("order_id")
     run = F.min(F.struct("runner_id", "distance_km", "duration_minutes")).alias("run")
     delivered = delivered.groupBy("order_id").agg(run).select("order_id", "run.*")
-    checked = (ratings.withColumn("_n", F.count(F.lit(1)).over(per_order))
+    valid = F.coalesce(F.col("rating").between(1, 5) & F.col("rated_at").isNotNull(), F.lit(False))
+    first = ratings.filter(valid).groupBy("order_id").agg(F.min("rating_id").alias("_first"))
+    checked = (ratings.join(first, "order_id", "left")
                .join(delivered.select("order_id", F.lit(True).alias("_delivered")), "order_id", "left"))
     reasons = F.filter(F.array(
         F.when(F.col("order_id").isNull() | F.col("rating").isNull() | F.col("rated_at").isNull(), F.lit("not_null")),
         F.when(~F.col("rating").between(1, 5), F.lit("rating_range")),
-        F.when(F.col("_delivered").isNull(), F.lit("not_delivered")),
-        F.when(F.col("_n") > 1, F.lit("one_per_order"))), lambda x: x.isNotNull())
-    checked = checked.withColumn("reasons", reasons)
-    accepted = checked.filter(F.size("reasons") == 0).select(
-        F.col("order_id").alias("rating_id"), "order_id", F.col("rating").cast("smallint").alias("rating"),
-        F.col("rated_at").cast("timestamp_ntz").alias("rated_at"))
-    path = write_table(accepted.to(spark.createDataFrame([], RATING_SCHEMA).schema), out, "runner_ratings", version)
-    write_table(checked.filter(F.size("reasons") > 0).drop("_delivered", "_n"), out, "runner_ratings_rejected", version)
-    stored = spark.read.parquet(path)
-    return stored.join(delivered.select("order_id", "runner_id", "distance_km", "duration_minutes"), "order_id")
+        F.when(F.col("order_id").isNotNull() & F.col("_delivered").isNull(), F.lit("not_delivered")),
+        F.when(valid & (F.col("rating_id") > F.col("_first")), F.lit("rated_before"))), lambda x: x.isNotNull())
+    columns = ["rating_id", "order_id", "rating", "rated_at"]
+    stored = spark.read.parquet(write_table(checked.select(*columns, reasons.alias("reasons")), out, "runner_ratings_checked", version))
+    accepted = stored.filter(F.size("reasons") == 0).select(*columns).to(spark.createDataFrame([], RATING_SCHEMA).schema)
+    path = write_table(accepted, out, "runner_ratings", version)
+    write_table(stored.filter(F.size("reasons") > 0), out, "runner_ratings_rejected", version)
+    return spark.read.parquet(path).join(delivered, "order_id")
+
+
+def ratings_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load the ratings that staff typed in after deliveries."""
+    t = Tables(spark, root)
+    return load_ratings(t.runner_ratings, _delivered(t), out or output_root(spark), "ratings-" + input_version(spark, root))
 
 
 # --- reference SQL ----------------------------------------------------------------------------
@@ -472,8 +481,8 @@ _PIZZA_NAME_SQL = "CASE pizza_id WHEN 1 THEN 'Meat Lovers' WHEN 2 THEN 'Vegetari
 _RECIPE_SQL = "CASE pizza_id WHEN 1 THEN [1, 2, 3, 4, 5, 6] WHEN 2 THEN [4, 5, 6, 7, 8, 9, 10, 11] ELSE [] END"
 
 _CLEAN_SQL = f"""c AS (
-  SELECT CASE WHEN order_id >= 0 THEN order_id * 2 ELSE -order_id * 2 - 1 END * {LINE_ID_SPAN} + row_number() OVER (
-           PARTITION BY order_id ORDER BY customer_id NULLS FIRST, pizza_id NULLS FIRST, order_time NULLS FIRST,
+  SELECT row_number() OVER (
+           ORDER BY (order_id % {ROW_ID_BUCKETS} + {ROW_ID_BUCKETS}) % {ROW_ID_BUCKETS}, order_id, customer_id NULLS FIRST, pizza_id NULLS FIRST, order_time NULLS FIRST,
            exclusions NULLS FIRST, extras NULLS FIRST) AS row_id,
          order_id, customer_id, pizza_id, {_list_sql('exclusions')} AS exclusions, {_list_sql('extras')} AS extras,
          order_time
@@ -624,3 +633,12 @@ SELECT CAST(sum(CASE WHEN pizza_id = 1 THEN 12 ELSE 10 END) AS BIGINT) AS base_r
        {sql_ratio('sum(CASE WHEN pizza_id = 1 THEN 12 ELSE 10 END) * 100000000 - max(pay.units)', '1', 2, num_scale=8)}
          AS net_revenue
 FROM l, pay"""
+
+RUNNER_SIGNUPS_SQL = """SELECT CAST(date_trunc('week', registration_date) AS DATE) AS week_start, count(DISTINCT runner_id) AS runners_signed_up
+FROM runners WHERE registration_date IS NOT NULL GROUP BY 1"""
+
+RUNNER_PAYROLL_SQL = f"""WITH {_CLEAN_SQL},
+x AS (SELECT runner_id, order_id, max(pickup_time) AS picked, max(distance_km) AS km FROM d GROUP BY 1, 2)
+SELECT runner_id, CAST(date_trunc('month', picked) AS DATE) AS month_start, count(*) AS deliveries, coalesce(sum(km), 0) AS distance_km,
+       coalesce(sum(km), 0) * 0.3 AS pay, coalesce(runner_id IN (SELECT runner_id FROM runners), false) AS registered
+FROM x GROUP BY 1, 2"""

@@ -374,13 +374,10 @@ def load_audit(spark: SparkSession, root: str, out: str | None = None) -> DataFr
     out = out or output_root(spark)
     version = "audit-" + input_version(spark, root)
     txn_flags = spark.read.parquet(write_table(audit_txns(t.bank_txns), out, "bank_txns_audit", version))
-    node_flags = spark.read.parquet(write_table(audit_nodes(t.customer_nodes), out, "customer_nodes_audit", version))
+    node_flags = quality.write_audited(audit_nodes(t.customer_nodes), NODE_COLUMNS, out, "customer_nodes", version)
     typed = audit_txns(t.bank_txns.withColumn("txn_type", finance.normalized_type("txn_type")))
-    failing = F.exists("broken", lambda rule: rule != quality.REPEATED)
     write_table(quality.clean_rows(typed, TXN_COLUMNS), out, "bank_txns_clean", version)
-    write_table(quality.quarantined_rows(typed.filter(failing), TXN_COLUMNS), out, "bank_txns_quarantine", version)
-    write_table(quality.clean_rows(node_flags, NODE_COLUMNS), out, "customer_nodes_clean", version)
-    write_table(quality.quarantined_rows(node_flags, NODE_COLUMNS), out, "customer_nodes_quarantine", version)
+    write_table(quality.quarantined_rows(typed, TXN_COLUMNS), out, "bank_txns_quarantine", version)
     counts_t = quality.violation_counts(txn_flags, ["not_null", "txn_type_exact", "amount_positive", quality.REPEATED])
     counts_n = quality.violation_counts(node_flags, ["not_null", "end_before_start", "node_range", "overlap"])
     return (counts_t.select(F.lit("bank_txns").alias("table_name"), "rule", "violations")

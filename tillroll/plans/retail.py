@@ -324,19 +324,15 @@ def sales_detail(spark: SparkSession, root: str, out: str | None = None) -> Data
     return spark.read.parquet(path)
 
 
-def audit_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Distinct basket lines with their copies and the rules they break."""
-    grouped = quality.group_copies(lines.select(*LINE_COLUMNS))
-    ids = products.select(F.col("product_id").alias("_known")).distinct()
-    grouped = grouped.join(ids, F.col("prod_id") == F.col("_known"), "left")
+def line_rules(lines: DataFrame, products: DataFrame) -> quality.TableRules:
+    """The rules for basket lines."""
     rules = {
         "not_null": quality.any_null(LINE_COLUMNS),
         "qty_positive": F.col("qty") <= 0,
         "price_positive": F.col("price") <= 0,
         "discount_range": ~F.col("discount").between(0, 100),
-        "known_product": F.col("prod_id").isNotNull() & F.col("_known").isNull(),
     }
-    return quality.flag_rules(grouped, rules).drop("_known")
+    return quality.TableRules("basket_lines", lines.select(*LINE_COLUMNS), rules, LINE_RULES, {"known_product": ("prod_id", products, "product_id")})
 
 
 LINE_RULES = ["not_null", "qty_positive", "price_positive", "discount_range", "known_product", quality.REPEATED]
@@ -346,12 +342,8 @@ def load_audit(spark: SparkSession, root: str, out: str | None = None) -> DataFr
     """Audit raw lines, write the clean lines and the quarantine, return the violation counts."""
     t = Tables(spark, root)
     out = out or output_root(spark)
-    version = "audit-" + input_version(spark, root)
-    flagged_path = write_table(audit_lines(t.basket_lines, t.product_details), out, "basket_lines_audit", version)
-    flagged = spark.read.parquet(flagged_path)
-    write_table(quality.clean_rows(flagged, LINE_COLUMNS), out, "basket_lines_clean", version)
-    write_table(quality.quarantined_rows(flagged, LINE_COLUMNS), out, "basket_lines_quarantine", version)
-    return quality.violation_counts(flagged, LINE_RULES)
+    counts = quality.audit_tables([line_rules(t.basket_lines, t.product_details)], out, "audit-" + input_version(spark, root))
+    return counts.select("rule", "violations")
 
 
 def product_reach_approx(spark: SparkSession, root: str) -> DataFrame:

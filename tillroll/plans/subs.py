@@ -299,10 +299,7 @@ def load_audit(spark: SparkSession, root: str, out: str | None = None) -> DataFr
     """Audit the plan change log; write the clean log and the quarantine; return the counts."""
     out = out or output_root(spark)
     version = "audit-" + input_version(spark, root)
-    flagged = spark.read.parquet(write_table(audit_changes(Tables(spark, root).plan_changes), out,
-                                             "plan_changes_audit", version))
-    write_table(quality.clean_rows(flagged, COLUMNS), out, "plan_changes_clean", version)
-    write_table(quality.quarantined_rows(flagged, COLUMNS), out, "plan_changes_quarantine", version)
+    flagged = quality.write_audited(audit_changes(Tables(spark, root).plan_changes), COLUMNS, out, "plan_changes", version)
     return quality.violation_counts(flagged, AUDIT_RULES,
                                     distinct_rules=["same_day", "first_not_trial", "after_churn"])
 

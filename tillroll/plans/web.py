@@ -351,29 +351,20 @@ def event_detail(spark: SparkSession, root: str) -> DataFrame:
 AUDIT_RULES = ["not_null", "unknown_page", "unknown_event_type", "bad_sequence", quality.REPEATED, "unknown_cookie"]
 
 
-def audit_events(events: DataFrame, pages: DataFrame, users: DataFrame) -> DataFrame:
-    grouped = quality.group_copies(events.select(*EVENT_COLUMNS))
-    page_ids = pages.select(F.col("page_id").alias("_page")).distinct()
-    cookies = users.select(F.col("cookie_id").alias("_cookie")).distinct()
-    grouped = (grouped.join(page_ids, F.col("page_id") == F.col("_page"), "left")
-               .join(cookies, F.col("cookie_id") == F.col("_cookie"), "left"))
+def event_rules(events: DataFrame, pages: DataFrame, users: DataFrame) -> quality.TableRules:
+    """The rules for events; those of unknown cookies are clean all the same."""
     rules = {
         "not_null": quality.any_null(EVENT_COLUMNS),
-        "unknown_page": F.col("page_id").isNotNull() & F.col("_page").isNull(),
         "unknown_event_type": ~F.col("event_type").between(1, 5),
         "bad_sequence": F.col("sequence_number") <= 0,
-        "unknown_cookie": F.col("cookie_id").isNotNull() & F.col("_cookie").isNull(),
     }
-    return quality.flag_rules(grouped, rules).drop("_page", "_cookie")
+    references = {"unknown_page": ("page_id", pages, "page_id"), "unknown_cookie": ("cookie_id", users, "cookie_id")}
+    return quality.TableRules("clickstream", events.select(*EVENT_COLUMNS), rules, AUDIT_RULES, references, (quality.REPEATED, "unknown_cookie"))
 
 
 def _audit(spark: SparkSession, t: Tables, out: str, version: str) -> DataFrame:
-    flagged = spark.read.parquet(write_table(audit_events(t.clickstream, t.page_hierarchy, t.web_users), out,
-                                             "clickstream_audit", version))
-    write_table(quality.clean_rows(flagged, EVENT_COLUMNS, ignore=[quality.REPEATED, "unknown_cookie"]), out,
-                "clean_events", version)
-    write_table(quality.quarantined_rows(flagged, EVENT_COLUMNS), out, "clickstream_quarantine", version)
-    return flagged
+    rules = event_rules(t.clickstream, t.page_hierarchy, t.web_users)
+    return quality.write_audited(rules.flagged(), EVENT_COLUMNS, out, "clickstream", version, rules.tolerated, clean_name="clean_events")
 
 
 def load_audit(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
