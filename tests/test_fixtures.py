@@ -68,8 +68,8 @@ def test_line_amounts_and_triples_count_repeated_products_twice(spark):
                                   "txn string, item string, qty int, price int, discount int")
     amounts = line_amounts(lines).agg(F.sum("gross"), F.sum("discount_h"), F.sum("net_h")).first()
     assert tuple(amounts) == (53, 1150, 4150)
-    triples = baskets.line_triples(lines, "txn", "item", "item").collect()
-    assert [(r.label_1, r.label_2, r.label_3, r.combos) for r in triples] == [("a", "b", "c", 2)]
+    triples = baskets.item_combinations(lines, "txn", "item", 3).collect()
+    assert [(r["items"], r.combos) for r in triples] == [(["a", "b", "c"], 2)]
     pairs = {(r.item_a, r.item_b): r.together for r in baskets.ordered_pairs(lines, "txn", "item").collect()}
     assert pairs[("a", "b")] == 2 and pairs[("b", "a")] == 2 and pairs[("a", "c")] == 1
 

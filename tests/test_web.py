@@ -26,6 +26,8 @@ CASES = {
     "top_users": (web.top_users, web.TOP_USERS_SQL),
     "event_detail": (web.event_detail, web.EVENT_DETAIL_SQL),
     "load_audit": (web.load_audit, web.LOAD_AUDIT_SQL),
+    "campaign_product_lift": (web.campaign_product_lift, web.CAMPAIGN_PRODUCT_LIFT_SQL),
+    "ad_attribution": (web.ad_attribution, web.AD_ATTRIBUTION_SQL),
 }
 
 

@@ -1,8 +1,8 @@
-"""Basket operators: penetration, item pairs and triples, frequent itemsets.
+"""Basket operators: penetration, item pairs and larger combinations, frequent itemsets.
 
 Combinations are formed inside each basket after reducing it to its
-distinct items, so a basket yields at most C(k, 2) pairs or C(k, 3)
-triples for k distinct items, and k is bounded by the catalogue size.
+distinct items, so a basket of n distinct items yields at most C(n, k)
+sets of k, and n is bounded by the catalogue size.
 Counts are then summed with partial aggregation, so no basket or item is
 ever gathered in one task.
 """
@@ -15,6 +15,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.sources.sinks import checkpoint_root
+
 
 def basket_items(df: DataFrame, basket: str, item: str) -> DataFrame:
     """Distinct ``(basket, item)`` pairs with both non-NULL."""
@@ -49,32 +51,26 @@ def ordered_pairs(df: DataFrame, basket: str, item: str) -> DataFrame:
     return exploded.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("together"))
 
 
-def line_triples(df: DataFrame, basket: str, item: str, label: str) -> DataFrame:
-    """Count line triples with three different items, per sorted label triple.
+def item_combinations(df: DataFrame, basket: str, item: str, k: int, distinct_items: bool = False, min_baskets: int = 1) -> DataFrame:
+    """``items, combos, baskets`` of every set of ``k`` different items bought together, ``items`` sorted.
 
-    A basket with ``m_a, m_b, m_c`` lines of items a, b and c holds
-    ``m_a * m_b * m_c`` such line triples, so each basket is first reduced to
-    its distinct items with their line counts, and only item triples are
-    formed.  Returns ``label_1 < label_2 < label_3`` and ``combos``.
+    ``combos`` counts combinations of lines: an item on two lines of a basket counts twice, unless ``distinct_items``.
+    Sets in fewer than ``min_baskets`` baskets are left out.  As no set is in more baskets than a part of it, the
+    sets of each size are built from those of the size before that are in enough baskets.
     """
-    counted = (df.filter(F.col(basket).isNotNull() & F.col(item).isNotNull())
-                 .groupBy(basket, item)
-                 .agg(F.first(label).alias("_label"), F.count(F.lit(1)).alias("_m")))
-    per_basket = (counted.groupBy(basket)
-                  .agg(F.sort_array(F.collect_list(F.struct(F.col("_label").alias("l"),
-                                                             F.col("_m").alias("m")))).alias("_it"))
-                  .filter(F.size("_it") >= 3))
-    triples = F.expr("""
-        flatten(transform(sequence(0, size(_it) - 3), i ->
-          flatten(transform(filter(sequence(0, size(_it) - 2), j -> j > i), j ->
-            transform(filter(sequence(0, size(_it) - 1), k -> k > j), k ->
-              named_struct('l1', _it[i].l, 'l2', _it[j].l, 'l3', _it[k].l,
-                           'c', _it[i].m * _it[j].m * _it[k].m))))))
-    """)
-    return (per_basket.select(F.explode(triples).alias("t"))
-            .groupBy(F.col("t.l1").alias("label_1"), F.col("t.l2").alias("label_2"),
-                     F.col("t.l3").alias("label_3"))
-            .agg(F.sum("t.c").alias("combos")))
+    checkpoint_root(df.sparkSession)
+    lines = F.lit(1).cast("long") if distinct_items else F.count("*")
+    counted = df.filter(F.col(basket).isNotNull() & F.col(item).isNotNull()).groupBy(basket, item).agg(lines.alias("m"))
+    sets = counted.groupBy(basket).agg(F.sort_array(F.collect_list(F.struct(F.col(item).alias("i"), "m"))).alias("_rest"))
+    sets = sets.filter(F.size("_rest") >= k).select("_rest", F.lit(1).cast("long").alias("combos"), F.slice("_rest.i", 1, 0).alias("items"))
+    for size in range(1, k + 1):
+        more = sets.select("items", "combos", "_rest", F.posexplode("_rest").alias("_at", "_x"))
+        sets = more.select(F.concat("items", F.array("_x.i")).alias("items"), (F.col("combos") * F.col("_x.m")).alias("combos"),
+                           F.slice("_rest", F.col("_at") + 2, F.size("_rest")).alias("_rest")).filter(F.size("_rest") >= k - size)
+        if min_baskets > 1 and size < k:
+            common = sets.groupBy("items").agg(F.count("*").alias("n")).filter(F.col("n") >= min_baskets).select("items").checkpoint()
+            sets = sets.join(common, "items", "left_semi")
+    return sets.groupBy("items").agg(F.sum("combos").alias("combos"), F.count("*").alias("baskets")).filter(F.col("baskets") >= min_baskets)
 
 
 def frequent_itemsets(df: DataFrame, basket: str, item: str, min_share: float) -> DataFrame:

@@ -91,6 +91,30 @@ def member_join_orders(lines: DataFrame, members: DataFrame) -> DataFrame:
     return picked[0].unionByName(picked[1]).distinct()
 
 
+RULES = "rule_id bigint, category string, first_days int, multiplier int, start_date date, end_date date"
+
+
+def line_points(lines: DataFrame, rules: DataFrame, rate: int = POINTS_PER_UNIT) -> DataFrame:
+    """Add ``points``: ``rate`` per unit of spend, times the highest multiplier of the rules that apply to the line.
+
+    A rule applies to lines of its ``category`` (NULL: all) ordered from ``start_date`` to ``end_date`` (both included, NULL: open)
+    and, with ``first_days``, on one of that many days from ``join_date`` on.  Rules never stack.  They are written by hand,
+    so they are few, and go with every line as one list.
+    """
+    applied = rules.agg(F.collect_list(F.struct("category", "first_days", "multiplier", "start_date", "end_date")).alias("_rules"))
+
+    def fits(rule: Column) -> Column:
+        day = F.col("order_date")
+        since = F.datediff(day, "join_date")
+        return ((rule["category"].isNull() | rule["category"].eqNullSafe(F.col("category")))
+                & (rule["start_date"].isNull() | (day >= rule["start_date"])) & (rule["end_date"].isNull() | (day <= rule["end_date"]))
+                & (rule["first_days"].isNull() | F.coalesce((since >= 0) & (since < rule["first_days"]), F.lit(False))))
+
+    best = F.array_max(F.transform(F.filter("_rules", fits), lambda r: r["multiplier"]))
+    joined = lines.crossJoin(F.broadcast(applied))
+    return joined.withColumn("points", spend(lines) * rate * F.coalesce(best, F.lit(1))).drop("_rules")
+
+
 def points(lines: DataFrame, members: DataFrame, promo_end: dt.date) -> DataFrame:
     """Loyalty points: ten per unit of spend, doubled for the bonus category.
 
@@ -99,18 +123,28 @@ def points(lines: DataFrame, members: DataFrame, promo_end: dt.date) -> DataFram
     first week after joining, the bonus category doubles otherwise, and the
     two never stack.
     """
-    s = spend(lines)
-    bonus = F.col("category") == BONUS_CATEGORY
-    everyone = (lines.groupBy("customer_id")
-                .agg(_money(F.sum(s * F.when(bonus, 2 * POINTS_PER_UNIT).otherwise(POINTS_PER_UNIT))).alias("total_points"))
-                .select(F.lit("all").alias("scope"), "customer_id", "total_points"))
+    bonus, first_week = (1, BONUS_CATEGORY, None, 2, None, None), (2, None, PROMO_DAYS, 2, None, None)
+    spark = lines.sparkSession
+
+    def total(earned: DataFrame, scope: str) -> DataFrame:
+        summed = earned.groupBy("customer_id").agg(_money(F.sum("points")).alias("total_points"))
+        return summed.select(F.lit(scope).alias("scope"), "customer_id", "total_points")
+
+    everyone = line_points(lines.withColumn("join_date", F.lit(None).cast("date")), spark.createDataFrame([bonus], RULES))
     ml = lines.join(members.select("customer_id", "join_date"), "customer_id").filter(
         (F.col("order_date") >= F.col("join_date")) & (F.col("order_date") <= F.lit(promo_end)))
-    first_week = F.col("order_date") <= F.date_add("join_date", PROMO_DAYS - 1)
-    rate = F.when(first_week | bonus, 2 * POINTS_PER_UNIT).otherwise(POINTS_PER_UNIT)
-    promo = (ml.groupBy("customer_id").agg(_money(F.sum(spend(ml) * rate)).alias("total_points"))
-             .select(F.lit("member_promo").alias("scope"), "customer_id", "total_points"))
-    return everyone.unionByName(promo)
+    return total(everyone, "all").unionByName(total(line_points(ml, spark.createDataFrame([bonus, first_week], RULES)), "member_promo"))
+
+
+def points_statement(lines: DataFrame, members: DataFrame, rules: DataFrame) -> DataFrame:
+    """Monthly spend and points of every member from joining on, and the points gathered so far."""
+    own = lines.filter("quantity > 0").join(members.select("customer_id", "join_date"), "customer_id").filter("order_date >= join_date")
+    earned = line_points(own, rules)
+    monthly = earned.groupBy("customer_id", F.trunc("order_date", "month").alias("month_start")).agg(
+        F.sum(spend(earned)).alias("spend"), F.sum("points").alias("points"))
+    upto = Window.partitionBy("customer_id").orderBy("month_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return monthly.select("customer_id", "month_start", F.col("spend").cast("double"), F.col("points").cast("double"),
+                          F.sum("points").over(upto).cast("double").alias("points_total"))
 
 
 def category_margin(lines: DataFrame) -> DataFrame:

@@ -205,10 +205,10 @@ def penetration(spark: SparkSession, root: str) -> DataFrame:
 
 def top_triple(spark: SparkSession, root: str) -> DataFrame:
     """The most frequent combination of three different products, counted over line triples."""
-    triples = baskets.line_triples(_joined(Tables(spark, root)), "txn_id", "prod_id", "product_name")
-    best = top_n(triples, 1, [F.col("combos").desc(), "label_1", "label_2", "label_3"])
-    return best.select(F.col("label_1").alias("product_1"), F.col("label_2").alias("product_2"),
-                       F.col("label_3").alias("product_3"), F.col("combos").cast("long").alias("combo_count"))
+    named = _joined(Tables(spark, root)).select("txn_id", F.struct("product_name", "prod_id").alias("product"))
+    names = [F.col("items")[k]["product_name"].alias(f"product_{k + 1}") for k in range(3)]
+    triples = baskets.item_combinations(named, "txn_id", "product", 3).groupBy(*names).agg(F.sum("combos").alias("combo_count"))
+    return top_n(triples, 1, [F.col("combo_count").desc(), "product_1", "product_2", "product_3"])
 
 
 def pair_affinity(spark: SparkSession, root: str) -> DataFrame:

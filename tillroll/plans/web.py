@@ -346,6 +346,72 @@ def event_detail(spark: SparkSession, root: str) -> DataFrame:
     return attach_intervals(events, "event_time", t.campaigns, "start_date", "end_date", ["campaign_name"])
 
 
+def campaign_product_lift_frame(events: DataFrame, pages: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Purchase rates of the products that each campaign promoted, in visits inside and outside its period.
+
+    Visits are counted by the campaigns that ran when they began, and buyers by product too.  Only these few counts meet the campaigns.
+    """
+    on_product = events.join(pages.select("page_id", "product_id"), "page_id", "left")
+    carted = F.collect_set(F.when(F.col("event_type") == 2, F.col("product_id")))
+    visits = on_product.groupBy("visit_id").agg(F.min("event_time").alias("began"), carted.alias("carted"), F.bool_or(F.col("event_type") == 3).alias("bought"))
+    periods = campaigns.agg(F.array_sort(F.collect_list(F.struct("campaign_id", "start_date", "end_date"))).alias("_periods"))
+    running = F.filter("_periods", lambda c: F.col("began").between(c["start_date"], c["end_date"]))
+    visits = visits.crossJoin(F.broadcast(periods)).withColumn("running", F.transform(running, lambda c: c["campaign_id"]))
+    counts = visits.groupBy("running").agg(F.count("*").alias("visits"))
+    buyers = visits.filter("bought").select("running", F.explode("carted").alias("product_id")).groupBy("running", "product_id").agg(F.count("*").alias("buyers"))
+    ends = F.transform(F.split("products", "-"), lambda x: F.trim(x).cast("int"))
+    promoted = campaigns.select("campaign_id", F.explode(F.sequence(F.get(ends, F.lit(0)), F.element_at(ends, -1))).alias("product_id"))
+    promoted = promoted.join(pages.select("product_id").distinct(), "product_id", "left_semi").select("campaign_id", "product_id")
+
+    def split(counted: DataFrame, n: str, on) -> DataFrame:
+        inside = F.array_contains("running", F.col("campaign_id"))
+        return F.broadcast(promoted).join(counted, on).groupBy("campaign_id", promoted["product_id"]).agg(
+            F.sum(F.when(inside, F.col(n)).otherwise(0)).alias(f"{n}_in"), F.sum(F.when(inside, 0).otherwise(F.col(n))).alias(f"{n}_out"))
+
+    both = promoted.join(split(counts, "visits", F.lit(True)), ["campaign_id", "product_id"], "left").join(
+        split(buyers, "buyers", "product_id"), ["campaign_id", "product_id"], "left").fillna(0)
+    rates = both.withColumn("rate_in_pct", F.try_divide(F.col("buyers_in") * F.lit(100.0), F.col("visits_in"))).withColumn(
+        "rate_out_pct", F.try_divide(F.col("buyers_out") * F.lit(100.0), F.col("visits_out")))
+    return rates.select("campaign_id", "product_id", "visits_in", "buyers_in", "rate_in_pct", "visits_out", "buyers_out", "rate_out_pct",
+                        F.try_divide("rate_in_pct", "rate_out_pct").alias("lift"))
+
+
+def campaign_product_lift(spark: SparkSession, root: str) -> DataFrame:
+    """Whether campaigns sold what they promoted."""
+    t = Tables(spark, root)
+    return campaign_product_lift_frame(t.clickstream, t.page_hierarchy, t.campaigns)
+
+
+def ad_attribution_frame(events: DataFrame, users: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Purchases credited to the user's latest ad click before them, per campaign in whose period the click lies."""
+    known = events.filter(F.col("event_type").isin(3, 5)).join(users.select("cookie_id", "user_id").distinct(), "cookie_id")
+    bought = known.filter("event_type = 3").groupBy("user_id", "visit_id").agg(F.min("event_time").alias("event_time"))
+    clicks = known.filter("event_type = 5").groupBy("user_id", "event_time").agg(F.collect_set("visit_id").alias("visits"))
+    log = bought.select("user_id", "event_time", "visit_id", F.lit(None).cast("struct<at: timestamp_ntz, visits: array<string>>").alias("click")).unionByName(
+        clicks.select("user_id", "event_time", F.lit(None).cast("string").alias("visit_id"), F.struct(F.col("event_time").alias("at"), "visits").alias("click")))
+    upto = Window.partitionBy("user_id").orderBy("event_time").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    credited = log.withColumn("click", F.max("click").over(upto)).filter("visit_id is not null").select(
+        F.col("click.at").alias("clicked"), F.array_contains("click.visits", F.col("visit_id")).alias("same"),
+        F.timestamp_diff("MICROSECOND", F.col("click.at"), F.col("event_time")).alias("waited"))
+    named = campaigns.select("campaign_id", "campaign_name", "start_date", "end_date")
+    attached = attach_intervals(credited.filter("clicked is not null"), "clicked", named, "start_date", "end_date", ["campaign_id", "campaign_name"])
+    found = attached.withColumn("campaign_name", F.when(F.col("campaign_id").isNull(), "No Campaign").otherwise(F.col("campaign_name"))).unionByName(
+        credited.filter("clicked is null").withColumn("campaign_name", F.lit("No Click")), allowMissingColumns=True)
+    totals = found.groupBy("campaign_id", "campaign_name").agg(F.count("*").alias("purchases"), F.count_if("same").alias("same_visit"),
+                                                               (F.avg("waited") / 3_600_000_000).alias("mean_hours"))
+    listed = named.select("campaign_id", "campaign_name").unionByName(
+        campaigns.sparkSession.createDataFrame([(None, "No Campaign"), (None, "No Click")], "campaign_id int, campaign_name string"))
+    return listed.unionByName(totals, allowMissingColumns=True).groupBy("campaign_id", "campaign_name").agg(
+        F.coalesce(F.max("purchases"), F.lit(0)).alias("purchases"), F.coalesce(F.max("same_visit"), F.lit(0)).alias("same_visit"),
+        F.max("mean_hours").alias("mean_hours"))
+
+
+def ad_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Which campaigns' ad clicks led to purchases, in the same visit or later."""
+    t = Tables(spark, root)
+    return ad_attribution_frame(t.clickstream, t.web_users, t.campaigns)
+
+
 # --- audit and refresh ---------------------------------------------------------------------------
 
 AUDIT_RULES = ["not_null", "unknown_page", "unknown_event_type", "bad_sequence", quality.REPEATED, "unknown_cookie"]
@@ -543,3 +609,26 @@ SELECT sp.product_id, p.page_name AS product_name, p.product_category, count_if(
        count_if(added AND b) AS purchase_sessions
 FROM sp JOIN bought USING (sid) JOIN page_hierarchy p ON p.product_id = sp.product_id
 GROUP BY sp.product_id, p.page_name, p.product_category"""
+
+CAMPAIGN_PRODUCT_LIFT_SQL = """WITH v AS (SELECT visit_id, min(event_time) AS began, bool_or(event_type = 3) AS bought FROM clickstream GROUP BY 1),
+c AS (SELECT DISTINCT visit_id, product_id FROM clickstream JOIN page_hierarchy USING (page_id) WHERE event_type = 2 AND product_id IS NOT NULL),
+p AS (SELECT DISTINCT campaign_id, start_date, end_date, product_id FROM campaigns JOIN page_hierarchy
+      ON product_id BETWEEN CAST(split_part(products, '-', 1) AS INTEGER) AND CAST(split_part(products, '-', -1) AS INTEGER)),
+x AS (SELECT p.campaign_id, p.product_id, v.began BETWEEN p.start_date AND p.end_date AS inside, v.bought AND c.visit_id IS NOT NULL AS buys
+      FROM p CROSS JOIN v LEFT JOIN c ON c.visit_id = v.visit_id AND c.product_id = p.product_id),
+n AS (SELECT campaign_id, product_id, count_if(inside) AS visits_in, count_if(inside AND buys) AS buyers_in, count_if(NOT inside) AS visits_out,
+             count_if(NOT inside AND buys) AS buyers_out FROM x GROUP BY 1, 2)
+SELECT campaign_id, product_id, visits_in, buyers_in, 100.0::DOUBLE * buyers_in / nullif(visits_in, 0) AS rate_in_pct, visits_out, buyers_out,
+       100.0::DOUBLE * buyers_out / nullif(visits_out, 0) AS rate_out_pct,
+       (100.0::DOUBLE * buyers_in / nullif(visits_in, 0)) / nullif(100.0::DOUBLE * buyers_out / nullif(visits_out, 0), 0) AS lift FROM n"""
+
+AD_ATTRIBUTION_SQL = """WITH e AS (SELECT DISTINCT visit_id, user_id, event_type, event_time FROM clickstream JOIN web_users USING (cookie_id) WHERE event_type IN (3, 5)),
+b AS (SELECT visit_id, user_id, min(event_time) AS at FROM e WHERE event_type = 3 GROUP BY 1, 2),
+k AS (SELECT b.*, (SELECT max(event_time) FROM e WHERE event_type = 5 AND e.user_id = b.user_id AND event_time <= b.at) AS clicked FROM b),
+s AS (SELECT k.*, EXISTS (SELECT 1 FROM e WHERE event_type = 5 AND e.user_id = k.user_id AND e.visit_id = k.visit_id AND event_time = clicked) AS same FROM k),
+f AS (SELECT s.*, c.campaign_id, CASE WHEN clicked IS NULL THEN 'No Click' ELSE coalesce(c.campaign_name, 'No Campaign') END AS campaign_name
+      FROM s LEFT JOIN campaigns c ON clicked BETWEEN c.start_date AND c.end_date),
+l AS (SELECT campaign_id, campaign_name FROM campaigns UNION ALL SELECT NULL, 'No Campaign' UNION ALL SELECT NULL, 'No Click')
+SELECT l.campaign_id, l.campaign_name, count(f.visit_id) AS purchases, coalesce(count_if(f.same), 0) AS same_visit,
+       avg(epoch_us(f.at) - epoch_us(f.clicked)) / 3600000000 AS mean_hours
+FROM l LEFT JOIN f ON f.campaign_name = l.campaign_name AND f.campaign_id IS NOT DISTINCT FROM l.campaign_id GROUP BY 1, 2"""
