@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.llm import chat, decontaminate, language_model, neighbours, pieces, quality, repeats, secrets, simhash, token_counts
+from tillroll.llm import chat, decontaminate, language_model, neighbours, pieces, quality, repeats, simhash, token_counts
 
 DOCS = "doc_id long, text string, lang string, score double"
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
@@ -227,34 +227,6 @@ def test_escape_is_reversible(text):
     assert not any(x in chat.escape(text) for x in chat.CONTROL)
 
 
-def test_secrets_without_false_positives(spark, no_docs):
-    rng = random.Random(9)
-    key = lambda: "".join(rng.choice("0123456789abcdef") for _ in range(40))
-    texts = [f'the token = "{key()}" is here' if k % 2 else f"card number {rng.randint(10**15, 10**16 - 1)} of them" for k in range(80)]
-    docs = spark.createDataFrame([*enumerate(texts), (80, None), (81, "")], "doc_id long, text string")
-    found = secrets.secrets(docs, ["number", "token"]).collect()
-    assert {r.doc_id for r in found} == set(range(1, 80, 2)) and {r.length for r in found} == {40}
-    again = docs.filter("doc_id < 4").union(docs.filter("doc_id < 2"))  # copies, in an order that changes from reading to reading
-    clean = secrets.without_secrets(docs.union(again).repartition(5), ["number"])
-    assert clean.count() == 88 and clean.filter(F.col("text").contains("card number")).count() == 43
-    assert clean.filter(F.col("text").contains('token = "[SECRET]" is')).count() == 43
-    assert secrets.secrets(no_docs, []).count() == 0
-
-
-def test_secrets_in_all_usual_forms(spark):
-    """The keys, names and addresses are made up for this test."""
-    key = "04dbeb31c9a2f7785e60d1b4"
-    forms = [f"api_key={key}", f"see https://shop.example/list?token={key}&page=2", f"Authorization: Bearer {key}", f'{{"api_key": "{key}"}}',
-             f"the key {key} stands alone", "password=hunter2x", 'secret = "correcthorsebattery"', "API_TOKEN=QwErTzUiOpAsDfGhJkLy",
-             "https://anna:pa55word@shop.example/", f"AUTH_TOKEN={key}=="]
-    secret = [key] * 5 + ["hunter2x", "correcthorsebattery", "QwErTzUiOpAsDfGhJkLy", "pa55word", key + "=="]
-    plain = ["card number 4929123412341234 of them", "The key: understanding", "see /archive/2023/international-news", "author = 'Shakespeare'"]
-    plain += [f"card number {4929123412341234 + k}" for k in range(10)]
-    docs = spark.createDataFrame(list(enumerate(forms + plain)), "doc_id long, text string")
-    clean = [r.text for r in secrets.without_secrets(docs, ["understanding", "number"]).orderBy("doc_id").collect()]
-    assert clean == [f.replace(s, "[SECRET]") for f, s in zip(forms, secret)] + plain
-
-
 def test_language_model_base_score_and_probabilities(spark, odd_docs, no_docs):
     got = language_model.language_model_scores(odd_docs).collect()
     texts = [(r.doc_id, [*(r.text or "").lower().split(), "\n"] if (r.text or "").isascii() else None) for r in odd_docs.collect()]

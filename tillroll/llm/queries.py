@@ -75,7 +75,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Places of keys and tokens in documents, without the false positives."""
-    return find_secrets(table(spark, folder, "documents"), frequent_words(table(spark, folder, "benchmark")))
+    docs = table(spark, folder, "documents")
+    return find_secrets(docs, frequent_words(docs))
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
