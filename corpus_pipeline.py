@@ -36,7 +36,7 @@ def uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def redacted(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace secrets in the texts, and bring their lengths up to date."""
-    clean = without_secrets(docs, frequent_words(table(spark, folder, "benchmark")))
+    clean = without_secrets(docs, frequent_words(docs))
     return clean.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
 
