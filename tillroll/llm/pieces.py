@@ -34,7 +34,7 @@ _UNKNOWN_PENALTY = 10.0
 _BPE = 2
 _JUDGED_BITS = 20
 #: Ids of words that a worker remembers from slice to slice at most.
-_REMEMBERED = 2_000_000
+_REMEMBERED = 1_000_000
 
 
 def _read(model_file: str):

@@ -56,11 +56,12 @@ _FOUND = "array<struct<start: int, length: int, features: array<double>>>"
 def frequent_words(texts: DataFrame, text_col: str = "text", share: float = 0.001) -> list[str]:
     """A dictionary: the words of four letters and more that stand in two texts and in ``share`` of all texts at least.
 
-    There can't be more of them than a text has different words on average, divided by ``share``.
+    There can't be more of them than a text has different words on average, divided by ``share``.  Letters next to digits
+    and joining signs are no words: they may be parts of keys.
     """
-    words = F.array_distinct(F.split(F.lower(text_col), r"[^\p{L}]+"))
+    words = F.array_distinct(F.split(F.lower(text_col), r"[^\p{L}\p{N}_+/=\-]+"))
     least = max(2, texts.count() * share)
-    counted = texts.select(F.explode(words).alias("word")).filter(F.length("word") >= 4).groupBy("word").count()
+    counted = texts.select(F.explode(words).alias("word")).filter(F.col("word").rlike(r"^\p{L}{4,}$")).groupBy("word").count()
     return sorted(r["word"] for r in counted.filter(F.col("count") >= least).select("word").collect())
 
 
@@ -141,8 +142,10 @@ def examples(dictionary: Dictionary, count: int = EXAMPLES, seed: int = 7) -> li
 
     def key() -> str:
         letters = rng.choice(("0123456789abcdef", "0123456789ABCDEF", small + capital + digit, small + capital + digit, small + capital + digit + "+/",
-                              capital + digit, small + digit, small + capital))
-        return "".join(rng.choices(letters, k=rng.choice((16, 20, 24, 26, 32, 40, 43, 64, rng.randint(14, 80))))) + rng.choice(("", "", "", "=", "=="))
+                              capital + digit, capital + "234567", capital + "234567", small + digit, small + capital))
+        # Many services put the same few letters before all their keys.
+        prefix = rng.choice(("", "", "", "".join(rng.choices(capital, k=rng.randint(2, 4))), "".join(rng.choices(small, k=rng.randint(2, 4))) + rng.choice("_-")))
+        return prefix + "".join(rng.choices(letters, k=rng.choice((16, 20, 24, 26, 32, 40, 43, 64, rng.randint(14, 80))))) + rng.choice(("", "", "", "=", "=="))
 
     def password() -> str:
         return "".join(word() for _ in range(rng.randint(1, 4))) + "".join(rng.choices(digit + small, k=rng.randint(0, 4)))
