@@ -207,8 +207,9 @@ def confirmed(found: DataFrame, dictionary: list[str], reviewed: DataFrame | Non
     if reviewed is not None:
         chosen = reviewed.filter("is_secret is not null").orderBy(F.xxhash64("features"), "is_secret").limit(TRAINING_ROWS)
         labelled = labelled.union(chosen.select("features", F.col("is_secret").cast("boolean")))
-    rows = pin(labelled.select(array_to_vector("features").alias("x"), F.col("is_secret").cast("double").alias("y")))
-    forest = RandomForestClassifier(featuresCol="x", labelCol="y", numTrees=30, maxDepth=9, maxBins=64, seed=7).fit(rows)
+    rows = pin(labelled.select(array_to_vector("features").alias("x"), F.col("is_secret").cast("double").alias("y")).coalesce(2))
+    # Each task that trains holds a histogram of all open nodes, which the last setting bounds.
+    forest = RandomForestClassifier(featuresCol="x", labelCol="y", numTrees=30, maxDepth=8, maxBins=32, seed=7, maxMemoryInMB=8).fit(rows)
     scored = forest.transform(found.withColumn("x", array_to_vector("features")))
     return scored.withColumn("probability", vector_to_array("probability")[1]).filter(F.col("probability") > threshold).drop(
         "x", "rawPrediction", "prediction")
