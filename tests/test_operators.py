@@ -12,6 +12,7 @@ from tillroll.operators.history import scd2_store_merge
 from tillroll.operators.metrics import percentiles
 from tillroll.operators.temporal import sessionize
 from tillroll.plans import ledger, models, retail, web
+from tillroll.sources.buckets import KeyBuckets
 
 
 def test_quantile_tiles_equal_ntile(spark):
@@ -169,3 +170,25 @@ def test_churn_model_beats_chance_on_holdout(spark, data_dir):
     held = models.churn_holdout_rows(spark, os.path.join(data_dir, "sf0.01"))
     auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="churned").evaluate(held)
     assert auc > 0.55
+
+
+def test_merge_leaves_other_buckets_alone(spark, tmp_path):
+    """Forty made-up customers; a second merge moves one of them, and only its bucket gets a new version."""
+    cur, folder = dt.date(9999, 12, 31), str(tmp_path / "nodes")
+    history = spark.createDataFrame([(k, 1, 1, dt.date(2020, 1, 1), cur) for k in range(40)] + [(None, 1, 1, None, None)],
+                                    "customer_id bigint, region_id smallint, node_id smallint, start_date date, end_date date")
+    rest = dict(key="customer_id", carry=["region_id"], value="node_id", current_end=cur)
+
+    def move(batch, customers, since):
+        changes = spark.createDataFrame([(k, since, 2, dt.date(2020, 5, int(batch))) for k in customers],
+                                        "customer_id bigint, start_date date, node_id smallint, effective_date date")
+        return scd2_store_merge(spark, history, changes, folder, batch, **rest)
+
+    assert move("0001", [7, 8], dt.date(2020, 1, 1)).count() == 43
+    store = KeyBuckets(spark, folder + "/current", "customer_id", history.schema)
+    before = store.heads()
+    merged = move("0002", [7], dt.date(2020, 5, 1))
+    after = store.heads()
+    assert [v for n, v in after.items() if before[n] != v] == ["0002"] and before.keys() == after.keys()
+    assert merged.count() == 44 and merged.filter(F.col("end_date") == cur).count() == 40
+    assert store.read(store.heads("0001")).filter("customer_id = 7").first().start_date == dt.date(2020, 5, 1)
