@@ -7,17 +7,31 @@ update, never between.  Files of unchanged buckets are neither read nor copied.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.sources.sinks import committed_versions, write_table
 
 
+#: In the list of versions, the entry that holds the table's schema.
+_SCHEMA = -1
+
+
 class KeyBuckets:
-    """A table of ``schema`` whose rows are found by ``key``.  Versions are ordered by name."""
+    """A table whose rows are found by ``key``.  Versions are ordered by name; ``schema`` may be left out once there is one."""
+
+    def __init__(self, spark: SparkSession, folder: str, key: str, schema: T.StructType | None = None, count: int = 64):
+        self.spark, self.folder, self.key, self.count = spark, folder.rstrip("/"), key, count
+        self.schema = schema or self._stored_schema()
 
-    def __init__(self, spark: SparkSession, folder: str, key: str, schema, count: int = 64):
-        self.spark, self.folder, self.key, self.schema, self.count = spark, folder.rstrip("/"), key, schema, count
+    def _stored_schema(self) -> T.StructType:
+        if not self.versions():
+            raise FileNotFoundError(f"nothing committed under {self.folder}")
+        heads = self.spark.read.parquet(f"{self.folder}/heads/v={self.versions()[-1]}")
+        return T.StructType.fromJson(json.loads(heads.filter(F.col("bucket") == _SCHEMA).first().version))
 
     def bucket(self, key: str | None = None) -> Column:
         return F.pmod(F.xxhash64(key or self.key), F.lit(self.count)).cast("int")
@@ -30,7 +44,8 @@ class KeyBuckets:
         known = self.versions()
         if not known:
             return {}
-        return {r.bucket: r.version for r in self.spark.read.parquet(f"{self.folder}/heads/v={version or known[-1]}").collect()}
+        rows = self.spark.read.parquet(f"{self.folder}/heads/v={version or known[-1]}").collect()
+        return {r.bucket: r.version for r in rows if r.bucket != _SCHEMA}
 
     def touched(self, changes: DataFrame, key: str | None = None) -> set[int]:
         """The buckets of the rows in ``changes``; there are ``count`` at most."""
@@ -46,4 +61,5 @@ class KeyBuckets:
         path = write_table(placed.repartition("bucket"), self.folder, "rows", version, ["bucket"])
         written = self.spark.read.schema("bucket int").parquet(path).distinct().collect() if touched else []
         new = {n: v for n, v in heads.items() if n not in touched} | {r.bucket: version for r in written}
-        write_table(self.spark.createDataFrame(sorted(new.items()), "bucket int, version string").coalesce(1), self.folder, "heads", version)
+        listed = [(_SCHEMA, self.schema.json()), *sorted(new.items())]
+        write_table(self.spark.createDataFrame(listed, "bucket int, version string").coalesce(1), self.folder, "heads", version)

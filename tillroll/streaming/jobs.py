@@ -5,12 +5,12 @@ keeps its progress in a checkpoint folder, so a restart resumes after the
 last committed micro-batch and never reads a file twice.
 
 Results that late rows can change (distinct counts per hour, visit
-summaries, sessions, balances) are kept as versioned tables: micro-batch
-``n`` writes version ``n`` and Spark's ``_SUCCESS`` marker commits it.  A
+summaries, sessions, balances) are kept in key buckets: micro-batch ``n``
+writes version ``n`` of the buckets it touches and then commits it.  A
 micro-batch replayed after a failure finds its version committed and does
 nothing, so rows are neither lost nor counted twice.  Each batch recomputes
 only the keys it touched (hours, visits, cookies, customers) from the stored
-events of those keys, and carries every other row over unchanged.
+events of those keys; files of other buckets stay as they are.
 
 The ``(spark, root)`` functions run a stream over everything present
 (``availableNow``) and return the resulting table.  Their state lives under
@@ -29,7 +29,8 @@ from tillroll.operators import finance
 from tillroll.operators.temporal import sessionize
 from tillroll.plans import web
 from tillroll.sources import Tables, output_root
-from tillroll.sources.sinks import committed_versions, path_exists, scratch_root, source_key, write_table
+from tillroll.sources.buckets import KeyBuckets
+from tillroll.sources.sinks import path_exists, scratch_root, source_key, write_and_read
 
 
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -50,16 +51,22 @@ def _version(batch_id: int) -> str:
     return f"{batch_id:012d}"
 
 
-def _previous(spark: SparkSession, table_dir: str, batch_id: int) -> DataFrame | None:
-    older = [v for v in committed_versions(spark, table_dir) if v < _version(batch_id)]
-    return spark.read.parquet(f"{table_dir}/v={older[-1]}") if older else None
+def latest(spark: SparkSession, table_dir: str) -> DataFrame:
+    store = KeyBuckets(spark, table_dir, "")
+    return store.read(store.heads())
 
 
-def latest(spark: SparkSession, table_dir: str) -> DataFrame:
-    versions = committed_versions(spark, table_dir)
-    if not versions:
-        raise FileNotFoundError(f"nothing committed under {table_dir}")
-    return spark.read.parquet(f"{table_dir}/v={versions[-1]}")
+def _committed(spark: SparkSession, table_dir: str, batch_id: int) -> bool:
+    return path_exists(spark, f"{table_dir}/heads/v={_version(batch_id)}/_SUCCESS")
+
+
+def _upsert(table_dir: str, new: DataFrame, changed: DataFrame, keys: Sequence[str], batch_id: int) -> None:
+    """Put the rows of ``changed`` in place of all with their keys; ``new`` has these keys, and is cheap to read twice."""
+    spark = changed.sparkSession
+    store = KeyBuckets(spark, table_dir, keys[0], changed.schema)
+    older = [v for v in store.versions() if v < _version(batch_id)]
+    heads, touched = store.heads(older[-1]) if older else {}, store.touched(new)
+    store.replace(replace_keys(store.read(heads, touched) if heads else None, changed, keys), touched, heads, _version(batch_id))
 
 
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
@@ -96,7 +103,7 @@ def keyed_recompute(spark: SparkSession, state: str, table: str, slim: Callable[
     table_dir = f"{state}/{table}"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if path_exists(spark, f"{table_dir}/v={_version(batch_id)}/_SUCCESS"):
+        if _committed(spark, table_dir, batch_id):
             return
         new = slim(batch)
         batch_dir = f"{events_dir}/batch={_version(batch_id)}"
@@ -110,8 +117,7 @@ def keyed_recompute(spark: SparkSession, state: str, table: str, slim: Callable[
         if day:
             stored = stored.filter(F.col(day).isin([r[0] for r in new.select(day).distinct().collect()]))
         recomputed = compute(_of_keys(stored, new, keys, "left_semi"))
-        write_table(replace_keys(_previous(spark, table_dir, batch_id), recomputed, keys),
-                    state, table, _version(batch_id))
+        _upsert(table_dir, new, recomputed, keys, batch_id)
 
     return handle
 
@@ -227,10 +233,10 @@ def ledger_balance_stream(spark: SparkSession, root: str) -> DataFrame:
                    F.max("txn_date").alias("last_txn_date")))
 
     def handle(changed: DataFrame, batch_id: int) -> None:
-        if path_exists(spark, f"{table_dir}/v={_version(batch_id)}/_SUCCESS"):
+        if _committed(spark, table_dir, batch_id):
             return
-        merged = replace_keys(_previous(spark, table_dir, batch_id), changed, ["customer_id"])
-        write_table(merged, state, "balances", _version(batch_id))
+        written = write_and_read(changed, state, "changed_balances", _version(batch_id))
+        _upsert(table_dir, written, written, ["customer_id"], batch_id)
 
     query = (stream.writeStream.outputMode("update").foreachBatch(handle)
              .option("checkpointLocation", f"{state}/checkpoint").trigger(availableNow=True).start())
