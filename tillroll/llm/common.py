@@ -15,6 +15,8 @@ from tillroll.sources.sinks import checkpoint_root
 #: Text handled at once inside a task, so that temporary arrays stay small whatever the batch size.
 SLICE_BYTES = 4_000_000
 
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 
 def pin(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, into the cluster's shared checkpoint folder, and cut its lineage there."""
@@ -22,6 +24,15 @@ def pin(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Hand texts to Python in batches of ``rows``, unless the session has its own setting.
+
+    Each task holds a batch several times, in the JVM and in its worker; Spark's 10,000 long texts take hundreds of megabytes.
+    """
+    if spark.conf.get(_BATCH_ROWS, None) is None:
+        spark.conf.set(_BATCH_ROWS, str(rows))
+
+
 def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``id, text`` of every row; a null text counts as empty."""
     return docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
