@@ -9,25 +9,29 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.numeric import ratio
+from tillroll.sources.sinks import checkpoint_root
 
 
 def _col(c) -> Column:
     return c if isinstance(c, Column) else F.col(c)
 
 
-def line_amounts(df: DataFrame, qty: str = "qty", price: str = "price", discount: str = "discount") -> DataFrame:
-    """Add gross, discount and net amounts of each line.
+def line_amounts(df: DataFrame, qty: str = "qty", price: str = "price", discount: str = "discount",
+                 cost: str | None = None) -> DataFrame:
+    """Add gross, discount and net amounts of each line, and its profit if the unit's ``cost`` is known.
 
     ``gross`` is ``qty * price``.  With ``discount`` a whole percentage, the
     discount and net amounts are whole numbers of hundredths, so they are kept
     as integers (``discount_h``, ``net_h``) and summed exactly; divide by 100
     only when reporting.  A NULL discount counts as 0.
+    ``profit_h`` is the net amount less the cost of all units, NULL without a cost.
     """
     gross = F.col(qty).cast("long") * F.col(price).cast("long")
     pct = F.coalesce(F.col(discount).cast("long"), F.lit(0))
-    return (df.withColumn("gross", gross)
-              .withColumn("discount_h", gross * pct)
-              .withColumn("net_h", gross * (F.lit(100) - pct)))
+    amounts = {"gross": gross, "discount_h": gross * pct, "net_h": gross * (F.lit(100) - pct)}
+    if cost:
+        amounts["profit_h"] = amounts["net_h"] - F.col(qty).cast("long") * (F.col(cost).cast("decimal(18,2)") * 100).cast("long")
+    return df.withColumns(amounts)
 
 
 def top_n(df: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:
@@ -52,20 +56,21 @@ def top_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], n:
 _RANGES = 64
 
 
-def _ranked_by_range(counted: DataFrame) -> DataFrame:
-    """Add to ``_v, _c`` (distinct values and their rows) the rows up to each value, ``_hi``, and all rows, ``_n``.
+def _ranked_by_range(counted: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add to ``_v, _c`` (a group's distinct values and their rows) the rows up to each value, ``_hi``, and all rows of the group, ``_n``.
 
     Approximate quantiles cut the values into ranges of similar size.  Any
-    cuts give the same ranks; good ones only spread the work.
+    cuts give the same ranks; good ones only spread the work, also that of a group with most of the values.
     """
     cuts = sorted(set(counted.approxQuantile("_v", [k / _RANGES for k in range(1, _RANGES)], 0.005)))
     place = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut < F.col("_v"))) if cuts else F.lit(0)
-    placed = counted.withColumn("_range", place)
-    so_far = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, 0)  # over one row per range
-    ranges = placed.groupBy("_range").agg(F.sum("_c").alias("_size")).select(
-        "_range", (F.sum("_size").over(so_far) - F.col("_size")).alias("_before"), F.sum("_size").over(Window.partitionBy()).alias("_n"))
-    within = Window.partitionBy("_range").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    return placed.join(F.broadcast(ranges), "_range").withColumn("_hi", F.col("_before") + F.sum("_c").over(within))
+    # As fields of a struct, NULLs equal each other in the join.
+    placed = counted.withColumn("_range", place).withColumn("_group", F.struct(F.lit(0), *by))
+    so_far = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, 0)  # over one row per range
+    ranges = placed.groupBy("_group", "_range").agg(F.sum("_c").alias("_size")).select(
+        "_group", "_range", (F.sum("_size").over(so_far) - F.col("_size")).alias("_before"), F.sum("_size").over(Window.partitionBy("_group")).alias("_n"))
+    within = Window.partitionBy("_group", "_range").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    return placed.join(ranges, ["_group", "_range"]).withColumn("_hi", F.col("_before") + F.sum("_c").over(within))
 
 
 def percentiles(df: DataFrame, value: str, ps: Sequence[float], names: Sequence[str],
@@ -78,19 +83,14 @@ def percentiles(df: DataFrame, value: str, ps: Sequence[float], names: Sequence[
     over the sorted distinct values gives each value its rank range, and one
     aggregation picks the values at the needed ranks.  Unlike an in-memory
     percentile buffer, the sort spills to disk, so a group with very many
-    distinct values does not have to fit in one task's memory.  Without
-    groups, the values are ranked range by range, so no task sorts them all.
+    distinct values does not have to fit in one task's memory.  Values are
+    ranked range by range, so no task sorts all values of a large group.
     """
     by = list(by)
     v = F.col(value).cast("double")
     counted = df.filter(F.col(value).isNotNull()).groupBy(*by, v.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
-    if by:
-        order = Window.partitionBy(*by).orderBy("_v")
-        ranked = (counted.withColumn("_hi", F.sum("_c").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-                  .withColumn("_n", F.sum("_c").over(Window.partitionBy(*by))))
-    else:
-        ranked = _ranked_by_range(counted)
-    ranked = ranked.withColumn("_lo", F.col("_hi") - F.col("_c"))
+    checkpoint_root(df.sparkSession)
+    ranked = _ranked_by_range(counted.checkpoint(), by).withColumn("_lo", F.col("_hi") - F.col("_c"))
 
     def at(rank: Column) -> Column:
         return F.max(F.when((F.col("_lo") <= rank) & (rank < F.col("_hi")), F.col("_v")))

@@ -123,5 +123,11 @@ def nearest_event(events: DataFrame, anchors: DataFrame, key: str, time: str, an
 
 
 def period_growth(df: DataFrame, period: str, value: str, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``prev_<value>``: the value of the previous period present (per ``by``), gaps skipped."""
-    return previous_present(df, by, period, value, f"prev_{value}")
+    """Add ``prev_<value>``, the value of the previous period present (per ``by``), gaps skipped, and ``<value>_change`` since then."""
+    return previous_present(df, by, period, value, f"prev_{value}").withColumn(f"{value}_change", F.col(value) - F.col(f"prev_{value}"))
+
+
+def month_label(date: str, short: bool = False) -> Column:
+    """A date's month for reports: ``Mar 2020`` if ``short``, else ``March     2020``, with names padded to one width."""
+    name = F.date_format(date, "MMM") if short else F.rpad(F.date_format(date, "MMMM"), 9, " ")
+    return F.concat(name, F.lit(" "), F.date_format(date, "yyyy"))

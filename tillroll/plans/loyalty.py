@@ -44,11 +44,12 @@ def _money(col) -> Column:
     return F.round(col, 2).cast("double")
 
 
-def customer_spend(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Total spend and distinct visit days per customer with lines."""
+def customer_spend(lines: DataFrame, orders: DataFrame, customers: DataFrame | None = None) -> DataFrame:
+    """Total spend and distinct visit days per customer with lines, and their ``first_name`` if ``customers`` are given."""
     spent = lines.groupBy("customer_id").agg(_money(F.sum(spend(lines))).alias("total_spent"))
     days = orders.groupBy("customer_id").agg(F.count_distinct("order_date").alias("days_visited"))
-    return spent.join(days, "customer_id", "left").fillna(0, ["days_visited"])
+    report = spent.join(days, "customer_id", "left").fillna(0, ["days_visited"])
+    return report if customers is None else report.join(customers.select("customer_id", "first_name"), "customer_id", "left")
 
 
 def favourite_items(lines: DataFrame) -> DataFrame:
@@ -254,7 +255,7 @@ def monthly_growth(lines: DataFrame) -> DataFrame:
     per = lines.groupBy(F.trunc("order_date", "month").alias("month_start")).agg(F.sum(spend(lines)).alias("_r"))
     grown = period_growth(per, "month_start", "_r")
     return grown.select("month_start", _money(F.col("_r")).alias("revenue"),
-                        ratio(unscaled(F.col("_r") - F.col("prev__r"), 6), unscaled("prev__r", 6), 1, percent=True)
+                        ratio(unscaled("_r_change", 6), unscaled("prev__r", 6), 1, percent=True)
                         .alias("mom_growth_pct"))
 
 

@@ -168,17 +168,17 @@ def _typed(bills: DataFrame) -> DataFrame:
     return bills.to(bills.sparkSession.createDataFrame([], PAYMENT_SCHEMA).schema)
 
 
-def payments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def payments(spark: SparkSession, root: str, out: str | None = None, version: str | None = None) -> DataFrame:
     """Build the 2020 payments table, write it under a declared schema, and return it.
 
     Payments with a NULL go to ``payments_2020_incomplete`` instead.
     """
-    return _written(payments_frame(Tables(spark, root).plan_changes), out, "payments_2020")
+    return _written(payments_frame(Tables(spark, root).plan_changes), out, "payments_2020", version)
 
 
-def _written(bills: DataFrame, out: str | None, name: str) -> DataFrame:
+def _written(bills: DataFrame, out: str | None, name: str, version: str | None = None) -> DataFrame:
     spark = bills.sparkSession
-    out, version = out or output_root(spark), new_version()
+    out, version = out or output_root(spark), version or new_version()
     missing = quality.any_null(bills.columns)
     write_table(bills.filter(missing), out, name + "_incomplete", version)
     return spark.read.parquet(write_table(bills.filter(~missing), out, name, version))
