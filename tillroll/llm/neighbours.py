@@ -22,9 +22,9 @@ from tillroll.llm.common import Shared, pin
 #: Vectors that the partitions and the classifier are fitted on.
 SAMPLE = 8192
 
-#: Aimed-at vectors per partition, while the sample still fills each with at least ``_LEAST`` of its own.
+#: Aimed-at vectors per partition.  There are at least ``_FEWEST`` partitions, and as many at most as give each ``_LEAST`` vectors of a full sample.
 PARTITION = 4096
-_LEAST = 128
+_FEWEST, _LEAST = 8, 128
 
 #: Vectors of a partition, and queries, that one task compares.
 BLOCK = 8192
@@ -76,7 +76,7 @@ def balanced_partitions(links: np.ndarray, levels: int, seed: int = 0) -> np.nda
     return part
 
 
-def fit_router(vectors: np.ndarray, partitions: int, k: int = 10, covered: float = 0.93) -> Router:
+def fit_router(vectors: np.ndarray, partitions: int, k: int = 10, covered: float = 0.96) -> Router:
     """Partition the neighbour graph of ``vectors`` and learn the partitions."""
     levels = max(0, int(np.log2(max(1, partitions))))
     if levels == 0 or len(vectors) <= k:
@@ -157,8 +157,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, id_col
     Distances are Euclidean, in double precision; ties go to the smaller id.
     Rows without an id or with a vector that is null, zero, not finite or of
     another length than most take no part.  A repeated id with equal vectors counts once.
-    From twice ``partition`` vectors on, queries visit only the partitions likely
-    to hold their neighbours; with fewer, every vector is compared.
+    Queries visit only the partitions likely to hold their neighbours, ``partition``
+    vectors each; a table of fewer than eight times as many has eight smaller ones.
     """
     spark = vectors.sparkSession
     rows = vectors.filter(usable(F.col(vector_col)) & F.col(id_col).isNotNull()).select(
@@ -169,19 +169,25 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, id_col
     n = usual["n"]
     rows = rows.filter(F.size("vector") == usual["width"])
     sample = np.array([r[0] for r in rows.orderBy(F.xxhash64("vec_id")).select("vector").limit(SAMPLE).collect()])
-    router = Shared(spark, fit_router(sample, min(n // partition, len(sample) // _LEAST)), _identity)
+    router = Shared(spark, fit_router(sample, min(max(n // partition, _FEWEST), SAMPLE // _LEAST), k), _identity)
     stored = pin(rows.withColumn("part", _stored(router)(F.col("vector"))).dropDuplicates(["vec_id", "vector"]))
-    counts = {r["part"]: (r["n"], r["q"]) for r in stored.groupBy("part").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("asks").cast("long")).alias("q")).collect()}
     parts = router.sent.value.weights.shape[1]
-    sizes = [counts.get(p, (0, 0))[0] for p in range(parts)]
-    asking = sum(q or 0 for _, q in counts.values())
-    # Blocks keep a task's share of a crowded partition and of many queries in bounds.
-    blocks = F.array(*[F.lit(-(-s // BLOCK) or 1) for s in sizes])
-    groups = -(-asking // BLOCK) or 1
-    held = stored.select("part", F.pmod(F.xxhash64("vec_id"), F.get(blocks, "part")).alias("block"), F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("batch"), "vec_id", "vector")
+
+    def by_part(rows: DataFrame) -> list[int]:
+        counts = dict(rows.groupBy("part").count().collect())
+        return [counts.get(part, 0) for part in range(parts)]
+
+    def blocks(sizes: list[int]) -> Column:
+        """How many blocks the row's partition is cut into: they keep a task's share of many vectors and many queries in bounds."""
+        return F.get(F.array(*[F.lit(-(-size // BLOCK)) for size in sizes]), "part")
+
+    sizes = by_part(stored)
     asked = stored.filter("asks").select("vec_id", "vector", F.explode(_visited(router, sizes, k)(F.col("vector"))).alias("part"))
-    asked = asked.select("part", F.explode(F.sequence(F.lit(0).cast("long"), F.get(blocks, "part") - 1)).alias("block"),
-                         F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int").alias("batch"), "vec_id", "vector")
+    held_blocks, asked_blocks = blocks(sizes), blocks(by_part(asked))
+    held = stored.filter(asked_blocks > 0).select(
+        "part", F.pmod(F.xxhash64("vec_id"), held_blocks).alias("block"), F.explode(F.sequence(F.lit(0), asked_blocks - 1)).alias("batch"), "vec_id", "vector")
+    asked = asked.filter(held_blocks > 0).select(
+        "part", F.explode(F.sequence(F.lit(0).cast("long"), held_blocks.cast("long") - 1)).alias("block"), F.pmod(F.xxhash64("vec_id"), asked_blocks).cast("int").alias("batch"), "vec_id", "vector")
 
     def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if not len(left) or not len(right):
