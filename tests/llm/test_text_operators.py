@@ -139,7 +139,7 @@ def test_repeats_equal_brute_force(spark, no_docs):
     assert repeats.without_repeats(no_docs).count() == 0
 
 
-@pytest.mark.parametrize("partition", [neighbours.PARTITION, 256])  # one partition, and eight
+@pytest.mark.parametrize("partition", [neighbours.PARTITION, 64])  # eight partitions, and 32
 def test_neighbours_reach_recall_and_exact_scores(spark, partition):
     rng = np.random.default_rng(2)
     points = rng.normal(size=(3000, 16)) + rng.normal(size=(12, 16))[rng.integers(0, 12, 3000)] * 3
@@ -240,6 +240,16 @@ def test_language_model_base_score_and_probabilities(spark, odd_docs, no_docs):
     assert language_model.language_model_scores(no_docs).count() == 0
 
 
+def test_language_model_in_blocks_gives_the_same_scores(spark, odd_docs, monkeypatch):
+    def rows():
+        return sorted(((r.doc_id or -1, r.n_tokens, r.n_known, r.base_score, r.score) for r in language_model.language_model_scores(odd_docs).collect()))
+
+    whole = rows()
+    monkeypatch.setattr(language_model, "BLOCK_EVENTS", 5000)
+    for a, b in zip(whole, rows(), strict=True):
+        assert a == pytest.approx(b)
+
+
 def test_byte_model_spreads_all_probability():
     texts = [t.encode() for t in made_up_texts(20)]
     events, n = np.unique(language_model._events(texts)[0], return_counts=True)

@@ -190,22 +190,26 @@ def language_model_scores(docs: DataFrame, folds: int = 5, held_out_fold: int =
     short = events.groupBy(F.col("key").bitwiseAND(F.lit(0xFFFF)).alias("key")).agg(F.sum("n").alias("n")).toArrow()
     blocks = max(1, -(-events.count() // BLOCK_EVENTS))
     place = F.shiftright("key", 8).bitwiseAND(F.lit(0xFFFF)) % blocks
-    scored = texts.withColumn("row", F.monotonically_increasing_id()).withColumn("score", F.lit(0.0))
+    numbered = texts.withColumn("row", F.monotonically_increasing_id())
+    if blocks > 1:  # every pass must see the same numbers
+        numbered = pin(numbered)
+    earlier = []
     for block in range(blocks):
         part = events.filter(place == block).toArrow()
         arrays = [part["key"].to_numpy().view(np.uint64), part["n"].to_numpy(), short["key"].to_numpy().view(np.uint64), short["n"].to_numpy()]
         model = _Block(Shared(spark, arrays, ByteModel), block, blocks)
         if block + 1 < blocks:  # one pass each: the next block needs the memory of this one
-            length = F.arrow_udf(model.column, "double")(F.col("text"))
-            scored = pin(scored.withColumn("score", F.col("score") + length))
-    parts = _parts(scored, model, known)
+            earlier.append(pin(numbered.select("row", F.arrow_udf(model.column, "double")(F.col("text")).alias("score"))))
+    parts = _parts(numbered, model, known)
+    for scores in earlier:
+        parts = parts.unionByName(scores.select("row", "score", F.lit(0).cast("long").alias("n_known"), F.lit(0.0).alias("base"), F.col("row").alias("key"), F.lit(0).cast("long").alias("n")), allowMissingColumns=True)
     rest = parts.join(words.withColumnRenamed("n", "c"), "key", "left")
     log = F.log10(F.coalesce("c", F.lit(0)) + 0.5)
     base = F.sum(F.col("base") + F.col("n") * log) - F.max("n_tokens") * F.lit(float(np.log10(n_train + 0.5 * (distinct + 1))))
     return rest.groupBy("row").agg(
         F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.max("n_tokens").alias("n_tokens"),
         F.sum(F.col("n_known") + F.when(F.col("c") > 0, F.col("n")).otherwise(0)).alias("n_known"),
-        F.lit(n_train).cast("long").alias("train_tokens"), base.alias("base_score"), F.max("score").alias("score")).drop("row")
+        F.lit(n_train).cast("long").alias("train_tokens"), base.alias("base_score"), F.sum("score").alias("score")).drop("row")
 
 
 @dataclass(frozen=True)
@@ -231,14 +235,14 @@ class _Block:
         return pa.array(np.concatenate([np.zeros(0), *(self.log10(values[part]) for part in slices(values, _BYTES_AT_ONCE))]))
 
 
-def _parts(scored: DataFrame, model: _Block, known: Shared) -> DataFrame:
+def _parts(numbered: DataFrame, model: _Block, known: Shared) -> DataFrame:
     """One row per text with its score and the sums over its frequent words, and one per other word, to be joined with the counts."""
-    schema = ("row long, doc_id long, held_out boolean, score double, n_tokens long, n_known long, base double, key long, n long")
+    schema = "row long, doc_id long, held_out boolean, score double, n_tokens long, n_known long, base double, key long, n long"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, doc_id, held_out, score = (batch.column(k) for k in range(4))
-            texts = [x.encode().translate(_LOWER) for x in batch.column(4).to_pylist()]
+            row, doc_id, held_out = (batch.column(k) for k in range(3))
+            texts = [x.encode().translate(_LOWER) for x in batch.column(3).to_pylist()]
             for part in slices(texts, _BYTES_AT_ONCE):
                 size = part.stop - part.start
                 hashes = [np.append(_word_hashes(x), np.uint64(_END)) for x in texts[part]]
@@ -251,7 +255,7 @@ def _parts(scored: DataFrame, model: _Block, known: Shared) -> DataFrame:
                 base = np.bincount(owner[found], np.log10(words.n[index[found]] + 0.5), size)
                 yield pa.RecordBatch.from_pydict({
                     "row": row[part.start : part.stop], "doc_id": doc_id[part.start : part.stop], "held_out": held_out[part.start : part.stop],
-                    "score": score[part.start : part.stop].to_numpy() + model.log10(texts[part]), "n_tokens": tokens, "n_known": np.bincount(owner[found], minlength=size),
+                    "score": model.log10(texts[part]), "n_tokens": tokens, "n_known": np.bincount(owner[found], minlength=size),
                     "base": base, "key": row[part.start : part.stop], "n": np.zeros(size, np.int64)})
                 rest = ~found
                 count = int(rest.sum())
@@ -260,4 +264,4 @@ def _parts(scored: DataFrame, model: _Block, known: Shared) -> DataFrame:
                     "row": row[part.start : part.stop].to_numpy()[owner[rest]], **empty, "n_known": np.zeros(count, np.int64), "base": np.zeros(count),
                     "key": hashes[rest].view(np.int64), "n": np.ones(count, np.int64)})
 
-    return scored.select("row", "doc_id", "held_out", "score", "text").mapInArrow(run, schema)
+    return numbered.select("row", "doc_id", "held_out", "text").mapInArrow(run, schema)
