@@ -50,6 +50,23 @@ def test_history_join_equals_comparison_with_every_state(spark):
         assert r.start_date == max((h[3] for h in found(r.customer_id, r.d)), default=None)
 
 
+def _small_ledger(spark, tmp_tables):
+    """A made-up history that looks small in its files, with states that never end."""
+    nodes = spark.range(2000).selectExpr("id as customer_id", "1S as region_id", "2S as node_id", "date'2020-01-01' as start_date", "date'9999-12-31' as end_date")
+    txns = spark.range(2000).selectExpr("id as customer_id", "date'2020-02-03' as txn_date", "'deposit' as txn_type", "5 as txn_amount")
+    return tmp_tables(customer_nodes=nodes, bank_txns=txns)
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_history_join_neither_multiplies_nor_collects_states(spark, tmp_tables):
+    joined = ledger.node_at_txn(spark, _small_ledger(spark, tmp_tables))
+    assert "Generate" not in _plan(joined) and "BroadcastExchange" not in _plan(joined)
+    assert joined.filter("node_id = 2").count() == 2000
+
+
 def test_node_utilisation_adds_up(spark):
     """Customer 1 holds most rows, customer 2 has no node for a while, and February has no transactions."""
     rng = random.Random(2)
