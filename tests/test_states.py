@@ -67,6 +67,14 @@ def test_history_join_neither_multiplies_nor_collects_states(spark, tmp_tables):
     assert joined.filter("node_id = 2").count() == 2000
 
 
+def test_state_in_force_neither_multiplies_nor_collects_states(spark, tmp_tables):
+    root = _small_ledger(spark, tmp_tables)
+    days, nodes = (spark.read.parquet(f"{root}/{name}.parquet") for name in ("bank_txns", "customer_nodes"))
+    found = states.in_force(days.select("customer_id", "txn_date"), "customer_id", "txn_date", nodes, "start_date", "end_date", ["node_id"])
+    assert "Generate" not in _plan(found) and "BroadcastExchange" not in _plan(found)
+    assert found.filter("node_id = 2").count() == 2000
+
+
 def test_node_utilisation_adds_up(spark):
     """Customer 1 holds most rows, customer 2 has no node for a while, and February has no transactions."""
     rng = random.Random(2)
