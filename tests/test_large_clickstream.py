@@ -1,8 +1,10 @@
 """How the large clickstream is dealt out over tasks; all rows are made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll.plans import web
+from tillroll.sources import Tables
 
 
 @pytest.fixture
@@ -28,3 +30,14 @@ def test_event_detail_does_not_sort_the_events_of_a_cookie(spark, shop):
     detail = web.event_detail(spark, shop)
     assert "ShuffledHashJoin [cookie_id" in _plan(detail) and "SortMergeJoin" not in _plan(detail)
     assert detail.filter("user_id = 0").count() == 900
+
+
+def test_audit_splits_the_events_of_a_cookie_and_shuffles_them_once(spark, shop):
+    t = Tables(spark, shop)
+    flagged = web.event_rules(t.clickstream, t.page_hierarchy, t.web_users).flagged()
+    assert "ShuffledHashJoin [cookie_id" in _plan(flagged) and "SortMergeJoin" not in _plan(flagged)
+    events = _plan(flagged).split("ShuffledHashJoin")[1].split("BroadcastExchange")[0]
+    assert events.count("Exchange hashpartitioning") == 1
+    sizes = flagged.groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) > 2 and sum(r["count"] for r in sizes) == 900
+    assert flagged.filter("size(broken) > 0").count() == 0
