@@ -24,6 +24,12 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_visit_summary_deals_events_out_before_collecting_products(spark, shop):
+    t = Tables(spark, shop)
+    summary = web.visit_summary_frame(t.clickstream, t.web_users, t.page_hierarchy, t.campaigns)
+    lowest = _plan(summary).split("ObjectHashAggregate")[-1]
+    assert "REPARTITION_BY_NUM" in lowest
+    assert summary.filter("user_id = 0 and campaign_name = 'Spring'").count() == 300
 
 
 def test_event_detail_does_not_sort_the_events_of_a_cookie(spark, shop):
