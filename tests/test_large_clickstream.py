@@ -32,6 +32,13 @@ def test_visit_summary_deals_events_out_before_collecting_products(spark, shop):
     assert summary.filter("user_id = 0 and campaign_name = 'Spring'").count() == 300
 
 
+def test_visit_summary_does_not_sort_the_visits_of_a_cookie(spark, shop):
+    t = Tables(spark, shop)
+    summary = web.visit_summary_frame(t.clickstream, t.web_users, t.page_hierarchy, t.campaigns)
+    assert "ShuffledHashJoin [cookie_id" in _plan(summary) and "SortMergeJoin" not in _plan(summary)
+    assert summary.filter("user_id = 0").count() == 300
+
+
 def test_event_detail_does_not_sort_the_events_of_a_cookie(spark, shop):
     detail = web.event_detail(spark, shop)
     assert "ShuffledHashJoin [cookie_id" in _plan(detail) and "SortMergeJoin" not in _plan(detail)
